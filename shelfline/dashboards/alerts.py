@@ -25,7 +25,7 @@ def alert_measures(listed: DataFrame) -> DataFrame:
     """Stock, its value, forecast demand and the count of each status, by region and category."""
     amounts = {
         "current_inventory": F.col("current_stock"),
-        "inventory_value": money(F.col("current_stock") * F.col("unit_cost")),
+        "inventory_value": money("current_stock * unit_cost"),
         "forecast_demand": F.col("forecast_demand"),
         "alert_count": F.lit(1),
         **{f"{s.lower()}_count": (F.col("risk_status") == s).cast("int") for s in STATUSES},

@@ -17,14 +17,21 @@ _FEW_TASKS = 8
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 250_000
 
+# Spark's bootstrap leaves a tree without examples with chance exp(-rows), and it then predicts 0.
+_MIN_BOOTSTRAP_ROWS = 30
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's size. Depth bounds both the passes over the data and the model's size."""
+    """The forest's size.
+
+    Each level of depth is another pass over the data. Demand has a long tail, so fine bins, which
+    can tell the best sellers apart, buy more accuracy than further levels do.
+    """
 
     trees: int = 100
-    max_depth: int = 7
-    max_bins: int = 64
+    max_depth: int = 6
+    max_bins: int = 128
     seed: int = 42
 
 
@@ -45,5 +52,6 @@ def fit_forest(examples: DataFrame, rows: int, settings: ForestSettings) -> Pipe
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
+        bootstrap=rows >= _MIN_BOOTSTRAP_ROWS,
     )
     return PipelineModel([assembler, forest.fit(assembler.transform(arranged))])

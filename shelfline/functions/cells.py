@@ -7,31 +7,28 @@ likely damage than data.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import trim
-
 # What exporting tools write into a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
-_NUMBER = r"\A-?[0-9]{1,9}(\.[0-9]{1,6})?\z"
-_WHOLE_NUMBER = r"\A-?[0-9]{1,9}(\.0{1,6})?\z"
+_NUMBER = r"(-?[0-9]{1,9}(?:\.[0-9]{1,6})?)"
+_WHOLE_NUMBER = r"(-?[0-9]{1,9})(?:\.0{1,6})?"
 _DATE_FROM_1900 = r"\A(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
-def null_if_missing(name: str) -> Column:
-    """The cell, or null if it holds a marker for a missing value."""
-    return F.when(~F.col(name).isin(*MISSING_MARKERS), F.col(name))
+def _captured(name: str, pattern: str) -> Column:
+    """The pattern's group if the pattern is all that the cell holds besides outer white space."""
+    padding = r"\p{IsWhite_Space}*"
+    return F.nullif(F.regexp_extract(name, rf"\A{padding}{pattern}{padding}\z", 1), F.lit(""))
 
 
 def parse_number(name: str) -> Column:
     """An exact decimal, from an optional minus, up to nine digits and up to six decimals."""
-    text = trim(name)
-    return F.when(text.rlike(_NUMBER), text).cast("decimal(15,6)")
+    return _captured(name, _NUMBER).cast("decimal(15,6)")
 
 
 def parse_whole(name: str) -> Column:
     """A bigint, from a number without a fraction; ``007`` and ``12.0`` qualify."""
-    text = trim(name)
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1)).cast("bigint")
+    return _captured(name, _WHOLE_NUMBER).cast("bigint")
 
 
 def parse_date(name: str) -> Column:
@@ -39,6 +36,6 @@ def parse_date(name: str) -> Column:
     return F.when(F.col(name).rlike(_DATE_FROM_1900), F.col(name).try_cast("date"))
 
 
-def fits_places(number: Column, places: int) -> Column:
+def fits_places(name: str, places: int) -> Column:
     """True if a parsed number needs no more decimals than ``places``: 0 for units, 2 for money."""
-    return number == F.round(number, places)
+    return F.expr(f"{name} = round({name}, {places})")

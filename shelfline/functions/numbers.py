@@ -1,4 +1,7 @@
-"""Sums, ratios and rounding. Money stays decimal throughout, and dividing by zero gives null."""
+"""Sums, ratios and rounding. Money stays decimal throughout, and dividing by zero gives null.
+
+A text argument is a SQL expression, most often just the name of a column.
+"""
 
 from decimal import Decimal
 
@@ -9,12 +12,12 @@ MONEY = "decimal(28,2)"
 
 
 def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(_column(value)))
 
 
 def money(amount: Column | str) -> Column:
@@ -53,28 +56,24 @@ def is_finite(value: Column | str) -> Column:
 
 
 def rounded_ratio(
-    numerator: Column | str, denominator: Column | str, places: int = 2, *, half_even: bool = False
+    numerator: str, denominator: str, places: int = 2, *, half_even: bool = False
 ) -> Column:
     """The quotient of two counts or amounts as a decimal, with halves away from zero or to even.
 
-    Dividing first and rounding afterwards rounds twice, and so mistakes 0.00499999996 for a half.
-    Here the remainder decides.
+    Spark rounds a decimal quotient, so rounding it again would take 0.00499999996 for a half. Here
+    the quotient is cut off one place further on, and a last digit shows whether anything was cut.
     """
-    numerator, denominator = money(numerator), F.nullif(money(denominator), F.lit(0))
-    scaled, divisor = F.abs(numerator) * 10**places, F.abs(denominator)
-    remainder = scaled % divisor
-    steps = ((scaled - remainder) / divisor).cast("decimal(30,0)")
-    half_goes_up = steps % 2 == 1 if half_even else F.lit(True)
-    goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & half_goes_up)
-    size = (steps + goes_up.cast("int")) * F.lit(Decimal(1).scaleb(-places))
-    return F.when((numerator < 0) != (denominator < 0), -size).otherwise(size)
-
-
-def percent(
-    part: Column | str, whole: Column | str, places: int = 2, *, half_even: bool = False
-) -> Column:
+    top = f"CAST({numerator} AS {MONEY}) * {10 ** (places + 1)}"
+    bottom = f"nullif(CAST({denominator} AS {MONEY}), 0)"
+    cut_off = f"CAST(({top} - {top} % {bottom}) / {bottom} AS decimal(30,0))"
+    last_digit = f"CAST(sign({top} % {bottom}) * sign({bottom}) AS int)"
+    quotient = F.expr(f"({cut_off} * 10 + {last_digit}) * {Decimal(10) ** -(places + 2):f}")
+    return (F.bround if half_even else F.round)(quotient, places)
+
+
+def percent(part: str, whole: str, places: int = 2, *, half_even: bool = False) -> Column:
     """``part`` as an exactly rounded percentage of ``whole``."""
-    exact = rounded_ratio(money(part) * 100, whole, places, half_even=half_even)
+    exact = rounded_ratio(f"100.0 * ({part})", whole, places, half_even=half_even)
     return exact.cast(f"decimal(18,{places})")
 
 

@@ -12,7 +12,7 @@ from shelfline.model import FACTS, PAIR
 from shelfline.operators import checks
 from shelfline.operators.combine import stack
 from shelfline.operators.coverage import week_gaps
-from shelfline.operators.rules import look_up
+from shelfline.operators.rules import look_up, unknown
 from shelfline.reports import sales
 from shelfline.sources.tables import Tables
 
@@ -99,8 +99,7 @@ def stockout_rate_check(overall: DataFrame, inventory: DataFrame) -> DataFrame:
 def _unlisted_facts(name: str, fact: DataFrame, masters: Tables) -> DataFrame:
     pairs = look_up(fact.groupBy(*PAIR).count(), masters.stores, "store")
     pairs = look_up(pairs, masters.products, "product")
-    rules = {"unknown_store": ~F.col("store_listed"), "unknown_product": ~F.col("product_listed")}
-    return checks.no_violations(name, pairs, rules, weight="count")
+    return checks.no_violations(name, pairs, unknown("store", "product"), weight="count")
 
 
 def _question_checks(kpis: Mapping[str, DataFrame], warehouse: Tables) -> list[DataFrame]:

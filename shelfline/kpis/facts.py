@@ -6,7 +6,7 @@ week can never multiply that week's stock.
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from shelfline.functions.numbers import money
 from shelfline.model import PAIR
 from shelfline.operators.rollup import sales_by, stock_by
 from shelfline.operators.series import latest
-from shelfline.session import run_together
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -47,10 +46,10 @@ class ListedFacts:
             .join(self.warehouse.products.drop("product_name"), "product_id")
             .withColumns(
                 {
-                    "lost_sales_value": money(F.col("lost_sales_units") * F.col("unit_price")),
-                    "spoilage_cost": money(F.col("spoilage_units") * F.col("unit_cost")),
-                    "cogs": money(F.col("units_sold") * F.col("unit_cost")),
-                    "stock_value": money(F.col("closing_stock") * F.col("unit_cost")),
+                    "lost_sales_value": money("lost_sales_units * unit_price"),
+                    "spoilage_cost": money("spoilage_units * unit_cost"),
+                    "cogs": money("units_sold * unit_cost"),
+                    "stock_value": money("closing_stock * unit_cost"),
                 }
             )
         )
@@ -68,14 +67,12 @@ class ListedFacts:
         return (
             pairs.join(self.warehouse.stores, "store_id")
             .join(self.warehouse.products, "product_id")
-            .withColumn("lost_sales_value", money(F.col("lost_sales_units") * F.col("unit_price")))
-            .withColumn("inventory_value", money(F.col("closing_stock") * F.col("unit_cost")))
+            .withColumn("lost_sales_value", money("lost_sales_units * unit_price"))
+            .withColumn("inventory_value", money("closing_stock * unit_cost"))
         )
 
     def keep(self, scratch: Scratch) -> ListedFacts:
         """Compute all three now, for a caller that derives several tables from them."""
-        frames = (self.sales, self.weekly_stock, self.pair_stock)
-        self.sales, self.weekly_stock, self.pair_stock = run_together(
-            scratch.spark, (partial(scratch.keep, frame) for frame in frames)
-        )
+        kept = scratch.keep_all(self.sales, self.weekly_stock, self.pair_stock)
+        self.sales, self.weekly_stock, self.pair_stock = kept
         return self

@@ -1,6 +1,6 @@
 """The lightly cleaned ledger and its flat export."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import parse_date, parse_whole
@@ -36,7 +36,7 @@ def row_counts(rows: DataFrame) -> DataFrame:
     """How many of the ``typed_rows`` were delivered, dropped, repeated and kept."""
     kept = F.count_if(F.col("copies") > 0)
     return rows.agg(
-        total(F.col("copies") + F.col("unreadable_copies")).alias("raw_rows"),
+        total("copies + unreadable_copies").alias("raw_rows"),
         total("unreadable_copies").alias("dropped_rows"),
         (total("copies") - kept).alias("repeated_rows"),
         kept.alias("kept_rows"),
@@ -55,10 +55,6 @@ def light_ledger(rows: DataFrame) -> DataFrame:
 
 def flat_table(ledger: DataFrame, masters: Tables) -> DataFrame:
     """The light ledger with its masters' attributes and money values; null where ids are unknown."""
-
-    def worth(units: str, price: str) -> Column:
-        return money(F.col(units) * F.col(price))
-
     products = masters.products.drop("supplier_id").withColumnRenamed("category", "product_category")
     return (
         ledger.join(masters.stores, "store_id", "left")
@@ -77,7 +73,7 @@ def flat_table(ledger: DataFrame, masters: Tables) -> DataFrame:
             "closing_stock",
             "stockout_flag",
             "lost_sales_units",
-            worth("lost_sales_units", "unit_price").alias("lost_sales_value"),
+            money("lost_sales_units * unit_price").alias("lost_sales_value"),
             "reorder_point",
             "safety_stock",
             "supplier_id",
@@ -85,8 +81,8 @@ def flat_table(ledger: DataFrame, masters: Tables) -> DataFrame:
             "reliability_score",
             "unit_cost",
             "unit_price",
-            worth("closing_stock", "unit_cost").alias("inventory_value"),
-            worth("units_sold", "unit_cost").alias("cogs"),
-            worth("spoilage_units", "unit_cost").alias("spoilage_cost"),
+            money("closing_stock * unit_cost").alias("inventory_value"),
+            money("units_sold * unit_cost").alias("cogs"),
+            money("spoilage_units * unit_cost").alias("spoilage_cost"),
         )
     )

@@ -22,7 +22,7 @@ def headline_figures(flat: DataFrame, masters: Tables, scratch: Scratch) -> Data
     sums = scratch.keep(roll_up(counted, grain, [*_COUNTS, *_LOSSES, "units_sold"]))
 
     overall = roll_up(sums, [], [*_COUNTS, *_LOSSES]).select(
-        _rate(F.col("records") - F.col("stockouts")).alias("overall_fill_rate_pct"),
+        _rate("records - stockouts").alias("overall_fill_rate_pct"),
         _rate("stockouts").alias("overall_stockout_rate_pct"),
         *(F.bround(name).cast("bigint").alias(f"total_{name}") for name in _LOSSES),
     )
@@ -43,7 +43,7 @@ def headline_figures(flat: DataFrame, masters: Tables, scratch: Scratch) -> Data
     return side_by_side(overall, category, region, correlations, *_example_forecast(sums, masters))
 
 
-def _rate(part: Column | str) -> Column:
+def _rate(part: str) -> Column:
     return percent(part, "records", places=1, half_even=True).cast("double")
 
 

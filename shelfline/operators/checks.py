@@ -6,11 +6,10 @@ Each gives a fixed, small number of rows: ``check_name``, ``actual``, ``expected
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.errors import CheckFailedError
-from shelfline.functions.numbers import total
 from shelfline.operators.combine import side_by_side
 from shelfline.operators.rules import Rules, any_null, audit_table
 
@@ -37,28 +36,26 @@ def enforce(checks: DataFrame, *, strict: bool) -> None:
         log.warning("%s", failures)
 
 
-def _outcome(name: Column, actual: Column, expected: Column) -> list[Column]:
-    return [
-        name.alias("check_name"),
-        actual.cast("bigint").alias("actual"),
-        expected.cast("bigint").alias("expected"),
-        actual.eqNullSafe(expected).alias("passed"),
-    ]
+def _outcomes(frame: DataFrame, name: str, actual: str, expected: str = "0") -> DataFrame:
+    """Check rows from three SQL expressions."""
+    return frame.selectExpr(
+        f"{name} AS check_name",
+        f"CAST({actual} AS bigint) AS actual",
+        f"CAST({expected} AS bigint) AS expected",
+        f"{actual} <=> {expected} AS passed",
+    )
 
 
 def compare(row: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One check per entry of ``pairs``, which names the actual and expected column of one row."""
-    outcomes = [
-        F.struct(*_outcome(F.lit(name), F.col(actual), F.col(expected)))
-        for name, (actual, expected) in pairs.items()
-    ]
-    return row.select(F.inline(F.array(*outcomes)))
+    values = ", ".join(f"'{name}', {actual}, {wanted}" for name, (actual, wanted) in pairs.items())
+    stacked = row.selectExpr(f"stack({len(pairs)}, {values}) AS (name, actual, expected)")
+    return _outcomes(stacked, "name", "actual", "expected")
 
 
 def clean_audit(audit: DataFrame) -> DataFrame:
     """Expect no violations in any row of an audit."""
-    name = F.concat_ws(".", "source_table", "rule")
-    return audit.select(*_outcome(name, F.col("violations"), F.lit(0)))
+    return _outcomes(audit, "source_table || '.' || rule", "violations")
 
 
 def no_violations(
@@ -71,12 +68,12 @@ def no_violations(
 def all_zero(subject: str, counts: DataFrame) -> DataFrame:
     """Expect every column of the one-row ``counts`` to be 0."""
     by_rule = counts.unpivot([], counts.columns, "rule", "violations")
-    return clean_audit(by_rule.withColumn("source_table", F.lit(subject)))
+    return _outcomes(by_rule, f"'{subject}.' || rule", "violations")
 
 
 def no_rows(name: str, frame: DataFrame) -> DataFrame:
     """Expect a frame of offending rows to be empty."""
-    return frame.groupBy().count().select(*_outcome(F.lit(name), F.col("count"), F.lit(0)))
+    return _outcomes(frame, f"'{name}'", "count(*)")
 
 
 def unique_key(subject: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,9 +83,9 @@ def unique_key(subject: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def equal_totals(subject: str, actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Expect each whole-number column of the one-row ``actual`` to equal its namesake."""
+    """Expect each bigint column of the one-row ``actual`` to equal its namesake."""
     names = actual.columns
-    wanted = expected.select(*(F.col(name).alias(f"expected_{name}") for name in names))
+    wanted = expected.selectExpr(*(f"{name} AS expected_{name}" for name in names))
     pairs = {f"{subject}.{name}": (name, f"expected_{name}") for name in names}
     return compare(side_by_side(actual, wanted), pairs)
 
@@ -108,6 +105,6 @@ def same_checksum(subject: str, actual: DataFrame, expected: DataFrame) -> DataF
 def _checksum(frame: DataFrame) -> DataFrame:
     # The hash skips nulls, so their positions are hashed too. Hashes are added, because two copies
     # of a row would cancel out under xor.
-    row_hash = F.xxhash64(*frame.columns, *(F.col(name).isNull() for name in frame.columns))
-    checksum = F.pmod(total(row_hash.cast("decimal(28,0)")), F.lit(2**63 - 1))
-    return frame.agg(F.count("*").alias("rows"), checksum.cast("bigint").alias("checksum"))
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in frame.columns)
+    summed = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28,0))), 0)"
+    return frame.selectExpr("count(*) AS rows", f"CAST(pmod({summed}, {2**63}) AS bigint) AS checksum")

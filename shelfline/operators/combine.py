@@ -15,7 +15,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, which are computed concurrently."""
     stacked = stack(rows)
-    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"first({name}) IGNORE NULLS AS {name}" for name in stacked.columns))
 
 
 def with_scalars(frame: DataFrame, row: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shelfline.functions.numbers import money_total, total
+from shelfline.functions.numbers import MONEY, money_total, total
 
 SALES_SUMS = ("revenue", "orders", "units_sold")
 STOCK_UNITS = ("units_sold", "closing_stock", "lost_sales_units", "spoilage_units")
@@ -37,7 +37,11 @@ def stock_by(inventory: DataFrame, *keys: Column | str) -> DataFrame:
 def sums_of(frame: DataFrame, names: Sequence[str]) -> list[Column]:
     """Aggregates that add up count and money columns, keeping their names and types."""
     amounts = {field.name for field in frame.schema if isinstance(field.dataType, DecimalType)}
-    return [(money_total if name in amounts else total)(name).alias(name) for name in names]
+    sums = {name: f"coalesce(sum({name}), 0)" for name in names}
+    return [
+        F.expr(f"CAST({summed} AS {MONEY}) AS {name}" if name in amounts else f"{summed} AS {name}")
+        for name, summed in sums.items()
+    ]
 
 
 def roll_up(frame: DataFrame, keys: Sequence[Column | str], sums: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Data rules. A rule is a name and a condition that is true for the rows that break it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ Rules = Mapping[str, Column]
 
 def unless(condition: Column) -> Column:
     """Broken wherever ``condition`` is not true, so a null cell breaks the rule as well."""
-    return ~condition.eqNullSafe(True)
+    return F.isnull(F.when(condition, True))
 
 
 def first_broken(rules: Rules) -> Column:
@@ -27,14 +27,14 @@ def all_broken(rules: Rules, separator: str = ",") -> Column:
     return F.concat_ws(separator, *(F.when(broken, name) for name, broken in rules.items()))
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
+def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one of the conditions is."""
     return reduce(or_, conditions)
 
 
-def any_null(names: Sequence[str]) -> Column:
+def any_null(names: Iterable[str]) -> Column:
     """True if one of these columns is null."""
-    return any_of([F.col(name).isNull() for name in names])
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
 
 def count_violations(frame: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
@@ -42,18 +42,17 @@ def count_violations(frame: DataFrame, rules: Rules, weight: str | None = None)
 
     ``weight`` names the column that tells how many rows a pre-aggregated row stands for.
     """
-    rows = F.col(weight) if weight else F.lit(1)
-    counts = frame.agg(
-        total(rows).alias("rows_checked"),
-        *(total(F.when(broken, rows)).alias(name) for name, broken in rules.items()),
+    outcomes = frame.select(weight or F.lit(1), *rules.values()).toDF("weight", *rules)
+    counts = ", ".join(
+        f"'{name}', coalesce(sum(weight), 0), coalesce(sum(weight) FILTER (WHERE {name}), 0)"
+        for name in rules
     )
-    by_rule = counts.unpivot("rows_checked", list(rules), "rule", "violations")
-    return by_rule.select("rule", "rows_checked", "violations")
+    return outcomes.selectExpr(f"stack({len(rules)}, {counts}) AS (rule, rows_checked, violations)")
 
 
 def audit_table(name: str, frame: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
     """``count_violations`` with the table's name in front, ready to stack with other tables'."""
-    return count_violations(frame, rules, weight).select(F.lit(name).alias("source_table"), "*")
+    return count_violations(frame, rules, weight).selectExpr(f"'{name}' AS source_table", "*")
 
 
 def look_up(frame: DataFrame, master: DataFrame, entity: str, *attributes: str) -> DataFrame:
@@ -62,7 +61,10 @@ def look_up(frame: DataFrame, master: DataFrame, entity: str, *attributes: str)
     Adds ``ENTITY_listed`` and each attribute as ``ENTITY_ATTRIBUTE``.
     """
     key, listed = f"{entity}_id", f"{entity}_listed"
-    known = master.select(
-        key, F.lit(True).alias(listed), *(F.col(a).alias(f"{entity}_{a}") for a in attributes)
-    )
-    return frame.join(known, key, "left").withColumn(listed, F.col(listed).isNotNull())
+    known = master.selectExpr(key, f"true AS {listed}", *(f"{a} AS {entity}_{a}" for a in attributes))
+    return frame.join(known, key, "left").withColumn(listed, F.isnotnull(listed))
+
+
+def unknown(*entities: str) -> dict[str, Column]:
+    """The rule ``unknown_ENTITY`` for each master that was looked up."""
+    return {f"unknown_{entity}": F.expr(f"NOT {entity}_listed") for entity in entities}

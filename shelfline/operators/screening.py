@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.cells import null_if_missing
+from shelfline.functions.cells import MISSING_MARKERS
 from shelfline.model import Table
 from shelfline.operators.rules import Rules, first_broken
 from shelfline.sources.scratch import Scratch
@@ -27,7 +27,7 @@ from shelfline.sources.scratch import Scratch
 
 def blank_missing(raw: DataFrame) -> DataFrame:
     """Turn every marker for a missing value into null."""
-    return raw.select(*(null_if_missing(name).alias(name) for name in raw.columns))
+    return raw.replace(list(MISSING_MARKERS), None)
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -44,25 +44,29 @@ def join_keys(frame: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join to a frame of distinct keys, null equal to null. A left join adds ``key_found``."""
     renamed = [f"_key_{name}" for name in keys.columns]
     marked = keys.toDF(*renamed).withColumn("key_found", F.lit(True))
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, renamed)]
+    equal = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns))
     return frame.join(marked, equal, how).drop(*renamed)
 
 
 def record_findings(
-    rows: DataFrame, delivered: Table, parsed: Mapping[str, Column], rules: Rules
+    rows: DataFrame, delivered: Table, typed: Table, parsed: Mapping[str, str], rules: Rules
 ) -> DataFrame:
-    """Reduce distinct rows to their cells, ``copies``, ``parsed`` and ``broken``."""
+    """Reduce distinct rows to their cells, ``copies``, ``parsed`` and ``broken``.
+
+    ``parsed`` gives a SQL expression for each column of ``typed`` that is not simply its cell.
+    """
+    values = (f"CAST({value} AS {typed.types[name]}) AS {name}" for name, value in parsed.items())
     return rows.select(
         *delivered.columns,
         "copies",
-        F.struct(*(value.alias(name) for name, value in parsed.items())).alias("parsed"),
+        F.expr(f"struct({', '.join(values)}) AS parsed"),
         F.struct(*(broken.alias(name) for name, broken in rules.items())).alias("broken"),
     )
 
 
 def recorded_rules(examined: DataFrame) -> dict[str, Column]:
     """The rules whose outcome ``record_findings`` stored."""
-    return {name: F.col("broken")[name] for name in examined.schema["broken"].dataType.names}
+    return {name: F.expr(f"broken.{name}") for name in examined.schema["broken"].dataType.names}
 
 
 def screen(examined: DataFrame, delivered: Table, conflict: str, scratch: Scratch) -> DataFrame:

@@ -1,7 +1,5 @@
 """Handing a delivery over as CSV files, with proof that they hold exactly its rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,5 +25,5 @@ def ingest_as_csv(job: Job, delivery: Tables) -> DataFrame:
         job.require(checks.same_checksum(table.name, read, delivery[table].replace("", None)))
         return text_profile(read).select(F.lit(table.name).alias("source_table"), "*")
 
-    profiles = run_together(job.spark, (partial(through_csv, table) for table in DELIVERY))
+    profiles = run_together(job.spark, through_csv, DELIVERY)
     return job.draft.write("profile", stack(profiles))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from shelfline.errors import CheckFailedError
 from shelfline.operators.checks import CHECK_SCHEMA, describe_failures
-from shelfline.session import literal_frame, run_together
+from shelfline.session import ActionPool, literal_frame
 from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch
 
@@ -27,6 +26,8 @@ class Job:
     data is known to have: it is logged, and stops the job only in strict mode. Either way the
     outcome of every check is written to the table ``checks``. A stopped job's draft stays where it
     is, unpublished, for whoever has to find the cause.
+
+    Checks and attached tables are computed in the background while the block goes on.
     """
 
     def __init__(self, output: Output, *, strict: bool = False, amend: bool = False):
@@ -34,36 +35,43 @@ class Job:
         self.strict = strict
         self.draft = output.draft(amend=amend)
         self.scratch = Scratch(self.spark)
-        self._pending: list[Callable[[], object]] = []
+        self._background = ActionPool(self.spark)
         self._outcomes: list[tuple] = []
         self._failures: list[str] = []
 
+    def meanwhile(self, step: Callable[..., object], *arguments: object) -> None:
+        """Start a step that nothing in the block waits for. It may add checks and tables itself."""
+        self._background.start(step, *arguments)
+
     def attach(self, name: str, frame: DataFrame) -> None:
-        """Add a table that no later step reads. It is written while the checks run."""
-        self._pending.append(partial(self.draft.write, name, frame))
+        """Add a table that no later step reads."""
+        self.meanwhile(self.draft.write, name, frame)
 
-    def attach_csv(self, name: str, frame: DataFrame, places: Mapping[str, int] | None = None) -> None:
+    def attach_csv(
+        self, name: str, frame: DataFrame, places: Mapping[str, int] | None = None
+    ) -> None:
         """Like ``attach``, as CSV."""
-        self._pending.append(partial(self.draft.write_csv, name, frame, places))
+        self.meanwhile(self.draft.write_csv, name, frame, places)
 
     def attach_months(
         self, name: str, frame: DataFrame, month: Column, replacing: Collection[str] = ()
     ) -> None:
         """Like ``attach``, for some months of a table that is stored by month."""
-        self._pending.append(partial(self.draft.write_months, name, frame, month, replacing))
+        self.meanwhile(self.draft.write_months, name, frame, month, replacing)
 
     def require(self, *checks: DataFrame) -> None:
         """Add checks that must pass."""
-        self._pending += [partial(self._evaluate, check, required=True) for check in checks]
+        for check in checks:
+            self.meanwhile(self._evaluate, check, True)
 
     def advise(self, *checks: DataFrame) -> None:
         """Add checks that must pass only in strict mode."""
-        self._pending += [partial(self._evaluate, check, required=False) for check in checks]
+        for check in checks:
+            self.meanwhile(self._evaluate, check, False)
 
     def verify(self) -> None:
-        """Run what is pending now, to stop before costly work if a check has already failed."""
-        pending, self._pending = self._pending, []
-        run_together(self.spark, pending)
+        """Wait for all that was started, and stop if a check failed. Use it before costly work."""
+        self._background.wait()
         if self._failures:
             self._write_outcomes()
             failures = "; ".join(sorted(self._failures))
@@ -81,13 +89,14 @@ class Job:
     def _write_outcomes(self) -> None:
         if self._outcomes:
             rows = sorted(self._outcomes, key=lambda outcome: outcome[0])
-            self.draft.write(CHECKS, literal_frame(self.spark, rows, f"{CHECK_SCHEMA}, required boolean"))
+            schema = f"{CHECK_SCHEMA}, required boolean"
+            self.draft.write(CHECKS, literal_frame(self.spark, rows, schema))
 
     def __enter__(self) -> Job:
         return self
 
     def __exit__(self, error_type: type | None, *_) -> None:
-        with self.scratch:
+        with self.scratch, self._background:
             if error_type is None:
                 self.verify()
                 self._write_outcomes()

@@ -5,8 +5,6 @@ writes to a temporary folder in the shared checkpoint folder. With ``strict``, a
 would report stops it before it publishes.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.dashboards import alerts as alert_page
@@ -167,5 +165,5 @@ def bi_model_reconciliation(
         (refresh.FORECAST_HOLDOUT,),
         (refresh.INVENTORY_ALERTS,),
     ]
-    run_together(spark, (partial(run.run, *stages) for stages in chains))
+    run_together(spark, lambda stages: run.run(*stages), chains)
     return refresh.reconcile_dashboards(run, strict=strict)

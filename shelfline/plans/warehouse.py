@@ -1,84 +1,81 @@
 """Stage 3: the five warehouse tables, rebuilt from the cleaned delivery and published together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline import model
 from shelfline.functions.dates import month_label
 from shelfline.functions.numbers import cents, total
-from shelfline.model import INVENTORY, RECORD_KEY, SALES_ORDERS
+from shelfline.model import FACTS, INVENTORY, MASTERS, RECORD_KEY, SALES_ORDERS
 from shelfline.operators import checks
 from shelfline.operators.combine import side_by_side, stack
 from shelfline.operators.rules import any_null
 from shelfline.operators.series import latest_records
-from shelfline.plans.cleaning import quarantine, verify_masters
-from shelfline.plans.job import Job
+from shelfline.plans.job import QUARANTINE, Job
+from shelfline.plans.steps import check_masters, quarantine, require_keys
 from shelfline.quality import facts, ledger, orders, profiles, reconciliation
 from shelfline.reports import sales, stock, suppliers
-from shelfline.session import run_together
-from shelfline.sources.tables import Tables
+from shelfline.sources.tables import Tables, tables_in
 
 LOAD_TOTALS = "load_totals"
 
+_OPTIONAL_COLUMNS = ("units_received_raw", "units_received_clean")
+
 
 def load_warehouse(
     job: Job, delivery: Tables, clean_ledger: DataFrame, clean_orders: DataFrame
-) -> Tables:
+) -> None:
     """Write the masters, the clean ledger, and the clean orders that have a ledger record."""
-    _require_current(job, delivery, clean_ledger, clean_orders)
-    verify_masters(job, delivery)
+    _require_fresh(job, delivery, clean_ledger, clean_orders)
+    job.meanwhile(_profile_delivery, job, delivery)
+    for table in MASTERS:
+        job.attach(table.name, delivery[table])
+    job.attach_months(INVENTORY.name, clean_ledger, month_label("week_start"))
 
-    # The few weeks without a record are found first, so the orders are filtered, not shuffled.
+    # The few weeks without a record are found first, so the orders need only be filtered by them.
     balances = reconciliation.weekly_balances(clean_orders, clean_ledger)
     unrecorded = job.scratch.keep(balances.where(~reconciliation.has_record()).select(*RECORD_KEY))
     loadable, left_out = (
         clean_orders.join(unrecorded, list(RECORD_KEY), how).select(*SALES_ORDERS.columns)
         for how in ("anti", "semi")
     )
-    run_together(
-        job.spark,
-        [
-            partial(job.draft.write_months, SALES_ORDERS.name, loadable, month_label("order_date")),
-            partial(job.draft.write_months, INVENTORY.name, clean_ledger, month_label("week_start")),
-            *(partial(job.draft.write, table.name, delivery[table]) for table in model.MASTERS),
-        ],
-    )
-    warehouse = job.draft.as_tables()
+    job.attach_months(SALES_ORDERS.name, loadable, month_label("order_date"))
     quarantine(job, SALES_ORDERS.name, left_out.withColumn("reason", F.lit("no_record")))
+    job.verify()
 
-    measured = (_load_totals(warehouse, left_out), _answer_sizes(warehouse))
-    totals, answer_sizes = run_together(job.spark, (partial(job.scratch.keep, m) for m in measured))
-    job.require(
-        checks.equal_totals("loaded", _sizes(delivery, clean_ledger, loadable), totals),
-        *_constraint_checks(warehouse),
-    )
-    job.advise(_answered(answer_sizes))
+    warehouse = tables_in(job.draft)
+    job.meanwhile(_ask_business_questions, job, warehouse)
+    job.meanwhile(_check_constraints, job, warehouse)
+    totals = job.scratch.keep(_load_totals(warehouse, job.draft.read(QUARANTINE)))
+    job.require(checks.equal_totals("loaded", _sizes(delivery, clean_ledger, loadable), totals))
     job.attach(LOAD_TOTALS, totals.unpivot([], totals.columns, "metric", "value"))
-    job.attach("business_questions", answer_sizes)
-    job.attach("numeric_profile", profiles.numeric_profile(delivery.ledger_raw, job.scratch))
-    job.attach("category_variants", ledger.category_variants(delivery.ledger_raw, delivery.products))
-    return warehouse
 
 
-def _require_current(
+def _require_fresh(
     job: Job, delivery: Tables, clean_ledger: DataFrame, clean_orders: DataFrame
 ) -> None:
     """Refuse clean inputs that stem from another delivery or other masters than those at hand."""
-    cleaners = (ledger.clean_ledger, orders.clean_orders)
-    fresh_ledger, fresh_orders = run_together(
-        job.spark, (partial(clean, delivery, job.scratch) for clean in cleaners)
-    )
-    job.require(
-        checks.same_checksum("clean_ledger", clean_ledger, fresh_ledger),
-        checks.same_checksum("clean_orders", clean_orders, fresh_orders),
-    )
+    inputs = {
+        "clean_ledger": (clean_ledger, ledger.clean_ledger),
+        "clean_orders": (clean_orders, orders.clean_orders),
+    }
+
+    def clean_again(name: str) -> None:
+        written, clean = inputs[name]
+        job.require(checks.same_checksum(name, written, clean(delivery, job.scratch)))
+
+    for name in inputs:
+        job.meanwhile(clean_again, name)
+
+
+def _profile_delivery(job: Job, delivery: Tables) -> None:
+    raw = delivery.ledger_raw
+    job.attach("category_variants", ledger.category_variants(raw, delivery.products))
+    job.attach("numeric_profile", profiles.numeric_profile(raw, job.scratch))
 
 
 def _sizes(masters: Tables, inventory: DataFrame, sales_orders: DataFrame) -> DataFrame:
     return side_by_side(
-        *(masters[table].agg(F.count("*").alias(f"{table.name}_rows")) for table in model.MASTERS),
+        *(masters[table].selectExpr(f"count(*) AS {table.name}_rows") for table in MASTERS),
         inventory.agg(
             F.count("*").alias("inventory_rows"), total("units_sold").alias("inventory_units_sold")
         ),
@@ -94,26 +91,23 @@ def _load_totals(warehouse: Tables, left_out: DataFrame) -> DataFrame:
     balances = reconciliation.weekly_balances(warehouse.sales_orders, warehouse.inventory)
     return side_by_side(
         _sizes(warehouse, warehouse.inventory, warehouse.sales_orders),
-        warehouse.sales_orders.agg(F.count_distinct("order_id").alias("synthetic_orders")),
-        left_out.agg(F.count("*").alias("orders_without_record")),
+        warehouse.sales_orders.selectExpr("count(DISTINCT order_id) AS synthetic_orders"),
+        left_out.selectExpr("count(*) AS orders_without_record"),
         reconciliation.open_items(balances).selectExpr("unmatched_records AS unreconciled_records"),
     )
 
 
-def _constraint_checks(warehouse: Tables) -> list[DataFrame]:
-    nullable = ("units_received_raw", "units_received_clean")
-    found = [checks.clean_audit(facts.audit_facts(warehouse))]
-    for table in model.FACTS:
-        incomplete = any_null([name for name in table.columns if name not in nullable])
-        found += [
-            checks.unique_key(table.name, warehouse[table], table.key),
-            checks.no_violations(table.name, warehouse[table], {"missing_value": incomplete}),
-        ]
-    return found
+def _check_constraints(job: Job, warehouse: Tables) -> None:
+    require_keys(job, warehouse, FACTS)
+    for table in FACTS:
+        incomplete = any_null(name for name in table.columns if name not in _OPTIONAL_COLUMNS)
+        job.require(checks.no_violations(table.name, warehouse[table], {"null_value": incomplete}))
+    job.require(checks.clean_audit(facts.audit_facts(warehouse)))
+    check_masters(job, warehouse)
 
 
-def _answer_sizes(warehouse: Tables) -> DataFrame:
-    """The number of rows with which the new tables answer each standing business question."""
+def _ask_business_questions(job: Job, warehouse: Tables) -> None:
+    """Note with how many rows the new tables answer each standing question."""
     sold, inventory = warehouse.sales_orders, warehouse.inventory
     stores, products = warehouse.stores, warehouse.products
     answers = {
@@ -127,13 +121,12 @@ def _answer_sizes(warehouse: Tables) -> DataFrame:
         "monthly_inventory_trend": stock.monthly_trend(inventory),
         "supplier_scorecard": suppliers.scorecard(warehouse.suppliers, products, inventory),
     }
-    return stack(
-        answer.agg(F.lit(question).alias("question"), F.count("*").alias("row_count"))
+    sizes = stack(
+        answer.selectExpr(f"'{question}' AS question", "count(*) AS row_count")
         for question, answer in answers.items()
     )
-
-
-def _answered(answer_sizes: DataFrame) -> DataFrame:
     # An empty list of pairs below their thresholds is good news; any other empty answer is not.
-    unanswered = (F.col("row_count") == 0) & (F.col("question") != "latest_stock_below_thresholds")
-    return checks.no_violations("business_questions", answer_sizes, {"unanswered": unanswered})
+    unanswered = job.draft.write("business_questions", sizes).where(
+        "row_count = 0 AND question != 'latest_stock_below_thresholds'"
+    )
+    job.advise(checks.no_rows("business_questions.unanswered", unanswered))

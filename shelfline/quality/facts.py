@@ -7,7 +7,7 @@ from shelfline.functions.dates import WEEK_DAYS, is_monday
 from shelfline.model import INVENTORY, PAIR, RECORD_KEY, SALES_ORDERS
 from shelfline.operators.combine import with_scalars
 from shelfline.operators.coverage import week_steps
-from shelfline.operators.rules import audit_table, look_up, unless
+from shelfline.operators.rules import audit_table, look_up, unknown, unless
 from shelfline.operators.series import previous_record
 from shelfline.quality.orders import sales_rules
 from shelfline.sources.tables import Tables
@@ -20,20 +20,20 @@ def audit_inventory(warehouse: Tables) -> DataFrame:
     records = look_up(records, warehouse.suppliers, "supplier")
 
     counts = [name for name, kind in INVENTORY.types.items() if kind == "bigint"]
-    flag = F.col("units_received_missing_flag")
-    raw, clean = F.col("units_received_raw"), F.col("units_received_clean")
-    receipt_unknown = (flag == 1) & raw.isNull() & clean.isNull()
-    receipt_known = (flag == 0) & (raw == clean)
+    receipt_is_consistent = """
+        CASE units_received_missing_flag
+            WHEN 0 THEN units_received_raw = units_received_clean
+            WHEN 1 THEN units_received_raw IS NULL AND units_received_clean IS NULL
+        END
+    """
     rules = {
-        "unknown_store": ~F.col("store_listed"),
-        "unknown_product": ~F.col("product_listed"),
-        "unknown_supplier": ~F.col("supplier_listed"),
+        **unknown("store", "product", "supplier"),
         "not_monday": ~is_monday("week_start"),
-        "supplier_mismatch": F.col("supplier_id") != F.col("product_supplier_id"),
-        "category_mismatch": F.col("category") != F.col("product_category"),
+        "supplier_mismatch": F.expr("supplier_id != product_supplier_id"),
+        "category_mismatch": F.expr("category != product_category"),
         "negative_count": F.least(*counts) < 0,
-        "bad_flag": ~F.col("stockout_flag").isin(0, 1),
-        "receipt_inconsistent": unless(receipt_unknown | receipt_known),
+        "bad_flag": F.expr("stockout_flag NOT IN (0, 1)"),
+        "receipt_inconsistent": unless(F.expr(receipt_is_consistent)),
     }
     return audit_table(INVENTORY.name, records, rules)
 
@@ -48,10 +48,9 @@ def audit_sales_orders(warehouse: Tables) -> DataFrame:
     groups = look_up(groups.join(recorded, list(RECORD_KEY), "left"), warehouse.stores, "store")
     groups = look_up(groups, warehouse.products, "product", "unit_price")
     rules = {
-        "unknown_store": ~F.col("store_listed"),
-        "unknown_product": ~F.col("product_listed"),
-        "no_record": F.col("recorded").isNull(),
-        "catalog_mismatch": F.col("catalog_unit_price") != F.col("product_unit_price"),
+        **unknown("store", "product"),
+        "no_record": F.isnull("recorded"),
+        "catalog_mismatch": F.expr("catalog_unit_price != product_unit_price"),
         **{name: F.col(name) for name in own_rules},
     }
     return audit_table(SALES_ORDERS.name, groups, rules, weight="count")
@@ -70,40 +69,43 @@ def balance_audit(inventory: DataFrame) -> DataFrame:
     """
     records = inventory.withColumns(
         {
+            "receipt": F.col("units_received_raw"),
+            "left_over": F.expr("opening_stock - spoilage_units - units_sold"),
             "arrived": F.col("opening_stock") - previous_record("closing_stock"),
             "step_days": F.datediff("week_start", previous_record("week_start")),
         }
     )
-    receipt, arrived, closing = F.col("units_received_raw"), F.col("arrived"), F.col("closing_stock")
-    left_over = F.col("opening_stock") - F.col("spoilage_units") - F.col("units_sold")
-    known, follows = receipt.isNotNull(), F.col("step_days").isNotNull()
-    cases = {
-        "rule_a_known_match": left_over + receipt == closing,
-        "rule_a_known_rows": known,
-        "rule_b_match": left_over == closing,
-        "transition_rows": follows,
-        "transition_seven_day_gaps": F.col("step_days") == WEEK_DAYS,
-        "transition_known_receipts": follows & known,
-        "transition_known_match": arrived == receipt,
-        "transition_missing_receipts": follows & ~known,
-        "transition_missing_positive_difference": ~known & (arrived > 0),
-        "transition_missing_zero_difference": ~known & (arrived == 0),
-        "first_rows_missing_receipts": ~follows & ~known,
-    }
-    return records.agg(*(F.count_if(case).alias(name) for name, case in cases.items()))
+    return _count_cases(
+        records,
+        rule_a_known_match="left_over + receipt = closing_stock",
+        rule_a_known_rows="receipt IS NOT NULL",
+        rule_b_match="left_over = closing_stock",
+        transition_rows="step_days IS NOT NULL",
+        transition_seven_day_gaps="step_days = 7",
+        transition_known_receipts="step_days IS NOT NULL AND receipt IS NOT NULL",
+        transition_known_match="arrived = receipt",
+        transition_missing_receipts="step_days IS NOT NULL AND receipt IS NULL",
+        transition_missing_positive_difference="receipt IS NULL AND arrived > 0",
+        transition_missing_zero_difference="receipt IS NULL AND arrived = 0",
+        first_rows_missing_receipts="step_days IS NULL AND receipt IS NULL",
+    )
 
 
 def flag_matrix(inventory: DataFrame) -> DataFrame:
     """Count the records by whether stock ran out and whether the store reported a stockout."""
-    empty, flagged = F.col("closing_stock") == 0, F.col("stockout_flag") == 1
-    return inventory.agg(
-        F.count_if(empty & flagged).alias("zero_stock_flag_one"),
-        F.count_if(empty & ~flagged).alias("zero_stock_flag_zero"),
-        F.count_if(~empty & flagged).alias("positive_stock_flag_one"),
-        F.count_if(~empty & ~flagged).alias("positive_stock_flag_zero"),
+    return _count_cases(
+        inventory,
+        zero_stock_flag_one="closing_stock = 0 AND stockout_flag = 1",
+        zero_stock_flag_zero="closing_stock = 0 AND stockout_flag != 1",
+        positive_stock_flag_one="closing_stock != 0 AND stockout_flag = 1",
+        positive_stock_flag_zero="closing_stock != 0 AND stockout_flag != 1",
     )
 
 
+def _count_cases(records: DataFrame, **cases: str) -> DataFrame:
+    return records.selectExpr(*(f"count_if({case}) AS {name}" for name, case in cases.items()))
+
+
 def pair_coverage(inventory: DataFrame) -> DataFrame:
     """For each pair: the weeks it has and lacks, and whether its series is unbroken."""
     calendar = week_steps(inventory).agg(

@@ -7,14 +7,14 @@ stockout flags are corrected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.cells import null_if_missing, parse_date, parse_whole
+from shelfline.functions.cells import parse_date, parse_whole
 from shelfline.functions.dates import is_monday
 from shelfline.functions.numbers import total
 from shelfline.functions.text import fold
 from shelfline.model import INVENTORY, LEDGER_NUMBERS, LEDGER_RAW, RECORD_KEY
 from shelfline.operators import screening
 from shelfline.operators.merge import align
-from shelfline.operators.rules import all_broken, any_of, look_up, unless
+from shelfline.operators.rules import all_broken, any_null, look_up, unknown, unless
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -34,32 +34,29 @@ def screen_ledger_rows(rows: DataFrame, masters: Tables, scratch: Scratch) -> Da
     rows = look_up(rows, masters.products, "product", "category", "supplier_id")
     rows = look_up(rows, masters.suppliers, "supplier")
     rows = rows.withColumns(
-        {"week": parse_date("week_start"), **{f"{n}_value": parse_whole(n) for n in LEDGER_NUMBERS}}
+        {"read_week": parse_date("week_start")}
+        | {f"read_{name}": parse_whole(name) for name in LEDGER_NUMBERS}
     )
-    counts = {name: F.col(f"{name}_value") for name in LEDGER_NUMBERS}
-    receipt = counts.pop("units_received")
-    bad_receipt = F.col("units_received").isNotNull() & unless(receipt >= 0)
+    counts = {name: f"read_{name}" for name in LEDGER_NUMBERS if name != "units_received"}
+    unreadable_receipt = F.expr("units_received IS NOT NULL AND read_units_received IS NULL")
+    negative = F.least("read_units_received", *counts.values()) < 0
     rules = {
-        "bad_date": F.col("week").isNull(),
-        "not_monday": ~is_monday("week"),
-        "bad_number": any_of([bad_receipt, *(unless(count >= 0) for count in counts.values())]),
-        "bad_flag": counts["stockout_flag"] > 1,
-        "unknown_store": ~F.col("store_listed"),
-        "unknown_product": ~F.col("product_listed"),
-        "unknown_supplier": ~F.col("supplier_listed"),
+        "bad_date": F.isnull("read_week"),
+        "not_monday": ~is_monday("read_week"),
+        "bad_number": any_null(counts.values()) | unreadable_receipt | negative,
+        "bad_flag": F.col("read_stockout_flag") > 1,
+        **unknown("store", "product", "supplier"),
         "supplier_mismatch": unless(F.col("supplier_id") == F.col("product_supplier_id")),
         "category_mismatch": unless(_same_label("category", "product_category")),
     }
-    parsed = {
-        **counts,
-        "stockout_flag": counts["stockout_flag"].cast("int"),
-        "category": F.col("product_category"),
-        "week_start": F.col("week"),
-        "units_received_raw": receipt,
-        "units_received_missing_flag": receipt.isNull().cast("int"),
-        "units_received_clean": receipt,
+    parsed = counts | {
+        "category": "product_category",
+        "week_start": "read_week",
+        "units_received_raw": "read_units_received",
+        "units_received_missing_flag": "read_units_received IS NULL",
+        "units_received_clean": "read_units_received",
     }
-    examined = screening.record_findings(rows, LEDGER_RAW, parsed, rules)
+    examined = screening.record_findings(rows, LEDGER_RAW, INVENTORY, parsed, rules)
     return screening.screen(examined, LEDGER_RAW, "key_conflict", scratch)
 
 
@@ -131,7 +128,8 @@ def key_conflicts(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
 def category_variants(ledger_raw: DataFrame, products: DataFrame) -> DataFrame:
     """Each delivered category spelling with its row count and the master's spelling, if any."""
     spellings = (
-        ledger_raw.groupBy(null_if_missing("category").alias("raw_value"))
+        screening.blank_missing(ledger_raw)
+        .groupBy(F.col("category").alias("raw_value"))
         .agg(F.count("*").alias("row_count"))
         .where(F.col("raw_value").isNotNull())
     )

@@ -9,26 +9,28 @@ from shelfline.functions.text import is_blank
 from shelfline.model import Table
 from shelfline.operators import screening
 from shelfline.operators.combine import stack
-from shelfline.operators.rules import Rules, any_null, audit_table, look_up, unless
+from shelfline.operators.rules import Rules, any_null, audit_table, look_up, unknown, unless
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
+_READ_AMOUNTS = {"unit_cost": "read_cost", "unit_price": "read_price"}
 
-def _delivered_product_rules() -> dict[str, Column]:
-    cost, price = parse_number("unit_cost"), parse_number("unit_price")
-    return {
-        "bad_cost": unless((cost >= 0) & fits_places(cost, 2)),
-        "bad_price": unless((price > 0) & fits_places(price, 2)),
-        "unknown_supplier": ~F.col("supplier_listed"),
+
+def _read_products(cells: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, Rules]:
+    """Delivered products with their amounts parsed and supplier looked up, and the rules on both."""
+    amounts = {read: parse_number(name) for name, read in _READ_AMOUNTS.items()}
+    rules = {
+        "bad_cost": unless(F.expr("read_cost >= 0") & fits_places("read_cost", 2)),
+        "bad_price": unless(F.expr("read_price > 0") & fits_places("read_price", 2)),
+        **unknown("supplier"),
     }
+    return look_up(cells.withColumns(amounts), suppliers, "supplier"), rules
 
 
 def _audit_file(table: Table, cells: DataFrame, labels: list[str], rules: Rules) -> DataFrame:
     (key,) = table.key
-    key_rules = {
-        "missing_key": is_blank(key),
-        "duplicate_key": ~is_blank(key) & (F.col("count") > 1),
-    }
+    blank = is_blank(key)
+    key_rules = {"missing_key": blank, "duplicate_key": ~blank & (F.col("count") > 1)}
     return audit_table(table.name, cells.groupBy(key).count(), key_rules, weight="count").union(
         audit_table(table.name, cells, {"missing_attribute": any_null(labels), **rules})
     )
@@ -36,17 +38,18 @@ def _audit_file(table: Table, cells: DataFrame, labels: list[str], rules: Rules)
 
 def audit_master_files(delivery: Tables) -> DataFrame:
     """Count broken keys, labels, ranges and supplier links in the proposed masters, row by row."""
-    stores, products, suppliers = map(
-        screening.blank_missing, (delivery.stores_raw, delivery.products_raw, delivery.suppliers_raw)
+    stores = screening.blank_missing(delivery.stores_raw)
+    suppliers = screening.blank_missing(delivery.suppliers_raw)
+    products, product_rules = _read_products(
+        screening.blank_missing(delivery.products_raw), suppliers.select("supplier_id").distinct()
     )
-    products = look_up(products, suppliers.select("supplier_id").distinct(), "supplier")
     supplier_rules = {
         "bad_lead_time": unless(parse_whole("avg_lead_time_days") >= 0),
         "bad_reliability": unless(parse_number("reliability_score").between(0, 1)),
     }
     files = [
         (model.STORES_RAW, stores, ["store_name", "region", "store_type"], {}),
-        (model.PRODUCTS_RAW, products, ["product_name", "category"], _delivered_product_rules()),
+        (model.PRODUCTS_RAW, products, ["product_name", "category"], product_rules),
         (model.SUPPLIERS_RAW, suppliers, ["supplier_name", "category"], supplier_rules),
     ]
     return stack(_audit_file(*file) for file in files)
@@ -62,15 +65,15 @@ def audit_masters(masters: Tables) -> DataFrame:
     products = audit(
         model.PRODUCTS,
         look_up(masters.products, masters.suppliers, "supplier"),
-        bad_cost=F.col("unit_cost") < 0,
-        bad_price=F.col("unit_price") <= 0,
-        unknown_supplier=~F.col("supplier_listed"),
+        bad_cost=F.expr("unit_cost < 0"),
+        bad_price=F.expr("unit_price <= 0"),
+        **unknown("supplier"),
     )
     suppliers = audit(
         model.SUPPLIERS,
         masters.suppliers,
-        bad_lead_time=F.col("avg_lead_time_days") < 0,
-        bad_reliability=~F.col("reliability_score").between(0, 1),
+        bad_lead_time=F.expr("avg_lead_time_days < 0"),
+        bad_reliability=F.expr("reliability_score NOT BETWEEN 0 AND 1"),
     )
     return stack([audit(model.STORES, masters.stores), products, suppliers])
 
@@ -78,12 +81,11 @@ def audit_masters(masters: Tables) -> DataFrame:
 def screen_products(products_raw: DataFrame, suppliers: DataFrame, scratch: Scratch) -> DataFrame:
     """Screen a delivered product file against the stored suppliers."""
     table = model.PRODUCTS_RAW
-    rows = look_up(screening.distinct_rows(products_raw), suppliers, "supplier")
+    rows, value_rules = _read_products(screening.distinct_rows(products_raw), suppliers)
     rules = {
         "missing_key": is_blank("product_id"),
         "missing_attribute": any_null(["product_name", "category"]),
-        **_delivered_product_rules(),
+        **value_rules,
     }
-    parsed = {name: parse_number(name).cast(model.PRICE) for name in ("unit_cost", "unit_price")}
-    examined = screening.record_findings(rows, table, parsed, rules)
+    examined = screening.record_findings(rows, table, model.PRODUCTS, _READ_AMOUNTS, rules)
     return screening.screen(examined, table, "duplicate_key", scratch)

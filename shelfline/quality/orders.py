@@ -8,7 +8,7 @@ from shelfline.functions.dates import in_week, is_monday
 from shelfline.functions.text import is_blank
 from shelfline.model import ORDER_AMOUNTS, ORDERS_RAW, SALES_ORDERS
 from shelfline.operators import screening
-from shelfline.operators.rules import any_of, count_violations, look_up, unless
+from shelfline.operators.rules import any_null, any_of, count_violations, look_up, unknown, unless
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -20,18 +20,16 @@ _NUMBERS = ("quantity", *ORDER_AMOUNTS, "synthetic_flag")
 
 def sales_rules(prefix: str = "") -> dict[str, Column]:
     """The rules that an order keeps by itself, over typed columns named with ``prefix``."""
-    day, week, quantity, catalog, paid, revenue, flag = (
-        F.col(prefix + name) for name in (*_DATES, *_NUMBERS)
-    )
+    day, week, quantity, catalog, paid, revenue, flag = (prefix + n for n in (*_DATES, *_NUMBERS))
     # One cent of slack, because a discounted price is rounded to cents.
-    lowest_cents = catalog * (100 - MAX_DISCOUNT_PCT) - 1
+    lowest_price = f"{catalog} * (1 - {MAX_DISCOUNT_PCT} * 0.01) - 0.01"
     return {
         "not_positive": F.least(quantity, catalog, paid, revenue) <= 0,
-        "bad_flag": flag != 1,
+        "bad_flag": F.expr(f"{flag} != 1"),
         "not_monday": ~is_monday(week),
         "outside_week": ~in_week(day, week),
-        "discount_range": (paid > catalog) | (paid * 100 < lowest_cents),
-        "revenue_mismatch": revenue != quantity * paid,
+        "discount_range": F.expr(f"{paid} > {catalog} OR {paid} < {lowest_price}"),
+        "revenue_mismatch": F.expr(f"{revenue} != {quantity} * {paid}"),
     }
 
 
@@ -46,28 +44,26 @@ def examine_orders(rows: DataFrame, masters: Tables) -> DataFrame:
         {f"read_{name}": parse_date(name) for name in _DATES}
         | {f"read_{name}": parse_number(name) for name in _NUMBERS}
     )
-    read = {name: F.col(f"read_{name}") for name in (*_DATES, *_NUMBERS)}
     related = sales_rules("read_")
-
-    def not_positive_to(places: int, name: str) -> Column:
-        return unless((read[name] > 0) & fits_places(read[name], places))
-
     rules = {
         "missing_id": is_blank("order_id"),
-        "bad_date": any_of([read[name].isNull() for name in _DATES]),
-        "bad_quantity": not_positive_to(0, "quantity"),
-        "bad_amount": any_of([not_positive_to(2, name) for name in ORDER_AMOUNTS]),
-        "bad_flag": unless(read["synthetic_flag"] == 1),
-        "unknown_store": ~F.col("store_listed"),
-        "unknown_product": ~F.col("product_listed"),
+        "bad_date": any_null(f"read_{name}" for name in _DATES),
+        "bad_quantity": _not_positive("read_quantity", places=0),
+        "bad_amount": any_of(_not_positive(f"read_{name}", places=2) for name in ORDER_AMOUNTS),
+        "bad_flag": F.expr("read_synthetic_flag IS DISTINCT FROM 1"),
+        **unknown("store", "product"),
         "not_monday": related["not_monday"],
         "outside_week": related["outside_week"],
-        "catalog_mismatch": read["catalog_unit_price"] != F.col("product_unit_price"),
+        "catalog_mismatch": F.expr("read_catalog_unit_price != product_unit_price"),
         "discount_range": related["discount_range"],
         "revenue_mismatch": related["revenue_mismatch"],
     }
-    parsed = {name: value.cast(SALES_ORDERS.types[name]) for name, value in read.items()}
-    return screening.record_findings(rows, ORDERS_RAW, parsed, rules)
+    parsed = {name: f"read_{name}" for name in (*_DATES, *_NUMBERS)}
+    return screening.record_findings(rows, ORDERS_RAW, SALES_ORDERS, parsed, rules)
+
+
+def _not_positive(number: str, places: int) -> Column:
+    return unless(F.expr(f"{number} > 0") & fits_places(number, places))
 
 
 def screen_order_rows(rows: DataFrame, masters: Tables, scratch: Scratch) -> DataFrame:

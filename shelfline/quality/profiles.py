@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.cells import null_if_missing, parse_date, parse_number
+from shelfline.functions.cells import parse_date, parse_number
 from shelfline.functions.dates import month_start, period_label
 from shelfline.functions.numbers import total
 from shelfline.model import LEDGER_NUMBERS, PAIR
@@ -47,15 +47,14 @@ def _cell_counts(cells: DataFrame) -> DataFrame:
 
 def text_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, missing cells, and the distinct values and total length of the others."""
-    text, occurrences = null_if_missing("text"), F.col("occurrences")
     return (
-        _cell_counts(raw)
+        _cell_counts(blank_missing(raw))
         .groupBy("column_name")
         .agg(
-            total(occurrences).alias("row_count"),
-            total(F.when(text.isNull(), occurrences)).alias("missing_cells"),
-            F.count(text).alias("distinct_values"),
-            total(F.length(text) * occurrences).alias("total_length"),
+            total("occurrences").alias("row_count"),
+            total("if(text IS NULL, occurrences, 0)").alias("missing_cells"),
+            F.count("text").alias("distinct_values"),
+            total("length(text) * occurrences").alias("total_length"),
         )
     )
 

@@ -24,7 +24,7 @@ def monthly_growth(orders: DataFrame, inventory: DataFrame) -> DataFrame:
         F.col("orders").alias("synthetic_orders"),
         "units_sold",
         F.col("complete").cast("int").alias("is_complete_month"),
-        F.when(comparable, percent(F.col("revenue") - F.col("before"), "before")).alias("growth_pct"),
+        F.when(comparable, percent("revenue - before", "before")).alias("growth_pct"),
     )
 
 

@@ -56,7 +56,7 @@ def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
         F.col("records").alias("inventory_rows"),
         F.col("stockouts").alias("stockout_rows"),
         percent("stockouts", "records").alias("stockout_rate_pct"),
-        percent(F.col("records") - F.col("stockouts"), "records").alias("fill_rate_pct"),
+        percent("records - stockouts", "records").alias("fill_rate_pct"),
     )
 
 
@@ -72,7 +72,7 @@ def top_lost_sales(inventory: DataFrame, products: DataFrame, size: int = 10) ->
         .groupBy("product_name", "category")
         .agg(
             F.sum("lost_sales_units").alias("total_lost_units"),
-            money_total(F.col("lost_sales_units") * F.col("unit_price")).alias("total_lost_sales_value"),
+            money_total("lost_sales_units * unit_price").alias("total_lost_sales_value"),
         )
     )
     return top_list(losses, size, F.desc("total_lost_sales_value"), "product_name", "category")
@@ -103,7 +103,7 @@ def spoilage(inventory: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.sum("spoilage_units").alias("total_spoiled_units"),
-            money_total(F.col("spoilage_units") * F.col("unit_cost")).alias("total_spoilage_cost"),
+            money_total("spoilage_units * unit_cost").alias("total_spoilage_cost"),
         )
     )
 
@@ -119,7 +119,7 @@ def store_types(inventory: DataFrame, stores: DataFrame, products: DataFrame) ->
     return roll_up(pairs, ["store_type"], ["records", "stockouts", "stock_value"]).select(
         "store_type",
         F.col("records").alias("inventory_rows"),
-        percent(F.col("records") - F.col("stockouts"), "records").alias("fill_rate_pct"),
+        percent("records - stockouts", "records").alias("fill_rate_pct"),
         money(rounded_ratio("stock_value", "records")).alias("avg_inventory_value"),
     )
 

@@ -9,7 +9,7 @@ from shelfline.functions.numbers import is_finite, percent, ratio
 from shelfline.functions.text import is_blank
 from shelfline.model import PAIR
 from shelfline.operators import checks
-from shelfline.operators.rules import any_null, any_of, first_broken, look_up, unless
+from shelfline.operators.rules import any_null, first_broken, look_up, unknown, unless
 from shelfline.operators.series import along_series, in_week_at, last_weeks, latest, mean_of_weeks
 from shelfline.risk.rules import OVERSTOCK_WEEKS, RISK_INPUTS, STATUSES, classify, projected_stock
 from shelfline.sources.tables import Tables
@@ -107,8 +107,8 @@ def unlisted_pairs(pairs: DataFrame, masters: Tables) -> DataFrame:
     pairs = look_up(
         pairs.withColumnRenamed("product_supplier_id", "supplier_id"), masters.suppliers, "supplier"
     )
-    rules = {f"unknown_{kind}": ~F.col(f"{kind}_listed") for kind in ("store", "product", "supplier")}
-    return pairs.select(*PAIR, first_broken(rules).alias("reason")).where("reason IS NOT NULL")
+    reason = first_broken(unknown("store", "product", "supplier"))
+    return pairs.select(*PAIR, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def form_checks(alerts: DataFrame) -> DataFrame:

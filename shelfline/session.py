@@ -1,8 +1,9 @@
-"""The Spark session that the jobs are tuned for, and two helpers for working with one."""
+"""The Spark session that the jobs are tuned for, and helpers for working with one."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+R = TypeVar("R")
 
 # The library never hints a broadcast. Spark broadcasts a join side whose size is under its
 # threshold; beyond that it shuffles, and with these settings splits the partitions of hot keys.
@@ -31,15 +33,41 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so small ones don't leave the cluster idle.
+class ActionPool:
+    """Submits independent Spark actions side by side, so small ones don't leave the cluster idle.
 
-    The actions keep the caller's job group and scheduler pool. Results come back in order.
+    The actions keep the caller's job group and scheduler pool. Leaving the ``with`` block drops
+    those that have not begun and waits for the others.
     """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
-        return [future.result() for future in futures]
+
+    def __init__(self, spark: SparkSession):
+        self._inherit = inheritable_thread_target(spark)
+        self._threads = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
+        self._started: deque[Future] = deque()
+
+    def start(self, action: Callable[..., object], *arguments: object) -> None:
+        self._started.append(self._threads.submit(self._inherit(action), *arguments))
+
+    def wait(self) -> list:
+        """The results, in order, of all actions started so far and of those that they start."""
+        results = []
+        while self._started:
+            results.append(self._started.popleft().result())
+        return results
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._threads.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Apply a Spark action to all items side by side."""
+    with ActionPool(spark) as pool:
+        for item in items:
+            pool.start(action, item)
+        return pool.wait()
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -30,7 +30,7 @@ _UNUSED_NULL_SPELLING = "\uffffnull\uffff"
 
 def fixed_point(number: Column, places: int) -> Column:
     """A number as text with exactly ``places`` decimals and never an exponent."""
-    return F.when(number.isNotNull(), F.format_string(f"%.{places}f", number))
+    return F.call_function("format_number", number, F.lit(f"{0:.{places}f}"))
 
 
 def write_csv(frame: DataFrame, path: str, places: Mapping[str, int] | None = None) -> None:

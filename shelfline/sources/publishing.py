@@ -24,7 +24,6 @@ from shelfline.errors import MissingInputError, PublishConflictError
 from shelfline.sources import csv_files
 from shelfline.sources.paths import StoragePath
 from shelfline.sources.scratch import temporary_folder
-from shelfline.sources.tables import Tables
 
 _MANIFESTS = "_published"
 _MONTH_COLUMN = "part_month"
@@ -42,6 +41,12 @@ class Output:
         self.name = name
         self.path = StoragePath(spark, f"{output_dir or temporary_folder(spark)}/{name}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Output:
+        """The output whose own folder is ``folder``."""
+        output_dir, _, name = str(StoragePath(spark, folder)).rpartition("/")
+        return cls(spark, output_dir, name)
+
     def latest(self) -> Release | None:
         """The release published last, if there is one."""
         manifests = self.path / _MANIFESTS
@@ -58,6 +63,19 @@ class Output:
             raise MissingInputError(f"nothing is published in {self.path}; run {self.name} first")
         return release
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded releases and stopped runs, for a retention policy to remove."""
+        current = self.current()
+        parts = (part for table in current.tables.values() for part in table["parts"].values())
+        in_use = {part.partition("/")[0] for part in parts}
+        numbers = {name: name.partition("-")[0] for name in self.path.names() if name not in in_use}
+        # A higher number may belong to a run that is still writing.
+        return [
+            f"{self.path}/{name}"
+            for name, number in numbers.items()
+            if number.isdigit() and int(number) <= current.number
+        ]
+
     def draft(self, *, amend: bool = False) -> Draft:
         """Begin the next release: empty, or with the latest one's content if it is to ``amend``."""
         latest = self.latest() or Release(self, 0, {}, {})
@@ -91,10 +109,6 @@ class Release:
             return csv_files.read_written_csv(spark, paths, schema)
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def as_tables(self) -> Tables:
-        """This release as the input of further jobs."""
-        return Tables(lambda table: self.read(table.name).select(*table.columns))
-
 
 class Draft(Release):
     """A release being written. Its writer can read it back; nobody else sees it until published."""

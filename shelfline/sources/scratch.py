@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.errors import ShelflineError
+from shelfline.session import run_together
 from shelfline.sources.paths import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,6 +49,10 @@ class Scratch:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """Keep several independent frames, side by side."""
+        return run_together(self.spark, self.keep, frames)
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -11,6 +11,7 @@ from shelfline.errors import MissingInputError
 from shelfline.model import Table
 from shelfline.sources.csv_files import read_csv
 from shelfline.sources.paths import StoragePath
+from shelfline.sources.publishing import Output, Release
 
 
 def require_columns(frame: DataFrame, name: str, columns: Iterable[str]) -> None:
@@ -71,6 +72,12 @@ class Tables:
                 raise MissingInputError(f"{table.name} is empty; it comes from {table.origin}")
 
 
+def tables_in(release: Release) -> Tables:
+    """The tables of a release."""
+    return Tables(lambda table: release.read(table.name).select(*table.columns))
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables that lie in ``folder``."""
-    return Tables(lambda table: read_table(spark, folder, table))
+    """The tables that lie in ``folder`` or, if a job publishes there, in its latest release."""
+    release = Output.at(spark, folder).latest()
+    return tables_in(release) if release else Tables(lambda table: read_table(spark, folder, table))

@@ -1,7 +1,6 @@
 """Backfilling a streaming job from stored tables."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ def replay(
         rows.write.partitionBy("wave").parquet(f"{work}/staged/{table.name}")
 
     try:
-        run_together(spark, (partial(stage, table) for table in tables))
+        run_together(spark, stage, tables)
         feed = make_feed(arriving_tables(spark, f"{work}/landing"))
         for wave in range(waves):
             for table in tables:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline import model
 from shelfline.catalog import restating_sql
 from shelfline.model import Table
+from shelfline.sources.publishing import Release
 from shelfline.sources.tables import Tables, open_tables
 
 ALL_TABLES = (*model.WAREHOUSE, *model.DELIVERY)
@@ -124,6 +126,17 @@ def tables_of(spark: SparkSession, folder: Path, **rows: Iterable[Mapping]) -> T
     return open_tables(spark, write_folder(folder, **rows))
 
 
+def local_path(location: str) -> Path:
+    return Path(urlparse(location).path)
+
+
+def csv_lines(release: Release, table: str) -> list[str]:
+    """The lines of a published CSV table's files."""
+    (folder,) = release.folders(table).values()
+    files = sorted(local_path(folder).glob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]
+
+
 def by_key(frame: DataFrame, key: str, value: str) -> dict:
     """Two columns as a dictionary; the key must be unique."""
     rows = frame.select(key, value).collect()
