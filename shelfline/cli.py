@@ -63,19 +63,24 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "data_dir", "statement")
     stream = command("stream", _stream, "feed", "landing_dir", "data_dir", "output_dir")
     published = command("published", _published, "job_dir")
+    table = command("table", _table, "job_dir", "name")
 
     stage_names = [stage.name for stage in STAGES]
     which = refresh.add_mutually_exclusive_group()
     which.add_argument("--from", dest="first", choices=stage_names, help="resume at this stage")
     which.add_argument("--only", choices=stage_names, help="run just this stage")
+    refresh.add_argument(
+        "--demo-orders", action="store_true", help="make the orders from the ledger's units sold"
+    )
     for subparser in (refresh, reconcile):
         subparser.add_argument(
             "--stored-facts", action="store_true", help="use the facts in data_dir, not loaded ones"
         )
     for subparser in (refresh, reconcile, query):
         subparser.add_argument("--strict", action="store_true", help="stop at any failed check")
-    for subparser in (query, sql):
-        subparser.add_argument("--save", help="write the result to this new .parquet or .csv folder")
+    for subparser in (query, sql, table):
+        subparser.add_argument("--save", help="write all rows to this new .parquet or .csv folder")
+        subparser.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
     query.add_argument("--output-dir", help="where a job publishes its tables")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes", say')
@@ -91,8 +96,8 @@ def _list(_arguments: Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _open_refresh(arguments: Namespace) -> Refresh:
-    options = {"strict": arguments.strict, "stored_facts": arguments.stored_facts}
+def _open_refresh(arguments: Namespace, **options: bool) -> Refresh:
+    options |= {"strict": arguments.strict, "stored_facts": arguments.stored_facts}
     return Refresh(get_session(), arguments.data_dir, arguments.output_dir, **options)
 
 
@@ -101,14 +106,14 @@ def _refresh(arguments: Namespace) -> None:
     names = [stage.name for stage in STAGES]
     first = names.index(arguments.only or arguments.first or names[0])
     stages = STAGES[first : first + 1] if arguments.only else STAGES[first:]
-    refresh = _open_refresh(arguments)
+    refresh = _open_refresh(arguments, demo_orders=arguments.demo_orders)
     refresh.run(*stages)
-    _deliver(refresh.summary(stages))
+    _show(refresh.summary(stages))
 
 
 def _reconcile(arguments: Namespace) -> None:
     """Check that the dashboard facts which a refresh published agree with each other."""
-    _deliver(reconcile_dashboards(_open_refresh(arguments), strict=arguments.strict))
+    _show(reconcile_dashboards(_open_refresh(arguments), strict=arguments.strict))
 
 
 def _query(arguments: Namespace) -> None:
@@ -119,7 +124,7 @@ def _query(arguments: Namespace) -> None:
     unsupported = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if unsupported:
         raise ShelflineError(f"{arguments.query} has no option {' or '.join(unsupported)}")
-    _deliver(query(get_session(), arguments.data_dir, **options), arguments.save)
+    _deliver(query(get_session(), arguments.data_dir, **options), arguments)
 
 
 def _sql(arguments: Namespace) -> None:
@@ -128,7 +133,7 @@ def _sql(arguments: Namespace) -> None:
     tables = open_tables(spark, arguments.data_dir)
     for table in WAREHOUSE:
         tables[table].createOrReplaceTempView(table.name)
-    _deliver(spark.sql(arguments.statement), arguments.save)
+    _deliver(spark.sql(arguments.statement), arguments)
 
 
 def _stream(arguments: Namespace) -> None:
@@ -148,14 +153,24 @@ def _published(arguments: Namespace) -> None:
         return
     release = output.current()
     for table in sorted(release.tables):
-        for folder in sorted(release.folders(table).values()):
+        for folder in release.folders(table):
             print(table, folder, sep="\t")
 
 
-def _deliver(result: DataFrame, path: str | None = None) -> None:
-    if path is None:
-        result.show(_SHOWN_ROWS, truncate=40)
-    elif path.endswith(".csv"):
-        write_csv(result, path)
+def _table(arguments: Namespace) -> None:
+    """Show or export one table of a job's latest release."""
+    _deliver(Output.at(get_session(), arguments.job_dir).current().read(arguments.name), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
+    rows = result.orderBy(*arguments.order_by) if arguments.order_by else result
+    if arguments.save is None:
+        _show(rows)
+    elif arguments.save.endswith(".csv"):
+        write_csv(rows, arguments.save)
     else:
-        result.write.parquet(path)
+        rows.write.parquet(arguments.save)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_SHOWN_ROWS, truncate=40)

@@ -6,7 +6,7 @@ from shelfline.dashboards import sales, star, stock
 from shelfline.dashboards.alerts import alert_measures, listed_alerts
 from shelfline.forecasting import holdout
 from shelfline.kpis.facts import ListedFacts
-from shelfline.risk.alerts import assess_risk
+from shelfline.risk.alerts import assess_risk, label_alerts
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
 
@@ -22,6 +22,11 @@ def bi_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_measures(ListedFacts(open_tables(spark, data_dir)))
 
 
+def bi_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give monthly sales per store and product, for filters on single stores and products."""
+    return sales.sales_detail(open_tables(spark, data_dir))
+
+
 def bi_inventory_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stockouts and turnover under any filter on month, region, category and supplier."""
     return stock.inventory_measures(ListedFacts(open_tables(spark, data_dir)))
@@ -60,6 +65,12 @@ def bi_alert_measures(
     return alert_measures(listed_alerts(alerts, tables.stores, tables.products))
 
 
+def bi_stock_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each current pair's stock, thresholds, weeks of supply and risk, without any model."""
+    tables = open_tables(spark, data_dir)
+    return label_alerts(assess_risk(tables.inventory), tables)
+
+
 def bi_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each held-out week's demand against what the three models predicted."""
     tested = holdout.run_holdout(open_tables(spark, data_dir).inventory, Scratch(spark))

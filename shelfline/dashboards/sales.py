@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_label, month_start
 from shelfline.functions.numbers import ratio
 from shelfline.kpis.facts import ListedFacts
+from shelfline.model import PAIR
 from shelfline.operators.combine import stack
 from shelfline.operators.coverage import month_in_span, with_recorded_span
-from shelfline.operators.rollup import SALES_SUMS, every_selection, roll_up
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.rollup import SALES_SUMS, as_sales, every_selection, roll_up
+from shelfline.sources.tables import Tables
 
 _SEGMENTS = ("region", "category")
 
@@ -25,6 +28,22 @@ def sales_measures(facts: ListedFacts) -> DataFrame:
     )
 
 
+def sales_detail(warehouse: Tables) -> DataFrame:
+    """Sales per month, listed store and listed product, with every label that a filter may use.
+
+    Filters on single stores and products have too many selections to compute ahead. A dashboard
+    adds up these rows instead of the orders.
+    """
+    pairs = roll_up(as_sales(warehouse.sales_orders), ["month_start", *PAIR], SALES_SUMS)
+    products = warehouse.products.drop("unit_cost", "unit_price")
+    return join_lookups(pairs, warehouse.stores, products).select(
+        month_label("month_start").alias("month"),
+        *warehouse.stores.columns,
+        *products.columns,
+        *SALES_SUMS,
+    )
+
+
 def top_products(facts: ListedFacts, size: int = 10) -> DataFrame:
     """The product names with the most revenue by month and region."""
     filters, sums = ("month_start", "region"), ("revenue", "units_sold")
@@ -34,7 +53,8 @@ def top_products(facts: ListedFacts, size: int = 10) -> DataFrame:
         every_selection(facts.sales, filters, sums, per=["product_name"])
         .withColumn("list_position", F.row_number().over(ranking))
         .where(F.col("list_position") <= size)
-        .select(month_label("month_start").alias("month"), "region", "list_position", "product_name", *sums)
+        .withColumn("month", month_label("month_start"))
+        .select("month", "region", "list_position", "product_name", *sums)
     )
 
 
@@ -47,7 +67,8 @@ def monthly_growth(facts: ListedFacts) -> DataFrame:
     months = every_selection(facts.sales, _SEGMENTS, ["revenue"], per=["month_start"])
     in_order = Window.partitionBy(*_SEGMENTS).orderBy("month_start")
     month_before = F.add_months("month_start", -1)
-    previous = F.when(F.lag("month_start").over(in_order) == month_before, F.lag("revenue").over(in_order))
+    adjacent = F.lag("month_start").over(in_order) == month_before
+    previous = F.when(adjacent, F.lag("revenue").over(in_order))
     comparable = month_in_span("month_start") & month_in_span(month_before)
     months = months.withColumn("previous_revenue", previous)
     return with_recorded_span(months, facts.warehouse.inventory).select(
@@ -81,10 +102,8 @@ def executive_overview(facts: ListedFacts) -> DataFrame:
         .withColumn("last_revenue", revenue_in(last_month))
         .withColumn("previous_revenue", revenue_in(F.add_months(last_month, -1)))
     )
-    cards = every_selection(
-        complete, _SEGMENTS, [*sums, "last_revenue", "previous_revenue"], per=["latest_complete_month"]
-    )
-    return cards.select(
+    shown = [*sums, "last_revenue", "previous_revenue"]
+    return every_selection(complete, _SEGMENTS, shown, per=["latest_complete_month"]).select(
         *_SEGMENTS,
         *SALES_SUMS,
         ratio("stockouts", "records").alias("stockout_rate"),

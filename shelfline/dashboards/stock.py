@@ -7,15 +7,21 @@ from shelfline.functions.dates import month_label
 from shelfline.functions.numbers import ratio
 from shelfline.kpis.facts import ListedFacts
 from shelfline.kpis.measures import MEASURES, measures
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.rollup import every_selection, roll_up, stock_by, sums_of
 
 
 def inventory_measures(facts: ListedFacts) -> DataFrame:
     """Stockouts, cost of goods and turnover by month, region, category and supplier."""
-    filters, sums = ("region", "category", "supplier_id"), ("records", "stockouts", "cogs", "stock_value")
+    filters = ("region", "category", "supplier_id")
+    sums = ("records", "stockouts", "cogs", "stock_value")
     weeks = roll_up(facts.weekly_stock, ["week_start", *filters], sums)
-    selections = weeks.withColumn("month", month_label("week_start")).cube("month", *filters)
-    return selections.agg(*sums_of(weeks, sums), F.count_distinct("week_start").alias("weeks")).select(
+    selections = (
+        weeks.withColumn("month", month_label("week_start"))
+        .cube("month", *filters)
+        .agg(*sums_of(weeks, sums), F.count_distinct("week_start").alias("weeks"))
+    )
+    return selections.select(
         "month",
         *filters,
         F.col("records").alias("inventory_records"),
@@ -29,7 +35,7 @@ def inventory_measures(facts: ListedFacts) -> DataFrame:
 def supplier_measures(suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Products and their stockouts by supplier and category, beside the supplier's own terms."""
     catalog = (
-        products.join(suppliers, "supplier_id", "semi")
+        join_lookups(products, suppliers, how="semi")
         .join(stock_by(inventory, "product_id"), "product_id", "left")
         .withColumn("product_count", F.lit(1))
     )

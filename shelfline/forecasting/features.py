@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import WEEK_DAYS
 from shelfline.functions.numbers import total
-from shelfline.model import PAIR, RECORD_KEY
+from shelfline.model import PAIR
 from shelfline.operators.combine import side_by_side
 from shelfline.operators.series import along_series, latest_week, mean_of_weeks
 from shelfline.quality.reconciliation import has_record
@@ -20,13 +20,14 @@ TRAIN, TEST = "train", "test"
 STALE_STOCK, SHORT_HISTORY = "stale_stock", "short_history"
 
 # Each demand feature is the mean over a run of weeks, given as offsets from the predicted week.
-_DEMAND_FEATURES = {
+DEMAND_FEATURES = {
     "lag_1": (-1, -1),
     "lag_7": (-7, -7),
     "rolling_mean_7": (-7, -1),
     "rolling_mean_30": (-30, -1),
 }
-FEATURES = (*_DEMAND_FEATURES, "month", "week_of_year")
+CALENDAR_FEATURES = {"month": F.month, "week_of_year": F.weekofyear}
+FEATURES = (*DEMAND_FEATURES, *CALENDAR_FEATURES)
 
 
 def demand_panel(balances: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def demand_panel(balances: DataFrame) -> DataFrame:
 
 
 def _calendar_features(day: str) -> list[Column]:
-    return [F.month(day).alias("month"), F.weekofyear(day).alias("week_of_year")]
+    return [number(day).alias(name) for name, number in CALENDAR_FEATURES.items()]
 
 
 def _has_full_history() -> Column:
@@ -52,10 +53,9 @@ def _has_full_history() -> Column:
 
 def weekly_features(inventory: DataFrame) -> DataFrame:
     """Every record with its features; one that needs a skipped week is null."""
-    means = {name: mean_of_weeks("units_sold", *weeks) for name, weeks in _DEMAND_FEATURES.items()}
-    return along_series(inventory, **means).select(
-        F.col("week_start").alias("date"), *PAIR, "units_sold", *means, *_calendar_features("week_start")
-    )
+    means = {name: mean_of_weeks("units_sold", *weeks) for name, weeks in DEMAND_FEATURES.items()}
+    records = along_series(inventory, **means).withColumnRenamed("week_start", "date")
+    return records.select("date", *PAIR, "units_sold", *means, *_calendar_features("date"))
 
 
 def examples(inventory: DataFrame) -> DataFrame:
@@ -68,17 +68,17 @@ def next_week_features(inventory: DataFrame) -> DataFrame:
 
     ``left_out`` says why a pair cannot be forecast, and is null if it can.
     """
-    records = inventory.select(*RECORD_KEY, "units_sold", latest_week(inventory, 1).alias("forecast_date"))
+    records = inventory.withColumn("forecast_date", latest_week(inventory, 1))
 
     def mean(first: int, last: int) -> Column:
         offsets = [week * WEEK_DAYS for week in range(first, last + 1)]
         units = F.when(F.datediff("week_start", "forecast_date").isin(offsets), F.col("units_sold"))
         return F.when(F.count(units) == len(offsets), F.sum(units) / len(offsets))
 
-    left_out = F.when(F.col("lag_1").isNull(), STALE_STOCK).when(~_has_full_history(), SHORT_HISTORY)
+    left_out = F.when(F.isnull("lag_1"), STALE_STOCK).when(~_has_full_history(), SHORT_HISTORY)
     return (
         records.groupBy("forecast_date", *PAIR)
-        .agg(*(mean(*weeks).alias(name) for name, weeks in _DEMAND_FEATURES.items()))
+        .agg(*(mean(*weeks).alias(name) for name, weeks in DEMAND_FEATURES.items()))
         .select("*", *_calendar_features("forecast_date"), left_out.alias("left_out"))
     )
 

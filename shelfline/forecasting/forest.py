@@ -1,31 +1,42 @@
-"""The random forest: one Spark ML model for all pairs, trained so that every run agrees."""
+"""The random forest: one Spark ML model for all pairs, at a cost that stops growing with the chain.
+
+A tree only asks on which side of a threshold a feature lies, so examples whose features fall in the
+same narrow bands always end in the same leaf. They are merged into one *cell* that carries their
+number and mean demand, which gives the same splits and leaf values as the examples would. Every
+example counts, but the forest's many passes read only the cells, whose number the bands bound.
+"""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.forecasting.features import CALENDAR_FEATURES, DEMAND_FEATURES
+from shelfline.functions.numbers import log_band
+from shelfline.sources.scratch import Scratch
 
-from shelfline.forecasting.features import FEATURES
-from shelfline.model import PAIR
+# A band spans about 6 % of the demand in it, far less than demand varies from week to week.
+_BANDS_PER_E_FOLD = 16
+_CELL = (*(f"{name}_band" for name in DEMAND_FEATURES), *CALENDAR_FEATURES)
 
-# Every task returns split statistics for all nodes of a tree level, whatever its number of rows.
-# So small inputs get a few tasks, and large ones as many as keep each task's rows in memory.
+# Every task returns split statistics for all nodes of a tree level, whatever its number of cells.
+# So small inputs get a few tasks, and large ones as many as keep each task's cells in memory.
 _FEW_TASKS = 8
-_MIN_TASK_ROWS = 5_000
-_MAX_TASK_ROWS = 250_000
+_MIN_TASK_CELLS = 5_000
+_MAX_TASK_CELLS = 250_000
 
-# Spark's bootstrap leaves a tree without examples with chance exp(-rows), and it then predicts 0.
-_MIN_BOOTSTRAP_ROWS = 30
+# Spark's bootstrap leaves a tree without cells with chance exp(-cells), and it then predicts 0.
+_MIN_BOOTSTRAP_CELLS = 30
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest's size.
 
-    Each level of depth is another pass over the data. Demand has a long tail, so fine bins, which
+    Each level of depth is another pass over the cells. Demand has a long tail, so fine bins, which
     can tell the best sellers apart, buy more accuracy than further levels do.
     """
 
@@ -35,23 +46,61 @@ class ForestSettings:
     seed: int = 42
 
 
-def fit_forest(examples: DataFrame, rows: int, settings: ForestSettings) -> PipelineModel:
-    """Fit on all of the ``rows`` examples; the model adds the column ``prediction``.
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest."""
+
+    model: RandomForestRegressionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` to rows that have all features."""
+        predicted = self.model.transform(_assemble(_with_bands(rows)))
+        return predicted.select(*rows.columns, "prediction")
+
 
-    Spark draws each tree's sample by partition and position. Both are therefore derived from the
-    examples alone, so file layout, row order and cluster size do not change the forest.
+def fit_forest(examples: DataFrame, scratch: Scratch, settings: ForestSettings) -> Forest | None:
+    """Fit on all examples; without any there is no forest.
+
+    Spark draws each tree's sample of cells by partition and position. Both are therefore derived
+    from the cells alone, so file layout, row order and cluster size do not change the forest.
     """
-    tasks = max(min(_FEW_TASKS, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
-    key = (*PAIR, "date")
-    arranged = examples.repartition(tasks, *key).sortWithinPartitions(*key)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestRegressor(
-        labelCol="units_sold",
+    cells = scratch.keep(merge_into_cells(examples))
+    size = cells.count()
+    if not size:
+        return None
+
+    few_tasks = min(_FEW_TASKS, math.ceil(size / _MIN_TASK_CELLS))
+    tasks = max(few_tasks, math.ceil(size / _MAX_TASK_CELLS))
+    arranged = cells.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL)
+    learner = RandomForestRegressor(
+        labelCol="mean_demand",
+        weightCol="examples",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        bootstrap=rows >= _MIN_BOOTSTRAP_ROWS,
+        bootstrap=size >= _MIN_BOOTSTRAP_CELLS,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(arranged))])
+    return Forest(learner.fit(_assemble(arranged)))
+
+
+def merge_into_cells(examples: DataFrame) -> DataFrame:
+    """One row per combination of bands, with its number of ``examples`` and their mean demand."""
+    return (
+        _with_bands(examples)
+        .groupBy(*_CELL)
+        .agg(
+            F.count("*").alias("examples"),
+            (F.sum("units_sold") / F.count("*")).alias("mean_demand"),
+        )
+    )
+
+
+def _with_bands(rows: DataFrame) -> DataFrame:
+    bands = {f"{name}_band": log_band(name, _BANDS_PER_E_FOLD) for name in DEMAND_FEATURES}
+    return rows.withColumns(bands)
+
+
+def _assemble(banded: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(_CELL), outputCol="features").transform(banded)

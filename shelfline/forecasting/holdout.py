@@ -12,6 +12,7 @@ from shelfline.forecasting.linear import fit_linear, linear_prediction, weekly_m
 from shelfline.functions.accuracy import mean_absolute_error, root_mean_squared_error
 from shelfline.functions.numbers import ratio
 from shelfline.model import PAIR
+from shelfline.operators.joins import join_lookups
 from shelfline.session import literal_frame
 from shelfline.sources.scratch import Scratch
 
@@ -51,9 +52,9 @@ def run_holdout(
 
     is_training = F.col("date") <= F.lit(weeks[-1].date)
     training, test = examples.where(is_training), examples.where(~is_training)
-    model = fit_forest(training, sum(week.examples for week in weeks), forest)
+    predicted = fit_forest(training, scratch, forest).predict(test)
     linear = linear_prediction(F.lit(fit_linear(weeks)))
-    return Holdout(training, _predictions(model.transform(test), linear, F.col("prediction")))
+    return Holdout(training, _predictions(predicted, linear, F.col("prediction")))
 
 
 def _predictions(test: DataFrame, linear: Column, forest: Column) -> DataFrame:
@@ -67,6 +68,10 @@ def _errors(model: str, actual: str = "actual_demand") -> list[Column]:
     ]
 
 
+def _negatives(model: str) -> Column:
+    return F.count_if(F.col(f"{model}_prediction") < 0).alias(f"{model}_negatives")
+
+
 def select_model(predictions: DataFrame) -> DataFrame:
     """One row with each model's errors and the recommended model; none without predictions.
 
@@ -76,7 +81,7 @@ def select_model(predictions: DataFrame) -> DataFrame:
     scores = predictions.agg(
         F.count("*").alias("test_rows"),
         *(error for model in MODELS for error in _errors(model)),
-        *(F.count_if(F.col(f"{m}_prediction") < 0).alias(f"{m}_negatives") for m in LEARNED_MODELS),
+        *map(_negatives, LEARNED_MODELS),
     ).where(F.col("test_rows") > 0)
 
     qualified = (F.when(_beats_naive(m), _standing(m, "mae", "rmse")) for m in LEARNED_MODELS)
@@ -96,7 +101,8 @@ def _saved(model: str, error: str) -> Column:
 
 
 def _beats_naive(model: str) -> Column:
-    return (_saved(model, "mae") > 0) & (_saved(model, "rmse") > 0) & (F.col(f"{model}_negatives") == 0)
+    more_accurate = (_saved(model, "mae") > 0) & (_saved(model, "rmse") > 0)
+    return more_accurate & (F.col(f"{model}_negatives") == 0)
 
 
 def _against_naive(model: str) -> list[Column]:
@@ -142,9 +148,9 @@ def refit_backtest(
         for index, week in enumerate(weeks)
         if week.side == TEST
     ]
-    fits = literal_frame(scratch.spark, refits, "date date, train_rows bigint, weights array<double>")
+    schema = "date date, train_rows bigint, weights array<double>"
     return (
-        examples.join(fits, "date")
+        join_lookups(examples, literal_frame(scratch.spark, refits, schema))
         .withColumn("linear_prediction", linear_prediction(F.col("weights")))
         .withColumn("naive_prediction", F.col("lag_1"))
         .groupBy("date", "train_rows")

@@ -30,7 +30,9 @@ class WeekMoments:
     products: np.ndarray
 
 
-def weekly_moments(examples: DataFrame, train_fraction: float = TRAIN_FRACTION) -> list[WeekMoments]:
+def weekly_moments(
+    examples: DataFrame, train_fraction: float = TRAIN_FRACTION
+) -> list[WeekMoments]:
     """The moments of every week in date order. Only one small row per week is collected."""
     terms = [F.lit(1.0), *(F.col(name).cast("double") for name in (*FEATURES, "units_sold"))]
     upper = np.triu_indices(len(terms))

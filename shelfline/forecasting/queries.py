@@ -11,7 +11,7 @@ from shelfline.sources.tables import open_tables
 
 
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give weekly demand per pair, true zeros included, and log orders that fit no recorded week."""
+    """Give weekly demand per pair, true zeros included, and log orders that fit no record."""
     tables = open_tables(spark, data_dir)
     balances = Scratch(spark).keep(weekly_balances(tables.sales_orders, tables.inventory))
     enforce(balance_checks(balances), strict=False)

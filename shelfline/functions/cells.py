@@ -7,28 +7,32 @@ likely damage than data.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import trim
+
 # What exporting tools write into a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
-_NUMBER = r"(-?[0-9]{1,9}(?:\.[0-9]{1,6})?)"
-_WHOLE_NUMBER = r"(-?[0-9]{1,9})(?:\.0{1,6})?"
-_DATE_FROM_1900 = r"\A(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]{1,6})?"
+_WHOLE_NUMBER = r"-?[0-9]{1,9}(?:\.0{1,6})?"
+_PADDING = r"\p{IsWhite_Space}*"
+_DATE_FROM_1900 = r"\A(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _captured(name: str, pattern: str) -> Column:
-    """The pattern's group if the pattern is all that the cell holds besides outer white space."""
-    padding = r"\p{IsWhite_Space}*"
-    return F.nullif(F.regexp_extract(name, rf"\A{padding}{pattern}{padding}\z", 1), F.lit(""))
+def _cast_if_like(name: str, pattern: str, kind: str) -> Column:
+    cell = F.col(name)
+    # A cast skips ASCII padding by itself, which spares nearly every cell the costlier trimming.
+    value = F.coalesce(cell.try_cast(kind), trim(cell).try_cast(kind))
+    return F.when(cell.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z"), value)
 
 
 def parse_number(name: str) -> Column:
     """An exact decimal, from an optional minus, up to nine digits and up to six decimals."""
-    return _captured(name, _NUMBER).cast("decimal(15,6)")
+    return _cast_if_like(name, _NUMBER, "decimal(15,6)")
 
 
 def parse_whole(name: str) -> Column:
     """A bigint, from a number without a fraction; ``007`` and ``12.0`` qualify."""
-    return _captured(name, _WHOLE_NUMBER).cast("bigint")
+    return F.floor(_cast_if_like(name, _WHOLE_NUMBER, "double"))
 
 
 def parse_date(name: str) -> Column:

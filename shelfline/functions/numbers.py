@@ -5,7 +5,7 @@ A text argument is a SQL expression, most often just the name of a column.
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
@@ -20,6 +20,12 @@ def total(value: Column | str) -> Column:
     return F.zeroifnull(F.sum(_column(value)))
 
 
+def sum_before(value: str, order: str, *within: str) -> Column:
+    """The sum over the rows of a group that come earlier in ``order``."""
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(value).over(so_far) - F.col(value)
+
+
 def money(amount: Column | str) -> Column:
     """An amount in the type of every money total."""
     return _column(amount).cast(MONEY)
@@ -50,6 +56,11 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
+def log_band(value: Column | str, bands_per_e_fold: int) -> Column:
+    """The number of a value's band. Bands keep the values' order and widen away from zero."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * bands_per_e_fold)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities. Spark sorts NaN above infinity, so one test covers all."""
     return F.abs(value) < float("inf")
@@ -79,5 +90,6 @@ def percent(part: str, whole: str, places: int = 2, *, half_even: bool = False)
 
 def correlation(x: Column | str, y: Column | str) -> Column:
     """Pearson's correlation as an aggregate: null, not NaN or an error, where it is undefined."""
-    defined = F.bool_and(is_finite(x) & is_finite(y)) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(defined, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary & F.bool_and(is_finite(x) & is_finite(y)), coefficient)

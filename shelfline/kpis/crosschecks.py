@@ -1,20 +1,21 @@
-"""Checks of the KPI tables against each other and against independently computed figures."""
+"""Checks of the KPI tables against each other, the ledger and the business questions."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import cents, total
+from shelfline.functions.numbers import cents, ratio, total
+from shelfline.kpis.facts import FactSums
 from shelfline.kpis.measures import MEASURES
 from shelfline.kpis.tables import OVERALL, SNAPSHOT
-from shelfline.model import FACTS, PAIR
+from shelfline.model import INVENTORY, PAIR, SALES_ORDERS
 from shelfline.operators import checks
-from shelfline.operators.combine import stack
+from shelfline.operators.combine import side_by_side, stack
 from shelfline.operators.coverage import week_gaps
-from shelfline.operators.rules import look_up, unknown
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.rules import unknown
 from shelfline.reports import sales
-from shelfline.sources.tables import Tables
 
 _SHARE_TOLERANCE = 1e-9
 _SHARES = {
@@ -31,106 +32,98 @@ def overall_figure(measure: str) -> Column:
     return F.max(F.when(is_measure, F.col("value").cast("decimal(38,8)")))
 
 
-def overall_sales(overall: DataFrame) -> DataFrame:
-    """The overall table's ``revenue_cents``, ``orders`` and ``units`` as one row."""
+def overall_totals(overall: DataFrame) -> DataFrame:
+    """The overall table's sales and stockout rate, as one row of whole numbers."""
     return overall.agg(
         cents(overall_figure("synthetic_revenue")).alias("revenue_cents"),
         overall_figure("synthetic_orders").cast("bigint").alias("orders"),
         overall_figure("units_sold").cast("bigint").alias("units"),
+        _rate_digits(overall_figure("stockout_rate")),
     )
 
 
-def internal_checks(kpis: Mapping[str, DataFrame], warehouse: Tables) -> list[DataFrame]:
+def ledger_totals(stock: DataFrame) -> DataFrame:
+    """What summed records say of the units and stockout rate in ``overall_totals``."""
+    rate = ratio(F.sum("stockouts"), F.sum("records"))
+    return stock.agg(total("units_sold").alias("units"), _rate_digits(rate))
+
+
+def _rate_digits(rate: Column) -> Column:
+    digits = F.bround(rate.cast("decimal(24,12)"), 8) * 10**8
+    return digits.cast("bigint").alias("stockout_rate_e8")
+
+
+def internal_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[DataFrame]:
     """What must hold whatever the data: equal totals, whole shares, one snapshot row per pair."""
-    expected = overall_sales(kpis[OVERALL])
     sums = (
         cents(total("synthetic_revenue")).alias("revenue_cents"),
         total("synthetic_orders").alias("orders"),
         total("units_sold").alias("units"),
     )
-    recorded_pairs = (
-        warehouse.inventory.select(*PAIR)
-        .distinct()
-        .join(warehouse.stores, "store_id", "semi")
-        .join(warehouse.products, "product_id", "semi")
+    totals = {name: kpis[name].agg(*sums) for name in _WHOLE_BREAKDOWNS}
+    shares = (
+        kpis[name].agg(*(_off_one(share).alias(f"{name}_{share}") for share in columns))
+        for name, columns in _SHARES.items()
     )
+    masters = facts.warehouse.stores, facts.warehouse.products
+    pairs = join_lookups(facts.pair_stock, *masters, how="semi").select(*PAIR)
     return [
-        *(checks.equal_totals(name, kpis[name].agg(*sums), expected) for name in _WHOLE_BREAKDOWNS),
-        *(
-            checks.all_zero(name, kpis[name].agg(*map(_off_one, shares)))
-            for name, shares in _SHARES.items()
-        ),
-        checks.same_rows(
-            f"{SNAPSHOT}.pairs_not_once", kpis[SNAPSHOT].select(*PAIR), recorded_pairs.select(*PAIR)
-        ),
+        checks.equal_totals(totals, overall_totals(kpis[OVERALL])),
+        checks.all_zero("shares_not_one", side_by_side(*shares)),
+        checks.same_rows(f"{SNAPSHOT}.pairs_not_once", kpis[SNAPSHOT].select(*PAIR), pairs),
     ]
 
 
 def _off_one(share: str) -> Column:
     is_off = F.abs(F.sum(share) - 1) > _SHARE_TOLERANCE * F.sum(F.abs(share))
-    return F.zeroifnull(is_off.cast("int")).alias(f"{share}_not_one")
+    return F.zeroifnull(is_off.cast("int"))
 
 
-def source_checks(kpis: Mapping[str, DataFrame], warehouse: Tables) -> list[DataFrame]:
-    """Where the KPIs depart from the ledger and the business questions, as dirty facts make them."""
-    ledger_units = warehouse.inventory.agg(total("units_sold").alias("units"))
+def source_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[DataFrame]:
+    """Where dirty facts make the KPIs depart from the ledger and from the business questions."""
+    stock, unlisted = facts.weekly_stock, unknown("store", "product")
     return [
-        *(_unlisted_facts(fact.name, warehouse[fact], warehouse) for fact in FACTS),
-        checks.no_rows("inventory.week_gaps", week_gaps(warehouse.inventory)),
-        checks.equal_totals("inventory", ledger_units, overall_sales(kpis[OVERALL])),
-        stockout_rate_check(kpis[OVERALL], warehouse.inventory),
-        *_question_checks(kpis, warehouse),
+        checks.no_violations(SALES_ORDERS.name, facts.sales, unlisted, weight="orders"),
+        checks.no_violations(INVENTORY.name, stock, unlisted, weight="records"),
+        checks.no_rows("inventory.week_gaps", week_gaps(stock)),
+        checks.equal_totals({INVENTORY.name: ledger_totals(stock)}, overall_totals(kpis[OVERALL])),
+        *_question_checks(kpis, facts),
     ]
 
 
-def stockout_rate_check(overall: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Expect the whole inventory's stockout rate to be the overall KPI's, to eight decimals."""
+def _question_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[DataFrame]:
+    stores, products = facts.warehouse.stores, facts.warehouse.products
 
-    def scaled(rate: Column) -> Column:
-        return (rate.cast("decimal(20,8)") * 10**8).cast("bigint").alias("stockout_rate_e8")
+    def agree(question: str, kpi: DataFrame, answer: DataFrame, *labels: Column | str) -> DataFrame:
+        columns = [*labels, "synthetic_revenue", "units_sold"]
+        with_orders = kpi.where(F.col("synthetic_orders") > 0).select(*columns)
+        return checks.same_rows(f"{question}.differing_rows", with_orders, answer.select(*columns))
 
-    return checks.equal_totals(
-        "inventory",
-        inventory.agg(scaled(F.avg("stockout_flag"))),
-        overall.agg(scaled(overall_figure("stockout_rate"))),
+    months = agree(
+        "monthly_sales_growth",
+        kpis["kpi_monthly"].withColumnRenamed("mom_revenue_growth", "growth_pct"),
+        sales.monthly_growth(facts.sales, facts.weekly_stock),
+        "month",
+        F.col("is_complete_month").cast("boolean"),
+        F.isnull("growth_pct").alias("lacks_growth"),
+        "synthetic_orders",
     )
-
-
-def _unlisted_facts(name: str, fact: DataFrame, masters: Tables) -> DataFrame:
-    pairs = look_up(fact.groupBy(*PAIR).count(), masters.stores, "store")
-    pairs = look_up(pairs, masters.products, "product")
-    return checks.no_violations(name, pairs, unknown("store", "product"), weight="count")
-
-
-def _question_checks(kpis: Mapping[str, DataFrame], warehouse: Tables) -> list[DataFrame]:
-    orders, figures = warehouse.sales_orders, ["synthetic_revenue", "units_sold"]
-    by_month = ["month", F.col("is_complete_month").cast("boolean"), "synthetic_orders", *figures]
-    segments = stack(
-        kpis[f"kpi_{name}"].withColumns({"dimension": F.lit(name), "member": F.col(name)})
-        for name in ("category", "region")
+    ranking = agree(
+        "product_sales_ranking",
+        kpis["kpi_product"],
+        sales.rank_products(facts.sales, products),
+        "product_id",
     )
-    comparisons = {
-        "monthly_sales_growth": (
-            kpis["kpi_monthly"],
-            sales.monthly_growth(orders, warehouse.inventory),
-            by_month,
-        ),
-        "product_sales_ranking": (
-            kpis["kpi_product"],
-            sales.rank_products(orders, warehouse.products),
-            ["product_id", *figures],
+    segments = agree(
+        "segment_sales_ranking",
+        stack(
+            kpis[f"kpi_{name}"].withColumns({"dimension": F.lit(name), "member": F.col(name)})
+            for name in ("category", "region")
         ),
-        "segment_sales_ranking": (
-            segments,
-            sales.rank_segments(orders, warehouse.products, warehouse.stores),
-            ["dimension", "member", *figures],
+        sales.rank_segment(facts.sales, products, "category").union(
+            sales.rank_segment(facts.store_sales, stores, "region")
         ),
-    }
-    return [
-        checks.same_rows(
-            f"{question}.differing_rows",
-            kpi.where(F.col("synthetic_orders") > 0).select(*columns),
-            answer.select(*columns),
-        )
-        for question, (kpi, answer, columns) in comparisons.items()
-    ]
+        "dimension",
+        "member",
+    )
+    return [months, ranking, segments]

@@ -1,7 +1,8 @@
-"""The three aggregates from which every KPI and dashboard measure is derived.
+"""The four aggregates from which every KPI and dashboard measure is derived.
 
 Orders and records are summed apart and only meet at the grain of a report, so the many orders of a
-week can never multiply that week's stock.
+week can never multiply that week's stock. Stores are replaced by their region before the summing,
+which keeps ``sales`` and ``weekly_stock`` the same size however many stores there are.
 """
 
 from __future__ import annotations
@@ -11,47 +12,56 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import month_start
 from shelfline.functions.numbers import money
 from shelfline.model import PAIR
-from shelfline.operators.rollup import sales_by, stock_by
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.rollup import SALES_SUMS, as_sales, stock_by, sums_of
 from shelfline.operators.series import latest
+from shelfline.operators.sizing import is_small
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
 LATEST_FIELDS = ("closing_stock", "reorder_point", "safety_stock", "stockout_flag")
 
+_AGGREGATES = ("sales", "store_sales", "weekly_stock", "pair_stock")
+_PRODUCT_IN_REGION = ("store_listed", "region", "product_id")
 
-class ListedFacts:
-    """The facts of listed stores and products, labelled and priced by the present masters."""
+
+class FactSums:
+    """Sums over all facts, labelled and priced by the present masters.
+
+    ``store_listed`` and ``product_listed`` are null, like the labels, where a master lacks the id.
+    """
 
     def __init__(self, warehouse: Tables):
         self.warehouse = warehouse
+        self._stores = warehouse.stores.withColumn("store_listed", F.lit(True))
+        self._products = warehouse.products.withColumn("product_listed", F.lit(True))
 
     @cached_property
     def sales(self) -> DataFrame:
-        """``revenue``, ``orders`` and ``units_sold`` per ``month_start``, store and product."""
-        return (
-            sales_by(self.warehouse.sales_orders, month_start("order_date").alias("month_start"), *PAIR)
-            .join(self.warehouse.stores.select("store_id", "region"), "store_id")
-            .join(self.warehouse.products.drop("unit_cost", "unit_price"), "product_id")
-        )
+        """Sales per ``month_start``, region and product."""
+        summed = _add_up(self._orders_with(self._stores), "month_start", *_PRODUCT_IN_REGION)
+        return join_lookups(summed, self._products, how="left")
+
+    @cached_property
+    def store_sales(self) -> DataFrame:
+        """Sales per store."""
+        summed = _add_up(self._orders_with(self._products), "store_id", "product_listed")
+        return join_lookups(summed, self._stores, how="left")
 
     @cached_property
     def weekly_stock(self) -> DataFrame:
         """Summed records per week, region and product, and what their units are worth."""
-        in_region = self.warehouse.inventory.join(self.warehouse.stores, "store_id")
-        return (
-            stock_by(in_region, "week_start", "region", "product_id")
-            .join(self.warehouse.products.drop("product_name"), "product_id")
-            .withColumns(
-                {
-                    "lost_sales_value": money("lost_sales_units * unit_price"),
-                    "spoilage_cost": money("spoilage_units * unit_cost"),
-                    "cogs": money("units_sold * unit_cost"),
-                    "stock_value": money("closing_stock * unit_cost"),
-                }
-            )
+        in_region = join_lookups(self.warehouse.inventory, self._stores, how="left")
+        summed = stock_by(in_region, "week_start", *_PRODUCT_IN_REGION)
+        return join_lookups(summed, self._products, how="left").withColumns(
+            {
+                "lost_sales_value": money("lost_sales_units * unit_price"),
+                "spoilage_cost": money("spoilage_units * unit_cost"),
+                "cogs": money("units_sold * unit_cost"),
+                "stock_value": money("closing_stock * unit_cost"),
+            }
         )
 
     @cached_property
@@ -64,15 +74,54 @@ class ListedFacts:
             F.max("week_start").alias("week_start"),
             *(latest(name).alias(name) for name in LATEST_FIELDS),
         )
-        return (
-            pairs.join(self.warehouse.stores, "store_id")
-            .join(self.warehouse.products, "product_id")
-            .withColumn("lost_sales_value", money("lost_sales_units * unit_price"))
-            .withColumn("inventory_value", money("closing_stock * unit_cost"))
+        return join_lookups(pairs, self._stores, self._products, how="left").withColumns(
+            {
+                "lost_sales_value": money("lost_sales_units * unit_price"),
+                "inventory_value": money("closing_stock * unit_cost"),
+            }
+        )
+
+    def _orders_with(self, master: DataFrame) -> DataFrame:
+        orders = as_sales(self.warehouse.sales_orders).withColumns(
+            dict.fromkeys(("first_order_date", "last_order_date"), F.col("order_date"))
         )
+        if not is_small(master):
+            # This join shuffles, so a pair's many orders are added up first.
+            orders = _add_up(orders, "month_start", *PAIR)
+        return join_lookups(orders, master, how="left")
+
+
+def _add_up(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(
+        *sums_of(sales, SALES_SUMS),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
+def _listed_part(name: str) -> property:
+    def listed(facts: ListedFacts) -> DataFrame:
+        return getattr(facts.everything, name).where("store_listed AND product_listed")
+
+    return property(listed, doc=getattr(FactSums, name).__doc__)
+
+
+class ListedFacts:
+    """The part of ``everything`` that the KPIs count: facts of listed stores and products."""
+
+    sales = _listed_part("sales")
+    store_sales = _listed_part("store_sales")
+    weekly_stock = _listed_part("weekly_stock")
+    pair_stock = _listed_part("pair_stock")
+
+    def __init__(self, warehouse: Tables):
+        self.warehouse = warehouse
+        self.everything = FactSums(warehouse)
 
-    def keep(self, scratch: Scratch) -> ListedFacts:
-        """Compute all three now, for a caller that derives several tables from them."""
-        kept = scratch.keep_all(self.sales, self.weekly_stock, self.pair_stock)
-        self.sales, self.weekly_stock, self.pair_stock = kept
+    def keep(self, scratch: Scratch, *names: str) -> ListedFacts:
+        """Compute the named aggregates now, or all of them, for a caller that uses them often."""
+        names = names or _AGGREGATES
+        kept = scratch.keep_all(*(getattr(self.everything, name) for name in names))
+        for name, table in zip(names, kept):
+            setattr(self.everything, name, table)
         return self

@@ -5,12 +5,36 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.combine import stack
+from shelfline.kpis.facts import ListedFacts
+from shelfline.operators.combine import side_by_side, stack
 from shelfline.operators.ranking import leader, top_list
 
 _CHARTED_PRODUCTS = 10
 
 
+def analysis_scope(facts: ListedFacts, monthly: DataFrame) -> DataFrame:
+    """One row with the days, weeks and months that the KPIs rest on."""
+
+    def months_where(condition: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(condition, F.col("month")))), ",")
+
+    return side_by_side(
+        facts.sales.agg(
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+        ),
+        facts.weekly_stock.agg(
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count_distinct("week_start").alias("recorded_weeks"),
+        ),
+        monthly.agg(
+            months_where(F.col("is_complete_month")).alias("complete_months"),
+            months_where(~F.col("is_complete_month")).alias("partial_months"),
+        ),
+    )
+
+
 def pick_insights(kpis: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``insight`` with its winning ``member`` and ``value``, if it has candidates."""
     revenue, growth = F.col("synthetic_revenue"), F.col("mom_revenue_growth")
@@ -74,4 +98,4 @@ def chart_series(kpis: Mapping[str, DataFrame]) -> DataFrame:
         ("category_turnover", "category", "approx_inventory_turnover"),
     ):
         charts[chart] = in_order(points(kpis[f"kpi_{segment}"], segment, value), *largest_first)
-    return stack(series.select(F.lit(chart).alias("chart"), "*") for chart, series in charts.items())
+    return stack(rows.select(F.lit(chart).alias("chart"), "*") for chart, rows in charts.items())

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import ratio
@@ -39,11 +39,6 @@ def _growth(value: str) -> Column:
     return ratio(F.col(value) - before, before)
 
 
-def _rank(value: str) -> Column:
-    # One row per product: the catalog does not grow with the facts.
-    return F.rank().over(Window.orderBy(F.desc(value)))
-
-
 MEASURES = {
     "synthetic_revenue": Measure(
         "Synthetic Revenue",
@@ -232,7 +227,7 @@ MEASURES = {
     "revenue_rank": Measure(
         "Revenue Rank",
         "rank",
-        lambda: _rank("revenue"),
+        "revenue_rank",
         source="sales_orders",
         definition="One plus the number of products with more revenue.",
         caveat="Ties share a rank.",
@@ -240,7 +235,7 @@ MEASURES = {
     "units_rank": Measure(
         "Units Rank",
         "rank",
-        lambda: _rank("units_sold"),
+        "units_rank",
         source="sales_orders",
         definition="One plus the number of products with more units sold.",
         caveat="Ties share a rank.",
@@ -255,6 +250,9 @@ def measures(*names: str) -> list[Column]:
 
 def dictionary(spark: SparkSession) -> DataFrame:
     """The metric dictionary that is published beside the KPI tables."""
-    rows = [(name, m.title, m.unit, m.source, m.definition, m.caveat) for name, m in MEASURES.items()]
+    rows = [
+        (name, measure.title, measure.unit, measure.source, measure.definition, measure.caveat)
+        for name, measure in MEASURES.items()
+    ]
     columns = ("column_name", "metric", "unit", "source", "definition", "caveat")
     return literal_frame(spark, rows, ", ".join(f"{name} string" for name in columns))

@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.kpis import insights, tables
+from shelfline.kpis import crosschecks, insights, tables
 from shelfline.kpis.facts import ListedFacts
+from shelfline.operators.combine import stack
 from shelfline.operators.coverage import week_gaps
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
@@ -17,8 +18,11 @@ def _facts(spark: SparkSession, data_dir: str) -> ListedFacts:
     return ListedFacts(open_tables(spark, data_dir))
 
 
-def _breakdowns(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    facts = _facts(spark, data_dir).keep(Scratch(spark))
+def _reused_facts(spark: SparkSession, data_dir: str) -> ListedFacts:
+    return _facts(spark, data_dir).keep(Scratch(spark), "sales", "weekly_stock")
+
+
+def _breakdowns(facts: ListedFacts) -> dict[str, DataFrame]:
     return {name: build(facts) for name, build in tables.BREAKDOWNS.items()}
 
 
@@ -28,7 +32,7 @@ def kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly sales KPIs. Gaps between weeks are logged, as they cost months their growth."""
+    """Give the monthly sales KPIs, and log gaps between weeks, which cost months their growth."""
     facts = _facts(spark, data_dir)
     weeks = Scratch(spark).keep(facts.weekly_stock.select("week_start").distinct())
     for gap in week_gaps(weeks).collect():
@@ -68,9 +72,26 @@ def latest_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the leaders, the worst stockouts and the best and worst months."""
-    return insights.pick_insights(_breakdowns(spark, data_dir))
+    return insights.pick_insights(_breakdowns(_reused_facts(spark, data_dir)))
 
 
 def kpi_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ordered points of the management summary's charts, for any tool to draw."""
-    return insights.chart_series(_breakdowns(spark, data_dir))
+    return insights.chart_series(_breakdowns(_reused_facts(spark, data_dir)))
+
+
+def kpi_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which dates and weeks the KPIs cover, and which months are complete."""
+    facts = _reused_facts(spark, data_dir)
+    return insights.analysis_scope(facts, tables.monthly(facts))
+
+
+def kpi_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the KPI tables against each other and their sources, without publishing them."""
+    scratch = Scratch(spark)
+    facts = _facts(spark, data_dir).keep(scratch)
+    built = _breakdowns(facts) | {tables.OVERALL: tables.printed_overall(facts)}
+    kpis = dict(zip(built, scratch.keep_all(*built.values())))
+    kpis[tables.SNAPSHOT] = tables.snapshot(facts)
+    internal = crosschecks.internal_checks(kpis, facts.everything)
+    return stack(internal + crosschecks.source_checks(kpis, facts.everything))

@@ -10,6 +10,7 @@ from shelfline.kpis.facts import LATEST_FIELDS, ListedFacts
 from shelfline.kpis.measures import MEASURES, Measure, measures
 from shelfline.operators.combine import side_by_side
 from shelfline.operators.coverage import covered_months
+from shelfline.operators.ranking import with_ranks
 from shelfline.operators.rollup import SALES_SUMS, roll_up, sums_of
 from shelfline.reports.suppliers import with_product_count
 from shelfline.sources.csv_files import fixed_point
@@ -47,10 +48,9 @@ def _stock_of_pairs(facts: ListedFacts, key: str) -> DataFrame:
     return roll_up(facts.pair_stock, [key], sums)
 
 
-def _per_member(members: DataFrame, key: str, facts: ListedFacts, stock: DataFrame) -> DataFrame:
+def _per_member(members: DataFrame, key: str, sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Every member with its sums. Without facts its flows are 0, while its stock is unknown."""
-    sales = roll_up(facts.sales, [key], SALES_SUMS)
-    joined = members.join(sales, key, "left").join(stock, key, "left")
+    joined = members.join(roll_up(sales, [key], SALES_SUMS), key, "left").join(stock, key, "left")
     flows = [name for name in (*SALES_SUMS, *_LOSSES, *_SPOILAGE) if name in joined.columns]
     return joined.fillna(0, flows)
 
@@ -77,9 +77,11 @@ def overall(facts: ListedFacts) -> DataFrame:
 
 def printed_overall(facts: ListedFacts) -> DataFrame:
     """``overall`` with each value printed by its unit, so that huge amounts keep their cents."""
-    return _overall(
-        facts, lambda measure: fixed_point(measure.expression().cast("decimal(38,12)"), measure.places)
-    )
+
+    def printed(measure: Measure) -> Column:
+        return fixed_point(measure.expression().cast("decimal(38,12)"), measure.places)
+
+    return _overall(facts, printed)
 
 
 def monthly(facts: ListedFacts, weeks: DataFrame | None = None) -> DataFrame:
@@ -107,8 +109,10 @@ def monthly(facts: ListedFacts, weeks: DataFrame | None = None) -> DataFrame:
 
 def by_product(facts: ListedFacts) -> DataFrame:
     """Sales, stock health and ranks of every catalog product."""
-    stock = _stock_over_time(facts, "product_id")
-    return _per_member(facts.warehouse.products, "product_id", facts, stock).select(
+    products, stock = facts.warehouse.products, _stock_over_time(facts, "product_id")
+    ranks = {"revenue_rank": -F.col("revenue"), "units_rank": -F.col("units_sold")}
+    summed = _per_member(products, "product_id", facts.sales, stock)
+    return with_ranks(summed, products, **ranks).select(
         "product_id",
         "product_name",
         "category",
@@ -121,7 +125,8 @@ def by_product(facts: ListedFacts) -> DataFrame:
 def by_category(facts: ListedFacts) -> DataFrame:
     """Sales, shares and stock health of every category in the catalog."""
     categories = facts.warehouse.products.select("category").distinct()
-    return _per_member(categories, "category", facts, _stock_over_time(facts, "category")).select(
+    stock = _stock_over_time(facts, "category")
+    return _per_member(categories, "category", facts.sales, stock).select(
         "category",
         *measures("synthetic_revenue", "synthetic_revenue_share", "units_sold", "units_share"),
         *measures("synthetic_orders", "average_selling_price", "stockout_rate", *_STOCK_HEALTH),
@@ -131,7 +136,7 @@ def by_category(facts: ListedFacts) -> DataFrame:
 def by_region(facts: ListedFacts) -> DataFrame:
     """Sales, stockouts, losses and stock on hand of every region."""
     regions = facts.warehouse.stores.select("region").distinct()
-    return _per_member(regions, "region", facts, _stock_of_pairs(facts, "region")).select(
+    return _per_member(regions, "region", facts.sales, _stock_of_pairs(facts, "region")).select(
         "region",
         *measures("synthetic_revenue", "synthetic_revenue_share", "units_sold", "synthetic_orders"),
         *measures("synthetic_aov_proxy", "average_selling_price"),
@@ -142,8 +147,8 @@ def by_region(facts: ListedFacts) -> DataFrame:
 
 def by_store(facts: ListedFacts) -> DataFrame:
     """Sales, stockouts and stock on hand of every store."""
-    stores = facts.warehouse.stores
-    return _per_member(stores, "store_id", facts, _stock_of_pairs(facts, "store_id")).select(
+    stores, stock = facts.warehouse.stores, _stock_of_pairs(facts, "store_id")
+    return _per_member(stores, "store_id", facts.store_sales, stock).select(
         *stores.columns,
         *measures("synthetic_revenue", "units_sold", "synthetic_orders", "synthetic_aov_proxy"),
         *measures("stockout_rate", "latest_inventory_units", "latest_inventory_value"),
@@ -154,7 +159,7 @@ def by_supplier(facts: ListedFacts) -> DataFrame:
     """Sales, stockouts and losses of the products that each supplier has now."""
     suppliers = with_product_count(facts.warehouse.suppliers, facts.warehouse.products)
     stock = _stock_over_time(facts, "supplier_id")
-    return _per_member(suppliers, "supplier_id", facts, stock).select(
+    return _per_member(suppliers, "supplier_id", facts.sales, stock).select(
         "supplier_id",
         "supplier_name",
         *measures("product_count", "avg_lead_time_days", "reliability_score"),

@@ -8,81 +8,99 @@ from shelfline.functions.dates import is_monday
 from shelfline.functions.numbers import money, total
 from shelfline.functions.text import title_case, trim
 from shelfline.model import LEDGER_NUMBERS, LEDGER_RAW
+from shelfline.operators.combine import with_column_once
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.rules import any_null, unless
-from shelfline.operators.screening import blank_missing
+from shelfline.operators.screening import blank_missing, split_off_lone
+from shelfline.operators.sizing import with_true_size
+from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
 
-def typed_rows(ledger_raw: DataFrame) -> DataFrame:
-    """The rows that are distinct once typed, with their ``copies`` and whether they are unreadable."""
-    typed = blank_missing(ledger_raw).withColumns(
+def typed_rows(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows that are distinct once typed, with their ``copies`` and whether ``unreadable``."""
+    # A date has only one spelling, so rows that are equal once typed also share their key as text.
+    sharing, lone = map(_typed, split_off_lone(blank_missing(ledger_raw), LEDGER_RAW.key, scratch))
+    merged = sharing.groupBy(*sharing.columns).agg(F.count("*").alias("copies"))
+    return merged.union(lone.withColumn("copies", F.lit(1)))
+
+
+def _typed(cells: DataFrame) -> DataFrame:
+    typed = cells.withColumns(
         {
-            "receipt_given": F.col("units_received").isNotNull(),
+            "receipt_given": F.isnotnull("units_received"),
             "week_start": parse_date("week_start"),
             **{name: parse_whole(name) for name in LEDGER_NUMBERS},
         }
     )
     unreadable = (
         unless(is_monday("week_start"))
-        | any_null([name for name in LEDGER_NUMBERS if name != "units_received"])
-        | (F.col("receipt_given") & F.col("units_received").isNull())
-    )
-    return typed.groupBy(*LEDGER_RAW.columns).agg(
-        F.count_if(~unreadable).alias("copies"), F.count_if(unreadable).alias("unreadable_copies")
+        | any_null(name for name in LEDGER_NUMBERS if name != "units_received")
+        | (F.col("receipt_given") & F.isnull("units_received"))
     )
+    return with_column_once(typed, "unreadable", unreadable).drop("receipt_given")
 
 
 def row_counts(rows: DataFrame) -> DataFrame:
     """How many of the ``typed_rows`` were delivered, dropped, repeated and kept."""
-    kept = F.count_if(F.col("copies") > 0)
     return rows.agg(
-        total("copies + unreadable_copies").alias("raw_rows"),
-        total("unreadable_copies").alias("dropped_rows"),
-        (total("copies") - kept).alias("repeated_rows"),
-        kept.alias("kept_rows"),
+        total("copies").alias("raw_rows"),
+        total("if(unreadable, copies, 0)").alias("dropped_rows"),
+        total("if(unreadable, 0, copies - 1)").alias("repeated_rows"),
+        F.count_if(~F.col("unreadable")).alias("kept_rows"),
     )
 
 
-def light_ledger(rows: DataFrame) -> DataFrame:
-    """The readable ``typed_rows``, with zero for an unknown receipt and categories in title case."""
+def category_titles(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each delivered spelling of a category with its ``title``, which is costly to work out."""
+    spellings = ledger_raw.select("category").distinct()
+    return with_true_size(spellings.withColumn("title", title_case(trim("category"))), scratch)
+
+
+def light_ledger(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """The readable ``typed_rows``, with 0 for an unknown receipt and categories in title case."""
     tidied = {
-        "category": title_case(trim("category")),
+        "category": F.col("title"),
         "units_received": F.zeroifnull("units_received"),
         "stockout_flag": F.col("stockout_flag").cast("int"),
     }
-    return rows.where(F.col("copies") > 0).withColumns(tidied).select(*LEDGER_RAW.columns)
+    readable = join_lookups(rows.where(~F.col("unreadable")), titles, how="left")
+    return readable.withColumns(tidied).select(*LEDGER_RAW.columns)
 
 
 def flat_table(ledger: DataFrame, masters: Tables) -> DataFrame:
-    """The light ledger with its masters' attributes and money values; null where ids are unknown."""
-    products = masters.products.drop("supplier_id").withColumnRenamed("category", "product_category")
-    return (
-        ledger.join(masters.stores, "store_id", "left")
-        .join(products, "product_id", "left")
-        .join(masters.suppliers.drop("category"), "supplier_id", "left")
-        .select(
-            *masters.stores.columns,
-            "product_id",
-            "product_name",
-            F.coalesce("category", "product_category").alias("category"),
-            "week_start",
-            "opening_stock",
-            "units_received",
-            "spoilage_units",
-            "units_sold",
-            "closing_stock",
-            "stockout_flag",
-            "lost_sales_units",
-            money("lost_sales_units * unit_price").alias("lost_sales_value"),
-            "reorder_point",
-            "safety_stock",
-            "supplier_id",
-            "avg_lead_time_days",
-            "reliability_score",
-            "unit_cost",
-            "unit_price",
-            money("closing_stock * unit_cost").alias("inventory_value"),
-            money("units_sold * unit_cost").alias("cogs"),
-            money("spoilage_units * unit_cost").alias("spoilage_cost"),
-        )
+    """The light ledger with its masters' attributes and money values; null for unknown ids."""
+    products = masters.products.withColumnRenamed("category", "product_category")
+    lookups = masters.stores, products.drop("supplier_id"), masters.suppliers.drop("category")
+    return join_lookups(ledger, *lookups, how="left").select(
+        *masters.stores.columns,
+        "product_id",
+        "product_name",
+        F.coalesce("category", "product_category").alias("category"),
+        "week_start",
+        "opening_stock",
+        "units_received",
+        "spoilage_units",
+        "units_sold",
+        "closing_stock",
+        "stockout_flag",
+        "lost_sales_units",
+        money("lost_sales_units * unit_price").alias("lost_sales_value"),
+        "reorder_point",
+        "safety_stock",
+        "supplier_id",
+        "avg_lead_time_days",
+        "reliability_score",
+        "unit_cost",
+        "unit_price",
+        money("closing_stock * unit_cost").alias("inventory_value"),
+        money("units_sold * unit_cost").alias("cogs"),
+        money("spoilage_units * unit_cost").alias("spoilage_cost"),
     )
+
+
+def flatten_delivery(delivery: Tables, scratch: Scratch) -> DataFrame:
+    """The flat table straight from the delivered ledger, for a caller that reads it once."""
+    raw = delivery.ledger_raw
+    ledger = light_ledger(typed_rows(raw, scratch), category_titles(raw, scratch))
+    return flat_table(ledger, delivery)

@@ -1,28 +1,39 @@
-"""The older analysis's two jobs over a folder with the delivered ledger and the masters."""
+"""The older analysis's jobs over a folder with the delivered ledger and the masters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.legacy import flat, summary
 from shelfline.plans.job import Job
 from shelfline.sources.publishing import Output
+from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
 
 
-def legacy_flat_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the lightly cleaned ledger and one flat CSV table for spreadsheets; return the latter."""
+def legacy_flat_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the lightly cleaned ledger and a flat CSV table for spreadsheets; return the rows."""
     tables = open_tables(spark, data_dir)
     with Job(Output(spark, output_dir, "legacy_flat_export")) as job:
-        rows = job.scratch.keep(flat.typed_rows(tables.ledger_raw))
+        rows = flat.typed_rows(tables.ledger_raw, job.scratch)
         job.attach("row_counts", flat.row_counts(rows))
-        ledger = job.draft.write("ledger", flat.light_ledger(rows))
-        return job.draft.write_csv("flat", flat.flat_table(ledger, tables))
+        titles = flat.category_titles(tables.ledger_raw, job.scratch)
+        table = flat.flat_table(job.draft.write("ledger", flat.light_ledger(rows, titles)), tables)
+        job.attach_csv("flat", table)
+        return table
 
 
 def legacy_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the older analysis's eleven headline figures, also as CSV lines, and return them."""
     tables = open_tables(spark, data_dir)
     with Job(Output(spark, output_dir, "legacy_summary")) as job:
-        table = flat.flat_table(flat.light_ledger(flat.typed_rows(tables.ledger_raw)), tables)
-        figures = job.draft.write("summary", summary.headline_figures(table, tables, job.scratch))
-        job.attach_csv("summary_csv", summary.as_metric_lines(figures))
+        sums = job.scratch.keep(summary.sum_over_stores(flat.flatten_delivery(tables, job.scratch)))
+        figures = job.draft.write("summary", summary.headline_figures(sums, tables))
+        job.attach_csv("summary", summary.as_metric_lines(figures))
         return figures
+
+
+def legacy_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the older analysis's stockouts and losses down by category, place and supplier."""
+    table = flat.flatten_delivery(open_tables(spark, data_dir), Scratch(spark))
+    return summary.breakdowns(summary.sum_over_stores(table))

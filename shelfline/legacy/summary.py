@@ -1,4 +1,4 @@
-"""The older analysis's eleven headline figures. All of them round halves to even."""
+"""The figures that the older analysis draws from its flat table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,30 +6,40 @@ from pyspark.sql import functions as F
 from shelfline.forecasting.moving_average import best_seller, best_seller_forecast
 from shelfline.functions.numbers import percent, ratio
 from shelfline.operators.combine import side_by_side
-from shelfline.operators.rollup import roll_up
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.rollup import by_segment, roll_up
 from shelfline.reports.suppliers import stockout_correlation
-from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
 _COUNTS = ("records", "stockouts")
 _LOSSES = ("lost_sales_value", "spoilage_cost")
+_SEGMENTS = ("category", "region", "store_type", "supplier_id")
 
 
-def headline_figures(flat: DataFrame, masters: Tables, scratch: Scratch) -> DataFrame:
-    """One row over the flat table, which is read once and summed over the stores."""
+def sum_over_stores(flat: DataFrame) -> DataFrame:
+    """All that the figures need of the flat table, at a size that does not grow with the stores."""
     counted = flat.withColumns({"records": F.lit(1), "stockouts": F.col("stockout_flag")})
-    grain = ["week_start", "product_id", "category", "region", "supplier_id"]
-    sums = scratch.keep(roll_up(counted, grain, [*_COUNTS, *_LOSSES, "units_sold"]))
+    grain = ["week_start", "product_id", *_SEGMENTS]
+    return roll_up(counted, grain, [*_COUNTS, *_LOSSES, "units_sold"])
 
+
+def breakdowns(sums: DataFrame) -> DataFrame:
+    """The stockout rate and the losses of each category, region, store type and supplier."""
+    rate = ratio("100 * stockouts", "records").alias("stockout_rate_pct")
+    segments = by_segment(sums, _SEGMENTS, [*_COUNTS, *_LOSSES])
+    return segments.select("dimension", "member", "records", rate, *_LOSSES)
+
+
+def headline_figures(sums: DataFrame, masters: Tables) -> DataFrame:
+    """One row of eleven figures, all rounded with halves to even."""
     overall = roll_up(sums, [], [*_COUNTS, *_LOSSES]).select(
         _rate("records - stockouts").alias("overall_fill_rate_pct"),
         _rate("stockouts").alias("overall_stockout_rate_pct"),
         *(F.bround(name).cast("bigint").alias(f"total_{name}") for name in _LOSSES),
     )
-    known = masters.products.select(F.lower("category").alias("known"))
-    categories = roll_up(sums, ["category"], _COUNTS).join(
-        known, F.lower("category") == F.col("known"), "semi"
-    )
+    known = masters.products.select(F.lower("category").alias("known")).distinct()
+    categories = roll_up(sums, ["category"], _COUNTS).withColumn("known", F.lower("category"))
+    categories = join_lookups(categories, known, how="semi")
     category = _worst(categories, "category").agg(
         F.first("category").alias("worst_stockout_category"),
         F.first(_rate("stockouts")).alias("worst_stockout_category_rate_pct"),

@@ -2,7 +2,7 @@
 
 The *warehouse* is typed: three masters (stores, products, suppliers) and two facts. A *record* is
 one week of one *pair*, a store with a product. An id is *listed* if its master holds it. A
-*delivery* has the same tables as unchecked text, so its keys say what should be unique, not what is.
+*delivery* has the same tables as unchecked text, so its keys only say what should be unique.
 """
 
 from collections.abc import Iterable, Mapping

@@ -82,12 +82,18 @@ def unique_key(subject: str, frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return no_violations(subject, frame.groupBy(*key).count(), rules, weight="count")
 
 
-def equal_totals(subject: str, actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Expect each bigint column of the one-row ``actual`` to equal its namesake."""
-    names = actual.columns
-    wanted = expected.selectExpr(*(f"{name} AS expected_{name}" for name in names))
-    pairs = {f"{subject}.{name}": (name, f"expected_{name}") for name in names}
-    return compare(side_by_side(actual, wanted), pairs)
+def equal_totals(actuals: Mapping[str, DataFrame], expected: DataFrame) -> DataFrame:
+    """Expect each bigint column of every named one-row frame to equal its ``expected`` namesake."""
+    rows = (
+        row.toDF(*(f"{subject}_{name}" for name in row.columns))
+        for subject, row in {**actuals, "expected": expected}.items()
+    )
+    pairs = {
+        f"{subject}.{name}": (f"{subject}_{name}", f"expected_{name}")
+        for subject, row in actuals.items()
+        for name in row.columns
+    }
+    return compare(side_by_side(*rows), pairs)
 
 
 def same_rows(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def same_rows(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
 
 def same_checksum(subject: str, actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Expect equal row counts and checksums: ``same_rows`` for facts, as it shuffles nothing."""
-    return equal_totals(subject, _checksum(actual), _checksum(expected.select(*actual.columns)))
+    return equal_totals({subject: _checksum(actual)}, _checksum(expected.select(*actual.columns)))
 
 
 def _checksum(frame: DataFrame) -> DataFrame:
@@ -107,4 +113,5 @@ def _checksum(frame: DataFrame) -> DataFrame:
     # of a row would cancel out under xor.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in frame.columns)
     summed = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28,0))), 0)"
-    return frame.selectExpr("count(*) AS rows", f"CAST(pmod({summed}, {2**63}) AS bigint) AS checksum")
+    checksum = f"CAST(pmod({summed}, {2**63}) AS bigint)"
+    return frame.selectExpr("count(*) AS rows", f"{checksum} AS checksum")

@@ -1,9 +1,9 @@
-"""Putting frames together without a join."""
+"""Adding rows and columns to frames without a join."""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, which are computed concurrently."""
     stacked = stack(rows)
-    return stacked.selectExpr(*(f"first({name}) IGNORE NULLS AS {name}" for name in stacked.columns))
+    values = (f"first({name}) IGNORE NULLS AS {name}" for name in stacked.columns)
+    return stacked.selectExpr(*values)
 
 
 def with_scalars(frame: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame to every row, through a scalar subquery."""
     packed = row.select(F.struct(*row.columns)).scalar()
     return frame.withColumn("_scalars", packed).select(*frame.columns, "_scalars.*")
+
+
+def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column to filter on, without the costly columns behind it being computed again.
+
+    Spark copies an ordinary column's formula into a filter, once for every mention. It does not do
+    so with the output of a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))

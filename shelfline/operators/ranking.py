@@ -1,9 +1,12 @@
-"""Top lists, leaders and shares. Ties are always broken by a label, so results are repeatable."""
+"""Top lists, ranks, leaders and shares. Ties are broken by a label, so results are repeatable."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import ratio
+from shelfline.functions.numbers import ratio, sum_before
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.sizing import is_small
+from shelfline.sources.scratch import Scratch
 
 
 def top_list(frame: DataFrame, size: int, *order: Column | str) -> DataFrame:
@@ -12,6 +15,35 @@ def top_list(frame: DataFrame, size: int, *order: Column | str) -> DataFrame:
     return frame.orderBy(*order).limit(size).select(position.alias("list_position"), "*")
 
 
+def with_ranks(frame: DataFrame, master: DataFrame, **orders: Column) -> DataFrame:
+    """Add a rank for each of ``orders``: one plus the number of rows with a smaller value.
+
+    ``frame`` has at most one row per row of ``master``. Only if that is small are the rows sorted
+    in a single task.
+    """
+    if is_small(master):
+        ranks = {name: F.rank().over(Window.orderBy(order)) for name, order in orders.items()}
+        return frame.withColumns(ranks)
+
+    scratch = Scratch(frame.sparkSession)
+    rows = ranked = scratch.keep(frame)
+    for name, order in orders.items():
+        ranks = _rank_values(rows.groupBy(order.alias("_value")).count(), name, scratch)
+        ranked = join_lookups(ranked.withColumn("_value", order), ranks)
+    return ranked.select(*frame.columns, *orders)
+
+
+def _rank_values(counts: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """Rank each distinct ``_value`` within a range of values, then add the earlier ranges' rows."""
+    # Spark samples to find the ranges, so they are written down before anything relies on them.
+    ranged = counts.repartitionByRange("_value")
+    ranged = scratch.keep(ranged.withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy("range").agg(F.sum("count").alias("count"))
+    starts = scratch.keep(sizes.select("range", sum_before("count", "range").alias("start")))
+    rank = 1 + F.col("start") + sum_before("count", "_value", "range")
+    return join_lookups(ranged, starts).select("_value", rank.cast("int").alias(name))
+
+
 def leader(member: str, value: Column, *, lowest: bool = False) -> Column:
     """As an aggregate: a struct of the ``member`` and ``value`` of the highest or lowest row.
 

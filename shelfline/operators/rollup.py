@@ -1,7 +1,7 @@
-"""Adding up facts before they meet a master or a cube.
+"""Adding up facts.
 
-A join on raw facts would send a best-selling product's rows to one task and make every order pay
-for the lookup. Sums computed first are combined inside each task, so hot keys shrink the most.
+Every measure is built from sums, which each task adds up before the shuffle, so a hot key shrinks
+the most. Sums can also be added again, which lets one aggregate serve many reports.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shelfline.functions.numbers import MONEY, money_total, total
+from shelfline.functions.dates import month_start
+from shelfline.functions.numbers import MONEY, total
+from shelfline.model import RECORD_KEY
 
 SALES_SUMS = ("revenue", "orders", "units_sold")
 STOCK_UNITS = ("units_sold", "closing_stock", "lost_sales_units", "spoilage_units")
 
 
-def sales_by(orders: DataFrame, *keys: Column | str) -> DataFrame:
-    """``revenue``, ``orders`` and ``units_sold`` per key. An order is one row, so rows are counted."""
-    return orders.groupBy(*keys).agg(
-        money_total("revenue").alias("revenue"),
-        F.count("*").alias("orders"),
-        total("quantity").alias("units_sold"),
+def as_sales(orders: DataFrame) -> DataFrame:
+    """Orders as *sales*: rows with a ``month_start`` and the ``SALES_SUMS``, ready to roll up."""
+    return orders.select(
+        "order_date",
+        month_start("order_date").alias("month_start"),
+        *RECORD_KEY,
+        "revenue",
+        F.lit(1).alias("orders"),
+        F.col("quantity").alias("units_sold"),
     )
 
 
@@ -37,15 +42,16 @@ def stock_by(inventory: DataFrame, *keys: Column | str) -> DataFrame:
 def sums_of(frame: DataFrame, names: Sequence[str]) -> list[Column]:
     """Aggregates that add up count and money columns, keeping their names and types."""
     amounts = {field.name for field in frame.schema if isinstance(field.dataType, DecimalType)}
-    sums = {name: f"coalesce(sum({name}), 0)" for name in names}
-    return [
-        F.expr(f"CAST({summed} AS {MONEY}) AS {name}" if name in amounts else f"{summed} AS {name}")
-        for name, summed in sums.items()
-    ]
+
+    def summed(name: str) -> str:
+        plain = f"coalesce(sum({name}), 0)"
+        return f"CAST({plain} AS {MONEY})" if name in amounts else plain
+
+    return [F.expr(f"{summed(name)} AS {name}") for name in names]
 
 
 def roll_up(frame: DataFrame, keys: Sequence[Column | str], sums: Sequence[str]) -> DataFrame:
-    """Add up already aggregated rows to a coarser grain."""
+    """Add up rows to a coarser grain."""
     return frame.groupBy(*keys).agg(*sums_of(frame, sums))
 
 

@@ -7,24 +7,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import total
-
 Rules = Mapping[str, Column]
 
 
 def unless(condition: Column) -> Column:
     """Broken wherever ``condition`` is not true, so a null cell breaks the rule as well."""
-    return F.isnull(F.when(condition, True))
-
-
-def first_broken(rules: Rules) -> Column:
-    """The name of the first rule that a row breaks, null if it keeps them all."""
-    return F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
-
-
-def all_broken(rules: Rules, separator: str = ",") -> Column:
-    """The names of all rules that a row breaks, as one text."""
-    return F.concat_ws(separator, *(F.when(broken, name) for name, broken in rules.items()))
+    return ~F.coalesce(condition, F.lit(False))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -37,6 +25,21 @@ def any_null(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
 
+def unknown(*entities: str) -> dict[str, Column]:
+    """The rule ``unknown_ENTITY`` for each master that was joined with ``look_up``."""
+    return {f"unknown_{entity}": F.isnull(f"{entity}_listed") for entity in entities}
+
+
+def first_broken(rules: Rules) -> Column:
+    """The name of the first rule that a row breaks, null if it keeps them all."""
+    return F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
+
+
+def all_broken(rules: Rules, separator: str = ",") -> Column:
+    """The names of all rules that a row breaks, as one text."""
+    return F.concat_ws(separator, *(F.when(broken, name) for name, broken in rules.items()))
+
+
 def count_violations(frame: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
     """One row per rule, with ``rows_checked`` and ``violations``, from a single pass.
 
@@ -53,18 +56,3 @@ def count_violations(frame: DataFrame, rules: Rules, weight: str | None = None)
 def audit_table(name: str, frame: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
     """``count_violations`` with the table's name in front, ready to stack with other tables'."""
     return count_violations(frame, rules, weight).selectExpr(f"'{name}' AS source_table", "*")
-
-
-def look_up(frame: DataFrame, master: DataFrame, entity: str, *attributes: str) -> DataFrame:
-    """Left-join a master by ``ENTITY_id``, keeping rows whose id is null or unlisted.
-
-    Adds ``ENTITY_listed`` and each attribute as ``ENTITY_ATTRIBUTE``.
-    """
-    key, listed = f"{entity}_id", f"{entity}_listed"
-    known = master.selectExpr(key, f"true AS {listed}", *(f"{a} AS {entity}_{a}" for a in attributes))
-    return frame.join(known, key, "left").withColumn(listed, F.isnotnull(listed))
-
-
-def unknown(*entities: str) -> dict[str, Column]:
-    """The rule ``unknown_ENTITY`` for each master that was looked up."""
-    return {f"unknown_{entity}": F.expr(f"NOT {entity}_listed") for entity in entities}

@@ -1,17 +1,15 @@
 """Sorting delivered text rows into accepted and rejected ones.
 
-An exact repeat is harmless and counts once. Differing *versions* of one key are all rejected, since
-nothing says which is right. Neither step uses a window, which would send a hot key (a null id, say)
-to a single task: repeats collapse before the shuffle, versions spread by their whole content, and
-only partial counts meet per key.
+An exact repeat is harmless and counts once. Differing *versions* of one key are *contested* and all
+rejected, since nothing says which is right.
 
 A *screened* frame has one row per distinct delivered row:
 
 - the cells, with missing ones null;
 - ``copies``: how often the row was delivered;
 - ``parsed``: a struct of the values that differ from the cells once typed;
-- ``broken``: a struct with one boolean per rule, in order of precedence;
-- ``reason``: why the row is rejected, null if it is accepted.
+- ``broken``: a struct with one boolean per rule;
+- ``reason``: the first rule that the row breaks, null if it is accepted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,73 +19,91 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.cells import MISSING_MARKERS
 from shelfline.model import Table
+from shelfline.operators.combine import with_column_once
+from shelfline.operators.joins import join_lookups, key_hash, set_aside
 from shelfline.operators.rules import Rules, first_broken
+from shelfline.operators.sizing import spread, with_true_size
 from shelfline.sources.scratch import Scratch
 
 
 def blank_missing(raw: DataFrame) -> DataFrame:
     """Turn every marker for a missing value into null."""
-    return raw.replace(list(MISSING_MARKERS), None)
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    cells = (f"if({name} IN ({markers}), NULL, {name}) AS {name}" for name in raw.columns)
+    return raw.selectExpr(*cells)
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """The distinct rows of a delivered table, each with its number of ``copies``."""
-    return blank_missing(raw).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+def split_off_lone(
+    rows: DataFrame, key: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and the lone ones that certainly do not.
 
+    Nearly all rows of a delivery are lone, and finding them shuffles only the keys' hashes.
+    """
+    repeated = rows.groupBy(key_hash(key)).count().where(F.col("count") > 1).drop("count")
+    sharing, lone = set_aside(rows, key, scratch.keep(repeated))
+    return sharing, spread(lone)
+
+
+def distinct_rows(raw: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The distinct rows of a delivered table, with their ``copies`` and whether ``contested``.
 
-def contested_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several of these distinct rows share."""
-    return rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    There is no window, which would send a hot key (a null id, say) to a single task. Repeats
+    collapse before the shuffle, versions spread by their whole content, and only partial counts
+    meet per key.
+    """
+    sharing, lone = split_off_lone(blank_missing(raw), key, scratch)
+    versions = scratch.keep(sharing.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
+
+    # Inside a struct, null equals null.
+    keyed = versions.withColumn("key", F.struct(*key))
+    contested = with_true_size(keyed.groupBy("key").count().where(F.col("count") > 1), scratch)
+    flagged = join_lookups(keyed, contested, how="left").select(
+        *versions.columns, F.isnotnull("count").alias("contested")
+    )
+    return flagged.union(as_lone(lone))
 
 
-def join_keys(frame: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join to a frame of distinct keys, null equal to null. A left join adds ``key_found``."""
-    renamed = [f"_key_{name}" for name in keys.columns]
-    marked = keys.toDF(*renamed).withColumn("key_found", F.lit(True))
-    equal = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns))
-    return frame.join(marked, equal, how).drop(*renamed)
+def as_lone(cells: DataFrame) -> DataFrame:
+    """Rows that are alone with their key, in the shape of ``distinct_rows``."""
+    return cells.withColumns({"copies": F.lit(1), "contested": F.lit(False)})
 
 
 def record_findings(
     rows: DataFrame, delivered: Table, typed: Table, parsed: Mapping[str, str], rules: Rules
 ) -> DataFrame:
-    """Reduce distinct rows to their cells, ``copies``, ``parsed`` and ``broken``.
+    """Make a screened frame of distinct rows, by ``rules`` in their order of precedence.
 
     ``parsed`` gives a SQL expression for each column of ``typed`` that is not simply its cell.
     """
     values = (f"CAST({value} AS {typed.types[name]}) AS {name}" for name, value in parsed.items())
+    outcomes = F.struct(*(broken.alias(name) for name, broken in rules.items()))
+    rows = with_column_once(rows, "broken", outcomes)
     return rows.select(
         *delivered.columns,
         "copies",
         F.expr(f"struct({', '.join(values)}) AS parsed"),
-        F.struct(*(broken.alias(name) for name, broken in rules.items())).alias("broken"),
+        "broken",
+        first_broken(recorded_rules(rows)).alias("reason"),
     )
 
 
-def recorded_rules(examined: DataFrame) -> dict[str, Column]:
-    """The rules whose outcome ``record_findings`` stored."""
-    return {name: F.expr(f"broken.{name}") for name in examined.schema["broken"].dataType.names}
+def recorded_rules(screened: DataFrame) -> dict[str, Column]:
+    """The rules whose outcome a screened frame holds."""
+    return {name: F.col(f"broken.{name}") for name in screened.schema["broken"].dataType.names}
 
 
-def screen(examined: DataFrame, delivered: Table, conflict: str, scratch: Scratch) -> DataFrame:
-    """Add ``reason``: ``conflict`` for versions of a shared key, else the first rule broken.
-
-    The contested keys are kept as a table so that Spark knows their size. Usually they are few and
-    get broadcast, and the rows are not shuffled a second time.
-    """
-    rows = scratch.keep(examined)
-    contested = scratch.keep(contested_keys(rows, delivered.key))
-    reason = first_broken({conflict: F.col("key_found"), **recorded_rules(rows)})
-    return join_keys(rows, contested, "left").select(*rows.columns, reason.alias("reason"))
+def as_typed(screened: DataFrame, typed: Table) -> DataFrame:
+    """The rows with the columns of the ``typed`` table, whatever their verdict."""
+    parsed = screened.schema["parsed"].dataType.names
+    return screened.select(*(f"parsed.{c}" if c in parsed else c for c in typed.columns))
 
 
 def accepted(screened: DataFrame, typed: Table) -> DataFrame:
     """The accepted rows, with the columns of the ``typed`` table."""
-    parsed = screened.schema["parsed"].dataType.names
-    columns = [f"parsed.{name}" if name in parsed else name for name in typed.columns]
-    return screened.where(F.col("reason").isNull()).select(*columns)
+    return as_typed(screened.where(F.isnull("reason")), typed)
 
 
 def rejected(screened: DataFrame, delivered: Table) -> DataFrame:
     """The rejected rows as delivered, with ``reason`` and ``copies``."""
-    return screened.where(F.col("reason").isNotNull()).select(*delivered.columns, "reason", "copies")
+    return screened.where(F.isnotnull("reason")).select(*delivered.columns, "reason", "copies")

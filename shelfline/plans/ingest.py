@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.model import DELIVERY, Table
 from shelfline.operators import checks
 from shelfline.operators.combine import stack
+from shelfline.operators.sizing import spread
 from shelfline.plans.job import Job
 from shelfline.quality.profiles import text_profile
 from shelfline.session import run_together
@@ -19,8 +20,8 @@ def ingest_as_csv(job: Job, delivery: Tables) -> DataFrame:
     """
 
     def through_csv(table: Table) -> DataFrame:
-        job.draft.write_csv(f"{table.name}.csv", delivery[table])
-        read = job.scratch.keep(read_table(job.spark, str(job.draft.path), table))
+        job.draft.write_csv(f"{table.name}.csv", spread(delivery[table]))
+        read = read_table(job.spark, str(job.draft.path), table, job.scratch)
         # CSV has one spelling for null and empty text, and both mean a missing cell.
         job.require(checks.same_checksum(table.name, read, delivery[table].replace("", None)))
         return text_profile(read).select(F.lit(table.name).alias("source_table"), "*")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -19,6 +19,11 @@ QUARANTINE = "quarantine"
 log = logging.getLogger(__name__)
 
 
+def csv_name(table: str) -> str:
+    """The name under which a table is published as CSV."""
+    return f"{table}_csv"
+
+
 class Job:
     """A ``with`` block that fills a draft, which is published if the block and its checks succeed.
 
@@ -39,6 +44,15 @@ class Job:
         self._outcomes: list[tuple] = []
         self._failures: list[str] = []
 
+    def write_all(self, tables: Iterable[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
+        """Write independent tables side by side, and return them as written."""
+        names = []
+        with ActionPool(self.spark) as pool:
+            for name, frame in tables:
+                names.append(name)
+                pool.start(self.draft.write, name, frame)
+            return dict(zip(names, pool.wait()))
+
     def meanwhile(self, step: Callable[..., object], *arguments: object) -> None:
         """Start a step that nothing in the block waits for. It may add checks and tables itself."""
         self._background.start(step, *arguments)
@@ -48,10 +62,15 @@ class Job:
         self.meanwhile(self.draft.write, name, frame)
 
     def attach_csv(
-        self, name: str, frame: DataFrame, places: Mapping[str, int] | None = None
+        self,
+        name: str,
+        frame: DataFrame,
+        order: Sequence[str] = (),
+        places: Mapping[str, int] | None = None,
     ) -> None:
-        """Like ``attach``, as CSV."""
-        self.meanwhile(self.draft.write_csv, name, frame, places)
+        """Like ``attach``, as CSV. Each file is sorted by ``order``, which takes no shuffle."""
+        rows = frame.sortWithinPartitions(*order) if order else frame
+        self.meanwhile(self.draft.write_csv, csv_name(name), rows, places)
 
     def attach_months(
         self, name: str, frame: DataFrame, month: Column, replacing: Collection[str] = ()

@@ -16,6 +16,7 @@ from shelfline.plans.recovery import stop_and_resume
 from shelfline.plans.refresh import STAGES, Refresh
 from shelfline.plans.warehouse import LOAD_TOTALS
 from shelfline.quality.ledger import clean_ledger
+from shelfline.quality.reconciliation import unsettled_weeks
 from shelfline.risk.alerts import assess_risk
 from shelfline.session import run_together
 from shelfline.sources.publishing import Output
@@ -62,16 +63,20 @@ def forecast_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Stage 5: publish the naive, linear and forest predictions for the held-out weeks."""
+    warehouse = open_tables(spark, data_dir)
+    unsettled = unsettled_weeks(warehouse.sales_orders, warehouse.inventory)
     with Job(Output(spark, output_dir, refresh.FORECAST_HOLDOUT.name), strict=strict) as job:
-        return planning.write_holdout(job, open_tables(spark, data_dir))
+        return planning.write_holdout(job, warehouse.inventory, unsettled)
 
 
 def inventory_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Stage 6: publish each pair's risk status and its reason, by next week's forest forecast."""
+    warehouse = open_tables(spark, data_dir)
+    unsettled = unsettled_weeks(warehouse.sales_orders, warehouse.inventory)
     with Job(Output(spark, output_dir, refresh.INVENTORY_ALERTS.name), strict=strict) as job:
-        return planning.write_alerts(job, open_tables(spark, data_dir))
+        return planning.write_alerts(job, warehouse, unsettled)
 
 
 def bi_sales_export(
@@ -80,8 +85,7 @@ def bi_sales_export(
     """Stage 7: publish every sound order with its store, product and supplier, for dashboards."""
     warehouse = open_tables(spark, data_dir)
     with Job(Output(spark, output_dir, refresh.BI_SALES_EXPORT.name), strict=strict) as job:
-        overall = job.scratch.keep(printed_overall(ListedFacts(warehouse)))
-        return reporting.write_sales_export(job, warehouse, overall)
+        return reporting.write_sales_export(job, warehouse, printed_overall(ListedFacts(warehouse)))
 
 
 def full_refresh(
@@ -98,15 +102,16 @@ def full_refresh_restart(
 ) -> DataFrame:
     """Drill a crash during the warehouse load, resume, and return the monthly KPIs as published."""
     run = Refresh(spark, data_dir, output_dir)
-    through_kpis = STAGES[: STAGES.index(refresh.KPI_PUBLISH) + 1]
-    stop_and_resume(run, through_kpis, stop_in=refresh.WAREHOUSE_LOAD)
+    stop_and_resume(run)
     monthly = run.published(refresh.KPI_PUBLISH).read("kpi_monthly")
     return monthly.select(
         "month", "is_complete_month", "synthetic_revenue", "synthetic_orders", "units_sold"
     )
 
 
-def raw_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_files_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pass the five raw tables through CSV files unchanged, and profile each column as read."""
     with Job(Output(spark, output_dir, "raw_files_ingest")) as job:
         return ingest.ingest_as_csv(job, open_tables(spark, data_dir))

@@ -1,40 +1,41 @@
 """A recovery drill: proof, on a given storage system, that a stopped refresh can be resumed."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from shelfline.errors import CheckFailedError, StageFailedError
 from shelfline.plans.job import Job
-from shelfline.plans.refresh import Refresh, Stage
-from shelfline.sources.publishing import Output
+from shelfline.plans.refresh import KPI_PUBLISH, LEDGER_CLEAN, ORDERS_CLEAN, WAREHOUSE_LOAD, Refresh
+from shelfline.plans.warehouse import write_tables
+
+_RESUMED = (WAREHOUSE_LOAD, KPI_PUBLISH)
 
 
 class DrillStop(Exception):
     """The failure that the drill causes."""
 
 
-def stop_and_resume(refresh: Refresh, stages: Sequence[Stage], stop_in: Stage) -> None:
-    """Run the stages, break off ``stop_in`` while it is writing, and go on from that stage.
+def stop_and_resume(refresh: Refresh) -> None:
+    """Run the first four stages, break off the warehouse load midway, and go on from there.
 
-    The broken stage leaves its main tables behind, unchecked and unpublished, as a crash would.
+    The broken load leaves tables behind, unchecked and unpublished, as a crash would.
     """
-
-    def work_then_stop(job: Job, refresh: Refresh) -> None:
-        stop_in.work(job, refresh)
-        raise DrillStop("stopped on purpose by the recovery drill")
-
-    remaining = stages[stages.index(stop_in) :]
-    before = _release_numbers(refresh, remaining)
+    before = _release_numbers(refresh)
+    broken_load = replace(WAREHOUSE_LOAD, work=_write_and_stop)
     try:
-        refresh.run(*(replace(s, work=work_then_stop) if s == stop_in else s for s in stages))
+        refresh.run(LEDGER_CLEAN, ORDERS_CLEAN, broken_load, KPI_PUBLISH)
     except StageFailedError as failure:
         if not isinstance(failure.__cause__, DrillStop):
             raise
-    if _release_numbers(refresh, remaining) != before:
-        raise CheckFailedError(f"something was published although {stop_in.name} had stopped")
-    refresh.run(*remaining)
+    if _release_numbers(refresh) != before:
+        raise CheckFailedError("something was published although the load had stopped")
+    refresh.run(*_RESUMED)
+
+
+def _write_and_stop(job: Job, refresh: Refresh) -> None:
+    write_tables(job, refresh.inputs, refresh.result(LEDGER_CLEAN), refresh.result(ORDERS_CLEAN))
+    raise DrillStop("stopped on purpose by the recovery drill")
 
 
-def _release_numbers(refresh: Refresh, stages: Sequence[Stage]) -> list[int]:
-    releases = (Output(refresh.spark, refresh.output_dir, stage.name).latest() for stage in stages)
+def _release_numbers(refresh: Refresh) -> list[int]:
+    releases = (refresh.output(stage.name).latest() for stage in _RESUMED)
     return [release.number if release else 0 for release in releases]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.model import MASTERS, Table
 from shelfline.operators import checks
+from shelfline.operators.combine import stack
 from shelfline.plans.job import QUARANTINE, Job
 from shelfline.quality import reconciliation
 from shelfline.quality.masters import audit_masters
@@ -14,32 +15,35 @@ from shelfline.sources.tables import Tables
 
 def require_keys(job: Job, tables: Tables, declared: Iterable[Table]) -> None:
     """Require the declared keys to hold: a repeated one would multiply rows in every join."""
-    for table in declared:
-        job.require(checks.unique_key(table.name, tables[table], table.key))
+    job.require(stack(checks.unique_key(t.name, tables[t], t.key) for t in declared))
 
 
 def check_masters(job: Job, masters: Tables) -> None:
     """Check the masters' keys, attributes, ranges and links to suppliers."""
-    require_keys(job, masters, MASTERS)
-    job.advise(checks.clean_audit(audit_masters(masters)))
 
+    def check() -> None:
+        require_keys(job, masters, MASTERS)
+        job.advise(checks.clean_audit(audit_masters(masters)))
+
+    job.meanwhile(check)
 
-def quarantine(job: Job, subject: str, rows: DataFrame) -> None:
-    """Publish refused rows with their reasons. In strict mode there must be none."""
 
-    def write_and_count() -> None:
-        job.advise(checks.no_rows(f"{subject}.rejected_rows", job.draft.write(QUARANTINE, rows)))
+def report_rows(job: Job, table: str, check_name: str, rows: DataFrame) -> None:
+    """Publish rows that somebody should look at. In strict mode there must be none."""
+    job.meanwhile(lambda: job.advise(checks.no_rows(check_name, job.draft.write(table, rows))))
 
-    job.meanwhile(write_and_count)
+
+def quarantine(job: Job, subject: str, rows: DataFrame) -> None:
+    """Publish refused rows with their reasons. In strict mode there must be none."""
+    report_rows(job, QUARANTINE, f"{subject}.rejected_rows", rows)
 
 
-def report_weekly_differences(job: Job, orders: DataFrame, inventory: DataFrame) -> None:
+def report_weekly_differences(job: Job, unsettled: DataFrame) -> None:
     """Publish the weeks in which orders and ledger disagree. In strict mode there must be none."""
 
     def reconcile() -> None:
-        balances = reconciliation.weekly_balances(orders, inventory)
-        unsettled = job.scratch.keep(reconciliation.unsettled(balances))
-        job.attach("weekly_differences", reconciliation.mismatches(unsettled))
-        job.advise(reconciliation.balance_checks(unsettled))
+        balances = job.scratch.keep(unsettled)
+        job.attach("weekly_differences", reconciliation.mismatches(balances))
+        job.advise(reconciliation.balance_checks(balances))
 
     job.meanwhile(reconcile)

@@ -1,5 +1,7 @@
 """Stage 3: the five warehouse tables, rebuilt from the cleaned delivery and published together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,21 @@ from shelfline.functions.numbers import cents, total
 from shelfline.model import FACTS, INVENTORY, MASTERS, RECORD_KEY, SALES_ORDERS
 from shelfline.operators import checks
 from shelfline.operators.combine import side_by_side, stack
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.rollup import as_sales
 from shelfline.operators.rules import any_null
 from shelfline.operators.series import latest_records
 from shelfline.plans.job import QUARANTINE, Job
-from shelfline.plans.steps import check_masters, quarantine, require_keys
-from shelfline.quality import facts, ledger, orders, profiles, reconciliation
+from shelfline.plans.steps import check_masters
+from shelfline.quality import facts, ledger, orders, profiles
+from shelfline.quality.reconciliation import has_record, open_items, unsettled_weeks
 from shelfline.reports import sales, stock, suppliers
+from shelfline.session import ActionPool
+from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables, tables_in
 
 LOAD_TOTALS = "load_totals"
+UNSETTLED_WEEKS = "unsettled_weeks"
 
 _OPTIONAL_COLUMNS = ("units_received_raw", "units_received_clean")
 
@@ -24,47 +32,44 @@ _OPTIONAL_COLUMNS = ("units_received_raw", "units_received_clean")
 def load_warehouse(
     job: Job, delivery: Tables, clean_ledger: DataFrame, clean_orders: DataFrame
 ) -> None:
-    """Write the masters, the clean ledger, and the clean orders that have a ledger record."""
-    _require_fresh(job, delivery, clean_ledger, clean_orders)
+    """Write the five tables, then check, total and question them as they were written."""
+
+    def require_fresh(written: DataFrame, clean: Callable[[Tables, Scratch], DataFrame]) -> None:
+        """Refuse an input that stems from another delivery or other masters than those at hand."""
+        job.require(checks.same_checksum(clean.__name__, written, clean(delivery, job.scratch)))
+
+    job.meanwhile(require_fresh, clean_orders, orders.clean_orders)
+    job.meanwhile(require_fresh, clean_ledger, ledger.clean_ledger)
     job.meanwhile(_profile_delivery, job, delivery)
-    for table in MASTERS:
-        job.attach(table.name, delivery[table])
-    job.attach_months(INVENTORY.name, clean_ledger, month_label("week_start"))
-
-    # The few weeks without a record are found first, so the orders need only be filtered by them.
-    balances = reconciliation.weekly_balances(clean_orders, clean_ledger)
-    unrecorded = job.scratch.keep(balances.where(~reconciliation.has_record()).select(*RECORD_KEY))
-    loadable, left_out = (
-        clean_orders.join(unrecorded, list(RECORD_KEY), how).select(*SALES_ORDERS.columns)
-        for how in ("anti", "semi")
-    )
-    job.attach_months(SALES_ORDERS.name, loadable, month_label("order_date"))
-    quarantine(job, SALES_ORDERS.name, left_out.withColumn("reason", F.lit("no_record")))
-    job.verify()
+    loadable = write_tables(job, delivery, clean_ledger, clean_orders)
 
     warehouse = tables_in(job.draft)
     job.meanwhile(_ask_business_questions, job, warehouse)
-    job.meanwhile(_check_constraints, job, warehouse)
-    totals = job.scratch.keep(_load_totals(warehouse, job.draft.read(QUARANTINE)))
-    job.require(checks.equal_totals("loaded", _sizes(delivery, clean_ledger, loadable), totals))
-    job.attach(LOAD_TOTALS, totals.unpivot([], totals.columns, "metric", "value"))
-
-
-def _require_fresh(
-    job: Job, delivery: Tables, clean_ledger: DataFrame, clean_orders: DataFrame
-) -> None:
-    """Refuse clean inputs that stem from another delivery or other masters than those at hand."""
-    inputs = {
-        "clean_ledger": (clean_ledger, ledger.clean_ledger),
-        "clean_orders": (clean_orders, orders.clean_orders),
-    }
-
-    def clean_again(name: str) -> None:
-        written, clean = inputs[name]
-        job.require(checks.same_checksum(name, written, clean(delivery, job.scratch)))
-
-    for name in inputs:
-        job.meanwhile(clean_again, name)
+    job.meanwhile(_check_rows, job, warehouse)
+    _check_totals_and_keys(job, warehouse, _sizes(delivery, clean_ledger, loadable))
+
+
+def write_tables(
+    job: Job, masters: Tables, clean_ledger: DataFrame, clean_orders: DataFrame
+) -> DataFrame:
+    """Write the masters, the ledger and the orders that have a record; return those orders."""
+    with ActionPool(job.spark) as pool:
+        for table in MASTERS:
+            pool.start(job.draft.write, table.name, masters[table])
+        pool.start(job.draft.write_months, INVENTORY.name, clean_ledger, month_label("week_start"))
+
+        # The few weeks without a record are found first, so the orders are only filtered by them.
+        record = F.struct(*RECORD_KEY).alias("record")
+        unrecorded = unsettled_weeks(clean_orders, clean_ledger).where(~has_record())
+        unrecorded = job.scratch.keep(unrecorded.select(record))
+        loadable, left_out = (
+            join_lookups(clean_orders.select("*", record), unrecorded, how=how).drop("record")
+            for how in ("anti", "semi")
+        )
+        pool.start(job.draft.write_months, SALES_ORDERS.name, loadable, month_label("order_date"))
+        pool.start(job.draft.write, QUARANTINE, left_out.withColumn("reason", F.lit("no_record")))
+        pool.wait()
+    return loadable
 
 
 def _profile_delivery(job: Job, delivery: Tables) -> None:
@@ -87,28 +92,40 @@ def _sizes(masters: Tables, inventory: DataFrame, sales_orders: DataFrame) -> Da
     )
 
 
-def _load_totals(warehouse: Tables, left_out: DataFrame) -> DataFrame:
-    balances = reconciliation.weekly_balances(warehouse.sales_orders, warehouse.inventory)
-    return side_by_side(
-        _sizes(warehouse, warehouse.inventory, warehouse.sales_orders),
-        warehouse.sales_orders.selectExpr("count(DISTINCT order_id) AS synthetic_orders"),
-        left_out.selectExpr("count(*) AS orders_without_record"),
-        reconciliation.open_items(balances).selectExpr("unmatched_records AS unreconciled_records"),
-    )
-
-
-def _check_constraints(job: Job, warehouse: Tables) -> None:
-    require_keys(job, warehouse, FACTS)
+def _check_rows(job: Job, warehouse: Tables) -> None:
+    check_masters(job, warehouse)
     for table in FACTS:
         incomplete = any_null(name for name in table.columns if name not in _OPTIONAL_COLUMNS)
         job.require(checks.no_violations(table.name, warehouse[table], {"null_value": incomplete}))
-    job.require(checks.clean_audit(facts.audit_facts(warehouse)))
-    check_masters(job, warehouse)
+    for audit in (facts.audit_inventory, facts.audit_sales_orders):
+        job.require(checks.clean_audit(audit(warehouse)))
+
+
+def _check_totals_and_keys(job: Job, warehouse: Tables, input_sizes: DataFrame) -> None:
+    """Write the control totals. The two shuffles that they take also prove the facts' keys."""
+    inventory, sold = warehouse.inventory, warehouse.sales_orders
+    unsettled = job.draft.write(UNSETTLED_WEEKS, unsettled_weeks(sold, inventory))
+    key_rules = {"duplicate_record": F.col("records") > 1, "no_record": ~has_record()}
+    job.require(checks.no_violations("weeks", unsettled, key_rules))
+
+    totals = side_by_side(
+        _sizes(warehouse, inventory, sold),
+        sold.selectExpr("count(DISTINCT order_id) AS synthetic_orders"),
+        job.draft.read(QUARANTINE).selectExpr("count(*) AS orders_without_record"),
+        open_items(unsettled).selectExpr("unmatched_records AS unreconciled_records"),
+    )
+    totals, input_sizes = job.scratch.keep_all(totals, input_sizes)
+    job.attach(LOAD_TOTALS, totals.unpivot([], totals.columns, "metric", "value"))
+    job.require(
+        checks.equal_totals({"inputs": input_sizes}, totals),
+        checks.compare(totals, {"sales_orders.distinct_ids": ("synthetic_orders", "sales_rows")}),
+    )
+    job.advise(checks.all_zero("loaded", totals.select("orders_without_record")))
 
 
 def _ask_business_questions(job: Job, warehouse: Tables) -> None:
     """Note with how many rows the new tables answer each standing question."""
-    sold, inventory = warehouse.sales_orders, warehouse.inventory
+    sold, inventory = as_sales(warehouse.sales_orders), warehouse.inventory
     stores, products = warehouse.stores, warehouse.products
     answers = {
         "monthly_sales_growth": sales.monthly_growth(sold, inventory),

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import WEEK_DAYS, is_monday
-from shelfline.model import INVENTORY, PAIR, RECORD_KEY, SALES_ORDERS
-from shelfline.operators.combine import with_scalars
+from shelfline.model import INVENTORY, PAIR, SALES_ORDERS
+from shelfline.operators.combine import stack, with_scalars
 from shelfline.operators.coverage import week_steps
-from shelfline.operators.rules import audit_table, look_up, unknown, unless
+from shelfline.operators.joins import look_up
+from shelfline.operators.rules import audit_table, unknown, unless
 from shelfline.operators.series import previous_record
 from shelfline.quality.orders import sales_rules
+from shelfline.quality.reconciliation import has_record, weekly_balances
 from shelfline.sources.tables import Tables
 
 
@@ -39,26 +41,22 @@ def audit_inventory(warehouse: Tables) -> DataFrame:
 
 
 def audit_sales_orders(warehouse: Tables) -> DataFrame:
-    """How many stored orders break each sales rule. Like orders are counted before any join."""
-    own_rules = sales_rules()
-    outcomes = (broken.alias(name) for name, broken in own_rules.items())
-    groups = warehouse.sales_orders.groupBy(*RECORD_KEY, "catalog_unit_price", *outcomes).count()
-
-    recorded = warehouse.inventory.select(*RECORD_KEY, F.lit(True).alias("recorded"))
-    groups = look_up(groups.join(recorded, list(RECORD_KEY), "left"), warehouse.stores, "store")
-    groups = look_up(groups, warehouse.products, "product", "unit_price")
+    """How many stored orders break each sales rule that needs no look at the inventory."""
+    orders = look_up(warehouse.sales_orders, warehouse.stores, "store")
+    orders = look_up(orders, warehouse.products, "product", "unit_price")
     rules = {
         **unknown("store", "product"),
-        "no_record": F.isnull("recorded"),
         "catalog_mismatch": F.expr("catalog_unit_price != product_unit_price"),
-        **{name: F.col(name) for name in own_rules},
+        **sales_rules(),
     }
-    return audit_table(SALES_ORDERS.name, groups, rules, weight="count")
+    return audit_table(SALES_ORDERS.name, orders, rules)
 
 
 def audit_facts(warehouse: Tables) -> DataFrame:
-    """The audits of both facts, one row per table and rule."""
-    return audit_inventory(warehouse).union(audit_sales_orders(warehouse))
+    """The audits of both facts and of the link between them, one row per table and rule."""
+    balances = weekly_balances(warehouse.sales_orders, warehouse.inventory)
+    link = audit_table(SALES_ORDERS.name, balances, {"no_record": ~has_record()}, "order_count")
+    return stack([audit_inventory(warehouse), audit_sales_orders(warehouse), link])
 
 
 def balance_audit(inventory: DataFrame) -> DataFrame:
@@ -106,6 +104,17 @@ def _count_cases(records: DataFrame, **cases: str) -> DataFrame:
     return records.selectExpr(*(f"count_if({case}) AS {name}" for name, case in cases.items()))
 
 
+def _with_steps(inventory: DataFrame) -> DataFrame:
+    records = inventory.withColumn("previous_week_start", previous_record("week_start"))
+    return records.withColumn("step_days", F.datediff("week_start", "previous_week_start"))
+
+
+def skipped_weeks(inventory: DataFrame) -> DataFrame:
+    """The records that do not follow their pair's previous one by exactly seven days."""
+    irregular = _with_steps(inventory).where(F.col("step_days") != WEEK_DAYS)
+    return irregular.select(*PAIR, "previous_week_start", "week_start", "step_days")
+
+
 def pair_coverage(inventory: DataFrame) -> DataFrame:
     """For each pair: the weeks it has and lacks, and whether its series is unbroken."""
     calendar = week_steps(inventory).agg(
@@ -113,7 +122,7 @@ def pair_coverage(inventory: DataFrame) -> DataFrame:
         (F.count_if(F.col("step_days") != WEEK_DAYS) == 0).alias("calendar_is_continuous"),
     )
     pairs = (
-        inventory.withColumn("step_days", F.datediff("week_start", previous_record("week_start")))
+        _with_steps(inventory)
         .groupBy(*PAIR)
         .agg(
             F.min("week_start").alias("first_week"),

@@ -13,8 +13,10 @@ from shelfline.functions.numbers import total
 from shelfline.functions.text import fold
 from shelfline.model import INVENTORY, LEDGER_NUMBERS, LEDGER_RAW, RECORD_KEY
 from shelfline.operators import screening
+from shelfline.operators.joins import join_lookups, look_up
 from shelfline.operators.merge import align
-from shelfline.operators.rules import all_broken, any_null, look_up, unknown, unless
+from shelfline.operators.rules import all_broken, any_null, unknown, unless
+from shelfline.operators.series import latest_week
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -28,19 +30,19 @@ _COUNTED_RULES = {
 }
 
 
-def screen_ledger_rows(rows: DataFrame, masters: Tables, scratch: Scratch) -> DataFrame:
+def examine_ledger(rows: DataFrame, masters: Tables) -> DataFrame:
     """Screen distinct ledger rows for conflicts, unreadable cells and ids the masters disown."""
+    numbers = {f"read_{name}": parse_whole(name) for name in LEDGER_NUMBERS}
+    rows = rows.withColumns({"read_week": parse_date("week_start"), **numbers})
     rows = look_up(rows, masters.stores, "store")
     rows = look_up(rows, masters.products, "product", "category", "supplier_id")
     rows = look_up(rows, masters.suppliers, "supplier")
-    rows = rows.withColumns(
-        {"read_week": parse_date("week_start")}
-        | {f"read_{name}": parse_whole(name) for name in LEDGER_NUMBERS}
-    )
+
     counts = {name: f"read_{name}" for name in LEDGER_NUMBERS if name != "units_received"}
     unreadable_receipt = F.expr("units_received IS NOT NULL AND read_units_received IS NULL")
     negative = F.least("read_units_received", *counts.values()) < 0
     rules = {
+        "key_conflict": F.col("contested"),
         "bad_date": F.isnull("read_week"),
         "not_monday": ~is_monday("read_week"),
         "bad_number": any_null(counts.values()) | unreadable_receipt | negative,
@@ -56,13 +58,13 @@ def screen_ledger_rows(rows: DataFrame, masters: Tables, scratch: Scratch) -> Da
         "units_received_missing_flag": "read_units_received IS NULL",
         "units_received_clean": "read_units_received",
     }
-    examined = screening.record_findings(rows, LEDGER_RAW, INVENTORY, parsed, rules)
-    return screening.screen(examined, LEDGER_RAW, "key_conflict", scratch)
+    return screening.record_findings(rows, LEDGER_RAW, INVENTORY, parsed, rules)
 
 
 def screen_ledger(delivery: Tables, scratch: Scratch) -> DataFrame:
     """Screen the whole delivered ledger against the masters beside it."""
-    return screen_ledger_rows(screening.distinct_rows(delivery.ledger_raw), delivery, scratch)
+    rows = screening.distinct_rows(delivery.ledger_raw, LEDGER_RAW.key, scratch)
+    return examine_ledger(rows, delivery)
 
 
 def clean_ledger(delivery: Tables, scratch: Scratch) -> DataFrame:
@@ -107,15 +109,14 @@ def cleaning_summary(screened: DataFrame) -> DataFrame:
 
 def key_conflicts(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
     """The keys delivered in differing versions, and the columns in which the versions differ."""
-    rows = scratch.keep(screening.distinct_rows(ledger_raw).dropna(subset=list(RECORD_KEY)))
-    contested = scratch.keep(screening.contested_keys(rows, RECORD_KEY))
+    rows = screening.distinct_rows(ledger_raw, LEDGER_RAW.key, scratch)
     varies = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in LEDGER_RAW.columns
         if name not in RECORD_KEY
     }
     return (
-        rows.join(contested, list(RECORD_KEY), "semi")
+        rows.where(F.col("contested") & ~any_null(RECORD_KEY))
         .groupBy(*RECORD_KEY)
         .agg(
             F.sum("copies").alias("raw_rows"),
@@ -136,21 +137,21 @@ def category_variants(ledger_raw: DataFrame, products: DataFrame) -> DataFrame:
     canonical = products.groupBy(fold("category").alias("folded")).agg(
         F.min("category").alias("canonical_value")
     )
-    matched = spellings.join(canonical, fold("raw_value") == F.col("folded"), "left")
+    matched = join_lookups(spellings.withColumn("folded", fold("raw_value")), canonical, how="left")
     return matched.select("raw_value", "canonical_value", "row_count")
 
 
-def restatement_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def restatement_diff(stored: DataFrame, fresh: DataFrame, scratch: Scratch) -> DataFrame:
     """Where stored and freshly cleaned records disagree, within the store-weeks that both have."""
     # Only the weeks in which the two overlap can matter, and the scans can skip the rest.
-    stored, fresh = (
-        stored.where(F.col("week_start") >= fresh.agg(F.min("week_start")).scalar()),
-        fresh.where(F.col("week_start") <= stored.agg(F.max("week_start")).scalar()),
-    )
-    scope = ["store_id", "week_start"]
-    resent = stored.select(scope).distinct().join(fresh.select(scope).distinct(), scope, "semi")
-    aligned = align(stored.join(resent, scope, "semi"), fresh.join(resent, scope, "semi"), INVENTORY)
+    fresh = scratch.keep(fresh.where(F.col("week_start") <= latest_week(stored)))
+    stored = stored.where(F.col("week_start") >= fresh.agg(F.min("week_start")).scalar())
+
+    def within(records: DataFrame, other: DataFrame) -> DataFrame:
+        store_week = ["store_id", "week_start"]
+        return records.join(other.select(store_week).distinct(), store_week, "semi")
 
+    aligned = align(within(stored, fresh), within(fresh, stored), INVENTORY)
     old, new = F.col("stored"), F.col("delivered")
     differs = {
         name: ~old[name].eqNullSafe(new[name])

@@ -9,7 +9,8 @@ from shelfline.functions.text import is_blank
 from shelfline.model import Table
 from shelfline.operators import screening
 from shelfline.operators.combine import stack
-from shelfline.operators.rules import Rules, any_null, audit_table, look_up, unknown, unless
+from shelfline.operators.joins import look_up
+from shelfline.operators.rules import Rules, any_null, audit_table, unknown, unless
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -17,7 +18,7 @@ _READ_AMOUNTS = {"unit_cost": "read_cost", "unit_price": "read_price"}
 
 
 def _read_products(cells: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, Rules]:
-    """Delivered products with their amounts parsed and supplier looked up, and the rules on both."""
+    """Delivered products with amounts parsed and supplier looked up, and the rules on both."""
     amounts = {read: parse_number(name) for name, read in _READ_AMOUNTS.items()}
     rules = {
         "bad_cost": unless(F.expr("read_cost >= 0") & fits_places("read_cost", 2)),
@@ -81,11 +82,12 @@ def audit_masters(masters: Tables) -> DataFrame:
 def screen_products(products_raw: DataFrame, suppliers: DataFrame, scratch: Scratch) -> DataFrame:
     """Screen a delivered product file against the stored suppliers."""
     table = model.PRODUCTS_RAW
-    rows, value_rules = _read_products(screening.distinct_rows(products_raw), suppliers)
+    rows = screening.distinct_rows(products_raw, table.key, scratch)
+    rows, value_rules = _read_products(rows, suppliers)
     rules = {
+        "duplicate_key": F.col("contested"),
         "missing_key": is_blank("product_id"),
         "missing_attribute": any_null(["product_name", "category"]),
         **value_rules,
     }
-    examined = screening.record_findings(rows, table, model.PRODUCTS, _READ_AMOUNTS, rules)
-    return screening.screen(examined, table, "duplicate_key", scratch)
+    return screening.record_findings(rows, table, model.PRODUCTS, _READ_AMOUNTS, rules)

@@ -8,7 +8,8 @@ from shelfline.functions.dates import in_week, is_monday
 from shelfline.functions.text import is_blank
 from shelfline.model import ORDER_AMOUNTS, ORDERS_RAW, SALES_ORDERS
 from shelfline.operators import screening
-from shelfline.operators.rules import any_null, any_of, count_violations, look_up, unknown, unless
+from shelfline.operators.joins import look_up
+from shelfline.operators.rules import any_null, any_of, count_violations, unknown, unless
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -39,14 +40,16 @@ def examine_orders(rows: DataFrame, masters: Tables) -> DataFrame:
     A rule that relates cells to each other is only applied where these cells are readable, so one
     damaged cell is reported once.
     """
-    rows = look_up(look_up(rows, masters.stores, "store"), masters.products, "product", "unit_price")
-    rows = rows.withColumns(
-        {f"read_{name}": parse_date(name) for name in _DATES}
-        | {f"read_{name}": parse_number(name) for name in _NUMBERS}
-    )
+    dates = {f"read_{name}": parse_date(name) for name in _DATES}
+    numbers = {f"read_{name}": parse_number(name) for name in _NUMBERS}
+    rows = rows.withColumns(dates | numbers)
+    rows = look_up(rows, masters.stores, "store")
+    rows = look_up(rows, masters.products, "product", "unit_price")
+
     related = sales_rules("read_")
     rules = {
         "missing_id": is_blank("order_id"),
+        "duplicate_id": F.col("contested") & F.isnotnull("order_id"),
         "bad_date": any_null(f"read_{name}" for name in _DATES),
         "bad_quantity": _not_positive("read_quantity", places=0),
         "bad_amount": any_of(_not_positive(f"read_{name}", places=2) for name in ORDER_AMOUNTS),
@@ -66,17 +69,10 @@ def _not_positive(number: str, places: int) -> Column:
     return unless(F.expr(f"{number} > 0") & fits_places(number, places))
 
 
-def screen_order_rows(rows: DataFrame, masters: Tables, scratch: Scratch) -> DataFrame:
-    """Screen distinct delivered orders; versions of one order id are all rejected."""
-    screened = screening.screen(examine_orders(rows, masters), ORDERS_RAW, "duplicate_id", scratch)
-    # Orders without an id all share a key, but that is not what is wrong with them.
-    reason = F.when(F.col("broken.missing_id"), "missing_id").otherwise(F.col("reason"))
-    return screened.withColumn("reason", reason)
-
-
 def screen_orders(delivery: Tables, scratch: Scratch) -> DataFrame:
     """Screen all delivered orders against the masters beside them."""
-    return screen_order_rows(screening.distinct_rows(delivery.orders_raw), delivery, scratch)
+    rows = screening.distinct_rows(delivery.orders_raw, ORDERS_RAW.key, scratch)
+    return examine_orders(rows, delivery)
 
 
 def clean_orders(delivery: Tables, scratch: Scratch) -> DataFrame:
@@ -84,11 +80,6 @@ def clean_orders(delivery: Tables, scratch: Scratch) -> DataFrame:
     return screening.accepted(screen_orders(delivery, scratch), SALES_ORDERS)
 
 
-def audit_order_rules(orders_raw: DataFrame, masters: Tables) -> DataFrame:
+def audit_order_rules(screened: DataFrame) -> DataFrame:
     """How many distinct delivered orders break each rule; one order may count under several."""
-    rows = screening.distinct_rows(orders_raw)
-    examined = examine_orders(rows, masters)
-    shared_id = F.col("order_id").isNotNull() & (F.col("count") > 1)
-    return count_violations(examined, screening.recorded_rules(examined)).union(
-        count_violations(rows.groupBy("order_id").count(), {"duplicate_id": shared_id}, "count")
-    )
+    return count_violations(screened, screening.recorded_rules(screened))

@@ -7,6 +7,7 @@ from shelfline.functions.cells import parse_date, parse_number
 from shelfline.functions.dates import month_start, period_label
 from shelfline.functions.numbers import total
 from shelfline.model import LEDGER_NUMBERS, PAIR
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.quartiles import exact_quartiles, is_outlier
 from shelfline.operators.rules import any_null
 from shelfline.operators.screening import blank_missing
@@ -32,14 +33,15 @@ _SKETCH_SIZE_LOG2 = 14
 
 def _cell_counts(cells: DataFrame) -> DataFrame:
     """How often each ``text`` occurs per ``column_name``. Every column appears, rows or not."""
-    occurrences = cells.unpivot([], cells.columns, "column_name", "text").withColumn("rows", F.lit(1))
     placeholders = literal_frame(
         cells.sparkSession,
         [(name, None, 0) for name in cells.columns],
         "column_name string, text string, rows int",
     )
     return (
-        occurrences.union(placeholders)
+        cells.unpivot([], cells.columns, "column_name", "text")
+        .withColumn("rows", F.lit(1))
+        .union(placeholders)
         .groupBy("column_name", "text")
         .agg(F.sum("rows").alias("occurrences"))
     )
@@ -73,7 +75,7 @@ def numeric_profile(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
     quartiles = scratch.keep(exact_quartiles(histogram.where(value.isNotNull()), "column_name"))
     outlying = is_outlier(value, F.col("q1"), F.col("q3"))
     return (
-        histogram.join(quartiles, "column_name", "left")
+        join_lookups(histogram, quartiles, how="left")
         .groupBy("column_name")
         .agg(
             total(F.when(value.isNotNull(), occurrences)).alias("value_count"),
@@ -111,7 +113,7 @@ def approximate_stock_profile(inventory: DataFrame, scratch: Scratch) -> DataFra
         )
 
     return (
-        inventory.join(quartiles, "category")
+        join_lookups(inventory, quartiles)
         .groupBy("category")
         .agg(F.array(*map(profile, STOCK_MEASURES)).alias("profiles"))
         .select("category", F.inline("profiles"))
@@ -130,15 +132,15 @@ def approximate_distinct_counts(orders_raw: DataFrame) -> DataFrame:
         "approx_products": F.col("product_id"),
         "approx_pairs": F.when(~any_null(PAIR), F.xxhash64(*PAIR)),
     }
-    months = (
+    sketches = (
+        F.theta_sketch_agg(ids, _SKETCH_SIZE_LOG2).alias(name) for name, ids in counted.items()
+    )
+    periods = (
         blank_missing(orders_raw)
         .groupBy(month_start(parse_date("order_date")).alias("month_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(ids, _SKETCH_SIZE_LOG2).alias(name) for name, ids in counted.items()),
-        )
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .withColumn("period", F.explode(F.array(period_label("month_start"), F.lit("all"))))
     )
-    periods = months.withColumn("period", F.explode(F.array(period_label("month_start"), F.lit("all"))))
     always_listed = literal_frame(orders_raw.sparkSession, [("all",)], "period string")
     return (
         periods.unionByName(always_listed, allowMissingColumns=True)

@@ -14,6 +14,11 @@ def master_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return masters.audit_master_files(open_tables(spark, data_dir))
 
 
+def stored_masters_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored stores, products and suppliers that break a rule of their master."""
+    return masters.audit_masters(open_tables(spark, data_dir))
+
+
 def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ledger rows that cleaning refuses and why, for the stores to correct."""
     screened = ledger.screen_ledger(open_tables(spark, data_dir), Scratch(spark))
@@ -33,7 +38,8 @@ def ledger_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what cleaning does with the delivered ledger's rows."""
-    return ledger.cleaning_summary(ledger.screen_ledger(open_tables(spark, data_dir), Scratch(spark)))
+    screened = ledger.screen_ledger(open_tables(spark, data_dir), Scratch(spark))
+    return ledger.cleaning_summary(screened)
 
 
 def ledger_category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +55,14 @@ def ledger_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what would change in the stored inventory for the weeks that stores sent again."""
-    tables = open_tables(spark, data_dir)
-    return ledger.restatement_diff(tables.inventory, ledger.clean_ledger(tables, Scratch(spark)))
+    tables, scratch = open_tables(spark, data_dir), Scratch(spark)
+    return ledger.restatement_diff(tables.inventory, ledger.clean_ledger(tables, scratch), scratch)
 
 
 def order_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered orders that break each sales rule."""
-    tables = open_tables(spark, data_dir)
-    return orders.audit_order_rules(tables.orders_raw, tables)
+    screened = orders.screen_orders(open_tables(spark, data_dir), Scratch(spark))
+    return orders.audit_order_rules(screened)
 
 
 def stored_facts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +106,8 @@ def sales_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFram
 def weekly_units_to_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn weekly units sold into priced order lines, verified to add up to the ledger."""
     tables = open_tables(spark, data_dir)
-    lines = Scratch(spark).keep(order_lines.split_into_lines(tables.inventory, tables.products))
-    sold = tables.inventory.where("units_sold > 0").join(tables.products, "product_id", "semi")
+    sold = order_lines.priced_sales(tables.inventory, tables.products)
+    lines = Scratch(spark).keep(order_lines.split_into_lines(sold))
     balances = reconciliation.weekly_balances(lines, sold)
     checks.enforce(reconciliation.balance_checks(balances), strict=True)
     return lines
@@ -109,7 +115,8 @@ def weekly_units_to_order_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 def inventory_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the stock measures of each category from sketches."""
-    return profiles.approximate_stock_profile(open_tables(spark, data_dir).inventory, Scratch(spark))
+    inventory = open_tables(spark, data_dir).inventory
+    return profiles.approximate_stock_profile(inventory, Scratch(spark))
 
 
 def delivery_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,10 @@ def _orders_without_record() -> Column:
     return total(F.when(~has_record(), F.col("order_count"))).alias("orders_without_record")
 
 
-def unsettled(balances: DataFrame) -> DataFrame:
+def unsettled_weeks(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """The few balances with anything to report: all that ``mismatches`` and the checks need."""
-    return balances.where(~has_record() | (_surplus() != 0) | (F.col("orders_outside_week") > 0))
+    one_record, misdated = F.col("records") == 1, F.col("orders_outside_week") > 0
+    return weekly_balances(orders, inventory).where(~one_record | (_surplus() != 0) | misdated)
 
 
 def mismatches(balances: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators.rollup import stock_by
+from shelfline.operators.rollup import as_sales, stock_by
 from shelfline.operators.series import latest_records
 from shelfline.reports import sales, stock, suppliers
 from shelfline.sources.tables import open_tables
@@ -11,19 +11,19 @@ from shelfline.sources.tables import open_tables
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each month's revenue, orders and units, and growth where whole months are compared."""
     tables = open_tables(spark, data_dir)
-    return sales.monthly_growth(tables.sales_orders, tables.inventory)
+    return sales.monthly_growth(as_sales(tables.sales_orders), tables.inventory)
 
 
 def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the products by the revenue they brought."""
     tables = open_tables(spark, data_dir)
-    return sales.rank_products(tables.sales_orders, tables.products)
+    return sales.rank_products(as_sales(tables.sales_orders), tables.products)
 
 
 def segment_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the categories and the regions by the revenue they brought."""
     tables = open_tables(spark, data_dir)
-    return sales.rank_segments(tables.sales_orders, tables.products, tables.stores)
+    return sales.rank_segments(as_sales(tables.sales_orders), tables.products, tables.stores)
 
 
 def latest_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_stockout_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether slow or unreliable suppliers go with more stockouts."""
     tables = open_tables(spark, data_dir)
-    return suppliers.stockout_correlation(stock_by(tables.inventory, "supplier_id"), tables.suppliers)
+    supplied = stock_by(tables.inventory, "supplier_id")
+    return suppliers.stockout_correlation(supplied, tables.suppliers)
 
 
 def region_supplier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
-"""What sells, where, and whether it is growing."""
+"""What sells, where, and whether it is growing.
 
-from pyspark.sql import Column, DataFrame, Window
+The reports take *sales*: orders passed through ``as_sales``, or any sums of those.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import month_label, month_start
+from shelfline.functions.dates import month_label
 from shelfline.functions.numbers import percent
 from shelfline.operators.coverage import month_in_span, with_recorded_span
-from shelfline.operators.rollup import by_segment, sales_by
+from shelfline.operators.joins import join_lookups
+from shelfline.operators.ranking import with_ranks
+from shelfline.operators.rollup import SALES_SUMS, roll_up
 
 
-def monthly_growth(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+def monthly_growth(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sales per month, with growth over the nearest earlier month with orders if both are whole."""
-    months = sales_by(orders, month_start("order_date").alias("month_start"))
-    months = with_recorded_span(months, inventory).withColumn("complete", month_in_span("month_start"))
     in_order = Window.orderBy("month_start")
-    months = months.withColumns(
-        {"before": F.lag("revenue").over(in_order), "complete_before": F.lag("complete").over(in_order)}
+    months = (
+        with_recorded_span(roll_up(sales, ["month_start"], SALES_SUMS), inventory)
+        .withColumn("complete", month_in_span("month_start"))
+        .withColumn("before", F.lag("revenue").over(in_order))
+        .withColumn("complete_before", F.lag("complete").over(in_order))
     )
     comparable = F.col("complete") & F.col("complete_before") & (F.col("before") > 0)
     return months.select(
@@ -28,26 +34,29 @@ def monthly_growth(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def rank_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+def rank_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The listed products that have orders, numbered by revenue."""
-    sold = sales_by(orders, "product_id").join(products, "product_id")
-    return sold.select("product_id", "product_name", *_ranked_sales("product_id"))
-
-
-def rank_segments(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The categories and the regions that have orders, each numbered by revenue."""
-    sums = ("revenue", "units_sold")
-    categories = by_segment(sales_by(orders, "product_id").join(products, "product_id"), ["category"], sums)
-    regions = by_segment(sales_by(orders, "store_id").join(stores, "store_id"), ["region"], sums)
-    return categories.union(regions).select(
-        "dimension", "member", *_ranked_sales("member", within=("dimension",))
+    sold = join_lookups(roll_up(sales, ["product_id"], SALES_SUMS), products)
+    ranked = with_ranks(sold, products, sales_position=F.struct(-F.col("revenue"), "product_id"))
+    return ranked.selectExpr(
+        "product_id", "product_name", "units_sold", "revenue AS synthetic_revenue", "sales_position"
     )
 
 
-def _ranked_sales(tie_break: str, within: tuple[str, ...] = ()) -> list[Column]:
-    ranking = Window.partitionBy(*within).orderBy(F.desc("revenue"), tie_break)
-    return [
-        F.col("units_sold"),
+def rank_segment(sales: DataFrame, master: DataFrame, label: str) -> DataFrame:
+    """The values of one of a master's labels, such as the stores' regions, numbered by revenue."""
+    sold = join_lookups(roll_up(sales, master.columns[:1], SALES_SUMS), master)
+    segments = roll_up(sold, [F.col(label).alias("member")], SALES_SUMS)
+    ranking = Window.orderBy(F.desc("revenue"), "member")
+    return segments.select(
+        F.lit(label).alias("dimension"),
+        "member",
+        "units_sold",
         F.col("revenue").alias("synthetic_revenue"),
         F.row_number().over(ranking).alias("sales_position"),
-    ]
+    )
+
+
+def rank_segments(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The categories and the regions that have orders, each numbered by revenue."""
+    return rank_segment(sales, products, "category").union(rank_segment(sales, stores, "region"))

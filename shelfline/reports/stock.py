@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_label, month_start
 from shelfline.functions.numbers import money, money_total, percent, ratio, rounded_ratio
 from shelfline.model import PAIR, RECORD_KEY
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.ranking import top_list
 from shelfline.operators.rollup import by_segment, roll_up, stock_by
 from shelfline.operators.series import latest_records
@@ -26,13 +27,11 @@ def below_thresholds(inventory: DataFrame) -> DataFrame:
 
 def latest_by_segment(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs and their latest units on hand, per region and per master category."""
-    pairs = (
-        latest_records(inventory, "closing_stock")
-        .select(*PAIR, F.lit(1).alias("pair_count"), F.col("closing_stock").alias("latest_units"))
-        .join(stores, "store_id", "left")
-        .join(products, "product_id", "left")
+    pairs = latest_records(inventory, "closing_stock").select(
+        *PAIR, F.lit(1).alias("pair_count"), F.col("closing_stock").alias("latest_units")
     )
-    return by_segment(pairs, ["region", "category"], ["pair_count", "latest_units"])
+    labelled = join_lookups(pairs, stores, products, how="left")
+    return by_segment(labelled, ["region", "category"], ["pair_count", "latest_units"])
 
 
 def monthly_trend(inventory: DataFrame) -> DataFrame:
@@ -47,10 +46,10 @@ def monthly_trend(inventory: DataFrame) -> DataFrame:
 
 def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """Stockout and fill rates overall and per category, region and store type."""
-    sums = ("records", "stockouts")
-    groups = stock_by(inventory, "store_id", "category").join(stores, "store_id", "left")
-    dimensions = ["overall", "category", "region", "store_type"]
-    return by_segment(groups.withColumn("overall", F.lit("all")), dimensions, sums).select(
+    labels = ["category", "region", "store_type"]
+    groups = stock_by(join_lookups(inventory, stores, how="left"), *labels)
+    groups = groups.withColumn("overall", F.lit("all"))
+    return by_segment(groups, ["overall", *labels], ["records", "stockouts"]).select(
         "dimension",
         "member",
         F.col("records").alias("inventory_rows"),
@@ -62,7 +61,7 @@ def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _by_listed_product(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Sums per listed product and recorded category, with the product's name and prices."""
-    return stock_by(inventory, "product_id", "category").join(products.drop("category"), "product_id")
+    return join_lookups(stock_by(inventory, "product_id", "category"), products.drop("category"))
 
 
 def top_lost_sales(inventory: DataFrame, products: DataFrame, size: int = 10) -> DataFrame:
@@ -110,17 +109,13 @@ def spoilage(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_types(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Fill rate and the mean value of a record's closing stock, per store type."""
-    pairs = (
-        stock_by(inventory, *PAIR)
-        .join(products, "product_id")
-        .join(stores, "store_id")
-        .withColumn("stock_value", F.col("closing_stock") * F.col("unit_cost"))
-    )
-    return roll_up(pairs, ["store_type"], ["records", "stockouts", "stock_value"]).select(
+    groups = stock_by(join_lookups(inventory, stores), "store_type", "product_id")
+    valued = join_lookups(groups, products).withColumn("value", F.expr("closing_stock * unit_cost"))
+    return roll_up(valued, ["store_type"], ["records", "stockouts", "value"]).select(
         "store_type",
         F.col("records").alias("inventory_rows"),
         percent("records - stockouts", "records").alias("fill_rate_pct"),
-        money(rounded_ratio("stock_value", "records")).alias("avg_inventory_value"),
+        money(rounded_ratio("value", "records")).alias("avg_inventory_value"),
     )
 
 
@@ -130,7 +125,7 @@ def pair_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
     Every pair weighs the same here. The KPI tables pool cost and stock first, which lets the
     expensive products dominate.
     """
-    pairs = stock_by(inventory, "category", *PAIR).join(products.drop("category"), "product_id")
+    pairs = join_lookups(stock_by(inventory, "category", *PAIR), products.drop("category"))
     holds_value = F.col("closing_stock") * F.col("unit_cost") > 0
     # The unit cost is the same above and below the line, so it cancels.
     turnover = F.when(holds_value, F.col("units_sold") / ratio("closing_stock", "records"))

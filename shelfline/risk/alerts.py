@@ -9,7 +9,8 @@ from shelfline.functions.numbers import is_finite, percent, ratio
 from shelfline.functions.text import is_blank
 from shelfline.model import PAIR
 from shelfline.operators import checks
-from shelfline.operators.rules import any_null, first_broken, look_up, unknown, unless
+from shelfline.operators.joins import join_lookups, look_up
+from shelfline.operators.rules import any_null, first_broken, unknown, unless
 from shelfline.operators.series import along_series, in_week_at, last_weeks, latest, mean_of_weeks
 from shelfline.risk.rules import OVERSTOCK_WEEKS, RISK_INPUTS, STATUSES, classify, projected_stock
 from shelfline.sources.tables import Tables
@@ -67,12 +68,14 @@ def weeks_of_supply() -> Column:
 
 
 def assess_risk(
-    inventory: DataFrame, forecast: DataFrame | None = None, overstock_weeks: float = OVERSTOCK_WEEKS
+    inventory: DataFrame,
+    forecast: DataFrame | None = None,
+    overstock_weeks: float = OVERSTOCK_WEEKS,
 ) -> DataFrame:
     """Classify the current positions.
 
-    ``forecast`` has one ``forecast_demand`` per pair, and may name its ``forecast_date``; pairs that
-    it lacks are not classified. Without it, next week is expected to repeat the last.
+    ``forecast`` has one ``forecast_demand`` per pair, and may name its ``forecast_date``. Pairs
+    that it lacks are not classified. Without it, next week is expected to repeat the last.
     """
     positions = current_positions(inventory)
     if forecast is None:
@@ -92,8 +95,7 @@ def label_alerts(assessed: DataFrame, masters: Tables) -> DataFrame:
         "supplier_id", "supplier_name", F.col("avg_lead_time_days").alias("supplier_lead_time_days")
     )
     return (
-        assessed.join(masters.stores, "store_id")
-        .join(masters.products.join(suppliers, "supplier_id"), "product_id")
+        join_lookups(assessed, masters.stores, masters.products, suppliers)
         .withColumn("projected_stock_after_forecast", projected_stock())
         .withColumn("weeks_of_supply", weeks_of_supply())
         .select(*ALERT_COLUMNS)
@@ -132,7 +134,7 @@ def input_checks(alerts: DataFrame) -> DataFrame:
 
 
 def status_distribution(assessed: DataFrame) -> DataFrame:
-    """Pairs per status. One status on nearly all pairs points to broken inputs and sets a warning."""
+    """Pairs per status. One status on nearly all points to broken inputs and sets a warning."""
     counts = assessed.agg(
         F.count("*").alias("pairs"),
         *(F.count_if(F.col("risk_status") == status).alias(status) for status in STATUSES),

@@ -15,11 +15,10 @@ def stock_risk_status(
     forecast: DataFrame | None = None,
     overstock_weeks: float = OVERSTOCK_WEEKS,
 ) -> DataFrame:
-    """Give each current pair an explained risk status, by last week's demand or any ``forecast``."""
+    """Give each current pair an explained risk status, by last week's demand or any forecast."""
     assessed = alerts.assess_risk(open_tables(spark, data_dir).inventory, forecast, overstock_weeks)
-    return assessed.select(
-        *PAIR, "current_stock", "forecast_demand", "average_weekly_demand", "risk_status", "risk_reason"
-    )
+    evidence = ("current_stock", "forecast_demand", "average_weekly_demand")
+    return assessed.select(*PAIR, *evidence, "risk_status", "risk_reason")
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +43,6 @@ def forecast_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safety_stock_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend each pair's safety stock, weighing lost margin against spoilage and holding cost."""
+    """Recommend each pair's safety stock, weighing lost margin against spoilage and storage."""
     tables = open_tables(spark, data_dir)
     return replenishment.optimize_safety_stock(tables.inventory, tables.products, tables.suppliers)

@@ -10,14 +10,14 @@ from shelfline.forecasting.moving_average import AVERAGE_WEEKS
 from shelfline.functions.dates import WEEK_DAYS, add_weeks
 from shelfline.functions.numbers import ceiling_div, clamp, ratio
 from shelfline.model import PAIR
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.series import latest, latest_week
 from shelfline.risk.alerts import current_positions, weeks_of_supply
 
 
-def _supply_terms(products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    return products.join(suppliers.drop("category"), "supplier_id").withColumnRenamed(
-        "avg_lead_time_days", "lead_time_days"
-    )
+def _with_supply_terms(pairs: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    terms = suppliers.drop("category").withColumnRenamed("avg_lead_time_days", "lead_time_days")
+    return join_lookups(pairs, products, terms)
 
 
 def project_runout(inventory: DataFrame, horizon_weeks: int = 8) -> DataFrame:
@@ -27,10 +27,10 @@ def project_runout(inventory: DataFrame, horizon_weeks: int = 8) -> DataFrame:
     """
     dated = inventory.withColumn("days_ago", F.datediff(latest_week(inventory), "week_start"))
     observed = (
-        F.max(F.when(F.col("days_ago") == weeks_ago * WEEK_DAYS, F.col("units_sold"))).cast("double")
+        F.max(F.when(F.col("days_ago") == weeks_ago * WEEK_DAYS, F.col("units_sold")))
         for weeks_ago in reversed(range(AVERAGE_WEEKS))
     )
-    positions = current_positions(dated, F.array(*observed).alias("observed"))
+    positions = current_positions(dated, F.array(*observed).cast("array<double>").alias("observed"))
 
     def summed(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -58,8 +58,8 @@ def project_runout(inventory: DataFrame, horizon_weeks: int = 8) -> DataFrame:
 def suggest_reorder_points(
     inventory: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
-    """Reorder points that cover average demand during the supplier's lead time, plus safety stock."""
-    positions = current_positions(inventory).join(_supply_terms(products, suppliers), "product_id")
+    """Reorder points that cover average demand in the supplier's lead time, plus safety stock."""
+    positions = _with_supply_terms(current_positions(inventory), products, suppliers)
     lead_time_demand = ceiling_div(
         F.col("recent_demand") * F.col("lead_time_days"), AVERAGE_WEEKS * WEEK_DAYS
     )
@@ -106,7 +106,7 @@ def optimize_safety_stock(
     unreliable suppliers get thicker ones. Demand beyond plan is taken to be logistic, which is
     close to normal and gives both the optimum and the expected shortage in closed form.
     """
-    pairs = _demand_history(inventory).join(_supply_terms(products, suppliers), "product_id")
+    pairs = _with_supply_terms(_demand_history(inventory), products, suppliers)
     mean, deviation = F.col("mean_weekly_demand"), F.col("demand_deviation")
     slip = 1 - clamp(F.nanvl("reliability_score", F.lit(0.0)), 0.0, 1.0)
     exposed_weeks = 1 + F.greatest("lead_time_days", F.lit(0)) / WEEK_DAYS + slip

@@ -51,8 +51,11 @@ def classify(positions: DataFrame, overstock_weeks: float = OVERSTOCK_WEEKS) ->
         _AT_REORDER_POINT: stock <= reorder_point,
     }
     cases = {
-        STOCKOUT_RISK: (stock <= forecast, F.when(stock == 0, _NO_STOCK).otherwise(_DEMAND_EXCEEDS_STOCK)),
-        LOW_STOCK: (any_of(list(shortfalls.values())), all_broken(shortfalls, "; ")),
+        STOCKOUT_RISK: (
+            stock <= forecast,
+            F.when(stock == 0, _NO_STOCK).otherwise(_DEMAND_EXCEEDS_STOCK),
+        ),
+        LOW_STOCK: (any_of(shortfalls.values()), all_broken(shortfalls, "; ")),
         OVERSTOCK: (
             (stock > 0) & (stock >= average * overstock_weeks),
             F.when(average == 0, _NO_DEMAND).otherwise(_LONG_SUPPLY.format(weeks=overstock_weeks)),

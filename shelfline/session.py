@@ -13,13 +13,18 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 R = TypeVar("R")
 
-# The library never hints a broadcast. Spark broadcasts a join side whose size is under its
-# threshold; beyond that it shuffles, and with these settings splits the partitions of hot keys.
+# Results do not depend on these. They let Spark split the partitions of hot keys in any join, and
+# keep a stream's state on disk rather than on the heap.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

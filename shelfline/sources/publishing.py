@@ -6,8 +6,8 @@ A job writes into a new folder and then adds one small manifest that names the t
     OUTPUT_DIR/warehouse_load/_published/000002.json
 
 Readers follow the highest manifest, so they see a release wholly or not at all, and whatever a
-stopped job left behind is never read. A manifest may point to months that earlier releases wrote,
-which lets a merge rewrite only the months it touches.
+stopped job left behind is never read. A manifest may point to folders that earlier releases wrote,
+which lets a merge or a stream write only the months it touches.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from shelfline.sources.scratch import temporary_folder
 _MANIFESTS = "_published"
 _MONTH_COLUMN = "part_month"
 _WHOLE_TABLE = "all"
+_MAX_FOLDERS_PER_MONTH = 32
 
 
 class Output:
@@ -64,10 +65,13 @@ class Output:
         return release
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded releases and stopped runs, for a retention policy to remove."""
+        """The folders of superseded releases and stopped runs, for a retention policy."""
         current = self.current()
-        parts = (part for table in current.tables.values() for part in table["parts"].values())
-        in_use = {part.partition("/")[0] for part in parts}
+        in_use = {
+            folder.removeprefix(f"{self.path}/").partition("/")[0]
+            for table in current.tables
+            for folder in current.folders(table)
+        }
         numbers = {name: name.partition("-")[0] for name in self.path.names() if name not in in_use}
         # A higher number may belong to a run that is still writing.
         return [
@@ -92,22 +96,36 @@ class Release:
         self.tables = tables
         self.notes = notes
 
-    def folders(self, name: str) -> dict[str, str]:
-        """Where a table's files lie, by month if it was written by month."""
-        if name not in self.tables:
-            raise MissingInputError(f"{self.output.name} has not published a table called {name}")
-        parts = self.tables[name]["parts"]
-        return {part: f"{self.output.path}/{folder}" for part, folder in parts.items()}
+    def months(self, name: str) -> set[str]:
+        """The months that a table has rows for, if it was written by month."""
+        return set(self._entry(name)["parts"])
+
+    def folders(self, name: str, months: Collection[str] | None = None) -> list[str]:
+        """Where the files of a table, or of some of its months, lie."""
+        return [
+            f"{self.output.path}/{folder}"
+            for part, folders in sorted(self._entry(name)["parts"].items())
+            if months is None or part in months
+            for folder in folders
+        ]
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A table, or only some months of one that was written by month."""
-        paths = [path for part, path in self.folders(name).items() if months is None or part in months]
+        return self._read(name, self.folders(name, months))
+
+    def _entry(self, name: str) -> dict:
+        if name not in self.tables:
+            raise MissingInputError(f"{self.output.name} has not published a table called {name}")
+        return self.tables[name]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         spark, schema = self.output.spark, StructType.fromJson(self.tables[name]["schema"])
-        if not paths:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        if not folders:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return spark.range(1).limit(0).select(*columns)
         if self.tables[name]["format"] == "csv":
-            return csv_files.read_written_csv(spark, paths, schema)
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+            return csv_files.read_written_csv(spark, folders, schema)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class Draft(Release):
@@ -121,7 +139,7 @@ class Draft(Release):
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table as Parquet and return it as written."""
         frame.write.parquet(f"{self.path}/{name}")
-        self._list(name, "parquet", frame, {_WHOLE_TABLE: f"{self._folder}/{name}"})
+        self._list(name, "parquet", frame, {_WHOLE_TABLE: [f"{self._folder}/{name}"]})
         return self.read(name)
 
     def write_csv(
@@ -129,29 +147,37 @@ class Draft(Release):
     ) -> DataFrame:
         """Write a table as CSV and return it as written."""
         csv_files.write_csv(frame, f"{self.path}/{name}", places)
-        self._list(name, "csv", frame, {_WHOLE_TABLE: f"{self._folder}/{name}"})
+        self._list(name, "csv", frame, {_WHOLE_TABLE: [f"{self._folder}/{name}"]})
         return self.read(name)
 
     def write_months(
         self, name: str, frame: DataFrame, month: Column, replacing: Collection[str] = ()
     ) -> DataFrame:
-        """Write rows as one Parquet folder per ``month`` label and return them as written.
+        """Add rows to a table, as one Parquet folder per ``month`` label; return them as written.
 
-        The table keeps its other months, except those in ``replacing``, which now have no rows.
+        The table keeps its earlier rows, except in the months that these are ``replacing``.
         Rebalancing splits a large month over many tasks and keeps a small one in a single file.
         """
-        target = self.path / name
         by_month = frame.withColumn(_MONTH_COLUMN, month).hint("rebalance", _MONTH_COLUMN)
-        by_month.write.partitionBy(_MONTH_COLUMN).parquet(str(target))
-        written = {
-            folder.partition("=")[2]: f"{self._folder}/{name}/{folder}"
-            for folder in target.names()
-            if folder.startswith(_MONTH_COLUMN)
-        }
+        by_month.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.path}/{name}")
+        written = [part for part in (self.path / name).names() if part.startswith(_MONTH_COLUMN)]
+
         earlier = self.tables[name]["parts"] if name in self.tables else {}
-        kept = {part: folder for part, folder in earlier.items() if part not in replacing}
-        self._list(name, "parquet", frame, kept | written)
-        return self.read(name, written)
+        parts = {label: folders for label, folders in earlier.items() if label not in replacing}
+        for part in written:
+            label = part.partition("=")[2]
+            parts[label] = [*parts.get(label, []), f"{self._folder}/{name}/{part}"]
+        self._list(name, "parquet", frame, parts)
+        return self._read(name, [f"{self.path}/{name}/{part}" for part in written])
+
+    def compact(self) -> None:
+        """Rewrite as one folder each month that many small additions have scattered."""
+        for name, table in self.tables.items():
+            for month, folders in table["parts"].items():
+                if len(folders) >= _MAX_FOLDERS_PER_MONTH:
+                    merged = f"{self._folder}/{name}-{month}"
+                    self.read(name, [month]).write.parquet(f"{self.output.path}/{merged}")
+                    table["parts"][month] = [merged]
 
     def publish(self) -> Release:
         """Make every table of this draft visible in one step."""
@@ -166,8 +192,9 @@ class Draft(Release):
             ) from error
         return Release(self.output, self.number, self.tables, self.notes)
 
-    def _list(self, name: str, file_format: str, frame: DataFrame, parts: dict[str, str]) -> None:
-        self.tables[name] = {"format": file_format, "parts": parts, "schema": frame.schema.jsonValue()}
+    def _list(self, name: str, file_format: str, frame: DataFrame, parts: dict) -> None:
+        schema = frame.schema.jsonValue()
+        self.tables[name] = {"format": file_format, "parts": parts, "schema": schema}
 
 
 def _manifest_name(number: int) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from shelfline.model import Table
 from shelfline.sources.csv_files import read_csv
 from shelfline.sources.paths import StoragePath
 from shelfline.sources.publishing import Output, Release
+from shelfline.sources.scratch import Scratch
 
 
 def require_columns(frame: DataFrame, name: str, columns: Iterable[str]) -> None:
@@ -21,19 +23,31 @@ def require_columns(frame: DataFrame, name: str, columns: Iterable[str]) -> None
         raise MissingInputError(f"{name} lacks the required columns {', '.join(absent)}")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``NAME.parquet`` or else ``NAME.csv``, each a file or a folder, as declared."""
-    parquet, csv = (f"{folder}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
-    if StoragePath(spark, parquet).exists():
-        frame = spark.read.parquet(parquet)
-    elif StoragePath(spark, csv).exists():
-        frame = read_csv(spark, csv, table.schema)
-    else:
-        raise MissingInputError(f"{table.name} is not in {folder}; it comes from {table.origin}")
+def as_declared(frame: DataFrame, table: Table) -> DataFrame:
+    """Just the declared columns, in their declared order and types."""
+    if frame.dtypes == list(table.types.items()):
+        return frame
     require_columns(frame, table.name, table.columns)
     return frame.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()))
 
 
+def read_table(
+    spark: SparkSession, folder: str, table: Table, scratch: Scratch | None = None
+) -> DataFrame:
+    """Read ``NAME.parquet`` or else ``NAME.csv``, each a file or a folder, as declared.
+
+    CSV is parsed at once and kept in ``scratch``: a malformed line then fails before any work is
+    done, and later passes can split the table and read single columns.
+    """
+    parquet, csv = (f"{folder}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
+    if StoragePath(spark, parquet).exists():
+        return as_declared(spark.read.parquet(parquet), table)
+    if StoragePath(spark, csv).exists():
+        parsed = as_declared(read_csv(spark, csv, table.schema), table)
+        return (scratch or Scratch(spark)).keep(parsed)
+    raise MissingInputError(f"{table.name} is not in {folder}; it comes from {table.origin}")
+
+
 def _table(table: Table) -> property:
     return property(lambda tables: tables[table], doc=f"The {table.name} table.")
 
@@ -59,11 +73,17 @@ class Tables:
     def __init__(self, load: Callable[[Table], DataFrame]):
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._opening = RLock()
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table.name not in self._opened:
-            self._opened[table.name] = self._load(table)
-        return self._opened[table.name]
+        with self._opening:
+            if table.name not in self._opened:
+                self._opened[table.name] = as_declared(self._load(table), table)
+            return self._opened[table.name]
+
+    def replacing(self, replaced: Table, load: Callable[[], DataFrame]) -> Tables:
+        """The same tables, except that one of them comes from ``load``."""
+        return Tables(lambda table: load() if table == replaced else self[table])
 
     def require_rows(self, *tables: Table) -> None:
         """Stop if one of these tables is absent or empty."""
@@ -74,7 +94,7 @@ class Tables:
 
 def tables_in(release: Release) -> Tables:
     """The tables of a release."""
-    return Tables(lambda table: release.read(table.name).select(*table.columns))
+    return Tables(lambda table: release.read(table.name))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -1,12 +1,12 @@
 """Cleaning raw ledger rows and orders as they arrive.
 
-A row accepted today is withdrawn if another version of its key comes next month. So every distinct
-row is remembered with its verdict, by the month of its week, and a batch screens just the keys that
-it brings, with the same code as the batch cleaning.
+A row accepted today is withdrawn if another version of its key comes next month. So every row is
+appended to a table of arrivals, by the month of its week, and each batch is screened together with
+the earlier rows of its own keys, by the same code as a whole delivery. That memory is a table, not
+stream state, because it is as large as the history.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,73 +16,122 @@ from shelfline.functions.dates import month_label, period_label
 from shelfline.functions.numbers import total
 from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, PAIR, SALES_ORDERS, Table
 from shelfline.operators import screening
-from shelfline.operators.merge import months_of
-from shelfline.operators.rollup import roll_up, sales_by
+from shelfline.operators.joins import join_lookups, key_hash
+from shelfline.operators.merge import months_of, overlap
+from shelfline.operators.rollup import roll_up
 from shelfline.plans.cleaning import CLEAN_LEDGER
 from shelfline.plans.job import QUARANTINE, Job
-from shelfline.quality.ledger import screen_ledger_rows
-from shelfline.quality.orders import screen_order_rows
+from shelfline.quality.ledger import examine_ledger
+from shelfline.quality.orders import examine_orders
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
 
-SCREENED_ROWS = "screened_rows"
+ARRIVALS = "arrivals"
 WEEKLY_DEMAND = "weekly_demand"
 
+_DEMAND_KEY = ("week_start", *PAIR)
+
 
 def ledger_feed(arriving: Tables, masters: Tables) -> Feed:
     """Maintain the clean ledger and its quarantine."""
 
-    def apply_batch(job: Job, batch: DataFrame) -> None:
-        screen = partial(screen_ledger_rows, masters=masters, scratch=job.scratch)
-        screened, months = _rescreen(job, batch, LEDGER_RAW, screen)
-        clean = screening.accepted(screened, INVENTORY)
-        job.attach_months(CLEAN_LEDGER, clean, month_label("week_start"), months)
+    def apply_batch(job: Job, rows: DataFrame) -> None:
+        batch = _Batch(job, rows, LEDGER_RAW)
+        clean = screening.accepted(batch.screen(examine_ledger, masters), INVENTORY)
+        batch.update(CLEAN_LEDGER, clean, F.col("week_start"))
 
     return Feed(arriving.ledger_raw, apply_batch)
 
 
 def demand_feed(arriving: Tables, masters: Tables) -> Feed:
-    """Maintain the clean orders' totals per week and pair, and the orders' quarantine."""
-
-    def apply_batch(job: Job, batch: DataFrame) -> None:
-        screen = partial(screen_order_rows, masters=masters, scratch=job.scratch)
-        screened, months = _rescreen(job, batch, ORDERS_RAW, screen)
-        demand = sales_by(screening.accepted(screened, SALES_ORDERS), "week_start", *PAIR).select(
-            "week_start", *PAIR, F.col("orders").alias("order_count"), "units_sold", "revenue"
-        )
+    """Maintain the clean orders' totals per week and pair, and the orders' quarantine.
+
+    What was counted for the batch's order ids is taken back, and what stands now is added.
+    """
+
+    def apply_batch(job: Job, rows: DataFrame) -> None:
+        batch = _Batch(job, rows, ORDERS_RAW)
+        standing = screening.accepted(batch.screen(examine_orders, masters), SALES_ORDERS)
+        counted = screening.as_typed(examine_orders(batch.accepted_before(), masters), SALES_ORDERS)
+        changes = _as_demand(standing, sign=1).union(_as_demand(counted, sign=-1))
+
+        months = {*batch.months, *batch.earlier_months}
+        entries = batch.stored(WEEKLY_DEMAND, months, like=changes).union(changes)
+        demand = roll_up(entries, _DEMAND_KEY, ["order_count", "units_sold", "revenue"])
+        demand = demand.where(F.col("order_count") > 0)
         job.attach_months(WEEKLY_DEMAND, demand, month_label("week_start"), months)
 
     return Feed(arriving.orders_raw, apply_batch)
 
 
+def _as_demand(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
+        *_DEMAND_KEY,
+        F.lit(sign).alias("order_count"),
+        (sign * F.col("quantity")).alias("units_sold"),
+        (sign * F.col("revenue")).alias("revenue"),
+    )
+
+
 def _week() -> Column:
     return parse_date("week_start")
 
 
-def _rescreen(
-    job: Job, batch: DataFrame, table: Table, screen: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[str]]:
-    """Take a batch into the remembered rows. Returns the changed months' rows, and those months."""
-    arrived = job.scratch.keep(screening.distinct_rows(batch))
-    if SCREENED_ROWS in job.draft.tables:
-        keys = job.scratch.keep(arrived.select(*table.key).distinct())
-        weeks = arrived.select("week_start")
-        if "week_start" not in table.key:
-            # An earlier version may name any week; this reads only the key and week of old rows.
-            earlier = screening.join_keys(job.draft.read(SCREENED_ROWS), keys, "semi")
-            weeks = weeks.union(earlier.select("week_start"))
-        months = months_of(weeks, _week())
-
-        stored = job.draft.read(SCREENED_ROWS, months)
-        versions = screening.join_keys(stored, keys, "semi").select(*arrived.columns).union(arrived)
-        rescreened = screen(roll_up(versions, table.columns, ["copies"]))
-        rows = screening.join_keys(stored, keys, "anti").union(rescreened)
-    else:
-        rows, months = screen(arrived), []
-
-    written = job.draft.write_months(SCREENED_ROWS, rows, period_label(_week()), months)
-    job.attach_months(QUARANTINE, screening.rejected(written, table), period_label(_week()), months)
-    return written, months
+class _Batch:
+    """A batch of raw rows, added to the arrivals, and the ``earlier`` rows of the same keys."""
+
+    def __init__(self, job: Job, rows: DataFrame, table: Table):
+        self._job, self._table = job, table
+        self._previous = job.draft.output.latest()
+        cells = screening.blank_missing(rows)
+        self.arrived = job.draft.write_months(ARRIVALS, cells, period_label(_week()))
+        self.months = months_of(self.arrived, _week())
+
+        # A ledger key names its week. An order id may be in any month, of which only ids are read.
+        searched = self.months if "week_start" in table.key else None
+        seen = overlap(self._arrivals(searched), self.arrived, table, "week_start")
+        seen = self._keep(seen.distinct())
+        self._seen_keys = seen.select("key_hash").distinct()
+        self.earlier_months = months_of(seen, _week())
+        self.earlier = self._keep(self._by_seen_keys(self._arrivals(self.earlier_months), "semi"))
+
+    def screen(self, examine: Callable[..., DataFrame], masters: Tables) -> DataFrame:
+        """Give all rows so far of the batch's keys their verdict, and quarantine the rejected."""
+        rows = self.arrived.union(self.earlier)
+        distinct = screening.distinct_rows(rows, self._table.key, self._job.scratch)
+        screened = examine(distinct, masters)
+        self.update(QUARANTINE, screening.rejected(screened, self._table), _week())
+        return screened
+
+    def accepted_before(self) -> DataFrame:
+        """The distinct earlier rows that were not in quarantine when this batch came."""
+        quarantined = self.stored(QUARANTINE, self.earlier_months, like=self.earlier)
+        return screening.as_lone(self.earlier.distinct().subtract(quarantined))
+
+    def update(self, name: str, rows: DataFrame, week: Column) -> None:
+        """Make ``rows`` all that a table holds for the batch's keys.
+
+        Only the months with earlier rows are rewritten; the others are added to.
+        """
+        others = self._by_seen_keys(self.stored(name, self.earlier_months, like=rows), "anti")
+        self._job.attach_months(name, others.union(rows), period_label(week), self.earlier_months)
+
+    def stored(self, name: str, months: Collection[str] | None, like: DataFrame) -> DataFrame:
+        """Some months of a table as it was before this batch, with the columns of ``like``."""
+        if self._previous is None:
+            return like.limit(0)
+        return self._previous.read(name, months).select(*like.columns)
+
+    def _arrivals(self, months: Collection[str] | None) -> DataFrame:
+        return self.stored(ARRIVALS, months, like=self.arrived)
+
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        return self._job.scratch.keep(frame) if self._previous else frame
+
+    def _by_seen_keys(self, rows: DataFrame, how: str) -> DataFrame:
+        as_delivered = [F.col(name).cast("string") for name in self._table.key]
+        hashed = rows.select("*", key_hash(as_delivered))
+        return join_lookups(hashed, self._seen_keys, how=how).drop("key_hash")
 
 
 def ledger_by_week(clean_ledger: DataFrame) -> DataFrame:

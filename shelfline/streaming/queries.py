@@ -35,8 +35,8 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Build the monthly sales KPIs per region and category batch by batch."""
     tables, output = open_tables(spark, data_dir), Output(spark, output_dir, "stream_monthly_sales")
-    final = replay(tables, [SALES_ORDERS], partial(sales.monthly_sales_feed, masters=tables), output)
-    return final.read(sales.MONTHLY_SALES)
+    make_feed = partial(sales.monthly_sales_feed, masters=tables)
+    return replay(tables, [SALES_ORDERS], make_feed, output).read(sales.MONTHLY_SALES)
 
 
 def stream_stock_alerts(

@@ -67,4 +67,5 @@ class Feed:
             return
         with Job(output, amend=True) as job:
             job.draft.notes.update(stream_id=stream_id, batch_id=batch_id)
+            job.draft.compact()
             self.apply_batch(job, batch)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_label, month_start
 from shelfline.functions.numbers import money_total, ratio
 from shelfline.operators.combine import stack
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.merge import months_of
 from shelfline.plans.job import Job
 from shelfline.quality import reconciliation
@@ -24,8 +25,7 @@ def monthly_sales_feed(arriving: Tables, masters: Tables) -> Feed:
     """
     revenue, orders = money_total("revenue"), F.count("*")
     totals = (
-        arriving.sales_orders.join(masters.stores, "store_id")
-        .join(masters.products, "product_id")
+        join_lookups(arriving.sales_orders, masters.stores, masters.products)
         .groupBy(month_start("order_date").alias("month"), "region", "category")
         .agg(
             revenue.alias("synthetic_revenue"),
@@ -48,12 +48,13 @@ def reconciliation_feed(arriving: Tables) -> Feed:
 
     def apply_batch(job: Job, batch: DataFrame) -> None:
         balances = job.scratch.keep(reconciliation.add_up(batch))
+        touched = months_of(balances, "week_start")
         if BALANCES in job.draft.tables:
-            earlier = job.draft.read(BALANCES, months_of(balances, "week_start"))
-            balances = reconciliation.add_up(earlier, balances)
+            balances = reconciliation.add_up(job.draft.read(BALANCES, touched), balances)
         month = month_label("week_start")
-        written = job.draft.write_months(BALANCES, balances, month)
-        job.attach_months(OPEN_ITEMS, reconciliation.open_items(written, "week_start"), month)
+        written = job.draft.write_months(BALANCES, balances, month, touched)
+        still_open = reconciliation.open_items(written, "week_start")
+        job.attach_months(OPEN_ITEMS, still_open, month, touched)
 
     entries = [
         reconciliation.order_entries(arriving.sales_orders),

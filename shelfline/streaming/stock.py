@@ -4,41 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.forecasting.moving_average import AVERAGE_WEEKS
-from shelfline.functions.dates import add_weeks
-from shelfline.model import PAIR, RECORD_KEY
+from shelfline.functions.dates import WEEK_DAYS
+from shelfline.model import PAIR
 from shelfline.operators.series import latest
-from shelfline.plans.job import Job
 from shelfline.risk.rules import classify
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
 
-RECENT_RECORDS = "recent_records"
 STOCK_STATUS = "stock_status"
 
-_FIELDS = (*RECORD_KEY, "closing_stock", "safety_stock", "reorder_point", "units_sold")
+_FIELDS = ("closing_stock", "safety_stock", "reorder_point", "units_sold")
+_AVERAGE_DAYS = AVERAGE_WEEKS * WEEK_DAYS
 
 
 def stock_status_feed(arriving: Tables) -> Feed:
     """Maintain one row per pair.
 
-    A pair's latest week only moves forward, so records more than three weeks behind it can never
-    matter again and are forgotten. The work per batch grows with the pairs, not with the history.
+    Spark's aggregation state holds a ring of slots per pair, in which a record displaces the one of
+    four weeks before. So the state and a batch's work grow with the pairs, not with the history.
     """
-
-    def apply_batch(job: Job, records: DataFrame) -> None:
-        if RECENT_RECORDS in job.draft.tables:
-            records = job.draft.read(RECENT_RECORDS).select(*_FIELDS).union(records)
-        dated = records.withColumn("latest_week", F.max("week_start").over(Window.partitionBy(*PAIR)))
-        recent = dated.where(F.col("week_start") >= add_weeks("latest_week", 1 - AVERAGE_WEEKS))
-        job.attach(STOCK_STATUS, _status(job.draft.write(RECENT_RECORDS, recent.distinct())))
-
-    return Feed(arriving.inventory.select(*_FIELDS), apply_batch)
+    slot = F.pmod(F.unix_date("week_start"), F.lit(_AVERAGE_DAYS)).alias("slot")
+    rings = arriving.inventory.groupBy(*PAIR, slot).agg(
+        F.max("week_start").alias("week_start"), *(latest(name).alias(name) for name in _FIELDS)
+    )
+    return Feed(rings, lambda job, state: job.draft.write(STOCK_STATUS, _status(state)), "complete")
 
 
-def _status(recent: DataFrame) -> DataFrame:
+def _status(rings: DataFrame) -> DataFrame:
+    latest_week = F.max("week_start").over(Window.partitionBy(*PAIR))
     average = F.when(F.count("*") == AVERAGE_WEEKS, F.sum("units_sold") / AVERAGE_WEEKS)
     positions = (
-        recent.where(F.weekday("week_start") == F.weekday("latest_week"))
+        rings.withColumn("days_ago", F.datediff(latest_week, "week_start"))
+        .where(F.col("days_ago").isin(*range(0, _AVERAGE_DAYS, WEEK_DAYS)))
         .groupBy(*PAIR)
         .agg(
             F.max("week_start").alias("week_start"),

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfline.operators.sizing import SMALL_SETTING
 from shelfline.session import get_session
 from tests.awkward_chain import write_awkward_chain
 
@@ -14,7 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -26,6 +27,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, so queries take the plans for a huge chain."""
+    session = spark.newSession()
+    session.conf.set(SMALL_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample chain of thirty stores."""

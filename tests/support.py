@@ -132,7 +132,7 @@ def local_path(location: str) -> Path:
 
 def csv_lines(release: Release, table: str) -> list[str]:
     """The lines of a published CSV table's files."""
-    (folder,) = release.folders(table).values()
+    (folder,) = release.folders(table)
     files = sorted(local_path(folder).glob("part-*"))
     return [line for file in files for line in file.read_text().splitlines()]
 
@@ -168,6 +168,7 @@ def statements() -> dict[str, str]:
     return restating_sql()
 
 
+@cache
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows that the named statement gives in DuckDB."""
     with duckdb.connect() as connection:
