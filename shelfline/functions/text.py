@@ -16,9 +16,10 @@ def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(name: str) -> Column:
     """True for null and for text of nothing but white space."""
-    return F.coalesce(trim(text) == "", F.lit(True))
+    # Most text starts with a visible ASCII character and need not be trimmed to tell.
+    return F.coalesce(~F.col(name).between("!", "~") & (trim(name) == ""), F.lit(True))
 
 
 def fold(text: Column | str) -> Column:

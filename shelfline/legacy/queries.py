@@ -15,7 +15,7 @@ def legacy_flat_export(
     """Publish the lightly cleaned ledger and a flat CSV table for spreadsheets; return the rows."""
     tables = open_tables(spark, data_dir)
     with Job(Output(spark, output_dir, "legacy_flat_export")) as job:
-        rows = flat.typed_rows(tables.ledger_raw, job.scratch)
+        rows = job.scratch.keep(flat.typed_rows(tables.ledger_raw, job.scratch))
         job.attach("row_counts", flat.row_counts(rows))
         titles = flat.category_titles(tables.ledger_raw, job.scratch)
         table = flat.flat_table(job.draft.write("ledger", flat.light_ledger(rows, titles)), tables)

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfline.functions.cells import MISSING_MARKERS
 from shelfline.model import Table
@@ -42,7 +43,7 @@ def split_off_lone(
     """
     repeated = rows.groupBy(key_hash(key)).count().where(F.col("count") > 1).drop("count")
     sharing, lone = set_aside(rows, key, scratch.keep(repeated))
-    return sharing, spread(lone)
+    return sharing, spread(lone, *key)
 
 
 def distinct_rows(raw: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -88,6 +89,14 @@ def record_findings(
     )
 
 
+def keep_screened(screened: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parse and judge the rows once for several uses. Accepted ones drop what typing replaces."""
+    typed = {f.name for f in screened.schema["parsed"].dataType if f.dataType != StringType()}
+    evidence = ["broken", *typed.intersection(screened.columns)]
+    of_rejected = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in evidence}
+    return scratch.keep(screened.withColumns(of_rejected))
+
+
 def recorded_rules(screened: DataFrame) -> dict[str, Column]:
     """The rules whose outcome a screened frame holds."""
     return {name: F.col(f"broken.{name}") for name in screened.schema["broken"].dataType.names}

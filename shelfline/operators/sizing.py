@@ -10,13 +10,18 @@ from shelfline.sources.scratch import Scratch
 SMALL_SETTING = "spark.shelfline.smallTableBytes"
 
 _DEFAULT_SMALL_BYTES = 16 * 2**20
+# Spark gives a reading task at least 4 MB, so a table of this size leaves all but two cores idle.
+_UNSPLIT_BYTES = 8 * 2**20
+
+
+def _size(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(frame: DataFrame) -> bool:
     """True if one task can hold the frame, and every executor a copy. Unknown sizes are large."""
     limit = frame.sparkSession.conf.get(SMALL_SETTING, str(_DEFAULT_SMALL_BYTES))
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
+    return _size(frame) <= int(limit)
 
 
 def with_true_size(frame: DataFrame, scratch: Scratch) -> DataFrame:
@@ -24,9 +29,9 @@ def with_true_size(frame: DataFrame, scratch: Scratch) -> DataFrame:
     return frame if is_small(frame) else scratch.keep(frame)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share out a small table, which a single task reads, before costly work on each row.
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Share out a table that is too small to be split, before costly work on each of its rows.
 
-    A large table is read by many tasks anyway, and is not shuffled.
+    A larger one is read by many tasks anyway and is not shuffled. A unique ``key`` saves a sort.
     """
-    return frame.hint("rebalance") if is_small(frame) else frame
+    return frame.hint("rebalance", *key) if _size(frame) <= _UNSPLIT_BYTES else frame

@@ -97,9 +97,9 @@ class _Batch:
 
     def screen(self, examine: Callable[..., DataFrame], masters: Tables) -> DataFrame:
         """Give all rows so far of the batch's keys their verdict, and quarantine the rejected."""
-        rows = self.arrived.union(self.earlier)
-        distinct = screening.distinct_rows(rows, self._table.key, self._job.scratch)
-        screened = examine(distinct, masters)
+        scratch = self._job.scratch
+        rows = screening.distinct_rows(self.arrived.union(self.earlier), self._table.key, scratch)
+        screened = screening.keep_screened(examine(rows, masters), scratch)
         self.update(QUARANTINE, screening.rejected(screened, self._table), _week())
         return screened
 

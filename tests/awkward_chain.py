@@ -41,7 +41,10 @@ PRODUCTS = [
 _STORED_WEEKS = [-9, -8, -7, -6, -5, -4, -3, -2, *range(41)]
 _DELIVERED_WEEKS = range(38, 76)
 
-_DAMAGED_TEXT = (None, "", " ", "\t", "NA", "N/A", "NULL", "NaN", " NA", "null", 'a "note",\nover\r')
+_DAMAGED_TEXT = (
+    *(None, "", " ", "\t", "NA", "N/A", "NULL", "NaN"),
+    *(" NA", "null", 'a "note",\nover\r'),
+)
 _DAMAGED_NUMBERS = (
     *("-1", "-0", "0", "2", "1.5", "1.0", "1.", ".5", "+1", "1e3", "inf", "1,200", "1 2", "1\n"),
     *("1.0000000", "1.000001", "0.005", "1000000000", "-999999999.5", "\N{ARABIC-INDIC DIGIT ONE}"),
@@ -113,7 +116,9 @@ def _records(chance: random.Random, weeks: list[int] | range, fault_rate: float)
     return rows
 
 
-def _random_record(chance: random.Random, number: int, store_id: str, item: dict, level: int) -> dict:
+def _random_record(
+    chance: random.Random, number: int, store_id: str, item: dict, level: int
+) -> dict:
     sold, spoiled = chance.randint(level // 2, level), chance.choice([0, 0, 1])
     closing, receipt = chance.choice([0, 4, 8, 16, 30, 200]), chance.choice([None, 0, 4, 8])
     return record(
@@ -132,7 +137,9 @@ def _random_record(chance: random.Random, number: int, store_id: str, item: dict
     )
 
 
-def _orders(chance: random.Random, records: list[dict], prefix: str, fault_rate: float) -> list[dict]:
+def _orders(
+    chance: random.Random, records: list[dict], prefix: str, fault_rate: float
+) -> list[dict]:
     prices = {row["product_id"]: row["unit_price"] for row in PRODUCTS}
     cent, rows = Decimal("0.01"), []
     for sold in records:
@@ -140,7 +147,8 @@ def _orders(chance: random.Random, records: list[dict], prefix: str, fault_rate:
         for quantity in filter(None, (half, sold["units_sold"] - half)):
             catalog = prices.get(sold["product_id"], Decimal("5.00"))
             lowest = (catalog * Decimal("0.95")).quantize(cent)
-            paid = chance.choice([*[catalog, lowest] * 6, lowest - cent, lowest - 2 * cent, catalog + cent])
+            near_the_edges = [lowest - cent, lowest - 2 * cent, catalog + cent]
+            paid = chance.choice([catalog, lowest] * 6 + near_the_edges)
             row = order(
                 f"{prefix}{len(rows)}",
                 **{name: sold[name] for name in model.RECORD_KEY},
@@ -170,7 +178,8 @@ def _deliver(chance: random.Random, table: Table, rows: list[dict]) -> list[dict
         if fate < 0.25:
             delivered.append(_damaged(chance, table, cells))
         elif fate < 0.30:
-            delivered += [cells, *(_damaged(chance, table, cells) for _ in range(chance.randint(1, 2)))]
+            versions = [_damaged(chance, table, cells) for _ in range(chance.randint(1, 2))]
+            delivered += [cells, *versions]
         else:
             delivered += [cells] * chance.choice([1, 1, 1, 1, 2, 3])
     chance.shuffle(delivered)
@@ -180,7 +189,8 @@ def _deliver(chance: random.Random, table: Table, rows: list[dict]) -> list[dict
 def _damaged(chance: random.Random, table: Table, cells: dict) -> dict:
     name = chance.choice(table.columns)
     text, pad = cells[name] or "", chance.choice(_PADDING)
-    respelled = (pad + text, text + pad, text.upper(), text.lower(), f"0{text}", f"{text}.0", f"{text}0")
-    is_date = name in ("week_start", "order_date")
-    spoiled = chance.choice([_DAMAGED_TEXT, respelled, _DAMAGED_DATES if is_date else _DAMAGED_NUMBERS])
+    with_zeros = (f"0{text}", f"{text}.0", f"{text}0")
+    respelled = (pad + text, text + pad, text.upper(), text.lower(), *with_zeros)
+    mistyped = _DAMAGED_DATES if name in ("week_start", "order_date") else _DAMAGED_NUMBERS
+    spoiled = chance.choice([_DAMAGED_TEXT, respelled, mistyped])
     return cells | {name: chance.choice(spoiled)}

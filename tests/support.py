@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import cache
@@ -137,6 +139,13 @@ def csv_lines(release: Release, table: str) -> list[str]:
     return [line for file in files for line in file.read_text().splitlines()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def by_key(frame: DataFrame, key: str, value: str) -> dict:
     """Two columns as a dictionary; the key must be unique."""
     rows = frame.select(key, value).collect()
@@ -176,7 +185,7 @@ def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple
             connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         result = connection.sql(statements()[name])
         kinds = (str(kind).lower() for kind in result.types)
-        columns = [(c, _SPARK_TYPE_NAMES.get(kind, kind)) for c, kind in zip(result.columns, kinds)]
+        columns = list(zip(result.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in kinds)))
         return columns, result.fetchall()
 
 

@@ -16,13 +16,19 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name.strip() for name, *_ in listed] == list(named_queries())
 
 
-def test_one_stage_runs_alone_and_its_files_can_be_found(spark, tmp_path, capsys):
-    folder = write_folder(tmp_path / "in", ledger_raw=[as_text(record())])
+def test_one_stage_runs_alone_and_its_tables_can_be_exported(spark, tmp_path, capsys):
+    folder = write_folder(tmp_path / "in", ledger_raw=[as_text(record(1)), as_text(record(0))])
     assert main(["refresh", folder, str(tmp_path), "--only", "ledger_clean"]) == 0
     capsys.readouterr()
     assert main(["published", f"{tmp_path}/ledger_clean"]) == 0
     folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    assert spark.read.parquet(folders["ledger"]).count() == 1
+    assert spark.read.parquet(folders["ledger"]).count() == 2
+
+    export = ["--save", f"{tmp_path}/ledger.csv", "--order-by", "store_id", "week_start"]
+    assert main(["table", f"{tmp_path}/ledger_clean", "ledger", *export]) == 0
+    (saved,) = (tmp_path / "ledger.csv").glob("part-*")
+    weeks = [line.split(",")[3] for line in saved.read_text().splitlines()]
+    assert weeks == ["week_start", "2025-01-06", "2025-01-13"]
 
 
 def test_a_failure_gives_status_one(tmp_path, caplog):
@@ -34,7 +40,8 @@ def test_a_failure_gives_status_one(tmp_path, caplog):
 
 def test_results_are_shown_or_saved(tmp_path, capsys):
     folder = write_folder(tmp_path, inventory=[record()])
-    assert main(["sql", folder, "SELECT store_name FROM inventory JOIN stores USING (store_id)"]) == 0
+    statement = "SELECT store_name FROM inventory JOIN stores USING (store_id)"
+    assert main(["sql", folder, statement]) == 0
     assert "Store S1" in capsys.readouterr().out
     assert main(["query", "latest_stock_levels", folder, "--save", f"{folder}/levels.csv"]) == 0
     (saved,) = (tmp_path / "levels.csv").glob("part-*")

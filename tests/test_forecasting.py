@@ -30,7 +30,8 @@ def least_squares(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
 
 
 def errors(actual, predicted) -> list[float]:
-    return [float(np.mean(abs(actual - predicted))), float(np.mean((actual - predicted) ** 2) ** 0.5)]
+    error = actual - predicted
+    return [float(np.mean(abs(error))), float(np.mean(error**2) ** 0.5)]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -51,8 +52,9 @@ def test_holdout_against_brute_force(data_dir, predictions):
 
     given = [*HOLDOUT_KEY, "units_sold", "lag_1"]
     assert found.iloc[:, : len(given)].values.tolist() == test[given].values.tolist()
-    assert found.linear_regression_prediction.values == pytest.approx(least_squares(train, test), abs=1e-7)
-    assert found.random_forest_prediction.between(train.units_sold.min(), train.units_sold.max()).all()
+    linear, forest = found.linear_regression_prediction, found.random_forest_prediction
+    assert linear.values == pytest.approx(least_squares(train, test), abs=1e-7)
+    assert forest.between(train.units_sold.min(), train.units_sold.max()).all()
 
 
 def test_the_forest_beats_the_naive_forecast_on_held_out_weeks(predictions):
@@ -68,8 +70,8 @@ def test_the_forest_beats_the_naive_forecast_on_held_out_weeks(predictions):
 def test_neither_row_order_nor_later_demand_changes_a_prediction(spark, data_dir, predictions):
     first_test_week = F.lit(predictions.agg(F.min("date")).first()[0])
     spoiled = F.when(F.col("week_start") >= first_test_week, 9999).otherwise(F.col("units_sold"))
-    inventory = open_tables(spark, data_dir).inventory.withColumn("units_sold", spoiled).repartition(5)
-    again = run_holdout(inventory, Scratch(spark)).predictions
+    inventory = open_tables(spark, data_dir).inventory.withColumn("units_sold", spoiled)
+    again = run_holdout(inventory.repartition(5), Scratch(spark)).predictions
 
     def first_week(frame):
         return frame.where(F.col("date") == first_test_week).drop("actual_demand").collect()
@@ -105,8 +107,8 @@ def test_next_week_follows_each_pairs_own_level(spark, data_dir):
     found = queries.forecast_next_week(spark, data_dir).toPandas()
     assert found.forecast_demand.between(demand.min(), demand.max()).all()
     assert (found.groupby(list(FEATURES)).forecast_demand.nunique() == 1).all()
-    distance, baseline = (errors(found.rolling_mean_7, p)[0] for p in (found.forecast_demand, demand.mean()))
-    assert distance < baseline / 2
+    level = found.rolling_mean_7
+    assert errors(level, found.forecast_demand)[0] < errors(level, demand.mean())[0] / 2
 
 
 def test_collinear_features_still_give_a_least_squares_fit(spark, tmp_path):
@@ -149,7 +151,9 @@ def test_strict_mode_refuses_a_negative_forecast(spark, tmp_path):
         ((0, 10), (0, 10), (0, 10), "naive", "naive"),
     ],
 )
-def test_a_model_must_win_on_both_errors_without_negatives(spark, naive, linear, forest, best, recommended):
+def test_a_model_must_win_on_both_errors_without_negatives(
+    spark, naive, linear, forest, best, recommended
+):
     rows = [tuple(map(float, row)) for row in zip((0, 10), naive, linear, forest)]
     schema = ", ".join(f"{name} double" for name in ("actual_demand", *PREDICTIONS))
     scores = holdout.select_model(literal_frame(spark, rows, schema)).first()

@@ -1,6 +1,7 @@
 """Cell syntax, text functions and exact arithmetic."""
 
 import math
+import random
 import sys
 from datetime import date
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
@@ -19,11 +20,34 @@ def evaluate(spark, function, inputs):
 
 
 def test_numbers_follow_the_narrow_syntax(spark):
-    read = {"007": 7, "-0": 0, " 3.1000\t": Decimal("3.1"), "999999999.000001": Decimal("999999999.000001")}
-    unread = ["", "+1", "1.", ".5", "1e3", "inf", "1,200", "1 2", "1000000000", "0.1234567", "٣", None]
+    read = {cell: Decimal(cell) for cell in ("007", "-0", " 3.1000\t", "999999999.000001")}
+    other_notations = ["+1", "1.", ".5", "1e3", "inf", "1,200", "1 2", "٣"]
+    unread = [*other_notations, "1000000000", "0.1234567", "", None]
     assert evaluate(spark, cells.parse_number, [*read, *unread]) == read | dict.fromkeys(unread)
 
 
+def test_random_cells_are_read_as_the_syntax_says(spark):
+    chance, pieces = random.Random(2), [*"00123456789..-+ed\x01 \xa0", "0000", "99999"]
+    texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(20_000)}
+
+    def by_the_book(cell):
+        trimmed = cell.strip(text.WHITE_SPACE)
+        whole, point, decimals = trimmed.removeprefix("-").partition(".")
+        sound_decimals = not point or (decimals.isdigit() and len(decimals) <= 6)
+        return Decimal(trimmed) if whole.isdigit() and len(whole) <= 9 and sound_decimals else None
+
+    expected = {cell: by_the_book(cell) for cell in texts}
+    assert evaluate(spark, cells.parse_number, texts) == expected
+    wholes = {cell: None if n is None or n % 1 else n for cell, n in expected.items()}
+    assert evaluate(spark, cells.parse_whole, texts) == wholes
+
+
+def test_only_null_and_white_space_are_blank(spark):
+    blank, filled = [None, "", " \t", "\xa0\u3000"], ["!", "~~", " a", "é", "\x01"]
+    expected = dict.fromkeys(blank, True) | dict.fromkeys(filled, False)
+    assert evaluate(spark, text.is_blank, expected) == expected
+
+
 def test_whole_numbers_may_end_in_zero_decimals(spark):
     expected = {"12.0": 12, "-3": -3, "5\n": 5, "12.5": None, "1.0000000": None, "1.000001": None}
     assert evaluate(spark, cells.parse_whole, expected) == expected
@@ -31,7 +55,8 @@ def test_whole_numbers_may_end_in_zero_decimals(spark):
 
 def test_dates_are_exact_real_and_from_1900(spark):
     read = {"2024-02-29": date(2024, 2, 29), "1900-01-01": date(1900, 1, 1)}
-    unread = ["2025-02-29", "1899-12-31", "2025-1-06", " 2025-01-06", "2025-01-06\n", "2025-01-06T00"]
+    unread = ["2025-02-29", "1899-12-31", "2025-1-06", " 2025-01-06", "2025-01-06\n"]
+    unread += ["2025-01-06T00", "2025-01", None]
     assert evaluate(spark, cells.parse_date, [*read, *unread]) == read | dict.fromkeys(unread)
 
 

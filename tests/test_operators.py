@@ -21,13 +21,18 @@ def test_exact_quartiles_equal_those_of_the_sorted_values(spark):
         "two": [-1, 4],
         "constant": [7] * 9,
         "one band": [900_000_000 + chance.randrange(50) for _ in range(202)],
-        "wide": [chance.choice([-1, 1]) * chance.randrange(10 ** chance.randrange(9)) for _ in range(500)],
+        "wide": [sign * chance.randrange(10 ** chance.randrange(9)) for sign in [-1, 1] * 250],
         "fractions": [Decimal(chance.randrange(-999, 999)) / 10**6 for _ in range(63)],
     }
-    rows = [(name, Decimal(v), n) for name, values in groups.items() for v, n in Counter(values).items()]
+    rows = [
+        (name, Decimal(value), count)
+        for name, values in groups.items()
+        for value, count in Counter(values).items()
+    ]
     histogram = literal_frame(spark, rows, "name string, value decimal(15,6), occurrences bigint")
 
-    found = {name: [float(q1), float(q3)] for name, q1, q3 in exact_quartiles(histogram, "name").collect()}
+    quartiles = exact_quartiles(histogram, "name").collect()
+    found = {name: [float(q1), float(q3)] for name, q1, q3 in quartiles}
     assert found == {
         name: pytest.approx(np.quantile(np.array(values, float), [0.25, 0.75]), rel=1e-14)
         for name, values in groups.items()

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfline.functions.cells import MISSING_MARKERS
+from shelfline.model import PAIR
 from shelfline.quality import profiles, queries
-from shelfline.quality.order_lines import split_into_lines
+from shelfline.quality.order_lines import priced_sales, split_into_lines
 from shelfline.sources.tables import open_tables
 from tests.support import (
     as_text,
@@ -38,9 +39,8 @@ def test_each_ledger_fault_gets_its_own_reason(spark, tmp_path):
     }
     rows = [as_text(record(number), **cells) for number, cells in enumerate(faults.values())]
     tolerated = as_text(record(20), category="\tDAIRY ", units_sold=" 2.0", units_received="N/A")
-    folder = write_folder(
-        tmp_path, suppliers=[supplier(), supplier("V2")], ledger_raw=[*rows, rows[0], tolerated] * 2
-    )
+    delivered = [*rows, rows[0], tolerated] * 2
+    folder = write_folder(tmp_path, suppliers=[supplier(), supplier("V2")], ledger_raw=delivered)
     copies = by_key(queries.ledger_rejects(spark, folder), "reason", "copies")
     assert copies == dict.fromkeys(faults, 2) | {"bad_date": 4}
 
@@ -60,7 +60,8 @@ def test_the_discount_band_has_one_cent_of_slack(spark, tmp_path):
     prices = ["9.48", "9.49", "10.00", "10.01"]
     rows = [as_text(order(p), quantity="1", transaction_unit_price=p, revenue=p) for p in prices]
     rejects = queries.order_rejects(spark, write_folder(tmp_path, orders_raw=rows))
-    assert by_key(rejects, "order_id", "reason") == dict.fromkeys(["9.48", "10.01"], "discount_range")
+    reasons = by_key(rejects, "order_id", "reason")
+    assert reasons == {"9.48": "discount_range", "10.01": "discount_range"}
 
 
 def test_errors_that_cancel_over_weeks_are_both_listed(spark, tmp_path):
@@ -76,10 +77,11 @@ def test_errors_that_cancel_over_weeks_are_both_listed(spark, tmp_path):
 def test_order_lines_are_full_lots_priced_within_the_band(spark, tmp_path):
     units = [-4, 0, 1, 10, 11, 100_000, 250_003]
     catalog = Decimal("3.33")
+    records = [record(number, units_sold=sold) for number, sold in enumerate(units)]
     folder = write_folder(
         tmp_path,
         products=[product(unit_price=catalog)],
-        inventory=[record(n, units_sold=u) for n, u in enumerate(units)] + [record(product_id="gone")],
+        inventory=[*records, record(product_id="gone")],
     )
     lines = queries.weekly_units_to_order_lines(spark, folder).collect()
 
@@ -90,7 +92,8 @@ def test_order_lines_are_full_lots_priced_within_the_band(spark, tmp_path):
     ]
     assert sorted((line.week_start, line.line_no, line.quantity) for line in lines) == expected
     assert {line.transaction_unit_price for line in lines} == {
-        (catalog * (10_000 - points) / 10_000).quantize(catalog, ROUND_HALF_UP) for points in range(501)
+        (catalog * (10_000 - points) / 10_000).quantize(catalog, ROUND_HALF_UP)
+        for points in range(501)
     }
     assert {(line.order_date - line.week_start).days for line in lines} == set(range(7))
     assert all(line.revenue == line.quantity * line.transaction_unit_price for line in lines)
@@ -99,7 +102,7 @@ def test_order_lines_are_full_lots_priced_within_the_band(spark, tmp_path):
 def test_order_lines_do_not_depend_on_row_order(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     assert_same_rows(
-        split_into_lines(tables.inventory.repartition(5), tables.products).collect(),
+        split_into_lines(priced_sales(tables.inventory, tables.products).repartition(5)).collect(),
         queries.weekly_units_to_order_lines(spark, awkward_dir).collect(),
     )
 
@@ -139,7 +142,7 @@ def test_distinct_estimates_are_close_and_blind_to_repeats(spark, sample_dir):
         return sum(set(key).isdisjoint({None, *MISSING_MARKERS}) for key in keys)
 
     once = queries.delivery_distinct_counts_approx(spark, sample_dir)
-    exact = [distinct("order_id"), distinct("store_id"), distinct("product_id"), distinct("store_id", "product_id")]
+    exact = [distinct("order_id"), *map(distinct, PAIR), distinct(*PAIR)]
     _, row_count, *estimates = once.where("period = 'all'").first()
     assert row_count == len(rows)
     assert estimates == pytest.approx(exact, rel=0.05)
@@ -150,7 +153,7 @@ def test_distinct_estimates_are_close_and_blind_to_repeats(spark, sample_dir):
 
 
 def test_distinct_estimates_skip_missing_ids_and_keep_undated_rows(spark, tmp_path):
-    rows = [as_text(order("T1")), as_text(order("NA"), store_id=None), as_text(order("T2"), order_date="?")]
+    rows = map(as_text, [order("T1"), order("NA", store_id=None), order("T2", order_date="?")])
     counts = queries.delivery_distinct_counts_approx(spark, write_folder(tmp_path, orders_raw=rows))
     assert sorted(counts.collect()) == [
         ("2025-01", 2, 1, 1, 1, 1),

@@ -13,11 +13,13 @@ from shelfline.dashboards.queries import bi_alert_measures
 from shelfline.errors import CheckFailedError, MissingInputError, StageFailedError
 from shelfline.kpis.queries import kpi_store
 from shelfline.plans import queries, refresh
-from shelfline.plans.job import CHECKS, QUARANTINE
+from shelfline.plans.job import CHECKS, QUARANTINE, Job
 from shelfline.plans.refresh import STAGES, Refresh
+from shelfline.plans.warehouse import load_warehouse
 from shelfline.sources.publishing import Output
 from tests.support import (
     as_text,
+    assert_matches_sql,
     assert_same_rows,
     by_key,
     csv_lines,
@@ -25,6 +27,7 @@ from tests.support import (
     product,
     record,
     store,
+    tables_of,
     write_folder,
 )
 
@@ -38,7 +41,8 @@ def sound_delivery(weeks: int = WEEKS) -> dict:
     for store_id in stock:
         for number in range(weeks):
             sold = 1 + number % 3
-            ledger.append(record(number, store_id=store_id, units_sold=sold, closing_stock=stock[store_id]))
+            counts = {"units_sold": sold, "closing_stock": stock[store_id]}
+            ledger.append(record(number, store_id=store_id, **counts))
             paid = {"quantity": sold, "revenue": sold * Decimal("9.80")}
             orders.append(order(f"{store_id}-{number}", number, store_id=store_id, **paid))
     return {
@@ -52,7 +56,8 @@ def sound_delivery(weeks: int = WEEKS) -> dict:
 def finished(spark, tmp_path_factory):
     """A refresh that has passed every stage in strict mode."""
     folder = tmp_path_factory.mktemp("refresh")
-    run = Refresh(spark, write_folder(folder / "in", **sound_delivery()), str(folder / "out"), strict=True)
+    data_dir = write_folder(folder / "in", **sound_delivery())
+    run = Refresh(spark, data_dir, str(folder / "out"), strict=True)
     run.run(*STAGES)
     return run
 
@@ -66,8 +71,9 @@ def test_every_stage_publishes_its_rows_and_its_checks(finished):
 
 def test_csv_exports_print_money_with_two_decimals_and_rates_with_eight(finished):
     kpis = finished.published(refresh.KPI_PUBLISH)
-    assert "S2,Store S2,North,Corner,705.60,72,36,19.60,0.00000000,500,3000.00" in csv_lines(kpis, "kpi_store_csv")
-    assert "2025-01,false,137.20,8,14,17.15,9.80,," in csv_lines(kpis, "kpi_monthly_csv")
+    stores, months = (csv_lines(kpis, f"kpi_{name}_csv")[1:] for name in ("store", "monthly"))
+    assert stores[1] == "S2,Store S2,North,Corner,705.60,72,36,19.60,0.00000000,500,3000.00"
+    assert months[0] == "2025-01,false,137.20,8,14,17.15,9.80,," and months == sorted(months)
     overall = by_key(kpis.read("kpi_overall_csv"), "metric", "value")
     printed = [overall[name] for name in ("Synthetic Revenue", "Units Sold", "Stockout Rate")]
     assert printed == ["1411.20", "144", "0.00000000"]
@@ -82,12 +88,14 @@ def test_queries_run_on_the_loaded_warehouse(spark, finished):
 
 
 def test_the_alert_page_takes_the_published_alerts(spark, finished, tmp_path):
-    loaded, alerts = f"{finished.output_dir}/warehouse_load", finished.result(refresh.INVENTORY_ALERTS)
+    loaded = f"{finished.output_dir}/warehouse_load"
+    alerts = finished.result(refresh.INVENTORY_ALERTS)
     demand = pytest.approx(sum(row.forecast_demand for row in alerts.collect()))
     assert bi_alert_measures(spark, loaded, alerts=alerts).first().forecast_demand == demand
     top = queries.bi_forecast_vs_stock(spark, loaded, str(tmp_path), alerts=alerts)
     assert top.collect() == [(1, "Product P1", demand, 500, 2, 1)]
-    high_risk = Output(spark, str(tmp_path), "bi_forecast_vs_stock").current().read("high_risk_alerts")
+    release = Output(spark, str(tmp_path), "bi_forecast_vs_stock").current()
+    high_risk = release.read("high_risk_alerts")
     assert by_key(high_risk, "store_name", "risk_reason") == {"Store S1": "Current stock is zero"}
 
 
@@ -167,11 +175,38 @@ def test_the_load_refuses_clean_tables_of_another_delivery(spark, tmp_path):
 
 def test_a_csv_delivery_cleans_like_its_parquet_original(spark, awkward_dir, tmp_path):
     queries.raw_files_ingest(spark, awkward_dir, str(tmp_path))
-    (ledger_csv,) = Output(spark, str(tmp_path), "raw_files_ingest").current().folders("ledger_raw.csv").values()
-    csv_dir = ledger_csv.rpartition("/")[0]
-    for master in ("stores", "products", "suppliers"):
-        spark.read.parquet(f"{awkward_dir}/{master}.parquet").write.parquet(f"{csv_dir}/{master}.parquet")
-    assert_same_rows(*(queries.ledger_clean(spark, folder).collect() for folder in (csv_dir, awkward_dir)))
+    release = Output(spark, str(tmp_path), "raw_files_ingest").current()
+    csv_dir = release.folders("ledger_raw.csv")[0].rpartition("/")[0]
+    for file in ("stores.parquet", "products.parquet", "suppliers.parquet"):
+        spark.read.parquet(f"{awkward_dir}/{file}").write.parquet(f"{csv_dir}/{file}")
+    for clean in (queries.ledger_clean, queries.orders_clean):
+        assert_matches_sql(clean(spark, csv_dir), clean.__name__, awkward_dir)
+
+
+def test_a_chain_without_orders_loads_demonstration_ones_that_pass_every_check(spark, tmp_path):
+    ledger = [as_text(record(number, units_sold=sold)) for number, sold in enumerate([0, 7, 23])]
+    run = Refresh(spark, write_folder(tmp_path, ledger_raw=ledger), strict=True, demo_orders=True)
+    run.run(*STAGES[:3])
+    assert sorted(row.quantity for row in run.warehouse().sales_orders.collect()) == [3, 7, 10, 10]
+
+
+def test_the_load_checks_its_tables_whatever_the_cleaning_let_through(spark, tmp_path):
+    tables = tables_of(
+        spark,
+        tmp_path,
+        inventory=[record(), record(units_sold=0), record(1, closing_stock=None, stockout_flag=2)],
+        sales_orders=[order(), order(revenue=Decimal("1.00"))],
+    )
+    with pytest.raises(CheckFailedError) as failure, Job(Output(spark, None, "load")) as job:
+        load_warehouse(job, tables, tables.inventory, tables.sales_orders)
+    findings = [
+        "weeks.duplicate_record is 1",
+        "inventory.null_value is 1",
+        "inventory.bad_flag is 1",
+        "sales_orders.distinct_ids is 1, expected 2",
+        "sales_orders.revenue_mismatch is 1",
+    ]
+    assert [finding for finding in findings if finding not in str(failure.value)] == []
 
 
 def test_kpis_are_not_published_from_empty_facts(spark, tmp_path):
@@ -184,7 +219,8 @@ def test_the_export_quarantines_unsound_orders(spark, tmp_path):
     folder = write_folder(tmp_path / "in", inventory=[record()], sales_orders=orders)
     assert queries.bi_sales_export(spark, folder, str(tmp_path)).count() == 1
     refused = Output(spark, str(tmp_path), "bi_sales_export").current().read(QUARANTINE)
-    assert by_key(refused, "order_id", "reason") == {"T2": "revenue_mismatch", "T3": "unknown_store"}
+    reasons = by_key(refused, "order_id", "reason")
+    assert reasons == {"T2": "revenue_mismatch", "T3": "unknown_store"}
 
 
 @pytest.mark.parametrize(

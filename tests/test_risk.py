@@ -42,9 +42,8 @@ def test_the_overstock_threshold_must_be_positive(spark, weeks):
 
 def test_another_forecast_and_threshold_can_be_used(spark, tmp_path):
     inventory = [record(n, store_id=store) for n in range(4) for store in ("S1", "S2", "S3")]
-    forecast = literal_frame(
-        spark, [("S1", "P1", 27), ("S2", "P1", 1)], "store_id string, product_id string, forecast_demand int"
-    )
+    schema = "store_id string, product_id string, forecast_demand int"
+    forecast = literal_frame(spark, [("S1", "P1", 27), ("S2", "P1", 1)], schema)
     status = queries.stock_risk_status(
         spark, write_folder(tmp_path, inventory=inventory), forecast=forecast, overstock_weeks=13.5
     )
@@ -76,7 +75,11 @@ def variants(spark, tmp_path):
         product("perishable"),
         product("undersupplied"),
     ]
-    suppliers = [supplier(), supplier("shaky", reliability_score=0.6), supplier("far", avg_lead_time_days=28)]
+    suppliers = [
+        supplier(),
+        supplier("shaky", reliability_score=0.6),
+        supplier("far", avg_lead_time_days=28),
+    ]
     oddities = {"perishable": {"spoilage_units": 6}, "undersupplied": {"lost_sales_units": 15}}
     inventory = [
         record(number, product_id=name, units_sold=sold, **oddities.get(name, {}))
@@ -99,7 +102,8 @@ def test_safety_stock_is_the_brute_force_optimum(variants):
     scale = math.sqrt(3 * ((2 + slip) * variance + slip * mean**2)) / math.pi
     chances = (np.arange(200_000) + 0.5) / 200_000
     excess = slip * mean + scale * np.log(chances / (1 - chances))
-    costs = [4 * np.maximum(excess - size, 0).mean() + 6 * (1 / 30 + 0.005) * size for size in range(200)]
+    margin, holding = 4, 6 * (1 / 30 + 0.005)
+    costs = [margin * np.maximum(excess - size, 0).mean() + holding * size for size in range(200)]
 
     assert found.recommended_safety_stock - np.argmin(costs) in (0, 1)
     assert found.recommended_weekly_cost == pytest.approx(min(costs), rel=1e-3)

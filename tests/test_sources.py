@@ -13,7 +13,7 @@ from shelfline.errors import MissingInputError, PublishConflictError, ShelflineE
 from shelfline.session import literal_frame
 from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch, shared_folder
-from shelfline.sources.tables import open_tables, read_table
+from shelfline.sources.tables import Tables, open_tables, read_table
 from tests.support import assert_same_rows, by_key, csv_lines, local_path
 
 
@@ -25,7 +25,7 @@ def output(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_is_read_by_its_header_with_declared_types(spark, tmp_path, line_end):
     lines = [
-        "\N{BYTE ORDER MARK}supplier_id,note,reliability_score,supplier_name,category,avg_lead_time_days",
+        "\ufeffsupplier_id,note,reliability_score,supplier_name,category,avg_lead_time_days",
         '007,ignored,0.5,"Birch, ""Old""\nMill", Tea ,3',
     ]
     (tmp_path / "suppliers.csv").write_bytes((line_end.join(lines) + line_end).encode())
@@ -44,13 +44,29 @@ def test_an_absent_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), model.STORES)
 
 
+def test_a_line_with_too_few_cells_stops_the_reading(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("store_id,store_name,region,store_type\nS1,Quay\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_table(spark, str(tmp_path), model.STORES)
+
+
+def test_tables_from_any_source_take_their_declared_shape(spark):
+    shuffled = spark.sql(
+        "SELECT 'x' AS note, '0.5' AS reliability_score, 3L AS avg_lead_time_days,"
+        " 'Tea' AS category, 'Mill' AS supplier_name, 7 AS supplier_id"
+    )
+    assert Tables(lambda _table: shuffled).suppliers.collect() == [("7", "Mill", "Tea", 3, 0.5)]
+
+
 def test_any_text_survives_a_written_csv(spark, output):
     # Deliberately hostile text, made up for the test.
     pieces = [*"a ,\"'\n\r\t\\#\0é", "\r\n", "\N{BYTE ORDER MARK}", "\N{GRINNING FACE}", "\x85"]
     chance = random.Random(1)
 
     def cell():
-        return None if chance.random() < 0.2 else "".join(chance.choices(pieces, k=chance.randint(0, 4)))
+        if chance.random() < 0.2:
+            return None
+        return "".join(chance.choices(pieces, k=chance.randint(0, 4)))
 
     rows = [(cell(), cell(), cell()) for _ in range(5000)] + [("a", "b", "c"), (None, None, None)]
     frame = literal_frame(spark, rows, "a string, b string, c string").repartition(3)
@@ -58,10 +74,11 @@ def test_any_text_survives_a_written_csv(spark, output):
 
 
 def test_csv_numbers_have_fixed_decimals_and_nulls_are_empty(spark, output):
-    frame = literal_frame(spark, [(0.0, Decimal("5")), (1e-9, None), (1.5e10, None)], "rate double, cost decimal(9,2)")
+    rows = [(0.0, Decimal("5")), (1e-9, None), (1.5e10, None)]
     draft = output.draft()
-    draft.write_csv("t", frame, {"rate": 8})
-    assert csv_lines(draft, "t") == ["rate,cost", "0.00000000,5.00", "0.00000000,", "15000000000.00000000,"]
+    draft.write_csv("t", literal_frame(spark, rows, "rate double, cost decimal(9,2)"), {"rate": 8})
+    printed = ["rate,cost", "0.00000000,5.00", "0.00000000,", "15000000000.00000000,"]
+    assert csv_lines(draft, "t") == printed
 
 
 def test_a_draft_is_invisible_until_it_is_published(spark, output):
@@ -90,22 +107,35 @@ def test_the_slower_of_two_writers_is_refused(output):
         slower.publish()
 
 
-def test_amending_rewrites_only_the_given_months(spark, output):
-    def publish(rows, replacing=()):
-        draft = output.draft(amend=True)
-        draft.write_months("t", literal_frame(spark, rows, "month string, n int"), F.col("month"), replacing)
-        return draft.publish()
+def amend(output, rows, replacing=()):
+    draft = output.draft(amend=True)
+    draft.compact()
+    frame = literal_frame(output.spark, rows, "month string, n int")
+    draft.write_months("t", frame, F.col("month"), replacing)
+    return draft.publish()
 
-    first = publish([("2025-01", 1), ("2025-02", 2), ("2025-03", 3)])
-    second = publish([("2025-02", 20)], replacing=["2025-02", "2025-03"])
+
+def test_amending_rewrites_only_the_given_months(output):
+    first = amend(output, [("2025-01", 1), ("2025-02", 2), ("2025-03", 3)])
+    second = amend(output, [("2025-02", 20)], replacing=["2025-02", "2025-03"])
     assert by_key(second.read("t"), "month", "n") == {"2025-01": 1, "2025-02": 20}
-    assert second.folders("t")["2025-01"] == first.folders("t")["2025-01"]
+    assert second.folders("t", ["2025-01"]) == first.folders("t", ["2025-01"])
     assert first.read("t").count() == 3
+    assert output.unused_folders() == []
+
+
+def test_a_month_that_is_often_added_to_is_compacted(output, monkeypatch):
+    monkeypatch.setattr("shelfline.sources.publishing._MAX_FOLDERS_PER_MONTH", 3)
+    releases = [amend(output, [("2025-01", number)]) for number in range(4)]
+    assert [len(release.folders("t")) for release in releases] == [1, 2, 3, 2]
+    assert sorted(row.n for row in releases[-1].read("t").collect()) == [0, 1, 2, 3]
+    assert len(output.unused_folders()) == 3
 
 
 def test_a_published_output_can_be_opened_as_input(spark, output):
     draft = output.draft()
-    draft.write("stores", literal_frame(spark, [("S1", "Quay", "North", "Corner")], model.STORES.schema))
+    stores = literal_frame(spark, [("S1", "Quay", "North", "Corner")], model.STORES.schema)
+    draft.write("stores", stores)
     draft.publish()
     assert open_tables(spark, f"{output.path}/").stores.first().store_name == "Quay"
 

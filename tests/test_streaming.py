@@ -10,10 +10,19 @@ from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, SALES_ORDERS
 from shelfline.plans.cleaning import CLEAN_LEDGER
 from shelfline.plans.job import QUARANTINE
 from shelfline.sources.publishing import Draft, Output
-from shelfline.streaming import intake, sales, stock
-from shelfline.streaming.queries import stream_stock_alerts
+from shelfline.streaming import intake, queries, sales, stock
 from shelfline.streaming.runner import arriving_tables
-from tests.support import as_text, by_key, order, record, tables_of, week, write_table
+from tests.support import (
+    as_text,
+    assert_matches_sql,
+    by_key,
+    order,
+    record,
+    store,
+    tables_of,
+    week,
+    write_table,
+)
 
 
 class Site:
@@ -32,7 +41,8 @@ class Site:
         return self.run(feed)
 
     def run(self, feed):
-        feed.start(self.output).awaitTermination()
+        self.query = feed.start(self.output)
+        self.query.awaitTermination()
         return self.output.current()
 
 
@@ -47,24 +57,56 @@ def test_a_late_repeat_counts_once_and_a_late_version_withdraws_the_row(site):
     assert first.read(CLEAN_LEDGER).count() == 3
 
     second = site.deliver(feed, LEDGER_RAW, as_text(record(0)), as_text(record(5, units_sold=9)))
-    assert sorted(row.week_start for row in second.read(CLEAN_LEDGER).collect()) == [week(0), week(10)]
-    assert by_key(second.read(QUARANTINE), "units_sold", "reason") == dict.fromkeys("29", "key_conflict")
-    assert second.folders(CLEAN_LEDGER)["2025-03"] == first.folders(CLEAN_LEDGER)["2025-03"]
+    clean = by_key(second.read(CLEAN_LEDGER), "week_start", "units_sold")
+    assert clean == {week(0): 2, week(10): 2}
+    refused = by_key(second.read(QUARANTINE), "units_sold", "reason")
+    assert refused == {"2": "key_conflict", "9": "key_conflict"}
+    assert second.folders(CLEAN_LEDGER, ["2025-03"]) == first.folders(CLEAN_LEDGER, ["2025-03"])
+
+
+def test_new_keys_are_appended_without_rewriting_their_month(site):
+    feed = intake.ledger_feed(site.arriving, site.masters)
+    first, second = (site.deliver(feed, LEDGER_RAW, as_text(record(number))) for number in (0, 1))
+    assert second.folders(CLEAN_LEDGER)[:-1] == first.folders(CLEAN_LEDGER)
+    assert second.read(CLEAN_LEDGER).count() == 2
 
 
 def test_an_order_is_withdrawn_from_its_week_by_a_version_without_one(site):
     feed = intake.demand_feed(site.arriving, site.masters)
-    site.deliver(feed, ORDERS_RAW, *(as_text(order(f"T{n}", number)) for n, number in enumerate([0, 0, 9])))
+    site.deliver(feed, ORDERS_RAW, *map(as_text, [order("T0", 0), order("T1", 0), order("T2", 9)]))
     site.deliver(feed, ORDERS_RAW, as_text(order("T0", 20)), as_text(order("T2"), week_start="?"))
     final = site.deliver(feed, ORDERS_RAW, as_text(order("T0", 0)))
     assert by_key(final.read(intake.WEEKLY_DEMAND), "week_start", "order_count") == {week(0): 1}
     assert sorted(row.copies for row in final.read(QUARANTINE).collect()) == [1, 1, 1, 2]
 
 
+def test_an_order_sent_again_is_judged_by_the_masters_of_that_day(spark, site, tmp_path):
+    rows = [as_text(order("T1")), as_text(order("T2", store_id="S2"))]
+    site.deliver(intake.demand_feed(site.arriving, site.masters), ORDERS_RAW, *rows)
+    later_masters = tables_of(spark, tmp_path / "later", stores=[store("S2")])
+    final = site.deliver(intake.demand_feed(site.arriving, later_masters), ORDERS_RAW, *rows)
+    assert by_key(final.read(intake.WEEKLY_DEMAND), "store_id", "order_count") == {"S2": 1}
+    assert by_key(final.read(QUARANTINE), "order_id", "reason") == {"T1": "unknown_store"}
+
+
+@pytest.mark.parametrize(
+    ("feed", "rejects"),
+    [
+        (queries.stream_ledger_intake, "ledger_rejects"),
+        (queries.stream_weekly_demand, "order_rejects"),
+    ],
+)
+def test_the_quarantine_ends_as_in_one_delivery(spark, awkward_dir, tmp_path, feed, rejects):
+    feed(spark, awkward_dir, str(tmp_path))
+    quarantined = Output(spark, str(tmp_path), feed.__name__).current().read(QUARANTINE)
+    assert_matches_sql(quarantined, rejects, awkward_dir)
+
+
 def test_csv_files_can_arrive(spark, site):
     cells = as_text(record())
     lines = [LEDGER_RAW.columns, [cells[name] for name in LEDGER_RAW.columns]]
-    (site.landing / "ledger_raw" / "week.csv").write_text("".join(",".join(line) + "\r\n" for line in lines))
+    text = "".join(",".join(line) + "\r\n" for line in lines)
+    (site.landing / "ledger_raw" / "week.csv").write_text(text)
     feed = intake.ledger_feed(arriving_tables(spark, str(site.landing), "csv"), site.masters)
     assert site.run(feed).read(CLEAN_LEDGER).first().asDict() == record()
 
@@ -78,22 +120,26 @@ def test_a_late_older_record_completes_the_average_but_is_not_the_stock(site):
     (status,) = final.read(stock.STOCK_STATUS).collect()
     assert (status.week_start, status.current_stock) == (week(9), 1)
     assert (status.average_weekly_demand, status.risk_status) == (3, "STOCKOUT_RISK")
-    assert final.read(stock.RECENT_RECORDS).count() == 4
+    assert site.query.lastProgress.stateOperators[0].numRowsTotal == 4
 
 
 def test_orders_stay_open_until_their_record_arrives(site):
     feed = sales.reconciliation_feed(site.arriving)
-    assert site.deliver(feed, SALES_ORDERS, order()).read(sales.OPEN_ITEMS).collect() == [(week(0), 0, 0, 1, 0, 2)]
-    assert site.deliver(feed, INVENTORY, record()).read(sales.OPEN_ITEMS).collect() == [(week(0), 1, 0, 0, 2, 2)]
+    early = site.deliver(feed, SALES_ORDERS, order())
+    assert early.read(sales.OPEN_ITEMS).collect() == [(week(0), 0, 0, 1, 0, 2)]
+    final = site.deliver(feed, INVENTORY, record())
+    assert final.read(sales.OPEN_ITEMS).collect() == [(week(0), 1, 0, 0, 2, 2)]
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
 @pytest.mark.parametrize("stateful", [False, True], ids=["state_in_tables", "state_in_spark"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(site, monkeypatch, stateful, published):
     if stateful:
-        feed, table, units = sales.monthly_sales_feed(site.arriving, site.masters), sales.MONTHLY_SALES, "units_sold"
+        feed = sales.monthly_sales_feed(site.arriving, site.masters)
+        table, units = sales.MONTHLY_SALES, "units_sold"
     else:
-        feed, table, units = sales.reconciliation_feed(site.arriving), sales.OPEN_ITEMS, "ordered_units"
+        feed = sales.reconciliation_feed(site.arriving)
+        table, units = sales.OPEN_ITEMS, "ordered_units"
     publish = Draft.publish
 
     def crash(draft):
@@ -117,4 +163,4 @@ def test_an_output_of_another_checkpoint_is_not_added_to(site):
 def test_a_replay_needs_a_new_output(spark, awkward_dir, tmp_path):
     (tmp_path / "stream_stock_alerts").mkdir()
     with pytest.raises(PublishConflictError):
-        stream_stock_alerts(spark, awkward_dir, str(tmp_path))
+        queries.stream_stock_alerts(spark, awkward_dir, str(tmp_path))
