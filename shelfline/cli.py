@@ -84,7 +84,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output-dir", help="where a job publishes its tables")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes", say')
-    published.add_argument("--unused", action="store_true", help="list folders no longer in use")
+    published.add_argument("--unused", action="store_true", help="list what is no longer in use")
     return parser
 
 
@@ -149,7 +149,7 @@ def _published(arguments: Namespace) -> None:
     """Print where the files of a job's latest release are, for other tools to load."""
     output = Output.at(get_session(), arguments.job_dir)
     if arguments.unused:
-        print(*output.unused_folders(), sep="\n")
+        print(*output.unused_folders(), *output.superseded_manifests(), sep="\n")
         return
     release = output.current()
     for table in sorted(release.tables):

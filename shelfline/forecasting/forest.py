@@ -2,7 +2,7 @@
 
 A tree only asks on which side of a threshold a feature lies, so examples whose features fall in the
 same narrow bands always end in the same leaf. They are merged into one *cell* that carries their
-number and mean demand, which gives the same splits and leaf values as the examples would. Every
+number and mean demand, which is all that splits and leaf values are computed from. Every
 example counts, but the forest's many passes read only the cells, whose number the bands bound.
 """
 
@@ -22,6 +22,10 @@ from shelfline.sources.scratch import Scratch
 _BANDS_PER_E_FOLD = 16
 _CELL = (*(f"{name}_band" for name in DEMAND_FEATURES), *CALENDAR_FEATURES)
 
+# A cell's mean is rounded to a binary fraction of a unit. Sums of those are exact in any order, so
+# the order in which tasks finish cannot decide between two equally good splits.
+_MEAN_STEPS = 256
+
 # Every task returns split statistics for all nodes of a tree level, whatever its number of cells.
 # So small inputs get a few tasks, and large ones as many as keep each task's cells in memory.
 _FEW_TASKS = 8
@@ -87,14 +91,9 @@ def fit_forest(examples: DataFrame, scratch: Scratch, settings: ForestSettings)
 
 def merge_into_cells(examples: DataFrame) -> DataFrame:
     """One row per combination of bands, with its number of ``examples`` and their mean demand."""
-    return (
-        _with_bands(examples)
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("examples"),
-            (F.sum("units_sold") / F.count("*")).alias("mean_demand"),
-        )
-    )
+    mean = F.rint(F.sum("units_sold") / F.count("*") * _MEAN_STEPS) / _MEAN_STEPS
+    cells = _with_bands(examples).groupBy(*_CELL)
+    return cells.agg(F.count("*").alias("examples"), mean.alias("mean_demand"))
 
 
 def _with_bands(rows: DataFrame) -> DataFrame:

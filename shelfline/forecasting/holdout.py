@@ -28,9 +28,9 @@ NOTICEABLE_GAIN_PCT = 10
 
 @dataclass(frozen=True)
 class Holdout:
-    """The examples that the models were fitted on, and their predictions for the later ones."""
+    """Each week's ``side`` and number of ``examples``, and the predictions for the test weeks."""
 
-    training: DataFrame
+    split: DataFrame
     predictions: DataFrame
 
 
@@ -45,16 +45,19 @@ def run_holdout(
     Predictions are not clipped: a negative one counts against its model in ``select_model``.
     """
     examples = scratch.keep(features.examples(inventory))
-    weeks = [week for week in weekly_moments(examples, train_fraction) if week.side == TRAIN]
-    if not weeks:
-        nothing, unknown = examples.limit(0), F.lit(None).cast("double")
-        return Holdout(nothing, _predictions(nothing, unknown, unknown))
-
-    is_training = F.col("date") <= F.lit(weeks[-1].date)
-    training, test = examples.where(is_training), examples.where(~is_training)
-    predicted = fit_forest(training, scratch, forest).predict(test)
-    linear = linear_prediction(F.lit(fit_linear(weeks)))
-    return Holdout(training, _predictions(predicted, linear, F.col("prediction")))
+    weeks = weekly_moments(examples, train_fraction)
+    sides = [(week.date, week.side, week.examples) for week in weeks]
+    split = literal_frame(scratch.spark, sides, "date date, side string, examples bigint")
+    training_weeks = [week for week in weeks if week.side == TRAIN]
+    if not training_weeks:
+        unknown = F.lit(None).cast("double")
+        return Holdout(split, _predictions(examples.limit(0), unknown, unknown))
+
+    is_training = F.col("date") <= F.lit(training_weeks[-1].date)
+    fitted = fit_forest(examples.where(is_training), scratch, forest)
+    linear = linear_prediction(F.lit(fit_linear(training_weeks)))
+    predicted = fitted.predict(examples.where(~is_training))
+    return Holdout(split, _predictions(predicted, linear, F.col("prediction")))
 
 
 def _predictions(test: DataFrame, linear: Column, forest: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """Least squares from weekly sums of products.
 
 One aggregation yields, per week, all that a linear fit needs to know about that week's examples.
-The fit on any set of weeks is then a seven-by-seven solve, so a backtest can refit before every
-week without reading the examples again.
+The fit on any set of weeks is then a six-by-six solve, so a backtest can refit before every week
+without reading the examples again.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.forecasting.features import FEATURES, TRAIN_FRACTION, with_side
+from shelfline.forecasting.features import DEMAND_FEATURES, FEATURES, TRAIN_FRACTION, with_side
 
-# Directions in which the features vary less than this are rounding noise and get no weight. They
-# arise when, say, all training weeks lie in one month.
+# Times its number of weeks, a mean is whole. Sums of whole numbers do not depend on their order,
+# so the fit is the same however the examples are partitioned.
+_TO_WHOLE = dict.fromkeys(FEATURES, 1) | {
+    name: last - first + 1 for name, (first, last) in DEMAND_FEATURES.items()
+}
+
+# Directions in which the features vary less than this get no weight. They arise when, say, all
+# training weeks lie in one month.
 _RANK_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class WeekMoments:
-    """One week's examples, as the sums of all products of (1, the features, the demand)."""
+    """One week's examples, as the sums of all products of (1, the whole features, the demand)."""
 
     date: date
     side: str | None
@@ -34,16 +40,16 @@ def weekly_moments(
     examples: DataFrame, train_fraction: float = TRAIN_FRACTION
 ) -> list[WeekMoments]:
     """The moments of every week in date order. Only one small row per week is collected."""
-    terms = [F.lit(1.0), *(F.col(name).cast("double") for name in (*FEATURES, "units_sold"))]
-    upper = np.triu_indices(len(terms))
-    weeks = examples.groupBy("date").agg(
-        F.count("*").alias("examples"),
-        F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper))).alias("sums"),
-    )
+    whole_features = (F.rint(F.col(name) * factor) for name, factor in _TO_WHOLE.items())
+    values = [F.lit(1.0), *whole_features, F.col("units_sold").cast("double")]
+    terms = examples.select("date", *(value.alias(f"t{i}") for i, value in enumerate(values)))
+    upper = np.triu_indices(len(values))
+    sums = F.array(*(F.expr(f"sum(t{i} * t{j})") for i, j in zip(*upper)))
+    weeks = terms.groupBy("date").agg(F.count("*").alias("examples"), sums.alias("sums"))
 
     def symmetric(sums: list[float]) -> np.ndarray:
-        products = np.empty((len(terms), len(terms)))
-        products[upper] = products[upper[::-1]] = sums
+        products = np.empty((len(values), len(values)), dtype=object)
+        products[upper] = products[upper[::-1]] = np.array([*map(int, sums)], dtype=object)
         return products
 
     rows = with_side(weeks, train_fraction).orderBy("date").collect()
@@ -53,11 +59,16 @@ def weekly_moments(
 def fit_linear(weeks: Sequence[WeekMoments]) -> list[float]:
     """The intercept and feature weights of an unpenalised least-squares fit on these weeks."""
     products = sum(week.products for week in weeks)
-    gram, target = products[:-1, :-1], products[:-1, -1]
-    scale = np.sqrt(np.diag(gram))
-    scale[scale == 0] = 1
-    weights, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, _RANK_TOLERANCE)
-    return (weights / scale).tolist()
+    count, sums = products[0, 0], products[0, 1:]
+    # Centring subtracts nearly equal numbers, so it is done on Python's unbounded integers.
+    centred = (count * products[1:, 1:] - np.outer(sums, sums)).astype(float)
+    gram, target = centred[:-1, :-1], centred[:-1, -1]
+
+    spread = np.sqrt(np.maximum(np.diag(gram), 1))
+    scaled, *_ = np.linalg.lstsq(gram / np.outer(spread, spread), target / spread, _RANK_TOLERANCE)
+    weights, means = scaled / spread, (sums / count).astype(float)
+    intercept = means[-1] - means[:-1] @ weights
+    return [float(intercept), *(weights * [*_TO_WHOLE.values()]).tolist()]
 
 
 def linear_prediction(weights: Column) -> Column:

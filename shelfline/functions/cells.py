@@ -7,32 +7,34 @@ likely damage than data.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import trim
+from shelfline.functions.text import WHITE_SPACE
 
 # What exporting tools write into a cell that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
-_NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]{1,6})?"
-_WHOLE_NUMBER = r"-?[0-9]{1,9}(?:\.0{1,6})?"
-_PADDING = r"\p{IsWhite_Space}*"
+_DIGITS = r"-?[0-9]{1,9}"
+_DECIMALS = r"(?:\.[0-9]{1,6})?"
+_ZERO_DECIMALS = r"(?:\.0{1,6})?"
 _DATE_FROM_1900 = r"\A(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _cast_if_like(name: str, pattern: str, kind: str) -> Column:
+def _unpadded(name: str, pattern: str, ignored_ending: str = "") -> Column:
+    """The part of a cell that fits the pattern, if the rest is just white space and that ending."""
     cell = F.col(name)
-    # A cast skips ASCII padding by itself, which spares nearly every cell the costlier trimming.
-    value = F.coalesce(cell.try_cast(kind), trim(cell).try_cast(kind))
-    return F.when(cell.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z"), value)
+    padded = rf"\A{WHITE_SPACE}*({pattern}){ignored_ending}{WHITE_SPACE}*\z"
+    # Nearly every cell is plain, and testing for that costs less than extracting.
+    text = F.when(cell.rlike(rf"\A{pattern}\z"), cell).otherwise(F.regexp_extract(cell, padded, 1))
+    return F.nullif(text, F.lit(""))
 
 
 def parse_number(name: str) -> Column:
     """An exact decimal, from an optional minus, up to nine digits and up to six decimals."""
-    return _cast_if_like(name, _NUMBER, "decimal(15,6)")
+    return _unpadded(name, _DIGITS + _DECIMALS).cast("decimal(15,6)")
 
 
 def parse_whole(name: str) -> Column:
     """A bigint, from a number without a fraction; ``007`` and ``12.0`` qualify."""
-    return F.floor(_cast_if_like(name, _WHOLE_NUMBER, "double"))
+    return _unpadded(name, _DIGITS, _ZERO_DECIMALS).cast("bigint")
 
 
 def parse_date(name: str) -> Column:

@@ -3,23 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+WHITE_SPACE = r"\p{IsWhite_Space}"
+
+# A run of white space is tried only from its start, so long pasted texts take linear time.
+_OUTER_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 
 
 def trim(text: Column | str) -> Column:
     """Remove outer white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
 def is_blank(name: str) -> Column:
     """True for null and for text of nothing but white space."""
-    # Most text starts with a visible ASCII character and need not be trimmed to tell.
-    return F.coalesce(~F.col(name).between("!", "~") & (trim(name) == ""), F.lit(True))
+    return F.isnull(name) | F.col(name).rlike(rf"\A{WHITE_SPACE}*+\z")
 
 
 def fold(text: Column | str) -> Column:

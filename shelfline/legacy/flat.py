@@ -9,10 +9,10 @@ from shelfline.functions.numbers import money, total
 from shelfline.functions.text import title_case, trim
 from shelfline.model import LEDGER_NUMBERS, LEDGER_RAW
 from shelfline.operators.combine import with_column_once
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import join_lookups, set_aside
 from shelfline.operators.rules import any_null, unless
-from shelfline.operators.screening import blank_missing, split_off_lone
-from shelfline.operators.sizing import with_true_size
+from shelfline.operators.screening import blank_missing, count_copies, repeated_keys
+from shelfline.operators.sizing import spread, with_true_size
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
@@ -20,9 +20,10 @@ from shelfline.sources.tables import Tables
 def typed_rows(ledger_raw: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that are distinct once typed, with their ``copies`` and whether ``unreadable``."""
     # A date has only one spelling, so rows that are equal once typed also share their key as text.
-    sharing, lone = map(_typed, split_off_lone(blank_missing(ledger_raw), LEDGER_RAW.key, scratch))
-    merged = sharing.groupBy(*sharing.columns).agg(F.count("*").alias("copies"))
-    return merged.union(lone.withColumn("copies", F.lit(1)))
+    cells, key = blank_missing(ledger_raw), LEDGER_RAW.key
+    sharing, lone = set_aside(cells, key, repeated_keys(cells, key, scratch))
+    once = _typed(spread(lone, *key, source=ledger_raw)).withColumn("copies", F.lit(1))
+    return count_copies(_typed(sharing)).union(once)
 
 
 def _typed(cells: DataFrame) -> DataFrame:

@@ -46,15 +46,13 @@ def key_hash(key: Sequence[Column | str]) -> Column:
     return F.xxhash64(*key).alias("key_hash")
 
 
-def set_aside(
-    rows: DataFrame, key: Sequence[str], hashes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those whose key may be among ``hashes`` and the rest.
+def set_aside(rows: DataFrame, key: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``key_hash`` is among ``keys`` and the rest.
 
     Work that concerns a few keys then needs to shuffle only the first part. If there are too many
-    hashes to broadcast, all rows are in the first part.
+    keys to broadcast, all rows are in the first part.
     """
-    if not is_small(hashes):
+    if not is_small(keys):
         return rows, rows.limit(0)
-    everywhere, is_listed = F.broadcast(hashes), key_hash(key) == F.col("key_hash")
-    return rows.join(everywhere, is_listed, "semi"), rows.join(everywhere, is_listed, "anti")
+    hashes, is_listed = F.broadcast(keys.select("key_hash")), key_hash(key) == F.col("key_hash")
+    return rows.join(hashes, is_listed, "semi"), rows.join(hashes, is_listed, "anti")

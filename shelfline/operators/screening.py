@@ -14,7 +14,7 @@ A *screened* frame has one row per distinct delivered row:
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -23,9 +23,11 @@ from shelfline.model import Table
 from shelfline.operators.combine import with_column_once
 from shelfline.operators.joins import join_lookups, key_hash, set_aside
 from shelfline.operators.rules import Rules, first_broken
-from shelfline.operators.sizing import spread, with_true_size
+from shelfline.operators.sizing import is_small, spread, with_true_size
 from shelfline.sources.scratch import Scratch
 
+_HOT_KEY_ROWS = 10_000
+
 
 def blank_missing(raw: DataFrame) -> DataFrame:
     """Turn every marker for a missing value into null."""
@@ -34,40 +36,49 @@ def blank_missing(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*cells)
 
 
-def split_off_lone(
-    rows: DataFrame, key: Sequence[str], scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share their key with another, and the lone ones that certainly do not.
-
-    Nearly all rows of a delivery are lone, and finding them shuffles only the keys' hashes.
-    """
-    repeated = rows.groupBy(key_hash(key)).count().where(F.col("count") > 1).drop("count")
-    sharing, lone = set_aside(rows, key, scratch.keep(repeated))
-    return sharing, spread(lone, *key)
+def repeated_keys(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The ``key_hash`` and ``count`` of the keys on several rows. Only hashes are shuffled."""
+    return scratch.keep(rows.groupBy(key_hash(key)).count().where(F.col("count") > 1))
 
 
 def distinct_rows(raw: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
     """The distinct rows of a delivered table, with their ``copies`` and whether ``contested``.
 
-    There is no window, which would send a hot key (a null id, say) to a single task. Repeats
-    collapse before the shuffle, versions spread by their whole content, and only partial counts
-    meet per key.
+    Nearly every row is alone with its key. While the repeated keys are few enough to broadcast,
+    only their rows are shuffled. Beyond that, only the hot keys are set aside, and all other rows
+    take one shuffle by key.
     """
-    sharing, lone = split_off_lone(blank_missing(raw), key, scratch)
-    versions = scratch.keep(sharing.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
-
+    cells = blank_missing(raw)
+    repeated = repeated_keys(cells, key, scratch)
+    if is_small(repeated):
+        aside, lone = set_aside(cells, key, repeated)
+        lone = spread(lone, *key, source=raw)
+        rest = lone.withColumns({"copies": F.lit(1), "contested": F.lit(False)})
+    else:
+        hot = scratch.keep(repeated.where(F.col("count") > _HOT_KEY_ROWS))
+        aside, others = set_aside(cells, key, hot)
+        versions = F.count("*").over(Window.partitionBy(*key))
+        rest = count_copies(others.repartition(*key)).withColumn("contested", versions > 1)
+    return _versions_of_any_size(aside, key, scratch).union(rest)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _versions_of_any_size(cells: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """``distinct_rows`` for keys that may be hot, as a null id is.
+
+    Repeats collapse before the shuffle, versions spread by their whole content, and only partial
+    counts meet per key.
+    """
+    versions = scratch.keep(count_copies(cells))
     # Inside a struct, null equals null.
     keyed = versions.withColumn("key", F.struct(*key))
     contested = with_true_size(keyed.groupBy("key").count().where(F.col("count") > 1), scratch)
-    flagged = join_lookups(keyed, contested, how="left").select(
-        *versions.columns, F.isnotnull("count").alias("contested")
-    )
-    return flagged.union(as_lone(lone))
-
-
-def as_lone(cells: DataFrame) -> DataFrame:
-    """Rows that are alone with their key, in the shape of ``distinct_rows``."""
-    return cells.withColumns({"copies": F.lit(1), "contested": F.lit(False)})
+    flagged = join_lookups(keyed, contested, how="left")
+    return flagged.select(*versions.columns, F.isnotnull("count").alias("contested"))
 
 
 def record_findings(
@@ -102,15 +113,11 @@ def recorded_rules(screened: DataFrame) -> dict[str, Column]:
     return {name: F.col(f"broken.{name}") for name in screened.schema["broken"].dataType.names}
 
 
-def as_typed(screened: DataFrame, typed: Table) -> DataFrame:
-    """The rows with the columns of the ``typed`` table, whatever their verdict."""
-    parsed = screened.schema["parsed"].dataType.names
-    return screened.select(*(f"parsed.{c}" if c in parsed else c for c in typed.columns))
-
-
 def accepted(screened: DataFrame, typed: Table) -> DataFrame:
     """The accepted rows, with the columns of the ``typed`` table."""
-    return as_typed(screened.where(F.isnull("reason")), typed)
+    parsed = screened.schema["parsed"].dataType.names
+    columns = (f"parsed.{name}" if name in parsed else name for name in typed.columns)
+    return screened.where(F.isnull("reason")).select(*columns)
 
 
 def rejected(screened: DataFrame, delivered: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfline.sources.scratch import Scratch
 SMALL_SETTING = "spark.shelfline.smallTableBytes"
 
 _DEFAULT_SMALL_BYTES = 16 * 2**20
-# Spark gives a reading task at least 4 MB, so a table of this size leaves all but two cores idle.
+# Spark gives a reading task at least 4 MB, so a file of this size leaves all but two cores idle.
 _UNSPLIT_BYTES = 8 * 2**20
 
 
@@ -29,9 +29,12 @@ def with_true_size(frame: DataFrame, scratch: Scratch) -> DataFrame:
     return frame if is_small(frame) else scratch.keep(frame)
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Share out a table that is too small to be split, before costly work on each of its rows.
+def spread(frame: DataFrame, *key: str, source: DataFrame | None = None) -> DataFrame:
+    """Share out the rows of a file that is too small to be split, before costly work on each.
 
-    A larger one is read by many tasks anyway and is not shuffled. A unique ``key`` saves a sort.
+    A larger table is read by many tasks anyway and is not shuffled. A unique ``key`` saves a sort.
+    If the frame reads several tables, ``source`` is the one that its rows come from.
     """
-    return frame.hint("rebalance", *key) if _size(frame) <= _UNSPLIT_BYTES else frame
+    source = frame if source is None else source
+    unsplit = _size(source) <= _UNSPLIT_BYTES and len(source.inputFiles()) == 1
+    return frame.hint("rebalance", *key) if unsplit else frame

@@ -15,17 +15,14 @@ from shelfline.sources.tables import Tables
 
 def require_keys(job: Job, tables: Tables, declared: Iterable[Table]) -> None:
     """Require the declared keys to hold: a repeated one would multiply rows in every join."""
-    job.require(stack(checks.unique_key(t.name, tables[t], t.key) for t in declared))
+    keys = (checks.unique_key(table.name, tables[table], table.key) for table in declared)
+    job.meanwhile(lambda: job.require(stack(keys)))
 
 
 def check_masters(job: Job, masters: Tables) -> None:
     """Check the masters' keys, attributes, ranges and links to suppliers."""
-
-    def check() -> None:
-        require_keys(job, masters, MASTERS)
-        job.advise(checks.clean_audit(audit_masters(masters)))
-
-    job.meanwhile(check)
+    require_keys(job, masters, MASTERS)
+    job.meanwhile(lambda: job.advise(checks.clean_audit(audit_masters(masters))))
 
 
 def report_rows(job: Job, table: str, check_name: str, rows: DataFrame) -> None:

@@ -14,6 +14,7 @@ from shelfline.operators.joins import join_lookups
 from shelfline.operators.rollup import as_sales
 from shelfline.operators.rules import any_null
 from shelfline.operators.series import latest_records
+from shelfline.operators.sizing import is_small
 from shelfline.plans.job import QUARANTINE, Job
 from shelfline.plans.steps import check_masters
 from shelfline.quality import facts, ledger, orders, profiles
@@ -57,21 +58,30 @@ def write_tables(
         for table in MASTERS:
             pool.start(job.draft.write, table.name, masters[table])
         pool.start(job.draft.write_months, INVENTORY.name, clean_ledger, month_label("week_start"))
-
-        # The few weeks without a record are found first, so the orders are only filtered by them.
-        record = F.struct(*RECORD_KEY).alias("record")
-        unrecorded = unsettled_weeks(clean_orders, clean_ledger).where(~has_record())
-        unrecorded = job.scratch.keep(unrecorded.select(record))
-        loadable, left_out = (
-            join_lookups(clean_orders.select("*", record), unrecorded, how=how).drop("record")
-            for how in ("anti", "semi")
-        )
+        loadable, left_out = _split_by_record(clean_orders, clean_ledger, job.scratch)
         pool.start(job.draft.write_months, SALES_ORDERS.name, loadable, month_label("order_date"))
-        pool.start(job.draft.write, QUARANTINE, left_out.withColumn("reason", F.lit("no_record")))
+        pool.start(job.draft.write, QUARANTINE, left_out)
         pool.wait()
     return loadable
 
 
+def _split_by_record(
+    sold: DataFrame, inventory: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The orders that have a record, and the others with that ``reason``.
+
+    The few weeks without a record are found first, so the orders are joined only to those.
+    """
+    record, reason = F.struct(*RECORD_KEY).alias("record"), F.lit("no_record").alias("reason")
+    unrecorded = unsettled_weeks(sold, inventory).where(~has_record())
+    unrecorded = scratch.keep(unrecorded.select(record, reason))
+    marked = join_lookups(sold.select("*", record), unrecorded, how="left").drop("record")
+    if not is_small(unrecorded):
+        # The join shuffles the orders, which should happen only once.
+        marked = scratch.keep(marked)
+    return marked.where("reason IS NULL").drop("reason"), marked.where("reason IS NOT NULL")
+
+
 def _profile_delivery(job: Job, delivery: Tables) -> None:
     raw = delivery.ledger_raw
     job.attach("category_variants", ledger.category_variants(raw, delivery.products))

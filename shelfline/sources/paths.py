@@ -12,7 +12,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: object):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self._text = self._path.toString()

@@ -50,12 +50,15 @@ class Output:
 
     def latest(self) -> Release | None:
         """The release published last, if there is one."""
-        manifests = self.path / _MANIFESTS
-        numbers = [int(name[:-5]) for name in manifests.names() if name.endswith(".json")]
-        if not numbers:
+        number = max(self._numbers(), default=0)
+        if not number:
             return None
-        manifest = json.loads((manifests / _manifest_name(max(numbers))).read_text())
-        return Release(self, max(numbers), manifest["tables"], manifest["notes"])
+        manifest = json.loads((self.path / _manifest_name(number)).read_text())
+        return Release(self, number, manifest["tables"], manifest["notes"])
+
+    def _numbers(self) -> list[int]:
+        names = (self.path / _MANIFESTS).names()
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def current(self) -> Release:
         """The release published last, for a reader that cannot do without it."""
@@ -80,6 +83,10 @@ class Output:
             if number.isdigit() and int(number) <= current.number
         ]
 
+    def superseded_manifests(self) -> list[str]:
+        """The manifests before the latest, of which a stream leaves one per batch."""
+        return [f"{self.path}/{_manifest_name(number)}" for number in self._numbers()[:-1]]
+
     def draft(self, *, amend: bool = False) -> Draft:
         """Begin the next release: empty, or with the latest one's content if it is to ``amend``."""
         latest = self.latest() or Release(self, 0, {}, {})
@@ -181,11 +188,11 @@ class Draft(Release):
 
     def publish(self) -> Release:
         """Make every table of this draft visible in one step."""
-        staged, manifests = self.path / "_manifest", self.output.path / _MANIFESTS
+        staged = self.path / "_manifest"
         staged.create_text(json.dumps({"tables": self.tables, "notes": self.notes}, indent=1))
-        manifests.make_folder()
+        (self.output.path / _MANIFESTS).make_folder()
         try:
-            staged.move_to(manifests / _manifest_name(self.number))
+            staged.move_to(self.output.path / _manifest_name(self.number))
         except FileExistsError as error:
             raise PublishConflictError(
                 f"another run published release {self.number} of {self.output.name} first"
@@ -198,4 +205,4 @@ class Draft(Release):
 
 
 def _manifest_name(number: int) -> str:
-    return f"{number:06d}.json"
+    return f"{_MANIFESTS}/{number:06d}.json"

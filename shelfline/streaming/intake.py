@@ -11,10 +11,10 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.cells import parse_date
+from shelfline.functions.cells import parse_date, parse_number, parse_whole
 from shelfline.functions.dates import month_label, period_label
 from shelfline.functions.numbers import total
-from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, PAIR, SALES_ORDERS, Table
+from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, PAIR, PRICE, SALES_ORDERS, Table
 from shelfline.operators import screening
 from shelfline.operators.joins import join_lookups, key_hash
 from shelfline.operators.merge import months_of, overlap
@@ -52,7 +52,13 @@ def demand_feed(arriving: Tables, masters: Tables) -> Feed:
     def apply_batch(job: Job, rows: DataFrame) -> None:
         batch = _Batch(job, rows, ORDERS_RAW)
         standing = screening.accepted(batch.screen(examine_orders, masters), SALES_ORDERS)
-        counted = screening.as_typed(examine_orders(batch.accepted_before(), masters), SALES_ORDERS)
+        counted = batch.accepted_before().withColumns(
+            {
+                "week_start": _week(),
+                "quantity": parse_whole("quantity"),
+                "revenue": parse_number("revenue").cast(PRICE),
+            }
+        )
         changes = _as_demand(standing, sign=1).union(_as_demand(counted, sign=-1))
 
         months = {*batch.months, *batch.earlier_months}
@@ -89,10 +95,9 @@ class _Batch:
 
         # A ledger key names its week. An order id may be in any month, of which only ids are read.
         searched = self.months if "week_start" in table.key else None
-        seen = overlap(self._arrivals(searched), self.arrived, table, "week_start")
-        seen = self._keep(seen.distinct())
+        seen = self._keep(overlap(self._arrivals(searched), self.arrived, table, _week()))
         self._seen_keys = seen.select("key_hash").distinct()
-        self.earlier_months = months_of(seen, _week())
+        self.earlier_months = months_of(seen, "month")
         self.earlier = self._keep(self._by_seen_keys(self._arrivals(self.earlier_months), "semi"))
 
     def screen(self, examine: Callable[..., DataFrame], masters: Tables) -> DataFrame:
@@ -106,7 +111,7 @@ class _Batch:
     def accepted_before(self) -> DataFrame:
         """The distinct earlier rows that were not in quarantine when this batch came."""
         quarantined = self.stored(QUARANTINE, self.earlier_months, like=self.earlier)
-        return screening.as_lone(self.earlier.distinct().subtract(quarantined))
+        return self.earlier.distinct().subtract(quarantined)
 
     def update(self, name: str, rows: DataFrame, week: Column) -> None:
         """Make ``rows`` all that a table holds for the batch's keys.

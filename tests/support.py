@@ -139,10 +139,10 @@ def csv_lines(release: Release, table: str) -> list[str]:
     return [line for file in files for line in file.read_text().splitlines()]
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 

@@ -10,6 +10,7 @@ from shelfline.errors import CheckFailedError
 from shelfline.forecasting import holdout, queries
 from shelfline.forecasting.features import FEATURES, split_summary
 from shelfline.forecasting.holdout import HOLDOUT_KEY, PREDICTIONS, run_holdout
+from shelfline.plans.queries import forecast_holdout
 from shelfline.session import literal_frame
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
@@ -41,8 +42,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def predictions(spark, data_dir):
-    scratch = Scratch(spark)
-    return scratch.keep(run_holdout(open_tables(spark, data_dir).inventory, scratch).predictions)
+    return forecast_holdout(spark, data_dir)
 
 
 def test_holdout_against_brute_force(data_dir, predictions):

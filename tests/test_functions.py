@@ -31,7 +31,7 @@ def test_random_cells_are_read_as_the_syntax_says(spark):
     texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(20_000)}
 
     def by_the_book(cell):
-        trimmed = cell.strip(text.WHITE_SPACE)
+        trimmed = cell.strip()
         whole, point, decimals = trimmed.removeprefix("-").partition(".")
         sound_decimals = not point or (decimals.isdigit() and len(decimals) <= 6)
         return Decimal(trimmed) if whole.isdigit() and len(whole) <= 9 and sound_decimals else None
@@ -63,13 +63,20 @@ def test_dates_are_exact_real_and_from_1900(spark):
 def test_trimming_and_number_padding_agree_on_white_space(spark):
     separators = set("\x1c\x1d\x1e\x1f")
     spaces = {chr(point) for point in range(sys.maxunicode) if chr(point).isspace()} - separators
-    assert set(text.WHITE_SPACE) == spaces
+    characters = [(chr(point),) for point in (*range(0xD800), *range(0xE000, 0x11000))]
+    trimmed_away = literal_frame(spark, characters, "cell string").where(text.trim("cell") == "")
+    assert {row.cell for row in trimmed_away.collect()} == spaces
     padded = [f"{space}1{space}" for space in spaces]
     assert set(evaluate(spark, text.trim, padded).values()) == {"1"}
     assert set(evaluate(spark, cells.parse_whole, padded).values()) == {1}
     assert evaluate(spark, cells.parse_whole, ["\N{ZERO WIDTH SPACE}1"]).popitem()[1] is None
 
 
+def test_trimming_keeps_a_long_run_of_inner_white_space(spark):
+    note = "a" + " " * 500_000 + "b"
+    assert evaluate(spark, text.trim, [f"\t{note}\n"]).popitem()[1] == note
+
+
 def test_title_case_starts_a_word_after_any_non_letter(spark):
     labels = ["ready-to-eat", "KIDS' o'CORNER", "café éCLAIR", "4x4 oil", "", "ΟΔΟΣ", "İÇECEK"]
     assert evaluate(spark, text.title_case, labels) == {label: label.title() for label in labels}

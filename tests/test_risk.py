@@ -6,6 +6,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from shelfline.forecasting.queries import forecast_next_week
+from shelfline.plans.queries import inventory_alerts
 from shelfline.risk import queries
 from shelfline.risk.replenishment import SafetyStockPolicy, optimize_safety_stock
 from shelfline.risk.rules import RISK_INPUTS, classify
@@ -34,6 +36,25 @@ def test_statuses_at_their_boundaries(spark):
     assert {row[:5]: row.risk_status for row in classified} == expected
 
 
+def test_published_alerts_follow_the_rules_on_their_own_forecast(spark, awkward_dir):
+    def status(alert):
+        stock, left = alert.current_stock, alert.current_stock - alert.forecast_demand
+        if left <= 0:
+            return "STOCKOUT_RISK"
+        if left < alert.safety_stock or stock <= alert.reorder_point:
+            return "LOW_STOCK"
+        return "OVERSTOCK" if stock >= max(1, 8 * alert.average_weekly_demand) else "NORMAL"
+
+    alerts = inventory_alerts(spark, awkward_dir).collect()
+    forecast = forecast_next_week(spark, awkward_dir).collect()
+    demand = {(row.store_id, row.product_id): row.forecast_demand for row in forecast}
+    assert len({alert.risk_status for alert in alerts}) > 2
+    for alert in alerts:
+        assert alert.forecast_demand == demand[alert.store_id, alert.product_id]
+        assert alert.projected_stock_after_forecast == alert.current_stock - alert.forecast_demand
+        assert alert.risk_status == status(alert)
+
+
 @pytest.mark.parametrize("weeks", [0, -1, math.inf, math.nan])
 def test_the_overstock_threshold_must_be_positive(spark, weeks):
     with pytest.raises(ValueError):

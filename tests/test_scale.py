@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfline.forecasting import features
 from shelfline.forecasting.forest import merge_into_cells
-from shelfline.model import LEDGER_RAW, ORDERS_RAW
+from shelfline.legacy.flat import flatten_delivery
+from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, SALES_ORDERS
 from shelfline.operators import screening
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import join_lookups, set_aside
 from shelfline.operators.ranking import with_ranks
+from shelfline.operators.sizing import SMALL_SETTING
 from shelfline.plans.cleaning import write_clean_ledger
 from shelfline.plans.job import Job
+from shelfline.quality.ledger import screen_ledger
 from shelfline.quality.orders import screen_orders
 from shelfline.reports.queries import product_sales_ranking, recent_safety_stock_warnings
 from shelfline.session import literal_frame
@@ -24,15 +27,20 @@ from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
 from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
-ROWS = 24_000
+ROWS = 36_000
+
+# Size limits under which all repeated keys can be broadcast, only a few hot ones, or none.
+ALL_REPEATED, ONLY_HOT, NO_KEYS = "10000000", "1200", "-1"
 
 
 @pytest.fixture
-def uncoalesced(at_scale):
+def uncoalesced(spark):
     """A huge chain's session, in which even a few rows stay spread over all shuffle partitions."""
-    at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield at_scale
-    at_scale.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    session = spark.newSession()
+    session.conf.set(SMALL_SETTING, NO_KEYS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 def largest_share(frame: DataFrame, part) -> float:
@@ -59,18 +67,37 @@ def test_salting_changes_no_join(spark, at_scale, how):
     assert_same_rows(joined(at_scale).collect(), joined(spark).collect())
 
 
-def test_the_versions_of_a_hot_key_are_spread_and_its_copies_collapse(uncoalesced):
+@pytest.mark.parametrize("limit", [ALL_REPEATED, ONLY_HOT, NO_KEYS])
+def test_the_versions_of_a_hot_key_are_spread_and_its_copies_collapse(uncoalesced, limit):
+    uncoalesced.conf.set(SMALL_SETTING, limit)
     raw = uncoalesced.range(0, ROWS, 1, 8).selectExpr(
-        "CASE id % 3 WHEN 0 THEN 'versions' WHEN 1 THEN 'copies' ELSE string(id) END AS order_id",
-        "if(id % 3 = 1, 'same', string(id)) AS note",
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'copies' ELSE string(id DIV 6) END AS order_id",
+        "if(id % 3 = 0, string(id), 'same') AS note",
     )
     rows = screening.distinct_rows(raw, ["order_id"], Scratch(uncoalesced))
     third = ROWS // 3
-    expected = [(1, True, third), (third, False, 1), (1, False, third)]
+    expected = [(1, True, third), (third, False, 1), (2, False, third // 2)]
     assert_same_rows(rows.groupBy("copies", "contested").count().collect(), expected)
     assert largest_share(rows.where("contested"), F.spark_partition_id()) < 0.5
 
 
+@pytest.mark.parametrize(
+    ("screen", "delivered", "typed", "clean", "rejects"),
+    [
+        (screen_ledger, LEDGER_RAW, INVENTORY, "ledger_clean", "ledger_rejects"),
+        (screen_orders, ORDERS_RAW, SALES_ORDERS, "orders_clean", "order_rejects"),
+    ],
+)
+def test_cleaning_by_one_shuffle_gives_the_same_rows(
+    uncoalesced, awkward_dir, screen, delivered, typed, clean, rejects
+):
+    uncoalesced.conf.set(SMALL_SETTING, ONLY_HOT)
+    screened = screen(open_tables(uncoalesced, awkward_dir), Scratch(uncoalesced))
+    assert "Window" in plan_of(screened)
+    assert_matches_sql(screening.accepted(screened, typed), clean, awkward_dir)
+    assert_matches_sql(screening.rejected(screened, delivered), rejects, awkward_dir)
+
+
 def test_keys_with_the_same_hash_do_not_contest_each_other(spark):
     # The hash skips nulls, so these two keys collide.
     raw = literal_frame(spark, [("a", None), (None, "a")], "x string, y string")
@@ -80,7 +107,8 @@ def test_keys_with_the_same_hash_do_not_contest_each_other(spark):
 
 def test_only_rows_that_share_a_key_are_set_aside_for_the_shuffle(spark, sample_dir):
     raw = open_tables(spark, sample_dir).orders_raw
-    sharing, lone = screening.split_off_lone(raw, ORDERS_RAW.key, Scratch(spark))
+    repeated = screening.repeated_keys(raw, ORDERS_RAW.key, Scratch(spark))
+    sharing, lone = set_aside(raw, ORDERS_RAW.key, repeated)
     assert sharing.count() + lone.count() == raw.count()
     assert sharing.count() < raw.count() / 20
 
@@ -88,9 +116,18 @@ def test_only_rows_that_share_a_key_are_set_aside_for_the_shuffle(spark, sample_
 def test_each_cell_is_parsed_once_however_many_rules_read_it(spark, awkward_dir):
     screened = screen_orders(open_tables(spark, awkward_dir), Scratch(spark))
     parsed_cells = screened.schema["parsed"].dataType.names
-    steps = plan_of(screening.rejected(screened, ORDERS_RAW)).splitlines()
-    for_shared_keys, for_lone_rows = (step.count("RLIKE") for step in steps if "RLIKE" in step)
-    assert for_shared_keys == for_lone_rows == len(parsed_cells)
+    plan = plan_of(screening.rejected(screened, ORDERS_RAW))
+    # The plan has one branch for the rows that share a key and one for the lone rows.
+    assert {plan.count(f"RLIKE({cell}#") for cell in parsed_cells} == {2}
+
+
+@pytest.mark.parametrize("parse", [screen_ledger, screen_orders, flatten_delivery])
+def test_generated_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, parse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(parse(open_tables(session, sample_dir), Scratch(session)), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert max(sizes) < 8000
 
 
 def test_ranks_over_many_ranges_equal_a_count_of_the_better_rows(uncoalesced):
@@ -111,7 +148,8 @@ def test_more_stores_of_the_same_kind_give_the_forest_no_more_cells(spark, sampl
     examples = Scratch(spark).keep(features.examples(open_tables(spark, sample_dir).inventory))
     cells = merge_into_cells(examples)
     count, demand = cells.selectExpr("sum(examples)", "sum(examples * mean_demand)").first()
-    assert (count, round(demand)) == examples.selectExpr("count(*)", "sum(units_sold)").first()
+    rows, units = examples.selectExpr("count(*)", "sum(units_sold)").first()
+    assert (count, round(demand)) == (rows, units)
 
     doubled = merge_into_cells(examples.union(examples))
     assert_same_rows(doubled.drop("examples").collect(), cells.drop("examples").collect())

@@ -98,6 +98,7 @@ def test_a_draft_is_invisible_until_it_is_published(spark, output):
     last.publish()
     assert output.current().read("t").count() == 3
     assert output.unused_folders() == [str(first.path), str(abandoned.path)]
+    assert output.superseded_manifests() == [f"{output.path}/_published/000001.json"]
 
 
 def test_the_slower_of_two_writers_is_refused(output):
