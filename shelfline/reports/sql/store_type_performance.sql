@@ -4,6 +4,6 @@ SELECT
     ((2 * cents + sign(cents) * n) // (2 * n) * 0.01)::DECIMAL(28, 2) AS avg_inventory_value
 FROM (
     SELECT store_type, count(*) AS n, sum(1 - stockout_flag)::BIGINT AS filled,
-        (100 * sum(closing_stock * unit_cost))::BIGINT AS cents
+        (100 * sum(closing_stock * unit_cost))::HUGEINT AS cents
     FROM $listed_records GROUP BY ALL
 )
