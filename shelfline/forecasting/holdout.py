@@ -1,6 +1,7 @@
 """Testing the models on the latest weeks, which they have not seen, and choosing among them."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def run_holdout(
 
     is_training = F.col("date") <= F.lit(training_weeks[-1].date)
     fitted = fit_forest(examples.where(is_training), scratch, forest)
-    linear = linear_prediction(F.lit(fit_linear(training_weeks)))
+    linear = linear_prediction(F.lit(fit_linear(sum(week.products for week in training_weeks))))
     predicted = fitted.predict(examples.where(~is_training))
     return Holdout(split, _predictions(predicted, linear, F.col("prediction")))
 
@@ -146,9 +147,11 @@ def refit_backtest(
     """Errors per test week of a linear model refitted on all earlier weeks, and the naive ones."""
     examples = scratch.keep(features.examples(inventory))
     weeks = weekly_moments(examples, train_fraction)
+    rows_so_far = accumulate(week.examples for week in weeks)
+    products_so_far = accumulate(week.products for week in weeks)
     refits = [
-        (week.date, sum(earlier.examples for earlier in weeks[:index]), fit_linear(weeks[:index]))
-        for index, week in enumerate(weeks)
+        (week.date, rows, fit_linear(products))
+        for week, rows, products in zip(weeks[1:], rows_so_far, products_so_far)
         if week.side == TEST
     ]
     schema = "date date, train_rows bigint, weights array<double>"

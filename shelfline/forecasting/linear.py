@@ -5,7 +5,6 @@ The fit on any set of weeks is then a six-by-six solve, so a backtest can refit
 without reading the examples again.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -56,9 +55,8 @@ def weekly_moments(
     return [WeekMoments(row.date, row.side, row.examples, symmetric(row.sums)) for row in rows]
 
 
-def fit_linear(weeks: Sequence[WeekMoments]) -> list[float]:
-    """The intercept and feature weights of an unpenalised least-squares fit on these weeks."""
-    products = sum(week.products for week in weeks)
+def fit_linear(products: np.ndarray) -> list[float]:
+    """The intercept and weights of an unpenalised fit, from some weeks' summed ``products``."""
     count, sums = products[0, 0], products[0, 1:]
     # Centring subtracts nearly equal numbers, so it is done on Python's unbounded integers.
     centred = (count * products[1:, 1:] - np.outer(sums, sums)).astype(float)

@@ -163,9 +163,9 @@ class Draft(Release):
         """Add rows to a table, as one Parquet folder per ``month`` label; return them as written.
 
         The table keeps its earlier rows, except in the months that these are ``replacing``.
-        Rebalancing splits a large month over many tasks and keeps a small one in a single file.
+        Nothing is shuffled: each task writes one file for each month that it has rows of.
         """
-        by_month = frame.withColumn(_MONTH_COLUMN, month).hint("rebalance", _MONTH_COLUMN)
+        by_month = frame.withColumn(_MONTH_COLUMN, month)
         by_month.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.path}/{name}")
         written = [part for part in (self.path / name).names() if part.startswith(_MONTH_COLUMN)]
 

@@ -27,6 +27,7 @@ def test_numbers_follow_the_narrow_syntax(spark):
 
 
 def test_random_cells_are_read_as_the_syntax_says(spark):
+    # Deliberately garbled cells, made up for the test.
     chance, pieces = random.Random(2), [*"00123456789..-+ed\x01 \xa0", "0000", "99999"]
     texts = {"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(20_000)}
 

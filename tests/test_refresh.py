@@ -28,6 +28,7 @@ from tests.support import (
     record,
     store,
     tables_of,
+    week,
     write_folder,
 )
 
@@ -223,6 +224,31 @@ def test_the_export_quarantines_unsound_orders(spark, tmp_path):
     assert reasons == {"T2": "revenue_mismatch", "T3": "unknown_store"}
 
 
+def test_the_forecast_stages_publish_what_they_could_not_use(spark, tmp_path):
+    weeks_of = {
+        "S1": range(33),
+        "unlisted": range(33),
+        "stale": range(32),
+        "skipping": [*range(20), *range(21, 33)],
+    }
+    inventory = [record(n, store_id=name) for name, weeks in weeks_of.items() for n in weeks]
+    folder = write_folder(tmp_path, inventory=inventory, sales_orders=[order()])
+    run = Refresh(spark, folder, stored_facts=True)
+    run.run(refresh.FORECAST_HOLDOUT, refresh.INVENTORY_ALERTS)
+
+    holdout = run.published(refresh.FORECAST_HOLDOUT)
+    assert holdout.read("skipped_weeks").collect() == [("skipping", "P1", week(19), week(21), 14)]
+    assert holdout.read("weekly_differences").count() == len(inventory) - 1
+    sides = [(week(30), "train", 3), (week(31), "train", 3), (week(32), "test", 2)]
+    assert sorted(holdout.read("split").collect()) == sides
+    left_out = run.published(refresh.INVENTORY_ALERTS).read("pairs_left_out")
+    assert by_key(left_out, "store_id", "reason") == {
+        "unlisted": "unknown_store",
+        "stale": "stale_stock",
+        "skipping": "short_history",
+    }
+
+
 @pytest.mark.parametrize(
     ("job", "finding"),
     [
