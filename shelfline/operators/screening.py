@@ -101,7 +101,7 @@ def record_findings(
 
 
 def keep_screened(screened: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parse and judge the rows once for several uses. Accepted ones drop what typing replaces."""
+    """Parse and check the rows once for several uses. Accepted ones drop what typing replaces."""
     typed = {f.name for f in screened.schema["parsed"].dataType if f.dataType != StringType()}
     evidence = ["broken", *typed.intersection(screened.columns)]
     of_rejected = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in evidence}

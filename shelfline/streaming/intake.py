@@ -23,6 +23,7 @@ from shelfline.plans.cleaning import CLEAN_LEDGER
 from shelfline.plans.job import QUARANTINE, Job
 from shelfline.quality.ledger import examine_ledger
 from shelfline.quality.orders import examine_orders
+from shelfline.sources.publishing import Release
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
 
@@ -92,13 +93,19 @@ class _Batch:
         cells = screening.blank_missing(rows)
         self.arrived = job.draft.write_months(ARRIVALS, cells, period_label(_week()))
         self.months = months_of(self.arrived, _week())
+        self.earlier, self.earlier_months = self.arrived.limit(0), []
+        if self._previous:
+            self._find_earlier(self._previous)
 
+    def _find_earlier(self, previous: Release) -> None:
+        table, scratch = self._table, self._job.scratch
         # A ledger key names its week. An order id may be in any month, of which only ids are read.
-        searched = self.months if "week_start" in table.key else None
-        seen = self._keep(overlap(self._arrivals(searched), self.arrived, table, _week()))
+        searched = previous.read(ARRIVALS, self.months if "week_start" in table.key else None)
+        seen = overlap(searched, self.arrived, table, _week(), scratch)
         self._seen_keys = seen.select("key_hash").distinct()
         self.earlier_months = months_of(seen, "month")
-        self.earlier = self._keep(self._by_seen_keys(self._arrivals(self.earlier_months), "semi"))
+        candidates = previous.read(ARRIVALS, self.earlier_months)
+        self.earlier = scratch.keep(self._by_seen_keys(candidates, "semi"))
 
     def screen(self, examine: Callable[..., DataFrame], masters: Tables) -> DataFrame:
         """Give all rows so far of the batch's keys their verdict, and quarantine the rejected."""
@@ -118,8 +125,10 @@ class _Batch:
 
         Only the months with earlier rows are rewritten; the others are added to.
         """
-        others = self._by_seen_keys(self.stored(name, self.earlier_months, like=rows), "anti")
-        self._job.attach_months(name, others.union(rows), period_label(week), self.earlier_months)
+        if self.earlier_months:
+            stored = self.stored(name, self.earlier_months, like=rows)
+            rows = self._by_seen_keys(stored, "anti").union(rows)
+        self._job.attach_months(name, rows, period_label(week), self.earlier_months)
 
     def stored(self, name: str, months: Collection[str] | None, like: DataFrame) -> DataFrame:
         """Some months of a table as it was before this batch, with the columns of ``like``."""
@@ -127,12 +136,6 @@ class _Batch:
             return like.limit(0)
         return self._previous.read(name, months).select(*like.columns)
 
-    def _arrivals(self, months: Collection[str] | None) -> DataFrame:
-        return self.stored(ARRIVALS, months, like=self.arrived)
-
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        return self._job.scratch.keep(frame) if self._previous else frame
-
     def _by_seen_keys(self, rows: DataFrame, how: str) -> DataFrame:
         as_delivered = [F.col(name).cast("string") for name in self._table.key]
         hashed = rows.select("*", key_hash(as_delivered))
