@@ -1,36 +1,79 @@
 """Joins that hold up when one store or product has a large part of the rows.
 
-This is the only module that broadcasts, and it does so only after checking the size.
+A table is broadcast only after its size is checked, or if a setting bounds its number of rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
+from shelfline.functions.names import column, unused_name
 from shelfline.operators.sizing import is_small
+from shelfline.session import literal_frame, shuffle_partitions
 
-_SALTS = 32
+# A busy key is cut into pieces well below a partition's fair share, as several may meet in one.
+_PIECES_PER_PARTITION = 16
+_MIN_PIECE_ROWS = 100
+_SALT_TYPES = (StringType, NumericType, DateType, TimestampType)
 
 
 def join_lookups(rows: DataFrame, *lookups: DataFrame, how: str = "inner") -> DataFrame:
     """Join tables that, like the masters, have one row per value of their first column.
 
-    A small lookup is broadcast. With a large one the key is salted, so that the rows of a busy key
-    go to many tasks, which adaptive execution can split further. The salt is the number of a row's
-    input partition: unlike a random one, it is the same when a lost task is run again.
+    A small lookup is broadcast. For a large one the rows' keys are counted at once, and only the
+    busy keys are salted, so the lookup grows by a few rows per shuffle partition at most.
     """
     for lookup in lookups:
-        key = lookup.columns[0]
-        if is_small(lookup):
-            rows = rows.join(F.broadcast(lookup), key, how)
-        else:
-            salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-            copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-            rows = salted.join(copies, [key, "_salt"], how).drop("_salt")
+        plain = is_small(lookup) or rows.isStreaming
+        busy = [] if plain else _busy_keys(rows, lookup.columns[0])
+        rows = _salted_join(rows, lookup, busy, how) if busy else label_sums(rows, lookup, how=how)
     return rows
 
 
+def label_sums(sums: DataFrame, *lookups: DataFrame, how: str = "inner") -> DataFrame:
+    """``join_lookups`` for rows that are already added up, among which no key is busy."""
+    for lookup in lookups:
+        hinted = F.broadcast(lookup) if is_small(lookup) else lookup
+        sums = sums.join(hinted, lookup.columns[0], how)
+    return sums
+
+
+def _busy_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The hash of each key that is too frequent for one task, and the pieces to cut it into."""
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key_hash([key])).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(pieces + 1))
+    piece_rows = max(_MIN_PIECE_ROWS, largest.pop(None, 0) / pieces)
+    return [(hashed, math.ceil(n / piece_rows)) for hashed, n in largest.items() if n > piece_rows]
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, busy: Sequence[tuple[int, int]], how: str
+) -> DataFrame:
+    """Join with one copy of a busy key's lookup row for each piece of that key.
+
+    A row's piece follows from its content and input partition: unlike a random one, it is the same
+    when a lost task is run again.
+    """
+    spark, key = rows.sparkSession, lookup.columns[0]
+    own_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    hashed, salt = (unused_name(name, rows, lookup) for name in ("_busy_key", "_salt"))
+
+    def with_salt(frame: DataFrame, numbers: Sequence[tuple[int, int]], value: Column) -> DataFrame:
+        listed = F.broadcast(literal_frame(spark, numbers, f"{hashed} bigint, {salt} bigint"))
+        salted = frame.join(listed, own_hash == F.col(hashed), "left").drop(hashed)
+        return salted.withColumn(salt, F.coalesce(value, F.lit(0)))
+
+    content = (column(f.name) for f in rows.schema if isinstance(f.dataType, _SALT_TYPES))
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col(salt))
+    every_piece = [(busy_key, number) for busy_key, pieces in busy for number in range(pieces)]
+    copies = with_salt(lookup, every_piece, F.col(salt))
+    return with_salt(rows, busy, piece).join(copies, [key, salt], how).drop(salt)
+
+
 def look_up(rows: DataFrame, master: DataFrame, entity: str, *attributes: str) -> DataFrame:
     """Left-join a master by ``ENTITY_id``, keeping rows whose id is null or unlisted.
 

@@ -38,6 +38,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class ActionPool:
     """Submits independent Spark actions side by side, so small ones don't leave the cluster idle.
 

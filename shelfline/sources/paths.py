@@ -39,10 +39,13 @@ class StoragePath:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a new file; fails if one is already there."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def create_text(self, text: str) -> None:
+        self.create(text.encode())
 
     def move_to(self, target: StoragePath) -> None:
         """Rename; never onto something that exists."""

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ShelflineError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -56,14 +56,26 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(uncoalesc
     assert largest_share(joined, F.spark_partition_id()) < 0.25
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_hot_key_is_spread_even_if_one_task_reads_all_of_it(uncoalesced, hot):
+    rows = uncoalesced.range(0, ROWS, 1, 1).selectExpr("id", f"if(id % 2 = 0, {hot}, id) AS key")
+    lookup = uncoalesced.range(ROWS).selectExpr("int(id) AS key", "id + 1 AS following")
+    joined = join_lookups(rows, lookup, how="left")
+    assert joined.where("following <=> key + 1").count() == joined.count() == ROWS
+    assert largest_share(joined, F.spark_partition_id()) < 0.25
+    assert "Generate" not in plan_of(joined)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_join(spark, at_scale, how):
     def joined(session):
-        rows = literal_frame(session, [("a",), ("a",), ("b",), (None,)], "key string")
-        lookup = literal_frame(session, [("a", 1), ("c", 2), (None, 3)], "key string, n int")
+        keys = ["a", "a", "b", None] * 150 + ["d", "e"]
+        rows = literal_frame(session, list(zip(keys, range(999))), "key string, _salt int")
+        listed = [("a", 1), ("c", 2), (None, 3), ("d", 4)]
+        lookup = literal_frame(session, listed, "key string, n int")
         return join_lookups(rows.repartition(3), lookup, how=how)
 
-    assert "Broadcast" in plan_of(joined(spark)) and "Broadcast" not in plan_of(joined(at_scale))
+    assert "_busy_key" in plan_of(joined(at_scale)) and "_busy_key" not in plan_of(joined(spark))
     assert_same_rows(joined(at_scale).collect(), joined(spark).collect())
 
 
