@@ -81,7 +81,7 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in file["added_tokens"]}
         spelled_out = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(spelled_out) or '(?!)'})").split
-        self._spellings = {number: token for token, number in (model["vocab"] | self._special).items()}
+        self._spellings = {n: token for token, n in (model["vocab"] | self._special).items()}
         self._has_decoder = file["decoder"] is not None
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
@@ -126,7 +126,7 @@ class Codec:
                 return [self._special[part]]
             return [token for word in words[part] for token in ids[word]]
 
-        return pa.array([[token for part in parts for token in ids_of(part)] for parts in parted], _IDS)
+        return pa.array([list(chain(*map(ids_of, parts))) for parts in parted], _IDS)
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]
@@ -157,13 +157,14 @@ class Codec:
 
 
 def _require_supported(file: dict) -> None:
-    model, splitter = file["model"], file["pre_tokenizer"] or {}
+    model, decoder, splitter = file["model"], file["decoder"], file["pre_tokenizer"] or {}
+    *_, last_splitter = splitter.get("pretokenizers", [splitter])
     options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     matching = ("single_word", "lstrip", "rstrip", "normalized")
     needs = {
         "a plain BPE model": model["type"] == "BPE" and not any(map(model.get, options)),
-        "byte-level symbols": splitter.get("pretokenizers", [splitter])[-1].get("type") == "ByteLevel",
-        "a byte-level decoder or none": not file["decoder"] or file["decoder"]["type"] == "ByteLevel",
+        "byte-level symbols": last_splitter.get("type") == "ByteLevel",
+        "a byte-level decoder or none": not decoder or decoder["type"] == "ByteLevel",
         "special tokens that match literally and hold no white space": not any(
             any(map(token.get, matching)) or re.search(r"\s", token["content"])
             for token in file["added_tokens"]

@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents, by SimHash over item-sized windows.
 
-Texts are lower-cased and stripped of punctuation, and read as overlapping *shingles* of a few words.
-A shingle weighs as many bytes as its words have, so a string of function words counts for little.
+Texts are lower-cased and stripped of punctuation, and read as overlapping *shingles* of a few
+words. A shingle weighs as many bytes as its words have, so a string of function words counts for
+little.
 
 1. For every size that an item has, each window of that size gets a weighted SimHash. A window is
    skipped if too little of its weight occurs anywhere in the benchmark for it to pass step 3, which
@@ -43,8 +44,8 @@ _CANDIDATES_AT_ONCE = 2**21
 class OverlapSettings:
     """A window matches an item within ``radius`` bits and from ``min_similarity`` up.
 
-    At a similarity of 0.8 fingerprints differ in about 10 bits, and in more than 15 three times in a
-    hundred. The index's ``blocks`` and the benchmark's ``shard_bytes`` change no result.
+    At a similarity of 0.8 fingerprints differ in about 10 bits, and in more than 15 three times in
+    a hundred. The index's ``blocks`` and the benchmark's ``shard_bytes`` change no result.
     """
 
     shingle_words: int = 5
@@ -55,7 +56,7 @@ class OverlapSettings:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("a shingle needs a word, and the similarity must be above 0 and up to 1")
+            raise ValueError("a shingle needs a word, and the similarity must be in (0, 1]")
         if self.blocks not in (4, 8, 16, 32) or not 0 <= self.radius <= HASH_BITS:
             raise ValueError(f"use 4, 8, 16 or 32 blocks and a radius from 0 to {HASH_BITS}")
 
@@ -80,7 +81,8 @@ class Shingles(NamedTuple):
         """The bits that over half of each window's weight votes for."""
         first = starts.min()
         hashes, weights = self.between(first, ends.max())
-        votes = running_total(np.where(arrays.unpack_bits(hashes), weights[:, None], -weights[:, None]))
+        signs = 2 * arrays.unpack_bits(hashes).view(np.int8) - 1
+        votes = running_total(signs * weights[:, None])
         return arrays.pack_bits(votes[ends - first] > votes[starts - first])
 
     def similarity(self, other: "Shingles") -> float:
@@ -107,8 +109,8 @@ def shingle(texts: pa.Array, size: int) -> tuple[Shingles, np.ndarray]:
 class HammingIndex:
     """Multi-index hashing: finds all fingerprints of a given size class within the radius.
 
-    If two fingerprints differ in at most ``radius`` bits, one of their ``blocks`` differs in at most
-    ``radius // blocks``. Each entry is filed under every such variant of each of its blocks.
+    If two fingerprints differ in at most ``radius`` bits, one of their ``blocks`` differs in at
+    most ``radius // blocks``. Each entry is filed under every such variant of each of its blocks.
     """
 
     def __init__(self, prints: np.ndarray, classes: np.ndarray, settings: OverlapSettings):
@@ -132,7 +134,8 @@ class HammingIndex:
             keys = self._keys(prints[part], classes[part]).ravel()
             asked, places = expand_ranges(*np.searchsorted(self._filed, [keys, keys + 1]))
             probes, entries = asked // blocks + part.start, self._entries[places]
-            near = arrays.bit_distance(prints[probes], self._prints[entries]) <= self._settings.radius
+            distances = arrays.bit_distance(prints[probes], self._prints[entries])
+            near = distances <= self._settings.radius
             yield from sorted(set(zip(probes[near].tolist(), entries[near].tolist())))
 
 
@@ -209,7 +212,7 @@ def find_contamination(
     item_text_col: str = "text",
     output_col: str = "matches",
 ) -> DataFrame:
-    """Add ``matches``: for each item in the text its ``item_id``, ``start``, ``end``, ``similarity``.
+    """Add ``matches``: the ``item_id``, ``start``, ``end`` and ``similarity`` of each item found.
 
     The range is that of the item's best window, or the first such, in words without punctuation and
     half-open. The list is sorted by item. Null texts, and texts or items shorter than a shingle,
@@ -219,7 +222,8 @@ def find_contamination(
     items = benchmark.select(column(item_col), text_of(item_text_col)).toDF("id", "text").distinct()
     match = f"struct<item_id:{items.dtypes[0][1]}, start:int, end:int, similarity:double>"
     # In the index an item takes up to 20 times its text, and 12 bytes for each variant of a block.
-    footprint = 20 * F.octet_length("text").cast("bigint") + 12 * settings.blocks * len(settings.flips)
+    variants = settings.blocks * len(settings.flips)
+    footprint = 20 * F.octet_length("text").cast("bigint") + 12 * variants
     shards = math.ceil((items.agg(F.sum(footprint)).first()[0] or 1) / settings.shard_bytes)
 
     def search(rows: DataFrame, shard: int) -> DataFrame:

@@ -24,7 +24,7 @@ def labelled_sample(
     Labels that are null or not from 0 to ``classes - 1`` are ignored. Several labels of one id give
     their rounded mean; of several texts with one id, the greatest stands for it.
     """
-    given = labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
+    given = labels.select(column(id_col), column(label_col).try_cast("int")).toDF("id", "label")
     chosen = (
         given.where(F.col("label").between(0, classes - 1))
         .groupBy("id")

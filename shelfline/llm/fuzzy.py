@@ -99,7 +99,8 @@ class LexiconTrie:
 def _step(states: np.ndarray, equal: np.ndarray) -> np.ndarray:
     """Read a letter, given the places at which the word has it.
 
-    The first rows are the bit sets by edits; the others mark swaps that wait for their second letter.
+    The first rows are the bit sets by edits; the others mark swaps that wait for their second
+    letter.
     """
     reached, swapping = states[: MAX_EDITS + 1], states[MAX_EDITS + 1 :]
     following = [(reached[0] << 1) & equal]

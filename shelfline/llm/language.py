@@ -188,7 +188,9 @@ def _count(labels: pa.Array, texts: pa.Array, order: int) -> Iterator[Columns]:
             yield pa.repeat(language, real.sum()), distinct[real], counts[real]
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, its ``lang_score`` and the text's ``bits_per_byte`` in that language.
 
     The score is the language's posterior under equal priors; a tie goes to the first name. A text

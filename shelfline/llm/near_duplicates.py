@@ -136,8 +136,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def _groups(prints: DataFrame, settings: SimHashSettings, scratch: Scratch) -> DataFrame:
     """Each ``fingerprint`` in a component of several rows, with its ``first`` row and ``size``."""
     order = F.struct(F.isnull("document.id").alias("no_id"), "document")
-    classes = prints.groupBy("fingerprint").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    classes = scratch.keep(classes)
+    first, copies = F.min(order).alias("first"), F.count("*").alias("n")
+    classes = scratch.keep(prints.groupBy("fingerprint").agg(first, copies))
     links = link_fingerprints(classes.select("fingerprint"), settings, scratch)
     roots = connected_components(links, scratch, settings.block_links).toDF("fingerprint", "root")
 
@@ -146,11 +146,14 @@ def _groups(prints: DataFrame, settings: SimHashSettings, scratch: Scratch) -> D
     components = members.groupBy("root").agg(
         F.min("first")["document"].alias("first"), F.sum("n").alias("size")
     )
-    return join_lookups(members.select("fingerprint", "root"), scratch.keep(components)).drop("root")
+    described = join_lookups(members.select("fingerprint", "root"), scratch.keep(components))
+    return described.drop("root")
 
 
-def link_fingerprints(distinct: DataFrame, settings: SimHashSettings, scratch: Scratch) -> DataFrame:
-    """Links ``a``-``b`` that connect distinct values of ``fingerprint`` just as all near pairs do."""
+def link_fingerprints(
+    distinct: DataFrame, settings: SimHashSettings, scratch: Scratch
+) -> DataFrame:
+    """Links ``a``-``b`` that connect the distinct fingerprints just as all near pairs would."""
     trees = scratch.keep(_shard_trees(distinct, settings, scratch))
     probes = F.col("members").alias("probes")
     crowded = trees.where("place.parts > 1")

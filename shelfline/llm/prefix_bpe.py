@@ -82,7 +82,7 @@ class PrefixEncoder:
         return tokens[::-1]
 
     def _tokens_ending(self, tail: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The end of ``tail + symbol`` that a later token may begin in, and the tokens ending it."""
+        """The end of ``tail + symbol`` in which a later token may begin, and its last tokens."""
         suffixes = [tail[start:] + symbol for start in range(len(tail) + 1)]
         tokens = [self._ids.get(suffix) for suffix in suffixes[:-1]]
         usable = [t for t in tokens if t in self._origins and t not in self._unreachable]

@@ -1,8 +1,8 @@
 """Grading text quality by ordinal regression with a cumulative logistic link.
 
 All grades share one weight per hashed feature. Their sum places a text on a line, which ordered
-thresholds cut into grades: ``P(grade > g) = sigmoid(place - thresholds[g])``. That gives an expected
-grade to rank by, and a tail probability to select by.
+thresholds cut into grades: ``P(grade > g) = sigmoid(place - thresholds[g])``. That gives an
+expected grade to rank by, and a tail probability to select by.
 
 The features are a text's words, the shapes of its words, and whether a pair of words is new or has
 occurred before in it. Each has the square root of its share of the words as its value.
@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfline.llm import arrays
 from shelfline.llm.arrays import sigmoid
@@ -71,14 +70,14 @@ class QualityModel:
         grades, places = grades.to_numpy(), self.places(buckets, values)
         edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
         low, high = edges[grades] - places, edges[grades + 1] - places
-        # sigmoid(high) - sigmoid(low) = sigmoid(high) * sigmoid(-low) * width, without cancellation.
+        # sigmoid(high) - sigmoid(low) = sigmoid(high) * sigmoid(-low) * width, which is stable.
         width = -np.expm1(low - high)
         loss = np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(width)
         by_low, by_high = sigmoid(low) + 1 / width - 1, 1 - 1 / width - sigmoid(-high)
 
         by_place = (sigmoid(-high) - sigmoid(low))[pc.list_parent_indices(buckets)]
         by_weight = np.bincount(buckets.flatten(), by_place * values.flatten(), len(self.weights))
-        by_edge = np.bincount(grades, by_low, len(edges)) + np.bincount(grades + 1, by_high, len(edges))
+        by_edge = np.bincount(np.append(grades, grades + 1), np.append(by_low, by_high), len(edges))
         return np.concatenate([[loss.sum()], by_weight, by_edge[1:-1]])
 
 
@@ -102,7 +101,8 @@ def hashed_features(texts: pa.Array, buckets: int) -> tuple[pa.ListArray, pa.Lis
     keys, counts = np.unique(owners * buckets + features, return_counts=True)
     rows, found = np.divmod(keys, buckets)
     values = np.sqrt(counts / words.counts[rows]).astype(np.float32)
-    return tuple(arrays.as_lists(part, rows, len(texts)) for part in (found.astype(np.int32), values))
+    by_text = partial(arrays.as_lists, owners=rows, count=len(texts))
+    return by_text(found.astype(np.int32)), by_text(values)
 
 
 def fit_quality(
@@ -143,7 +143,8 @@ def fit_quality(
             return loss + pull @ model.weights / 2, np.append(by_weight + pull, by_gap)
 
         start = np.zeros(buckets + grades - 1)
-        return _as_model(minimize(evaluate, start, settings.max_passes, settings.tolerance), buckets)
+        best = minimize(evaluate, start, settings.max_passes, settings.tolerance)
+    return _as_model(best, buckets)
 
 
 def _as_model(point: np.ndarray, buckets: int) -> QualityModel:
@@ -156,7 +157,9 @@ def _examples(texts: pa.Array, grades: pa.Array, buckets: int) -> Iterator[Colum
     yield grades, *hashed_features(texts, buckets)
 
 
-def _task_gradient(model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_gradient(
+    model: QualityModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(1 + len(model.weights) + len(model.thresholds))
     for batch in batches:
         sums += model.loss_and_gradient(*batch.columns)

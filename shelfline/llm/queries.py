@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of Parquet tables, each to the whole of its table.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id,
+embedding).
 """
 
 import os
@@ -68,13 +69,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.expr("array_join(token_ids::array<string>, ' ')"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -117,7 +120,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataF
         entries, sharding.ShardSettings(shards), F.col("size"), F.col("text_hash"), F.col("doc_id")
     )
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
@@ -135,7 +138,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    ratings = labels.selectExpr("doc_id", "CASE quality WHEN 0 THEN 0 WHEN 1 THEN 2 - toxic END grade")
+    grade = F.expr("CASE quality WHEN 0 THEN 0 WHEN 1 THEN 2 - toxic END")
+    ratings = labels.withColumn("grade", grade)
     graded = quality.grade_quality(docs, quality.fit_quality(docs, ratings, grades=3), min_grade=1)
     return graded.select(
         "doc_id",
@@ -150,4 +154,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages that an earlier one has, and digest what is left."""
     spaced = F.trim(F.regexp_replace(text_of("text"), r"[\t-\r ]{2,}|[\t-\r]", " "))
     trimmed = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)

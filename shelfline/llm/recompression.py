@@ -2,8 +2,8 @@
 
 Each level first replaces every run of one symbol by a new symbol. It then divides the symbols into
 left and right ones and replaces every left-right pair by a new symbol. A new symbol is named by a
-hash of its parts, and a symbol's side is a hash of its name and the level. All tasks therefore agree
-on the names without exchanging a dictionary, which would shuffle the corpus once per level.
+hash of its parts, and a symbol's side is a hash of its name and the level. All tasks therefore
+agree on the names without exchanging a dictionary, which would shuffle the corpus once per level.
 
 The *core* of a window is what remains when, at each step, the symbols at its ends that could merge
 with something outside are given up. The core depends on the window's own words alone.
@@ -64,7 +64,7 @@ def _replace_runs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
 
 
 def _replace_pairs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-    """Like ``_replace_runs``. A left symbol never merges to its left, nor a right one to its right."""
+    """Like ``_replace_runs``. Nothing merges into a left symbol's left or a right one's right."""
     hashed = scramble(symbols, level)
     is_left = hashed.view(np.int64) < 0
     opens, closes = np.append(is_left, True), np.append(True, ~is_left)

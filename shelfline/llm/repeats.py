@@ -1,8 +1,8 @@
 """Removing long passages that an earlier document already has, found by recompression.
 
 Equal windows of words have the same *anchor*, a high-level symbol of their ``recompression``. A
-*stretch* is a series of neighbouring windows with one anchor, so the corpus is shuffled as one short
-row per stretch rather than one per word.
+*stretch* is a series of neighbouring windows with one anchor, so the corpus is shuffled as one
+short row per stretch rather than one per word.
 
 1. Only anchors that several documents share can belong to a repeat.
 2. A stretch whose words an earlier document has under the same anchor is repeated as a whole. This
@@ -58,9 +58,11 @@ def remove_repeats(
         repeated = _by_document(_repeated_windows(texts, window, scratch))
         repeated = Scratch(docs.sparkSession).keep(repeated.toDF(key, windows))
 
-    marked = join_lookups(docs.withColumn(key, document_key(id_col, text_col)), repeated, how="left")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    marked = join_lookups(keyed, repeated, how="left")
     trim = partial(_trim, window=window)
-    trimmed = add_columns(marked, f"{kept} string, {_TRIMMED}", trim, text_of(text_col), F.col(windows))
+    schema = f"{kept} string, {_TRIMMED}"
+    trimmed = add_columns(marked, schema, trim, text_of(text_col), F.col(windows))
     return trimmed.withColumn(text_col, F.coalesce(kept, column(text_col))).drop(key, windows, kept)
 
 
@@ -97,7 +99,7 @@ def _mark_repeated(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
-    """Each document's ``windows``: the ``starts`` and ``ends`` of its ranges, joined where they touch."""
+    """Each document's ``windows``: the ``starts`` and ``ends`` of its ranges, run together."""
     starts, ends = F.collect_set("start"), F.collect_set("end")
     windows = F.struct(
         F.sort_array(F.array_except(starts, ends)).alias("starts"),

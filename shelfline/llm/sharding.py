@@ -2,11 +2,12 @@
 
 Every row gets a *key* of hex digits: the hash of its group, then that of its id, then that of its
 place in the input. A shard is a range of keys. To find the ranges, Spark counts the exact bytes
-between evenly spaced probes; each interval that still holds a wanted boundary is probed more finely,
-until a probe is close enough. The rows are then exchanged once.
+between evenly spaced probes; each interval that still holds a wanted boundary is probed more
+finely, until a probe is close enough. The rows are then exchanged once.
 
 A shard may be far too large for one task, so the same search cuts it into *pieces*. The counts also
-say how many rows lie before each piece, which numbers a shard's rows without bringing them together.
+say how many rows lie before each piece, which numbers a shard's rows without bringing them
+together.
 """
 
 import math
@@ -100,11 +101,12 @@ def assign_shards(
     Nulls form a group, and an id, like any other value. A size that is null or below 1 counts as 1.
     Repeated rows get different slots. With very few or very large rows a shard may stay empty.
     """
-    key, weight, piece, first = (unused_name(n, rows) for n in ("_key", "_bytes", "_piece", "_first"))
+    key, weight, piece = (unused_name(name, rows) for name in ("_key", "_bytes", "_piece"))
     sources = (group, identifier, F.monotonically_increasing_id())
     parts = (F.xxhash64(F.lit(settings.seed), c).alias(n) for n, c in zip(_KEY_PARTS, sources))
     # Once written down, a row's place is the same in every pass and for a task that is run again.
-    keyed = rows.withColumns({key: F.struct(*parts), weight: F.greatest(size.cast("bigint"), F.lit(1))})
+    counted = F.greatest(size.cast("bigint"), F.lit(1))
+    keyed = rows.withColumns({key: F.struct(*parts), weight: counted})
     keyed = Scratch(rows.sparkSession).keep(keyed)
 
     sizes = keyed.select(F.col(key).alias("key"), F.col(weight).alias("bytes"))
@@ -125,9 +127,8 @@ def assign_shards(
     position = F.row_number().over(Window.partitionBy(piece).orderBy(_hex(F.col(key))))
     return (
         placed.repartitionById(len(cuts), F.col(piece))
-        .withColumn(first, slots[F.col(piece)])
-        .withColumns({"shard": shards[F.col(piece)], "slot": F.col(first) + position - 1})
-        .drop(key, weight, piece, first)
+        .withColumns({"shard": shards[F.col(piece)], "slot": slots[F.col(piece)] + position - 1})
+        .drop(key, weight, piece)
     )
 
 
@@ -189,7 +190,7 @@ def _histogram(sizes: DataFrame, intervals: Collection[_Bucket]) -> list[_Bucket
 
     digits, parts = _hex(F.col("key")), [F.col("key")[part] for part in _KEY_PARTS]
     # The digits in which a bucket's keys agree are those in which their AND and their OR agree.
-    merged = (F.concat(*(_digits(merge(part)) for part in parts)) for merge in (F.bit_and, F.bit_or))
+    merged = (F.concat(*map(_digits, map(merge, parts))) for merge in (F.bit_and, F.bit_or))
     counts = (
         sizes.where(F.left(digits, F.lit(known)).isin(list(starts)))
         .groupBy(F.left(digits, F.lit(depth)))

@@ -1,13 +1,13 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold of Cao and Wang.
 
-The components are cut into ``lists`` ranges. Each range gives a query one list of partial scores over
-all candidates, and a score is the sum of its partial scores. The lists stay in the tasks:
+The components are cut into ``lists`` ranges. Each range gives a query one list of partial scores
+over all candidates, and a score is the sum of its partial scores. The lists stay in the tasks:
 
 1. Every task nominates the heads of its part of each list. The k-th best of the nominees' scores is
    a *bar* that the result is sure to reach.
 2. The bar is broadcast. Whatever reaches it has at least a ``lists``-th of it in some list, so only
-   the entries above that cutoff are collected. Candidates seen in all lists raise the bar, and those
-   go that could not reach it even with every unseen entry just below the cutoff.
+   the entries above that cutoff are collected. Candidates seen in all lists raise the bar, and
+   those go that could not reach it even with every unseen entry just below the cutoff.
 3. The scores of the remaining candidates are completed from their vectors, and the best are ranked.
 """
 
@@ -41,7 +41,7 @@ _RESULT = ("query_id", "rank", "id", "score")
 
 @dataclass(frozen=True)
 class _Queries:
-    """A block of queries. A result scores above ``bars``, or equals it with an id to ``bar_ids``."""
+    """A block of queries. A result beats its query's bar, or ties with an id to ``bar_ids``."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -98,7 +98,8 @@ def exact_top_k(
         asked, pool = scratch.keep_all(_usable(queries, id_col, vector_col), pool)
 
         sizes = ("count_if(row IS NULL)", "max(size(vector))", "max(squared_length)")
-        count, width, longest = (size or 0 for size in stack([asked, pool]).selectExpr(*sizes).first())
+        found_sizes = stack([asked, pool]).selectExpr(*sizes).first()
+        count, width, longest = (size or 0 for size in found_sizes)
         number = np.float64 if longest < _MAX_SQUARED_LENGTH_AS_DOUBLE else np.int64
         blocks = max(1, math.ceil(8 * (width + 3) * count / block_bytes))
         found = []
@@ -124,7 +125,7 @@ def _matrix(vectors: pa.ListArray, width: int, number: np.dtype) -> np.ndarray:
 
 
 def _search(queries: _Queries, pool: DataFrame, k: int, kept: Scratch) -> DataFrame:
-    """The three phases for one block. ``query`` is a place in the block, and ``row`` a candidate."""
+    """The three phases for one block. ``query`` is a place in it, and ``row`` a candidate."""
     context, pool = pool.sparkSession.sparkContext, pool.select("row", "id", "vector")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
 
@@ -141,10 +142,11 @@ def _search(queries: _Queries, pool: DataFrame, k: int, kept: Scratch) -> DataFr
     shared = context.broadcast(replace(queries, bars=bars, bar_ids=bar_ids))
     schema = "query int, row bigint, id bigint, needed bigint, cutoff bigint, entry bigint"
     unseen = queries.lists - F.count("*")
+    at_most = F.sum("entry") + unseen * (F.col("cutoff") - 1)
     seen = (
         flat_map(pool, schema, partial(_entries_above_cutoff, shared))
         .groupBy("query", "row", "id", "needed", "cutoff")
-        .agg(unseen.alias("unseen"), (F.sum("entry") + unseen * (F.col("cutoff") - 1)).alias("score"))
+        .agg(unseen.alias("unseen"), at_most.alias("score"))
     )
     with Scratch(pool.sparkSession) as scratch:
         hopeful = scratch.keep(seen.where("score >= needed").drop("needed", "cutoff"))
@@ -155,7 +157,8 @@ def _search(queries: _Queries, pool: DataFrame, k: int, kept: Scratch) -> DataFr
         wanted = remaining.groupBy("row").agg(F.collect_list("query").alias("queries"))
         lookups = pool.join(wanted, "row").select("id", "vector", "queries")
         schema = "query int, query_id bigint, id bigint, score bigint"
-        found = kept.keep(best(flat_map(lookups, schema, partial(_resolve, shared))).select(*_RESULT))
+        scored = flat_map(lookups, schema, partial(_resolve, shared))
+        found = kept.keep(best(scored).select(*_RESULT))
     shared.destroy()
     return found
 

@@ -1,10 +1,11 @@
 """Toxicity by a learned lexicon, matched through misspellings and weighed by its context.
 
-1. Spark counts in how many toxic and clean examples each word occurs. Words that mark the toxic ones
-   become weighted *terms*; words that clean ones use are *innocent*, and never read as misspellings.
+1. Spark counts in how many toxic and clean examples each word occurs. Words that mark the toxic
+   ones become weighted *terms*; words that clean ones use are *innocent*, and never read as
+   misspellings.
 2. Every other word is matched against the terms by ``LexiconTrie``.
-3. The words around a hit scale its weight: down inside quotation marks or beside a word that reports
-   speech, and up beside a word that addresses the reader.
+3. The words around a hit scale its weight: down inside quotation marks or beside a word that
+   reports speech, and up beside a word that addresses the reader.
 4. A logistic curve turns the amount and density of this evidence into a score. It is fitted on
    examples scored by lexicons that have not seen them.
 """
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import as_bytes, as_lists, hash_all, running_total, scramble, sigmoid
+from shelfline.llm.arrays import as_bytes, as_lists, hash_all, scramble, sigmoid
 from shelfline.llm.batches import Columns, add_columns, flat_map, text_of
 from shelfline.llm.examples import labelled_sample
 from shelfline.llm.fuzzy import MAX_EDITS, MAX_TERM_LETTERS, LexiconTrie
@@ -152,7 +153,8 @@ class Lexicon:
             return np.isfinite(nearest(is_cue, context.window)).any(axis=0)
 
         opens, closes = (
-            pc.match_substring_regex(words.vocabulary, mark) for mark in (_OPENS_QUOTE, _CLOSES_QUOTE)
+            pc.match_substring_regex(words.vocabulary, mark)
+            for mark in (_OPENS_QUOTE, _CLOSES_QUOTE)
         )
         opened, reopens = nearest(opens, context.quote_reach, ahead=1)
         closed_since, will_close = nearest(closes, context.quote_reach, back=1)
@@ -164,7 +166,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A ``lexicon`` and the logistic ``curve`` over its evidence. A hand-made lexicon needs no fit."""
+    """A ``lexicon``, learned or hand-made, and the logistic ``curve`` over its evidence."""
 
     lexicon: Lexicon
     curve: tuple[float, ...] = tuple(_PRIOR_CURVE)
@@ -184,7 +186,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
         return sigmoid((evidence * shared.value.curve).sum(axis=1)), hits
 
     hit = "position:int, word:string, term:string, edits:int, context:double, weight:double"
-    return add_columns(docs, f"toxicity double, hits array<struct<{hit}>>", score, text_of(text_col))
+    schema = f"toxicity double, hits array<struct<{hit}>>"
+    return add_columns(docs, schema, score, text_of(text_col))
 
 
 def fit_toxicity(
@@ -206,7 +209,9 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        sample = labelled_sample(docs, labels, label_col, 2, max_examples, scratch, id_col, text_col)
+        sample = labelled_sample(
+            docs, labels, label_col, 2, max_examples, scratch, id_col, text_col
+        )
         examples = _weigh_by_family(sample, scratch)
         schema = "word string, cell int, examples double"
         counted = flat_map(examples, schema, _count_words)
@@ -219,7 +224,7 @@ def fit_toxicity(
             seeds = dict.fromkeys(map(str.lower, seed_terms), 1.0)
             return Lexicon(terms | seeds, words[clean >= _MIN_INNOCENT_EXAMPLES], context)
 
-        shared = spark.sparkContext.broadcast([lexicon(others) for others in ~np.eye(_FOLDS, dtype=bool)])
+        shared = spark.sparkContext.broadcast(list(map(lexicon, ~np.eye(_FOLDS, dtype=bool))))
         schema = "label double, share double, amount double, density double"
         unseen = flat_map(examples, schema, partial(_evidence_out_of_fold, shared)).toArrow()
         shared.destroy()
@@ -263,7 +268,7 @@ def _count_words(
 def _telling_words(
     counted: DataFrame, max_terms: int, max_innocent: int, scratch: Scratch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The likeliest terms and commonest words, their counts by fold and label, and all words' sum."""
+    """The likeliest terms and commonest words, their counts by fold and label, and the totals."""
     cells = [f"cell_{number}" for number in range(2 * _FOLDS)]
     # Sums of decimals do not depend on the order of the rows.
     examples = F.col("examples").cast("decimal(18,6)")
@@ -284,7 +289,7 @@ def _telling_words(
 def _term_weights(
     toxic: np.ndarray, clean: np.ndarray, all_clean: float, all_toxic: float
 ) -> np.ndarray:
-    """A word's toxic share, times the belief that its counts are no accident; 0 if that is slight."""
+    """A word's toxic share times the belief that it is no accident, or 0 if that is slight."""
     chance = (all_toxic + 1) / (all_toxic + all_clean + 2)
     share = (toxic + 0.01) / (toxic + clean + 0.02)
     surprise = toxic * np.log(share / chance) + clean * np.log((1 - share) / (1 - chance))
@@ -306,7 +311,7 @@ def _evidence_out_of_fold(
 
 
 def _fit_curve(labels: np.ndarray, shares: np.ndarray, *evidence: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression, drawn to the prior curve, by steps under the loss's largest curvature."""
+    """Logistic regression drawn to the prior curve, by steps for the loss's largest curvature."""
     inputs = np.column_stack([np.ones(len(labels)), *evidence])
     curvature = inputs.T @ (inputs * shares[:, None]) / 4 + np.eye(len(_PRIOR_CURVE))
     curve = _PRIOR_CURVE.copy()

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by lists of hosts and path prefixes, in DataFrame functions only.
 
 A URL is expanded into *expressions*: every suffix of its host joined with every prefix of its path
-that a rule could equal. Expressions meet the rules in an equi-join on a short prefix of their SHA-256
-digests. The few that meet are confirmed on the whole digest, and the longest rule wins.
+that a rule could equal. Expressions meet the rules in an equi-join on a short prefix of their
+SHA-256 digests. The few that meet are confirmed on the whole digest, and the longest rule wins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -100,7 +100,8 @@ def _best_rules(expressions: DataFrame, rules: DataFrame, scratch: Scratch) -> D
         rule.alias("rule"),
     )
     distinct = rules.groupBy("prefix", "digest").agg(F.max(by_precedence).alias("claim"))
-    buckets = distinct.groupBy("prefix").agg(F.collect_list(F.struct("digest", "claim")).alias("rules"))
+    entries = F.collect_list(F.struct("digest", "claim")).alias("rules")
+    buckets = distinct.groupBy("prefix").agg(entries)
     met = join_lookups(expressions.select("site", "prefix", "digest"), scratch.keep(buckets))
     confirmed = met.withColumn("listed", F.explode("rules")).where("listed.digest = digest")
     return confirmed.groupBy("site").agg(F.max("listed.claim"))

@@ -11,7 +11,7 @@ from shelfline.llm.arrays import running_total
 
 @dataclass(frozen=True)
 class Words:
-    """All words in order, as ``codes`` into a ``vocabulary``; ``offsets`` divide them into texts."""
+    """All words in order as ``codes`` into a ``vocabulary``, with the ``offsets`` of the texts."""
 
     vocabulary: pa.Array
     codes: np.ndarray

@@ -18,7 +18,8 @@ SYLLABLES = {
 def prose(seed: object, words: int, language: str = "aa") -> str:
     """Invented words in an invented language, the same for the same seed."""
     chance, syllables = random.Random(str(seed)), SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    made_up = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, made_up))
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], extra: str = "") -> DataFrame:

@@ -15,7 +15,8 @@ from shelfline.session import literal_frame
 from tests.llm.support import assert_untouched, by_id, documents, prose, with_clashes
 from tests.support import assert_same_rows, plan_of
 
-ITEMS = [(n, prose(f"item {n}", size, "cc")) for n, size in enumerate([5, 14, 30, 30, 60, 150, 200])]
+ITEM_WORDS = (5, 14, 30, 30, 60, 150, 200)
+ITEMS = [(n, prose(f"item {n}", size, "cc")) for n, size in enumerate(ITEM_WORDS)]
 
 
 def benchmark(spark, rows=ITEMS):
@@ -50,7 +51,8 @@ def best_windows(rows) -> list[tuple]:
             scores = [(own & wanted).total() / (own | wanted).total() for own in windows]
             if max(scores) >= 0.8:
                 start = scores.index(max(scores))
-                expected.append((doc_id, item_id, start, min(start + size, len(words)), max(scores)))
+                end = min(start + size, len(words))
+                expected.append((doc_id, item_id, start, end, max(scores)))
     return expected
 
 
@@ -100,7 +102,8 @@ def test_case_punctuation_and_odd_rows(spark):
     docs = with_clashes(documents(spark, rows), "matches", "_found", "_matches")
     found = by_id(find_contamination(docs, benchmark(spark, odd_items)))
     assert found[1].matches == [(None, 1, 15, 1.0), (1, 1, 15, 1.0)]
-    assert [match[:2] for match in found[2].matches] == [(None, 120_000), (0, 120_028), (1, 120_000)]
+    starts = [match[:2] for match in found[2].matches]
+    assert starts == [(None, 120_000), (0, 120_028), (1, 120_000)]
     assert [found[doc_id].matches for doc_id in (3, 4, 5, None)] == [[]] * 4
 
     kept = drop_contaminated(docs, benchmark(spark, odd_items))

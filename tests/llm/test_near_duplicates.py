@@ -67,7 +67,8 @@ def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(text):
 
 
 def test_the_shingle_hash_is_the_one_that_spark_has(spark):
-    assert simhash("É b\nC".encode(), 3) == spark.range(1).select(F.xxhash64(F.lit("É b c"))).first()[0]
+    (hashed,) = spark.sql("SELECT xxhash64('É b c')").first()
+    assert simhash("É b\nC".encode(), 3) == hashed
 
 
 @pytest.mark.parametrize("radius", [0, 3, 9, 63])
@@ -76,7 +77,8 @@ def test_a_tree_finds_exactly_the_members_within_the_radius(radius):
     members, probes = prints[:800], prints[100:]
     batches = BkTree.build(np.array(members)).search(np.array(probes), radius)
     found = [pair for batch in batches for pair in zip(*(side.tolist() for side in batch))]
-    assert sorted(found) == sorted((p, m) for p in probes for m in members if distance(p, m) <= radius)
+    expected = [(p, m) for p in probes for m in members if distance(p, m) <= radius]
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize(("count", "dealings"), [(10**5, 4), (10**9, 10), (10**11, 20)])
@@ -100,7 +102,8 @@ def test_crowded_shards_lose_no_link_and_list_no_group_in_pairs(request, session
 
 def test_components_of_a_long_chain_and_a_hub_that_span_many_blocks(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(1, 200)] + [(999, 1000)] * 2
-    roots = connected_components(literal_frame(spark, links, "a bigint, b bigint"), Scratch(spark), 40)
+    frame = literal_frame(spark, links, "a bigint, b bigint")
+    roots = connected_components(frame, Scratch(spark), block_links=40)
     members = roots.groupBy("root").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups_of(links)))
 
@@ -108,7 +111,8 @@ def test_components_of_a_long_chain_and_a_hub_that_span_many_blocks(spark):
 def test_components_equal_a_comparison_of_all_pairs(spark):
     rows = [*near_copies(), (200, None), (201, ""), (202, " \n"), (203, prose(0, 30_000, "cc"))]
     prints = {doc_id: plain_simhash(text) for doc_id, text in rows}
-    groups = groups_of((a, b) for a in prints for b in prints if distance(prints[a], prints[b]) <= 3)
+    near = [(a, b) for a in prints for b in prints if distance(prints[a], prints[b]) <= 3]
+    groups = groups_of(near)
     assert any(len({prints[doc_id] for doc_id in group}) > 2 for group in groups)
 
     found = find_near_duplicates(with_clashes(documents(spark, rows), "fingerprint", "document"))
@@ -127,5 +131,6 @@ def test_one_row_of_each_group_stays_whatever_its_ids(request, session):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     kept = kept.collect()
-    assert_same_rows([row[:2] for row in kept], [(5, a), (2, b), (2, c), (None, d), (8, ""), (100, e)])
+    expected = [(5, a), (2, b), (2, c), (None, d), (8, ""), (100, e)]
+    assert_same_rows([row[:2] for row in kept], expected)
     assert_untouched(kept, "_document", "_stays")

@@ -9,7 +9,7 @@ from tests.llm.support import assert_untouched, by_id, documents, prose, with_cl
 from tests.support import assert_same_rows
 
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
-CLASHING = ("n_words", "n_removed", "matches", "lang_pred", "fingerprint", "_row", "_text", "emptied")
+CLASHING = "n_words n_removed matches lang_pred fingerprint _row _text emptied".split()
 STAGES = dict(corpus_pipeline.STAGES)
 
 

@@ -31,10 +31,12 @@ def test_the_gradient_is_the_slope_of_the_loss():
     texts, grades = pa.array(["a b a b", "C!! d", "", "e 12 é"]), pa.array([2, 0, 1, 3])
 
     def evaluate(point: np.ndarray) -> np.ndarray:
-        return QualityModel(point[:8], point[8:]).loss_and_gradient(grades, *hashed_features(texts, 8))
+        model = QualityModel(point[:8], point[8:])
+        return model.loss_and_gradient(grades, *hashed_features(texts, 8))
 
     point = np.append(np.random.default_rng(1).normal(size=8), [-1, 0.2, 2])
-    slopes = [(evaluate(point + step)[0] - evaluate(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(11)]
+    steps = 1e-6 * np.eye(len(point))
+    slopes = [(evaluate(point + step)[0] - evaluate(point - step)[0]) / 2e-6 for step in steps]
     assert evaluate(point)[1:] == pytest.approx(slopes, abs=1e-6)
 
 
@@ -53,7 +55,8 @@ def test_odd_rows_are_graded_and_a_long_text_as_a_whole(spark, model):
     graded = grade_quality(docs, model, min_grade=1)
     assert graded.count() == len(rows)
     graded = by_id(graded)
-    assert {(graded[n].expected_grade, graded[n].tail_probability) for n in (1, 2, None)} == {(0, 0)}
+    wordless = {(graded[n].expected_grade, graded[n].tail_probability) for n in (1, 2, None)}
+    assert wordless == {(0, 0)}
     assert graded[4].expected_grade < 1 < 2.5 < graded[5].expected_grade
     assert_untouched(graded.values(), "_computed")
 

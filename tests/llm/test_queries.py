@@ -94,7 +94,8 @@ def test_held_out_documents_are_classified_well(
     found, labels = by_id(query(spark, sample_dir)), values(sample_dir, *truth)
     assert found.keys() == values(sample_dir, "documents", "text").keys()
     remainder, folds = fold
-    assert all(row.held_out == (crc32(b"%d" % key) % folds == remainder) for key, row in found.items())
+    in_fold = {key: crc32(b"%d" % key) % folds == remainder for key in found}
+    assert {key: row.held_out for key, row in found.items()} == in_fold
     right = [found[key][predicted] == label for key, label in labels.items() if found[key].held_out]
     assert mean(right) >= accuracy
 
@@ -102,7 +103,8 @@ def test_held_out_documents_are_classified_well(
 def test_the_manifest_describes_every_text_and_balances_eight_shards(spark, sample_dir):
     found = queries.shard_manifest(spark, sample_dir).collect()
     texts = {key: text.encode() for key, text in values(sample_dir, "documents", "text").items()}
-    assert_same_rows([row[:3] for row in found], [(k, len(t) + 1, crc32(t)) for k, t in texts.items()])
+    described = [(key, len(text) + 1, crc32(text)) for key, text in texts.items()]
+    assert_same_rows([row[:3] for row in found], described)
     sizes = [sum(row["size"] for row in found if row.shard == shard) for shard in range(8)]
     assert max(sizes) < 1.1 * mean(sizes)
 

@@ -23,11 +23,13 @@ def brute_force(rows, size: int) -> list[tuple]:
         return [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
 
     first = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    with_ids = [row for row in rows if row[0] is not None]
+    for doc_id, text in sorted(with_ids, key=lambda row: -row[0]):
         first |= dict.fromkeys(windows(text), doc_id)
     expected = []
     for doc_id, text in rows:
-        starts = [n for n, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [start for start, window in enumerate(own) if first[window] < doc_id]
         covered = {start + step for start in starts for step in range(size)}
         kept = [word for place, word in enumerate(words_of(text)) if place not in covered]
         expected.append((doc_id, len(kept) + len(covered), len(covered), kept))
@@ -41,7 +43,7 @@ def assert_as_brute_force(spark, rows, size: int) -> None:
 
 
 few_words = st.lists(st.integers(0, 3), max_size=30)
-periodic = st.builds(lambda unit, times: unit * times, st.lists(st.integers(0, 3), max_size=5), st.integers(1, 20))
+periodic = st.builds(list.__mul__, st.lists(st.integers(0, 3), max_size=5), st.integers(1, 20))
 
 
 @settings(max_examples=400, deadline=None, database=None)

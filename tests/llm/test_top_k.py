@@ -19,7 +19,8 @@ def vectors(spark, rows):
 def brute_force(queries, candidates, k: int) -> list[tuple]:
     expected = []
     for own, query in queries:
-        scored = sorted((-sum(map(mul, query, v)), other) for other, v in candidates if other != own)
+        others = [(other, vector) for other, vector in candidates if other != own]
+        scored = sorted((-sum(map(mul, query, vector)), other) for other, vector in others)
         expected += [(own, n + 1, other, -score) for n, (score, other) in enumerate(scored[:k])]
     return expected
 
@@ -37,7 +38,8 @@ def in_small_batches(spark):
 def test_the_three_phases_equal_scoring_every_pair(in_small_batches, lists, reach):
     chance = random.Random(lists)
     rows = [(n, [chance.randint(-reach, reach) for _ in range(8)]) for n in range(-50, 900)]
-    found = exact_top_k(vectors(in_small_batches, rows[::25]), vectors(in_small_batches, rows), 5, lists)
+    queries, candidates = (vectors(in_small_batches, own) for own in (rows[::25], rows))
+    found = exact_top_k(queries, candidates, 5, lists)
     assert_same_rows(found.collect(), brute_force(rows[::25], rows, 5))
 
 

@@ -3,6 +3,7 @@
 import random
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -49,7 +50,7 @@ def test_the_automata_find_exactly_the_terms_within_their_edits():
         return ["".join(chance.choices("abç", k=chance.randint(1, 10))) for _ in range(count)]
 
     terms, words = sorted(set(spelled(70))), [*spelled(500), "", "a" * 500, "axbç", "🙂"]
-    pairs = ((w, t) for w, word in enumerate(words) for t, term in enumerate(terms) if word[:1] == term[0])
+    pairs = ((w, t) for w, t in np.ndindex(len(words), len(terms)) if words[w][:1] == terms[t][0])
     distances = ((w, t, edit_distance(words[w][:20], terms[t])) for w, t in pairs)
     expected = [[w, t, edits] for w, t, edits in distances if edits <= allowed_edits(terms[t])]
     assert {edits for *_, edits in expected} == {0, 1, 2}

@@ -23,7 +23,7 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
     ]
     long_path = "/en/1" + "x" * 100_000
     expected = [
-        ("HTTP://WWW.Shop.Test/en/17?q=/de/#f", "www.shop.test", "/en/17", "shop.test/en/1", "block"),
+        ("HTTP://W.Shop.Test/en/17?q=/de/#f", "w.shop.test", "/en/17", "shop.test/en/1", "block"),
         ("http://workshop.test/en/17", "workshop.test", "/en/17", "test/", "allow"),
         ("http://shop.test/EN/17", "shop.test", "/EN/17", "test/", "allow"),
         ("http://shop.test?next=http://b.test/", "shop.test", "", None, "review"),
