@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.errors import CheckFailedError
 from shelfline.operators.combine import side_by_side
+from shelfline.operators.joins import row_hash
 from shelfline.operators.rules import Rules, any_null, audit_table
 
 CHECK_SCHEMA = "check_name string, actual bigint, expected bigint, passed boolean"
@@ -109,9 +110,7 @@ def same_checksum(subject: str, actual: DataFrame, expected: DataFrame) -> DataF
 
 
 def _checksum(frame: DataFrame) -> DataFrame:
-    # The hash skips nulls, so their positions are hashed too. Hashes are added, because two copies
-    # of a row would cancel out under xor.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in frame.columns)
-    summed = f"coalesce(sum(CAST(xxhash64({cells}) AS decimal(28,0))), 0)"
-    checksum = f"CAST(pmod({summed}, {2**63}) AS bigint)"
-    return frame.selectExpr("count(*) AS rows", f"{checksum} AS checksum")
+    # Hashes are added, because two copies of a row would cancel out under xor.
+    hashes = frame.select(row_hash(frame.columns).cast("decimal(28,0)").alias("hash"))
+    checksum = f"CAST(pmod(coalesce(sum(hash), 0), {2**63}) AS bigint)"
+    return hashes.selectExpr("count(*) AS rows", f"{checksum} AS checksum")

@@ -26,11 +26,15 @@ def join_lookups(rows: DataFrame, *lookups: DataFrame, how: str = "inner") -> Da
     A small lookup is broadcast. For a large one the rows' keys are counted at once, and only the
     busy keys are salted, so the lookup grows by a few rows per shuffle partition at most.
     """
+    joined = rows
     for lookup in lookups:
-        plain = is_small(lookup) or rows.isStreaming
-        busy = [] if plain else _busy_keys(rows, lookup.columns[0])
-        rows = _salted_join(rows, lookup, busy, how) if busy else label_sums(rows, lookup, how=how)
-    return rows
+        key = lookup.columns[0]
+        busy = not is_small(lookup) and _busy_keys(rows if key in rows.columns else joined, key)
+        if busy:
+            joined = _salted_join(joined, lookup, busy, how)
+        else:
+            joined = label_sums(joined, lookup, how=how)
+    return joined
 
 
 def label_sums(sums: DataFrame, *lookups: DataFrame, how: str = "inner") -> DataFrame:
@@ -89,6 +93,11 @@ def key_hash(key: Sequence[Column | str]) -> Column:
     return F.xxhash64(*key).alias("key_hash")
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """Like ``key_hash`` for whole rows. The hash skips nulls, so their positions are hashed too."""
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
 def set_aside(rows: DataFrame, key: Sequence[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose ``key_hash`` is among ``keys`` and the rest.
 

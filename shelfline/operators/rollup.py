@@ -13,6 +13,8 @@ from pyspark.sql.types import DecimalType
 from shelfline.functions.dates import month_start
 from shelfline.functions.numbers import MONEY, total
 from shelfline.model import RECORD_KEY
+from shelfline.operators.joins import label_sums
+from shelfline.operators.sizing import is_small
 
 SALES_SUMS = ("revenue", "orders", "units_sold")
 STOCK_UNITS = ("units_sold", "closing_stock", "lost_sales_units", "spoilage_units")
@@ -39,6 +41,20 @@ def stock_by(inventory: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def stock_by_store_labels(
+    inventory: DataFrame, stores: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """``stock_by`` keys of which some are columns of ``stores``.
+
+    If that join has to shuffle, each store's records are added up first.
+    """
+    if is_small(stores):
+        return stock_by(label_sums(inventory, stores, how=how), *keys)
+    by_store = stock_by(inventory, "store_id", *(key for key in keys if key not in stores.columns))
+    labelled = label_sums(by_store, stores, how=how)
+    return roll_up(labelled, keys, ["records", "stockouts", *STOCK_UNITS])
+
+
 def sums_of(frame: DataFrame, names: Sequence[str]) -> list[Column]:
     """Aggregates that add up count and money columns, keeping their names and types."""
     amounts = {field.name for field in frame.schema if isinstance(field.dataType, DecimalType)}

@@ -24,6 +24,7 @@ from shelfline.operators.combine import with_column_once
 from shelfline.operators.joins import join_lookups, key_hash, set_aside
 from shelfline.operators.rules import Rules, first_broken
 from shelfline.operators.sizing import is_small, spread, with_true_size
+from shelfline.sources.csv_files import is_ragged
 from shelfline.sources.scratch import Scratch
 
 _HOT_KEY_ROWS = 10_000
@@ -96,7 +97,7 @@ def record_findings(
         "copies",
         F.expr(f"struct({', '.join(values)}) AS parsed"),
         "broken",
-        first_broken(recorded_rules(rows)).alias("reason"),
+        first_broken({"ragged_line": is_ragged(delivered), **recorded_rules(rows)}).alias("reason"),
     )
 
 
@@ -108,6 +109,21 @@ def keep_screened(screened: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(screened.withColumns(of_rejected))
 
 
+def with_findings(screened: DataFrame, typed: Table) -> DataFrame:
+    """Every row with the columns of ``typed``, and the rest of its screening as ``findings``.
+
+    An accepted row's findings hold only the cells that its typed columns may spell differently.
+    """
+    parsed = screened.schema["parsed"].dataType
+    respelled = {field.name for field in parsed if field.dataType == StringType()}
+    implied = {"broken", *typed.columns} - respelled
+    findings = (
+        F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}" if name in implied else name)
+        for name in screened.drop("parsed").columns
+    )
+    return screened.select(*_typed_columns(screened, typed), F.struct(*findings).alias("findings"))
+
+
 def recorded_rules(screened: DataFrame) -> dict[str, Column]:
     """The rules whose outcome a screened frame holds."""
     return {name: F.col(f"broken.{name}") for name in screened.schema["broken"].dataType.names}
@@ -115,9 +131,12 @@ def recorded_rules(screened: DataFrame) -> dict[str, Column]:
 
 def accepted(screened: DataFrame, typed: Table) -> DataFrame:
     """The accepted rows, with the columns of the ``typed`` table."""
+    return screened.where(F.isnull("reason")).select(*_typed_columns(screened, typed))
+
+
+def _typed_columns(screened: DataFrame, typed: Table) -> list[str]:
     parsed = screened.schema["parsed"].dataType.names
-    columns = (f"parsed.{name}" if name in parsed else name for name in typed.columns)
-    return screened.where(F.isnull("reason")).select(*columns)
+    return [f"parsed.{name}" if name in parsed else name for name in typed.columns]
 
 
 def rejected(screened: DataFrame, delivered: Table) -> DataFrame:

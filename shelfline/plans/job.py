@@ -72,11 +72,11 @@ class Job:
         rows = frame.sortWithinPartitions(*order) if order else frame
         self.meanwhile(self.draft.write_csv, csv_name(name), rows, places)
 
-    def attach_months(
-        self, name: str, frame: DataFrame, month: Column, replacing: Collection[str] = ()
+    def attach_parts(
+        self, name: str, frame: DataFrame, label: Column, replacing: Collection[str] = ()
     ) -> None:
-        """Like ``attach``, for some months of a table that is stored by month."""
-        self.meanwhile(self.draft.write_months, name, frame, month, replacing)
+        """Like ``attach``, for some parts of a table that is stored by ``label``."""
+        self.meanwhile(self.draft.write_parts, name, frame, label, replacing)
 
     def require(self, *checks: DataFrame) -> None:
         """Add checks that must pass."""

@@ -25,6 +25,7 @@ from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables, tables_in
 
 LOAD_TOTALS = "load_totals"
+QUESTIONS = "business_questions"
 UNSETTLED_WEEKS = "unsettled_weeks"
 
 _OPTIONAL_COLUMNS = ("units_received_raw", "units_received_clean")
@@ -57,9 +58,9 @@ def write_tables(
     with ActionPool(job.spark) as pool:
         for table in MASTERS:
             pool.start(job.draft.write, table.name, masters[table])
-        pool.start(job.draft.write_months, INVENTORY.name, clean_ledger, month_label("week_start"))
+        pool.start(job.draft.write_parts, INVENTORY.name, clean_ledger, month_label("week_start"))
         loadable, left_out = _split_by_record(clean_orders, clean_ledger, job.scratch)
-        pool.start(job.draft.write_months, SALES_ORDERS.name, loadable, month_label("order_date"))
+        pool.start(job.draft.write_parts, SALES_ORDERS.name, loadable, month_label("order_date"))
         pool.start(job.draft.write, QUARANTINE, left_out)
         pool.wait()
     return loadable
@@ -134,7 +135,10 @@ def _check_totals_and_keys(job: Job, warehouse: Tables, input_sizes: DataFrame)
 
 
 def _ask_business_questions(job: Job, warehouse: Tables) -> None:
-    """Note with how many rows the new tables answer each standing question."""
+    """Note with how many rows the new tables answer each standing question.
+
+    A first load may be empty, but no load replaces a warehouse that answered what it cannot.
+    """
     sold, inventory = as_sales(warehouse.sales_orders), warehouse.inventory
     stores, products = warehouse.stores, warehouse.products
     answers = {
@@ -153,7 +157,10 @@ def _ask_business_questions(job: Job, warehouse: Tables) -> None:
         for question, answer in answers.items()
     )
     # An empty list of pairs below their thresholds is good news; any other empty answer is not.
-    unanswered = job.draft.write("business_questions", sizes).where(
+    unanswered = job.draft.write(QUESTIONS, sizes).where(
         "row_count = 0 AND question != 'latest_stock_below_thresholds'"
     )
-    job.advise(checks.no_rows("business_questions.unanswered", unanswered))
+    job.advise(checks.no_rows(f"{QUESTIONS}.unanswered", unanswered))
+    if earlier := job.draft.output.latest():
+        lost = unanswered.join(earlier.read(QUESTIONS).where("row_count > 0"), "question", "semi")
+        job.require(checks.no_rows(f"{QUESTIONS}.no_longer_answered", lost))

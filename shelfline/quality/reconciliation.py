@@ -12,9 +12,11 @@ from shelfline.functions.numbers import cents, total
 from shelfline.model import RECORD_KEY
 from shelfline.operators.checks import all_zero
 from shelfline.operators.combine import side_by_side, stack
+from shelfline.operators.joins import join_lookups
 from shelfline.operators.rollup import roll_up
+from shelfline.sources.scratch import Scratch
 
-_SUMS = ("records", "ledger_units", "order_count", "ordered_units", "orders_outside_week")
+BALANCE_SUMS = ("records", "ledger_units", "order_count", "ordered_units", "orders_outside_week")
 
 
 def order_entries(orders: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def ledger_entries(inventory: DataFrame) -> DataFrame:
 
 def add_up(*entries: DataFrame) -> DataFrame:
     """The balances of any entries and earlier balances."""
-    return roll_up(stack(entries), RECORD_KEY, _SUMS)
+    return roll_up(stack(entries), RECORD_KEY, BALANCE_SUMS)
 
 
 def weekly_balances(orders: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -80,6 +82,15 @@ def mismatches(balances: DataFrame) -> DataFrame:
     )
 
 
+def stray_orders(orders: DataFrame, balances: DataFrame, scratch: Scratch) -> DataFrame:
+    """The orders that have no record or else lie outside their week, with that ``reason``."""
+    record = F.struct(*RECORD_KEY).alias("record")
+    unrecorded = balances.where(~has_record()).select(record, F.lit("no_record").alias("reason"))
+    marked = join_lookups(orders.select("*", record), scratch.keep(unrecorded), how="left")
+    reason = F.coalesce("reason", F.when(~in_week("order_date", "week_start"), "outside_week"))
+    return marked.select(*orders.columns, reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def open_items(balances: DataFrame, *keys: str) -> DataFrame:
     """How many records tie out and what is still open, in total or per key."""
     return balances.groupBy(*keys).agg(
@@ -104,7 +115,7 @@ def balance_checks(balances: DataFrame) -> DataFrame:
 def control_totals(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row with the totals of each side and the size of their differences."""
     of_orders = orders.agg(
-        F.count("order_id").alias("orders"),
+        F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("sales_rows"),
         F.min("order_date").alias("date_min"),
         F.max("order_date").alias("date_max"),

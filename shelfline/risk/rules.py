@@ -8,7 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.rules import all_broken, any_of
+from shelfline.functions.numbers import is_finite
+from shelfline.operators.rules import all_broken, any_of, unless
 
 STOCKOUT_RISK, LOW_STOCK, OVERSTOCK, NORMAL = "STOCKOUT_RISK", "LOW_STOCK", "OVERSTOCK", "NORMAL"
 STATUSES = (STOCKOUT_RISK, LOW_STOCK, OVERSTOCK, NORMAL)
@@ -30,6 +31,7 @@ _BELOW_SAFETY_STOCK = "Projected stock after next-week demand falls below safety
 _AT_REORDER_POINT = "Current stock is at or below reorder point"
 _NO_DEMAND = "Positive stock remains despite zero demand in the last four observed weeks"
 _LONG_SUPPLY = "Inventory covers at least {weeks:g} weeks of recent average demand"
+_NOT_ASSESSED = "Not assessed for lack of "
 _ALL_CLEAR = (
     "Stock exceeds next-week forecast and reorder point; projected stock meets safety stock; "
     "supply is below the overstock threshold"
@@ -42,7 +44,7 @@ def projected_stock() -> Column:
 
 
 def classify(positions: DataFrame, overstock_weeks: float = OVERSTOCK_WEEKS) -> DataFrame:
-    """Add ``risk_status`` and ``risk_reason``; both are null without an average demand."""
+    """Add ``risk_status`` and ``risk_reason``; a null or non-finite input leaves no status."""
     if not 0 < overstock_weeks < math.inf:
         raise ValueError(f"overstock_weeks must be a positive number, not {overstock_weeks}")
     stock, forecast, safety_stock, reorder_point, average = map(F.col, RISK_INPUTS)
@@ -62,9 +64,13 @@ def classify(positions: DataFrame, overstock_weeks: float = OVERSTOCK_WEEKS) ->
         ),
         NORMAL: (F.lit(True), F.lit(_ALL_CLEAR)),
     }
-    verdicts = (
-        F.when(applies, F.struct(F.lit(status).alias("risk_status"), reason.alias("risk_reason")))
-        for status, (applies, reason) in cases.items()
-    )
-    verdict = F.when(average.isNotNull(), F.coalesce(*verdicts))
+    verdicts = (F.when(applies, _verdict(status, why)) for status, (applies, why) in cases.items())
+    lacking = {name: unless(is_finite(name)) for name in RISK_INPUTS}
+    excuse = F.concat(F.lit(_NOT_ASSESSED), all_broken(lacking, ", "))
+    verdict = F.when(any_of(lacking.values()), _verdict(None, excuse))
+    verdict = F.coalesce(verdict, *verdicts)
     return positions.withColumn("verdict", verdict).select(*positions.columns, "verdict.*")
+
+
+def _verdict(status: str | None, reason: Column) -> Column:
+    return F.struct(F.lit(status).cast("string").alias("risk_status"), reason.alias("risk_reason"))

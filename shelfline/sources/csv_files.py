@@ -1,15 +1,20 @@
 """CSV files that keep every cell as it is: quotes, commas, line breaks and outer white space.
 
-Cells may hold line breaks, so Spark cannot split a file between tasks. A large table should come
-as a folder of many files, which is also how it is written here.
+Spark cannot split a file between tasks if its cells may hold line breaks. A large table should
+therefore come as a folder of many files, which is also how it is written here, unless
+``LINE_BREAKS_SETTING`` is false and so promises that every line of a delivery is one row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfline.model import DELIVERY, Table
+
+LINE_BREAKS_SETTING = "spark.shelfline.csvLineBreaks"
 MONEY_PLACES = 2
 RATE_PLACES = 8
 
@@ -21,7 +26,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Each file's header must match the schema, and a line with too few or too many cells is an error.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+_RAGGED_COLUMN, _RAGGED_MARK = "_ragged", "[ragged line] "
 
 # Spark reads both an empty field and "" as null, unless null is said to have another spelling.
 # U+FFFF is a noncharacter, which Unicode reserves for such internal use.
@@ -41,20 +47,54 @@ def write_csv(frame: DataFrame, path: str, places: Mapping[str, int] | None = No
 
 def read_written_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote, telling empty text from null."""
-    reader = spark.read.options(**READ_OPTIONS, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
+    reader = spark.read.options(**_READ_OPTIONS, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
     return reader.schema(schema).csv(paths)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def delivery_options(spark: SparkSession) -> dict[str, str]:
+    """How delivered files are read in this session."""
+    return {**_READ_OPTIONS, "multiLine": spark.conf.get(LINE_BREAKS_SETTING, "true")}
+
+
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a delivered file or folder. Types are declared, never inferred.
 
     The header gives the order of the columns and the line ending. The result has the header's
-    columns; those that ``schema`` does not name are text.
+    columns; those that ``table`` does not name are text.
     """
     header = spark.read.text(path, lineSep="\n").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    options = {**READ_OPTIONS, "lineSep": line_end}
-    declared = {field.name: field for field in StructType.fromDDL(schema)}
+    options = {**delivery_options(spark), "lineSep": line_end}
     names = spark.read.options(**options).csv(path).columns
-    fields = [declared.get(name, StructField(name, StringType())) for name in names]
-    return spark.read.options(**options).schema(StructType(fields)).csv(path)
+    return load_csv(spark.read.options(**options), path, table, names)
+
+
+def load_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, table: Table, names: Sequence[str]
+) -> DataFrame:
+    """Read files with these columns.
+
+    In a table of unchecked text, a line with too few or too many cells does not stop the reading.
+    It becomes a row that holds just the marked line, in its first cell, for screening to refuse.
+    """
+    declared = {field.name: field for field in StructType.fromDDL(table.schema)}
+    fields = StructType([declared.get(name, StructField(name, StringType())) for name in names])
+    if table not in DELIVERY:
+        return reader.csv(path, fields)
+
+    tolerant = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAGGED_COLUMN)
+    rows = tolerant.csv(path, fields.add(_RAGGED_COLUMN, StringType()))
+    line = F.concat(F.lit(_RAGGED_MARK), F.btrim(_RAGGED_COLUMN, F.lit("\r\n")))
+    in_place = {table.columns[0]: line}
+    cells = {
+        name: F.when(line.isNull(), F.col(name)).otherwise(in_place.get(name))
+        for name in names
+        if name in declared
+    }
+    return rows.withColumns(cells).drop(_RAGGED_COLUMN)
+
+
+def is_ragged(table: Table) -> Column:
+    """True for a row that stands for a line with the wrong number of cells."""
+    first, second, *_ = table.columns
+    return F.isnull(second) & F.col(first).startswith(_RAGGED_MARK)

@@ -2,19 +2,19 @@
 
 A job writes into a new folder and then adds one small manifest that names the tables::
 
-    OUTPUT_DIR/warehouse_load/000002-5f0c1e9a/inventory/part_month=2025-03/...
+    OUTPUT_DIR/warehouse_load/000002-5f0c1e9a/inventory/part=2025-03/...
     OUTPUT_DIR/warehouse_load/_published/000002.json
 
 Readers follow the highest manifest, so they see a release wholly or not at all, and whatever a
 stopped job left behind is never read. A manifest may point to folders that earlier releases wrote,
-which lets a merge or a stream write only the months it touches.
+which lets a merge or a stream write only the *parts* of a table that it touches, such as months.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ from shelfline.sources.paths import StoragePath
 from shelfline.sources.scratch import temporary_folder
 
 _MANIFESTS = "_published"
-_MONTH_COLUMN = "part_month"
+_PART_COLUMN = "part"
 _WHOLE_TABLE = "all"
-_MAX_FOLDERS_PER_MONTH = 32
+_MAX_FOLDERS_PER_PART = 32
 
 
 class Output:
@@ -103,22 +103,22 @@ class Release:
         self.tables = tables
         self.notes = notes
 
-    def months(self, name: str) -> set[str]:
-        """The months that a table has rows for, if it was written by month."""
+    def parts(self, name: str) -> set[str]:
+        """The labels of the parts that a table has rows in, if it was written in parts."""
         return set(self._entry(name)["parts"])
 
-    def folders(self, name: str, months: Collection[str] | None = None) -> list[str]:
-        """Where the files of a table, or of some of its months, lie."""
+    def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
+        """Where the files of a table, or of some of its parts, lie."""
         return [
             f"{self.output.path}/{folder}"
             for part, folders in sorted(self._entry(name)["parts"].items())
-            if months is None or part in months
+            if parts is None or part in parts
             for folder in folders
         ]
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
-        """A table, or only some months of one that was written by month."""
-        return self._read(name, self.folders(name, months))
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of its parts."""
+        return self._read(name, self.folders(name, parts))
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
@@ -149,6 +149,19 @@ class Draft(Release):
         self._list(name, "parquet", frame, {_WHOLE_TABLE: [f"{self._folder}/{name}"]})
         return self.read(name)
 
+    def write_passed(
+        self, name: str, frame: DataFrame, passed: Column, columns: Sequence[str]
+    ) -> DataFrame:
+        """Write a frame once, and make a table of some columns of the rows that ``passed``.
+
+        Returns all rows and columns as written, with ``passed``. A filter on it skips whole files.
+        """
+        marked, folder = frame.withColumn("passed", passed), f"{name}/passed=true"
+        marked.write.partitionBy("passed").parquet(f"{self.path}/{name}")
+        folders = [f"{self._folder}/{folder}"] if (self.path / folder).exists() else []
+        self._list(name, "parquet", frame.select(*columns), {_WHOLE_TABLE: folders})
+        return self.output.spark.read.schema(marked.schema).parquet(f"{self.path}/{name}")
+
     def write_csv(
         self, name: str, frame: DataFrame, places: Mapping[str, int] | None = None
     ) -> DataFrame:
@@ -157,34 +170,34 @@ class Draft(Release):
         self._list(name, "csv", frame, {_WHOLE_TABLE: [f"{self._folder}/{name}"]})
         return self.read(name)
 
-    def write_months(
-        self, name: str, frame: DataFrame, month: Column, replacing: Collection[str] = ()
+    def write_parts(
+        self, name: str, frame: DataFrame, label: Column, replacing: Collection[str] = ()
     ) -> DataFrame:
-        """Add rows to a table, as one Parquet folder per ``month`` label; return them as written.
+        """Add rows to a table, as one Parquet folder per ``label``; return them as written.
 
-        The table keeps its earlier rows, except in the months that these are ``replacing``.
-        Nothing is shuffled: each task writes one file for each month that it has rows of.
+        The table keeps its earlier rows, except in the parts that these are ``replacing``.
+        Nothing is shuffled: each task writes one file for each part that it has rows of.
         """
-        by_month = frame.withColumn(_MONTH_COLUMN, month)
-        by_month.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.path}/{name}")
-        written = [part for part in (self.path / name).names() if part.startswith(_MONTH_COLUMN)]
+        labelled = frame.withColumn(_PART_COLUMN, label)
+        labelled.write.partitionBy(_PART_COLUMN).parquet(f"{self.path}/{name}")
+        written = [part for part in (self.path / name).names() if part.startswith(_PART_COLUMN)]
 
         earlier = self.tables[name]["parts"] if name in self.tables else {}
-        parts = {label: folders for label, folders in earlier.items() if label not in replacing}
-        for part in written:
-            label = part.partition("=")[2]
-            parts[label] = [*parts.get(label, []), f"{self._folder}/{name}/{part}"]
+        parts = {part: folders for part, folders in earlier.items() if part not in replacing}
+        for folder in written:
+            part = folder.partition("=")[2]
+            parts[part] = [*parts.get(part, []), f"{self._folder}/{name}/{folder}"]
         self._list(name, "parquet", frame, parts)
         return self._read(name, [f"{self.path}/{name}/{part}" for part in written])
 
     def compact(self) -> None:
-        """Rewrite as one folder each month that many small additions have scattered."""
+        """Rewrite as one folder each part that many small additions have scattered."""
         for name, table in self.tables.items():
-            for month, folders in table["parts"].items():
-                if len(folders) >= _MAX_FOLDERS_PER_MONTH:
-                    merged = f"{self._folder}/{name}-{month}"
-                    self.read(name, [month]).write.parquet(f"{self.output.path}/{merged}")
-                    table["parts"][month] = [merged]
+            for part, folders in table["parts"].items():
+                if len(folders) >= _MAX_FOLDERS_PER_PART:
+                    merged = f"{self._folder}/{name}-{part}"
+                    self.read(name, [part]).write.parquet(f"{self.output.path}/{merged}")
+                    table["parts"][part] = [merged]
 
     def publish(self) -> Release:
         """Make every table of this draft visible in one step."""

@@ -36,14 +36,14 @@ def read_table(
 ) -> DataFrame:
     """Read ``NAME.parquet`` or else ``NAME.csv``, each a file or a folder, as declared.
 
-    CSV is parsed at once and kept in ``scratch``: a malformed line then fails before any work is
-    done, and later passes can split the table and read single columns.
+    CSV is parsed at once and kept in ``scratch``: a malformed line of a typed table then fails
+    before any work is done, and later passes can split the table and read single columns.
     """
     parquet, csv = (f"{folder}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
     if StoragePath(spark, parquet).exists():
         return as_declared(spark.read.parquet(parquet), table)
     if StoragePath(spark, csv).exists():
-        parsed = as_declared(read_csv(spark, csv, table.schema), table)
+        parsed = as_declared(read_csv(spark, csv, table), table)
         return (scratch or Scratch(spark)).keep(parsed)
     raise MissingInputError(f"{table.name} is not in {folder}; it comes from {table.origin}")
 

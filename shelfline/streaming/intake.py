@@ -1,9 +1,10 @@
 """Cleaning raw ledger rows and orders as they arrive.
 
 A row accepted today is withdrawn if another version of its key comes next month. So every row is
-appended to a table of arrivals, by the month of its week, and each batch is screened together with
-the earlier rows of its own keys, by the same code as a whole delivery. That memory is a table, not
-stream state, because it is as large as the history.
+appended to a table of arrivals, by the month of its week, and an index of hashes tells in which
+months a key has been seen. Each batch is screened together with the earlier rows of its own keys,
+by the same code as a whole delivery, and only the verdicts that change are written. That memory is
+a table, not stream state, because it is as large as the history.
 """
 
 from collections.abc import Callable, Collection
@@ -12,32 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.cells import parse_date, parse_number, parse_whole
-from shelfline.functions.dates import month_label, period_label
+from shelfline.functions.dates import month_start, period_label
 from shelfline.functions.numbers import total
 from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, PAIR, PRICE, SALES_ORDERS, Table
 from shelfline.operators import screening
-from shelfline.operators.joins import join_lookups, key_hash
-from shelfline.operators.merge import months_of, overlap
-from shelfline.operators.rollup import roll_up
+from shelfline.operators.joins import join_lookups, key_hash, label_sums, row_hash
+from shelfline.operators.merge import months_of
 from shelfline.plans.cleaning import CLEAN_LEDGER
 from shelfline.plans.job import QUARANTINE, Job
 from shelfline.quality.ledger import examine_ledger
 from shelfline.quality.orders import examine_orders
-from shelfline.sources.publishing import Release
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
+from shelfline.streaming.state import RunningTotals, bucket_label, labels_of
 
 ARRIVALS = "arrivals"
-WEEKLY_DEMAND = "weekly_demand"
-
-_DEMAND_KEY = ("week_start", *PAIR)
+KEY_INDEX = "key_index"
+WEEKLY_DEMAND = RunningTotals(
+    "demand_changes", ("week_start", *PAIR), ("order_count", "units_sold", "revenue")
+)
 
 
 def ledger_feed(arriving: Tables, masters: Tables) -> Feed:
     """Maintain the clean ledger and its quarantine."""
 
     def apply_batch(job: Job, rows: DataFrame) -> None:
-        batch = _Batch(job, rows, LEDGER_RAW)
+        # A key names its week, so the index is searched only in the batch's own months.
+        identity = key_hash([F.col(name).cast("string") for name in LEDGER_RAW.key])
+        batch = _Batch(job, rows, LEDGER_RAW, identity, period_label("month"))
         clean = screening.accepted(batch.screen(examine_ledger, masters), INVENTORY)
         batch.update(CLEAN_LEDGER, clean, F.col("week_start"))
 
@@ -51,7 +54,9 @@ def demand_feed(arriving: Tables, masters: Tables) -> Feed:
     """
 
     def apply_batch(job: Job, rows: DataFrame) -> None:
-        batch = _Batch(job, rows, ORDERS_RAW)
+        # A row without an id is refused whatever else has come, so it meets only its own repeats.
+        identity = F.nvl2("order_id", F.xxhash64("order_id"), row_hash(ORDERS_RAW.columns))
+        batch = _Batch(job, rows, ORDERS_RAW, identity, bucket_label(job, F.col("key_hash")))
         standing = screening.accepted(batch.screen(examine_orders, masters), SALES_ORDERS)
         counted = batch.accepted_before().withColumns(
             {
@@ -60,20 +65,14 @@ def demand_feed(arriving: Tables, masters: Tables) -> Feed:
                 "revenue": parse_number("revenue").cast(PRICE),
             }
         )
-        changes = _as_demand(standing, sign=1).union(_as_demand(counted, sign=-1))
-
-        months = {*batch.months, *batch.earlier_months}
-        entries = batch.stored(WEEKLY_DEMAND, months, like=changes).union(changes)
-        demand = roll_up(entries, _DEMAND_KEY, ["order_count", "units_sold", "revenue"])
-        demand = demand.where(F.col("order_count") > 0)
-        job.attach_months(WEEKLY_DEMAND, demand, month_label("week_start"), months)
+        WEEKLY_DEMAND.add(job, _as_demand(standing, sign=1).union(_as_demand(counted, sign=-1)))
 
     return Feed(arriving.orders_raw, apply_batch)
 
 
 def _as_demand(orders: DataFrame, sign: int) -> DataFrame:
     return orders.select(
-        *_DEMAND_KEY,
+        *WEEKLY_DEMAND.key,
         F.lit(sign).alias("order_count"),
         (sign * F.col("quantity")).alias("units_sold"),
         (sign * F.col("revenue")).alias("revenue"),
@@ -85,60 +84,65 @@ def _week() -> Column:
 
 
 class _Batch:
-    """A batch of raw rows, added to the arrivals, and the ``earlier`` rows of the same keys."""
+    """A batch of raw rows, added to the arrivals, and the ``earlier`` rows of the same keys.
+
+    Rows that bear on each other's verdict have the same ``identity``. The index has its values as
+    ``key_hash``, each with a ``month``, and is stored in parts by ``index_label``.
+    """
 
-    def __init__(self, job: Job, rows: DataFrame, table: Table):
-        self._job, self._table = job, table
+    def __init__(
+        self, job: Job, rows: DataFrame, table: Table, identity: Column, index_label: Column
+    ):
+        self._job, self._table, self._identity = job, table, identity.alias("key_hash")
         self._previous = job.draft.output.latest()
         cells = screening.blank_missing(rows)
-        self.arrived = job.draft.write_months(ARRIVALS, cells, period_label(_week()))
-        self.months = months_of(self.arrived, _week())
+        self.arrived = job.draft.write_parts(ARRIVALS, cells, period_label(_week()))
+        keys = self.arrived.select(self._identity, month_start(_week()).alias("month")).distinct()
+        keys = job.draft.write_parts(KEY_INDEX, keys, index_label)
+
         self.earlier, self.earlier_months = self.arrived.limit(0), []
         if self._previous:
-            self._find_earlier(self._previous)
-
-    def _find_earlier(self, previous: Release) -> None:
-        table, scratch = self._table, self._job.scratch
-        # A ledger key names its week. An order id may be in any month, of which only ids are read.
-        searched = previous.read(ARRIVALS, self.months if "week_start" in table.key else None)
-        seen = overlap(searched, self.arrived, table, _week(), scratch)
-        self._seen_keys = seen.select("key_hash").distinct()
-        self.earlier_months = months_of(seen, "month")
-        candidates = previous.read(ARRIVALS, self.earlier_months)
-        self.earlier = scratch.keep(self._by_seen_keys(candidates, "semi"))
+            index = self._previous.read(KEY_INDEX, labels_of(keys, index_label))
+            seen = job.scratch.keep(label_sums(index, keys.select("key_hash"), how="semi"))
+            self._seen_keys = seen.select("key_hash").distinct()
+            self.earlier_months = months_of(seen, "month")
+        if self.earlier_months:
+            candidates = self._previous.read(ARRIVALS, self.earlier_months)
+            self.earlier = job.scratch.keep(self._by_seen_keys(candidates, "semi"))
 
     def screen(self, examine: Callable[..., DataFrame], masters: Tables) -> DataFrame:
         """Give all rows so far of the batch's keys their verdict, and quarantine the rejected."""
         scratch = self._job.scratch
         rows = screening.distinct_rows(self.arrived.union(self.earlier), self._table.key, scratch)
         screened = screening.keep_screened(examine(rows, masters), scratch)
-        self.update(QUARANTINE, screening.rejected(screened, self._table), _week())
+        refused = screening.rejected(screened, self._table)
+        self._job.meanwhile(self.update, QUARANTINE, refused, _week())
         return screened
 
     def accepted_before(self) -> DataFrame:
         """The distinct earlier rows that were not in quarantine when this batch came."""
-        quarantined = self.stored(QUARANTINE, self.earlier_months, like=self.earlier)
-        return self.earlier.distinct().subtract(quarantined)
+        if not self.earlier_months:
+            return self.earlier
+        quarantined = self._previous.read(QUARANTINE, self.earlier_months)
+        return self.earlier.distinct().subtract(quarantined.select(*self.earlier.columns))
 
     def update(self, name: str, rows: DataFrame, week: Column) -> None:
         """Make ``rows`` all that a table holds for the batch's keys.
 
-        Only the months with earlier rows are rewritten; the others are added to.
+        Only a month that loses a row is rewritten. The others get the rows that they lack.
         """
+        losing: Collection[str] = []
         if self.earlier_months:
-            stored = self.stored(name, self.earlier_months, like=rows)
-            rows = self._by_seen_keys(stored, "anti").union(rows)
-        self._job.attach_months(name, rows, period_label(week), self.earlier_months)
-
-    def stored(self, name: str, months: Collection[str] | None, like: DataFrame) -> DataFrame:
-        """Some months of a table as it was before this batch, with the columns of ``like``."""
-        if self._previous is None:
-            return like.limit(0)
-        return self._previous.read(name, months).select(*like.columns)
+            stored = self._previous.read(name, self.earlier_months)
+            held = self._job.scratch.keep(self._by_seen_keys(stored, "semi"))
+            losing = months_of(held.subtract(rows), week)
+            staying = held.where(~period_label(week).isin(losing))
+            unaffected = self._by_seen_keys(self._previous.read(name, losing), "anti")
+            rows = unaffected.union(rows.subtract(staying))
+        self._job.attach_parts(name, rows, period_label(week), losing)
 
     def _by_seen_keys(self, rows: DataFrame, how: str) -> DataFrame:
-        as_delivered = [F.col(name).cast("string") for name in self._table.key]
-        hashed = rows.select("*", key_hash(as_delivered))
+        hashed = rows.select("*", self._identity)
         return join_lookups(hashed, self._seen_keys, how=how).drop("key_hash")
 
 

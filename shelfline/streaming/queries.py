@@ -27,7 +27,7 @@ def stream_weekly_demand(
     """Build each pair's weekly demand batch by batch from raw orders, withdrawals included."""
     tables, output = open_tables(spark, data_dir), Output(spark, output_dir, "stream_weekly_demand")
     final = replay(tables, [ORDERS_RAW], partial(intake.demand_feed, masters=tables), output)
-    return final.read(intake.WEEKLY_DEMAND)
+    return intake.WEEKLY_DEMAND.read(final)
 
 
 def stream_monthly_sales(

@@ -21,12 +21,14 @@ def arriving_tables(
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    dialect = csv_files.READ_OPTIONS if file_format == "csv" else {}
+    dialect = csv_files.delivery_options(spark) if file_format == "csv" else {}
 
     def watch(table: Table) -> DataFrame:
-        reader = spark.readStream.format(file_format).schema(table.schema)
-        reader = reader.options(recursiveFileLookup=True, **{**dialect, **options})
-        return reader.load(f"{landing_dir}/{table.name}")
+        reader = spark.readStream.options(recursiveFileLookup=True, **{**dialect, **options})
+        folder = f"{landing_dir}/{table.name}"
+        if file_format == "csv":
+            return csv_files.load_csv(reader, folder, table, table.columns)
+        return reader.load(folder, file_format, table.schema)
 
     return Tables(watch)
 

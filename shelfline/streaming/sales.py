@@ -5,59 +5,88 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import month_label, month_start
 from shelfline.functions.numbers import money_total, ratio
+from shelfline.model import RECORD_KEY
 from shelfline.operators.combine import stack
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import join_lookups, key_hash, set_aside
 from shelfline.operators.merge import months_of
+from shelfline.operators.rollup import roll_up
 from shelfline.plans.job import Job
 from shelfline.quality import reconciliation
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
+from shelfline.streaming.state import RunningTotals
 
 MONTHLY_SALES = "monthly_sales"
-BALANCES = "balances"
 OPEN_ITEMS = "open_items"
+BALANCES = RunningTotals("balance_changes", RECORD_KEY, reconciliation.BALANCE_SUMS)
 
 
 def monthly_sales_feed(arriving: Tables, masters: Tables) -> Feed:
-    """Maintain sales KPIs per month, region and category.
+    """Maintain sales KPIs per month, region and category: a table that grows with the months only.
 
-    The totals are Spark's own aggregation state, which grows with the months but not the orders.
+    The orders are joined batch by batch, where a busy store or product can be found and spread.
     """
-    revenue, orders = money_total("revenue"), F.count("*")
-    totals = (
-        join_lookups(arriving.sales_orders, masters.stores, masters.products)
-        .groupBy(month_start("order_date").alias("month"), "region", "category")
-        .agg(
-            revenue.alias("synthetic_revenue"),
-            orders.alias("synthetic_orders"),
-            F.sum("quantity").alias("units_sold"),
-            ratio(revenue, orders).alias("synthetic_aov_proxy"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        .withColumn("month", month_label("month"))
+
+    def apply_batch(job: Job, orders: DataFrame) -> None:
+        labelled = join_lookups(orders, masters.stores, masters.products)
+        totals = _monthly_totals(labelled).withColumn("month", month_label("month"))
+        if MONTHLY_SALES in job.draft.tables:
+            totals = _monthly_totals(totals.union(job.draft.read(MONTHLY_SALES)))
+        job.draft.write(MONTHLY_SALES, totals)
+
+    orders = arriving.sales_orders.select(
+        "store_id",
+        "product_id",
+        month_start("order_date").alias("month"),
+        F.col("revenue").alias("synthetic_revenue"),
+        F.lit(1).alias("synthetic_orders"),
+        F.col("quantity").alias("units_sold"),
+        F.col("order_date").alias("last_order_date"),
+    )
+    return Feed(orders, apply_batch)
+
+
+def _monthly_totals(sales: DataFrame) -> DataFrame:
+    revenue, orders = money_total("synthetic_revenue"), F.sum("synthetic_orders")
+    return sales.groupBy("month", "region", "category").agg(
+        revenue.alias("synthetic_revenue"),
+        orders.alias("synthetic_orders"),
+        F.sum("units_sold").alias("units_sold"),
+        ratio(revenue, orders).alias("synthetic_aov_proxy"),
+        F.max("last_order_date").alias("last_order_date"),
     )
-    return Feed(totals, lambda job, batch: job.draft.write(MONTHLY_SALES, batch), "complete")
 
 
 def reconciliation_feed(arriving: Tables) -> Feed:
     """Maintain the balance of every store, product and week, and what is open per week.
 
-    Either side may come first, so a balance is simply added to whenever an entry arrives. Only the
-    months that a batch has entries for are read and rewritten.
+    Either side may come first, so entries are simply appended. For the batch's keys, what was open
+    is taken out of the weekly figures, and what is open now is put in.
     """
 
     def apply_batch(job: Job, batch: DataFrame) -> None:
-        balances = job.scratch.keep(reconciliation.add_up(batch))
-        touched = months_of(balances, "week_start")
-        if BALANCES in job.draft.tables:
-            balances = reconciliation.add_up(job.draft.read(BALANCES, touched), balances)
-        month = month_label("week_start")
-        written = job.draft.write_months(BALANCES, balances, month, touched)
-        still_open = reconciliation.open_items(written, "week_start")
-        job.attach_months(OPEN_ITEMS, still_open, month, touched)
+        changes = job.scratch.keep(reconciliation.add_up(batch))
+        if OPEN_ITEMS in job.draft.tables:
+            job.attach(OPEN_ITEMS, _revised_open_items(job, changes))
+        else:
+            job.attach(OPEN_ITEMS, reconciliation.open_items(changes, "week_start"))
+        BALANCES.add(job, changes)
 
     entries = [
         reconciliation.order_entries(arriving.sales_orders),
         reconciliation.ledger_entries(arriving.inventory),
     ]
     return Feed(stack(entries), apply_batch)
+
+
+def _revised_open_items(job: Job, changes: DataFrame) -> DataFrame:
+    stored = job.draft.read(BALANCES.name, months_of(changes, "week_start"))
+    keys = job.scratch.keep(changes.select(key_hash(RECORD_KEY)))
+    earlier, _ = set_aside(stored, RECORD_KEY, keys)
+    before, after = (
+        reconciliation.open_items(reconciliation.add_up(*entries), "week_start")
+        for entries in ([earlier], [earlier, changes])
+    )
+    _, *figures = before.columns
+    taken_out = before.withColumns({name: -F.col(name) for name in figures})
+    return roll_up(stack([job.draft.read(OPEN_ITEMS), taken_out, after]), ["week_start"], figures)

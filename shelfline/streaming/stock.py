@@ -1,49 +1,51 @@
 """Each pair's latest stock and risk status, from weekly records that arrive in any order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.forecasting.moving_average import AVERAGE_WEEKS
-from shelfline.functions.dates import WEEK_DAYS
+from shelfline.functions.dates import WEEK_DAYS, add_weeks
 from shelfline.model import PAIR
 from shelfline.operators.series import latest
+from shelfline.plans.job import Job
 from shelfline.risk.rules import classify
 from shelfline.sources.tables import Tables
 from shelfline.streaming.runner import Feed
+from shelfline.streaming.state import bucket_label, labels_of
 
 STOCK_STATUS = "stock_status"
 
-_FIELDS = ("closing_stock", "safety_stock", "reorder_point", "units_sold")
-_AVERAGE_DAYS = AVERAGE_WEEKS * WEEK_DAYS
-
 
 def stock_status_feed(arriving: Tables) -> Feed:
     """Maintain one row per pair.
 
     Spark's aggregation state holds a ring of slots per pair, in which a record displaces the one of
-    four weeks before. So the state and a batch's work grow with the pairs, not with the history.
+    four weeks before, so it grows with the pairs and not with the history. A batch emits only the
+    pairs that it has records of, and only their buckets of the table are rewritten.
     """
-    slot = F.pmod(F.unix_date("week_start"), F.lit(_AVERAGE_DAYS)).alias("slot")
-    rings = arriving.inventory.groupBy(*PAIR, slot).agg(
-        F.max("week_start").alias("week_start"), *(latest(name).alias(name) for name in _FIELDS)
-    )
-    return Feed(rings, lambda job, state: job.draft.write(STOCK_STATUS, _status(state)), "complete")
-
-
-def _status(rings: DataFrame) -> DataFrame:
-    latest_week = F.max("week_start").over(Window.partitionBy(*PAIR))
-    average = F.when(F.count("*") == AVERAGE_WEEKS, F.sum("units_sold") / AVERAGE_WEEKS)
-    positions = (
-        rings.withColumn("days_ago", F.datediff(latest_week, "week_start"))
-        .where(F.col("days_ago").isin(*range(0, _AVERAGE_DAYS, WEEK_DAYS)))
-        .groupBy(*PAIR)
-        .agg(
-            F.max("week_start").alias("week_start"),
-            latest("closing_stock").alias("current_stock"),
-            latest("safety_stock").alias("safety_stock"),
-            latest("reorder_point").alias("reorder_point"),
-            latest("units_sold").cast("double").alias("forecast_demand"),
-            average.alias("average_weekly_demand"),
-        )
+    slot = F.pmod(F.floor(F.unix_date("week_start") / WEEK_DAYS), F.lit(AVERAGE_WEEKS))
+    ring = [F.when(slot == number, F.col("week_start")) for number in range(AVERAGE_WEEKS)]
+    too_old = add_weeks(F.max("week_start"), -AVERAGE_WEEKS)
+    recent = sum(F.when(F.max(week) > too_old, F.max_by("units_sold", week)) for week in ring)
+    # Records on different weekdays are never a whole number of weeks apart.
+    positions = arriving.inventory.groupBy(*PAIR, F.weekday("week_start").alias("weekday")).agg(
+        F.max("week_start").alias("week_start"),
+        latest("closing_stock").alias("current_stock"),
+        latest("safety_stock").alias("safety_stock"),
+        latest("reorder_point").alias("reorder_point"),
+        latest("units_sold").cast("double").alias("forecast_demand"),
+        (recent / AVERAGE_WEEKS).alias("average_weekly_demand"),
     )
-    return classify(positions).drop("risk_reason")
+    return Feed(classify(positions).drop("weekday", "risk_reason"), _merge_statuses, "update")
+
+
+def _merge_statuses(job: Job, batch: DataFrame) -> None:
+    updates, bucket = job.scratch.keep(batch), bucket_label(job, F.xxhash64(*PAIR))
+    candidates, touched = updates.withColumn("is_update", F.lit(True)), []
+    if STOCK_STATUS in job.draft.tables:
+        touched = labels_of(updates, bucket)
+        stored = job.draft.read(STOCK_STATUS, touched)
+        candidates = candidates.union(stored.withColumn("is_update", F.lit(False)))
+    newest = F.max_by(F.struct(*updates.columns), F.struct("week_start", "is_update"))
+    merged = candidates.groupBy(*PAIR).agg(newest.alias("status")).select("status.*")
+    job.draft.write_parts(STOCK_STATUS, merged, bucket, touched)

@@ -39,6 +39,8 @@ def at_scale(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample chain of thirty stores."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

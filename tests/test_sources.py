@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline import model
 from shelfline.errors import MissingInputError, PublishConflictError, ShelflineError
 from shelfline.session import literal_frame
+from shelfline.sources.csv_files import LINE_BREAKS_SETTING, read_csv
 from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch, shared_folder
 from shelfline.sources.tables import Tables, open_tables, read_table
@@ -50,6 +51,20 @@ def test_a_line_with_too_few_cells_stops_the_reading(spark, tmp_path):
         read_table(spark, str(tmp_path), model.STORES)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_promised_to_have_one_row_per_line_is_read_by_many_tasks(spark, tmp_path, line_end):
+    lines = ["store_id,store_name,region,store_type"]
+    lines += [f'S{number},"Quay, East",North,Corner' for number in range(2000)]
+    (tmp_path / "stores.csv").write_bytes(line_end.join(lines).encode())
+    session = spark.newSession()
+    session.conf.set(LINE_BREAKS_SETTING, "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    rows = read_csv(session, str(tmp_path / "stores.csv"), model.STORES_RAW)
+    assert rows.rdd.getNumPartitions() > 5
+    expected = [(f"S{number}", "Quay, East", "North", "Corner") for number in range(2000)]
+    assert_same_rows(rows.collect(), expected)
+
+
 def test_tables_from_any_source_take_their_declared_shape(spark):
     shuffled = spark.sql(
         "SELECT 'x' AS note, '0.5' AS reliability_score, 3L AS avg_lead_time_days,"
@@ -112,7 +127,7 @@ def amend(output, rows, replacing=()):
     draft = output.draft(amend=True)
     draft.compact()
     frame = literal_frame(output.spark, rows, "month string, n int")
-    draft.write_months("t", frame, F.col("month"), replacing)
+    draft.write_parts("t", frame, F.col("month"), replacing)
     return draft.publish()
 
 
@@ -126,7 +141,7 @@ def test_amending_rewrites_only_the_given_months(output):
 
 
 def test_a_month_that_is_often_added_to_is_compacted(output, monkeypatch):
-    monkeypatch.setattr("shelfline.sources.publishing._MAX_FOLDERS_PER_MONTH", 3)
+    monkeypatch.setattr("shelfline.sources.publishing._MAX_FOLDERS_PER_PART", 3)
     releases = [amend(output, [("2025-01", number)]) for number in range(4)]
     assert [len(release.folders("t")) for release in releases] == [1, 2, 3, 2]
     assert sorted(row.n for row in releases[-1].read("t").collect()) == [0, 1, 2, 3]
@@ -151,7 +166,8 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ShelflineError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -71,12 +71,28 @@ def test_new_keys_are_appended_without_rewriting_their_month(site):
     assert second.read(CLEAN_LEDGER).count() == 2
 
 
+def test_an_exact_repeat_writes_nothing_to_the_clean_ledger(site):
+    feed = intake.ledger_feed(site.arriving, site.masters)
+    first, second = (site.deliver(feed, LEDGER_RAW, as_text(record())) for _ in range(2))
+    assert second.folders(CLEAN_LEDGER) == first.folders(CLEAN_LEDGER)
+
+
+def test_a_repeat_or_a_row_without_id_rewrites_neither_demand_nor_quarantine(site):
+    feed = intake.demand_feed(site.arriving, site.masters)
+    orders = [order(order_id, number) for number in (0, 5) for order_id in (f"T{number}", None)]
+    first = site.deliver(feed, ORDERS_RAW, *map(as_text, orders))
+    second = site.deliver(feed, ORDERS_RAW, as_text(orders[0]), as_text(order(None, 1)))
+    assert second.folders(intake.WEEKLY_DEMAND.name) == first.folders(intake.WEEKLY_DEMAND.name)
+    assert set(first.folders(QUARANTINE)) < set(second.folders(QUARANTINE))
+    assert [row.reason for row in second.read(QUARANTINE).collect()] == ["missing_id"] * 3
+
+
 def test_an_order_is_withdrawn_from_its_week_by_a_version_without_one(site):
     feed = intake.demand_feed(site.arriving, site.masters)
     site.deliver(feed, ORDERS_RAW, *map(as_text, [order("T0", 0), order("T1", 0), order("T2", 9)]))
     site.deliver(feed, ORDERS_RAW, as_text(order("T0", 20)), as_text(order("T2"), week_start="?"))
     final = site.deliver(feed, ORDERS_RAW, as_text(order("T0", 0)))
-    assert by_key(final.read(intake.WEEKLY_DEMAND), "week_start", "order_count") == {week(0): 1}
+    assert by_key(intake.WEEKLY_DEMAND.read(final), "week_start", "order_count") == {week(0): 1}
     assert sorted(row.copies for row in final.read(QUARANTINE).collect()) == [1, 1, 1, 2]
 
 
@@ -85,7 +101,7 @@ def test_an_order_sent_again_is_judged_by_the_masters_of_that_day(spark, site, t
     site.deliver(intake.demand_feed(site.arriving, site.masters), ORDERS_RAW, *rows)
     later_masters = tables_of(spark, tmp_path / "later", stores=[store("S2")])
     final = site.deliver(intake.demand_feed(site.arriving, later_masters), ORDERS_RAW, *rows)
-    assert by_key(final.read(intake.WEEKLY_DEMAND), "store_id", "order_count") == {"S2": 1}
+    assert by_key(intake.WEEKLY_DEMAND.read(final), "store_id", "order_count") == {"S2": 1}
     assert by_key(final.read(QUARANTINE), "order_id", "reason") == {"T1": "unknown_store"}
 
 
@@ -120,7 +136,17 @@ def test_a_late_older_record_completes_the_average_but_is_not_the_stock(site):
     (status,) = final.read(stock.STOCK_STATUS).collect()
     assert (status.week_start, status.current_stock) == (week(9), 1)
     assert (status.average_weekly_demand, status.risk_status) == (3, "STOCKOUT_RISK")
-    assert site.query.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert site.query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_one_record_rewrites_only_its_own_bucket_of_pairs(site):
+    feed = stock.stock_status_feed(site.arriving)
+    first = site.deliver(feed, INVENTORY, *(record(store_id=f"S{pair}") for pair in range(200)))
+    second = site.deliver(feed, INVENTORY, record(1))
+    before, after = (set(release.folders(stock.STOCK_STATUS)) for release in (first, second))
+    assert (len(before), len(after), len(after - before)) == (16, 16, 1)
+    weeks = by_key(second.read(stock.STOCK_STATUS), "store_id", "week_start")
+    assert weeks == {f"S{pair}": week(pair == 1) for pair in range(200)}
 
 
 def test_orders_stay_open_until_their_record_arrives(site):
@@ -129,17 +155,28 @@ def test_orders_stay_open_until_their_record_arrives(site):
     assert early.read(sales.OPEN_ITEMS).collect() == [(week(0), 0, 0, 1, 0, 2)]
     final = site.deliver(feed, INVENTORY, record())
     assert final.read(sales.OPEN_ITEMS).collect() == [(week(0), 1, 0, 0, 2, 2)]
+    assert final.folders(sales.BALANCES.name)[:-1] == early.folders(sales.BALANCES.name)
+
+
+def test_appended_changes_are_summed_anew_once_they_are_many(site, monkeypatch):
+    monkeypatch.setattr("shelfline.streaming.state._MAX_ADDITIONS", 2)
+    feed = sales.reconciliation_feed(site.arriving)
+    releases = [site.deliver(feed, SALES_ORDERS, order(f"T{number}")) for number in range(3)]
+    assert [release.read(sales.BALANCES.name).count() for release in releases] == [1, 2, 1]
+    assert sales.BALANCES.read(releases[-1]).first().ordered_units == 6
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
-@pytest.mark.parametrize("stateful", [False, True], ids=["state_in_tables", "state_in_spark"])
-def test_a_crash_neither_loses_nor_doubles_a_batch(site, monkeypatch, stateful, published):
-    if stateful:
-        feed = sales.monthly_sales_feed(site.arriving, site.masters)
-        table, units = sales.MONTHLY_SALES, "units_sold"
+@pytest.mark.parametrize("table", [sales.OPEN_ITEMS, sales.MONTHLY_SALES, stock.STOCK_STATUS])
+def test_a_crash_neither_loses_nor_doubles_a_batch(site, monkeypatch, table, published):
+    arriving, first, second = SALES_ORDERS, [order("T1")], [order("T2")]
+    if table == sales.MONTHLY_SALES:
+        feed, units = sales.monthly_sales_feed(site.arriving, site.masters), "units_sold"
+    elif table == sales.OPEN_ITEMS:
+        feed, units = sales.reconciliation_feed(site.arriving), "ordered_units"
     else:
-        feed = sales.reconciliation_feed(site.arriving)
-        table, units = sales.OPEN_ITEMS, "ordered_units"
+        feed, units = stock.stock_status_feed(site.arriving), "average_weekly_demand"
+        arriving, first, second = INVENTORY, [record(0, units_sold=10)], map(record, (1, 2, 3))
     publish = Draft.publish
 
     def crash(draft):
@@ -149,9 +186,9 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(site, monkeypatch, stateful,
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Draft, "publish", crash)
-        site.deliver(feed, SALES_ORDERS, order("T1"))
+        site.deliver(feed, arriving, *first)
     site.run(feed)
-    assert site.deliver(feed, SALES_ORDERS, order("T2")).read(table).first()[units] == 4
+    assert site.deliver(feed, arriving, *second).read(table).first()[units] == 4
 
 
 def test_an_output_of_another_checkpoint_is_not_added_to(site):
