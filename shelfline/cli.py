@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.catalog import AREAS, named_queries
 from shelfline.errors import ShelflineError
+from shelfline.forecasting.forest import ForestSettings
 from shelfline.model import WAREHOUSE
 from shelfline.plans.refresh import STAGES, Refresh, reconcile_dashboards
 from shelfline.session import get_session
@@ -78,6 +79,10 @@ def _parser() -> ArgumentParser:
         )
     for subparser in (refresh, reconcile, query):
         subparser.add_argument("--strict", action="store_true", help="stop at any failed check")
+    for subparser in (refresh, query):
+        subparser.add_argument(
+            "--forest-depth", dest="forest", type=_forest, metavar="LEVELS", help="of each tree"
+        )
     for subparser in (query, sql, table):
         subparser.add_argument("--save", help="write all rows to this new .parquet or .csv folder")
         subparser.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
@@ -88,6 +93,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _forest(depth: str) -> ForestSettings:
+    return ForestSettings(max_depth=int(depth))
+
+
 def _list(_arguments: Namespace) -> None:
     """List the named queries."""
     for area in AREAS:
@@ -96,7 +105,7 @@ def _list(_arguments: Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _open_refresh(arguments: Namespace, **options: bool) -> Refresh:
+def _open_refresh(arguments: Namespace, **options: object) -> Refresh:
     options |= {"strict": arguments.strict, "stored_facts": arguments.stored_facts}
     return Refresh(get_session(), arguments.data_dir, arguments.output_dir, **options)
 
@@ -106,7 +115,8 @@ def _refresh(arguments: Namespace) -> None:
     names = [stage.name for stage in STAGES]
     first = names.index(arguments.only or arguments.first or names[0])
     stages = STAGES[first : first + 1] if arguments.only else STAGES[first:]
-    refresh = _open_refresh(arguments, demo_orders=arguments.demo_orders)
+    forest = arguments.forest or ForestSettings()
+    refresh = _open_refresh(arguments, demo_orders=arguments.demo_orders, forest=forest)
     refresh.run(*stages)
     _show(refresh.summary(stages))
 
@@ -119,7 +129,7 @@ def _reconcile(arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run one named query."""
     query = named_queries()[arguments.query]
-    given = {"output_dir": arguments.output_dir, "strict": arguments.strict}
+    given = {name: getattr(arguments, name) for name in ("output_dir", "strict", "forest")}
     options = {name: value for name, value in given.items() if value}
     unsupported = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if unsupported:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.dashboards import sales, star, stock
 from shelfline.dashboards.alerts import alert_measures, listed_alerts
 from shelfline.forecasting import holdout
+from shelfline.forecasting.forest import ForestSettings
 from shelfline.kpis.facts import ListedFacts
 from shelfline.risk.alerts import assess_risk, label_alerts
 from shelfline.sources.scratch import Scratch
@@ -65,13 +66,20 @@ def bi_alert_measures(
     return alert_measures(listed_alerts(alerts, tables.stores, tables.products))
 
 
-def bi_stock_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each current pair's stock, thresholds, weeks of supply and risk, without any model."""
+def bi_stock_thresholds(
+    spark: SparkSession, data_dir: str, *, alerts: DataFrame | None = None
+) -> DataFrame:
+    """List each current pair's stock, thresholds, weeks of supply and risk.
+
+    Pass the published ``alerts`` to use the forest's forecast rather than last week's demand.
+    """
     tables = open_tables(spark, data_dir)
-    return label_alerts(assess_risk(tables.inventory), tables)
+    return label_alerts(assess_risk(tables.inventory) if alerts is None else alerts, tables)
 
 
-def bi_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def bi_forecast_vs_actual(
+    spark: SparkSession, data_dir: str, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Set each held-out week's demand against what the three models predicted."""
-    tested = holdout.run_holdout(open_tables(spark, data_dir).inventory, Scratch(spark))
+    tested = holdout.run_holdout(open_tables(spark, data_dir).inventory, Scratch(spark), forest)
     return holdout.weekly_totals(tested.predictions)

@@ -1,10 +1,4 @@
-"""The random forest: one Spark ML model for all pairs, at a cost that stops growing with the chain.
-
-A tree only asks on which side of a threshold a feature lies, so examples whose features fall in the
-same narrow bands always end in the same leaf. They are merged into one *cell* that carries their
-number and mean demand, which is all that splits and leaf values are computed from. Every
-example counts, but the forest's many passes read only the cells, whose number the bands bound.
-"""
+"""The random forest: one Spark ML model for all pairs, fitted on every example as it is."""
 
 import math
 from dataclasses import dataclass
@@ -14,34 +8,23 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.forecasting.features import CALENDAR_FEATURES, DEMAND_FEATURES
-from shelfline.functions.numbers import log_band
-from shelfline.sources.scratch import Scratch
-
-# A band spans about 6 % of the demand in it, far less than demand varies from week to week.
-_BANDS_PER_E_FOLD = 16
-_CELL = (*(f"{name}_band" for name in DEMAND_FEATURES), *CALENDAR_FEATURES)
+from shelfline.forecasting.features import FEATURES
+from shelfline.functions.numbers import clamp
+from shelfline.model import PAIR
 
-# A cell's mean is rounded to a binary fraction of a unit. Sums of those are exact in any order, so
-# the order in which tasks finish cannot decide between two equally good splits.
-_MEAN_STEPS = 256
-
-# Every task returns split statistics for all nodes of a tree level, whatever its number of cells.
-# So small inputs get a few tasks, and large ones as many as keep each task's cells in memory.
+# Every task returns split statistics for all nodes of a tree level, whatever its number of rows.
+# So small inputs get a few tasks, and large ones as many as keep each task's rows in memory.
 _FEW_TASKS = 8
-_MIN_TASK_CELLS = 5_000
-_MAX_TASK_CELLS = 250_000
-
-# Spark's bootstrap leaves a tree without cells with chance exp(-cells), and it then predicts 0.
-_MIN_BOOTSTRAP_CELLS = 30
+_MIN_TASK_ROWS = 5_000
+_MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The forest's size.
 
-    Each level of depth is another pass over the cells. Demand has a long tail, so fine bins, which
-    can tell the best sellers apart, buy more accuracy than further levels do.
+    Each level of depth is another pass over the examples. Demand has a long tail, so fine bins,
+    which can tell the best sellers apart, buy more accuracy than further levels do.
     """
 
     trees: int = 100
@@ -52,54 +35,47 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest."""
+    """A ``model`` of how far demand lies from ``typical``, and the range that it was fitted on."""
 
     model: RandomForestRegressionModel
+    typical: int
+    lowest: int
+    highest: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` to rows that have all features."""
-        predicted = self.model.transform(_assemble(_with_bands(rows)))
-        return predicted.select(*rows.columns, "prediction")
+        demand = clamp(F.col("prediction") + self.typical, self.lowest, self.highest)
+        predicted = self.model.transform(_assemble(rows))
+        return predicted.select(*rows.columns, demand.alias("prediction"))
 
 
-def fit_forest(examples: DataFrame, scratch: Scratch, settings: ForestSettings) -> Forest | None:
-    """Fit on all examples; without any there is no forest.
+def fit_forest(examples: DataFrame, settings: ForestSettings) -> Forest | None:
+    """Fit on all examples, which are read twice; without any there is no forest.
 
-    Spark draws each tree's sample of cells by partition and position. Both are therefore derived
-    from the cells alone, so file layout, row order and cluster size do not change the forest.
+    Spark draws each tree's sample by partition and position. Both are therefore derived from the
+    examples' keys, so file layout, row order and cluster size do not change the forest.
     """
-    cells = scratch.keep(merge_into_cells(examples))
-    size = cells.count()
+    figures = (measure("units_sold") for measure in (F.count, F.sum, F.min, F.max))
+    size, units, lowest, highest = examples.agg(*figures).first()
     if not size:
         return None
 
-    few_tasks = min(_FEW_TASKS, math.ceil(size / _MIN_TASK_CELLS))
-    tasks = max(few_tasks, math.ceil(size / _MAX_TASK_CELLS))
-    arranged = cells.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL)
+    # A tree whose sample happens to be empty predicts 0, which should stand for the mean. A whole
+    # number keeps all sums exact, so the order in which tasks finish cannot decide a split.
+    typical = units // size
+    few_tasks = min(_FEW_TASKS, math.ceil(size / _MIN_TASK_ROWS))
+    tasks, key = max(few_tasks, math.ceil(size / _MAX_TASK_ROWS)), (*PAIR, "date")
+    arranged = examples.repartition(tasks, *key).sortWithinPartitions(*key)
     learner = RandomForestRegressor(
-        labelCol="mean_demand",
-        weightCol="examples",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        bootstrap=size >= _MIN_BOOTSTRAP_CELLS,
     )
-    return Forest(learner.fit(_assemble(arranged)))
-
-
-def merge_into_cells(examples: DataFrame) -> DataFrame:
-    """One row per combination of bands, with its number of ``examples`` and their mean demand."""
-    mean = F.rint(F.sum("units_sold") / F.count("*") * _MEAN_STEPS) / _MEAN_STEPS
-    cells = _with_bands(examples).groupBy(*_CELL)
-    return cells.agg(F.count("*").alias("examples"), mean.alias("mean_demand"))
-
-
-def _with_bands(rows: DataFrame) -> DataFrame:
-    bands = {f"{name}_band": log_band(name, _BANDS_PER_E_FOLD) for name in DEMAND_FEATURES}
-    return rows.withColumns(bands)
+    labelled = _assemble(arranged).withColumn("label", F.col("units_sold") - typical)
+    return Forest(learner.fit(labelled), typical, lowest, highest)
 
 
-def _assemble(banded: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(_CELL), outputCol="features").transform(banded)
+def _assemble(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

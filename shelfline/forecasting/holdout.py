@@ -55,7 +55,7 @@ def run_holdout(
         return Holdout(split, _predictions(examples.limit(0), unknown, unknown))
 
     is_training = F.col("date") <= F.lit(training_weeks[-1].date)
-    fitted = fit_forest(examples.where(is_training), scratch, forest)
+    fitted = fit_forest(examples.where(is_training), forest)
     linear = linear_prediction(F.lit(fit_linear(sum(week.products for week in training_weeks))))
     predicted = fitted.predict(examples.where(~is_training))
     return Holdout(split, _predictions(predicted, linear, F.col("prediction")))

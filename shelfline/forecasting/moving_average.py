@@ -9,7 +9,7 @@ from shelfline.functions.accuracy import (
     root_mean_squared_error,
 )
 from shelfline.model import PAIR
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.series import along_series, in_week_at, mean_of_weeks
 
 AVERAGE_WEEKS = 4
@@ -38,7 +38,7 @@ def best_seller_forecast(ledger: DataFrame, products: DataFrame) -> DataFrame:
     earlier = product.orderBy("week_start").rowsBetween(-AVERAGE_WEEKS, -1)
     forecast = F.when(F.count("*").over(earlier) == AVERAGE_WEEKS, F.avg("actual").over(earlier))
     return (
-        join_lookups(weeks, products)
+        label_sums(weeks, products)
         .select("product_id", "product_name", "week_start", "actual", forecast.alias("forecast"))
         .where(F.col("forecast").isNotNull())
         .withColumn("abs_pct_error", percentage_error("actual", "forecast"))

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.forecasting import features, holdout, moving_average
+from shelfline.forecasting.forest import ForestSettings
 from shelfline.forecasting.next_week import predict_next_week
-from shelfline.operators.checks import enforce
-from shelfline.quality.reconciliation import balance_checks, weekly_balances
+from shelfline.plans.job import Job
+from shelfline.quality import reconciliation
+from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
 
 
-def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give weekly demand per pair, true zeros included, and log orders that fit no record."""
+def demand_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give weekly demand per pair, true zeros included, and publish the orders that fit no week."""
     tables = open_tables(spark, data_dir)
-    balances = Scratch(spark).keep(weekly_balances(tables.sales_orders, tables.inventory))
-    enforce(balance_checks(balances), strict=False)
+    orders = tables.sales_orders
+    balances = Scratch(spark).keep(reconciliation.weekly_balances(orders, tables.inventory))
+    with Job(Output(spark, output_dir, "demand_series")) as job:
+        job.advise(reconciliation.balance_checks(balances))
+        job.attach("stray_orders", reconciliation.stray_orders(orders, balances, job.scratch))
     return features.demand_panel(balances)
 
 
@@ -28,20 +33,31 @@ def forecast_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_summary(open_tables(spark, data_dir).inventory)
 
 
-def forecast_next_week(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Predict the coming week's demand per pair, and log how many pairs had to be left out.
+def forecast_next_week(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Predict the coming week's demand per pair, and publish the pairs that had to be left out.
 
     With ``strict``, a negative or non-finite prediction is an error.
     """
-    next_week = predict_next_week(open_tables(spark, data_dir).inventory, Scratch(spark))
-    enforce(next_week.coverage_checks(), strict=False)
-    enforce(next_week.prediction_checks(), strict=strict)
-    return next_week.forecast
+    with Job(Output(spark, output_dir, "forecast_next_week")) as job:
+        next_week = predict_next_week(open_tables(spark, data_dir).inventory, job.scratch, forest)
+        job.attach("pairs_left_out", next_week.left_out)
+        job.advise(next_week.coverage_checks())
+        (job.require if strict else job.advise)(next_week.prediction_checks())
+        return job.draft.write("forecast", next_week.forecast)
 
 
-def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_model_selection(
+    spark: SparkSession, data_dir: str, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Compare the three models on the held-out weeks and say which to use."""
-    tested = holdout.run_holdout(open_tables(spark, data_dir).inventory, Scratch(spark))
+    tested = holdout.run_holdout(open_tables(spark, data_dir).inventory, Scratch(spark), forest)
     return holdout.select_model(tested.predictions)
 
 

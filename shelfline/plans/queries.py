@@ -8,6 +8,7 @@ would report stops it before it publishes.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.dashboards import alerts as alert_page
+from shelfline.forecasting.forest import ForestSettings
 from shelfline.kpis.facts import ListedFacts
 from shelfline.kpis.tables import printed_overall
 from shelfline.plans import cleaning, ingest, merges, planning, refresh, reporting
@@ -15,7 +16,6 @@ from shelfline.plans.job import Job
 from shelfline.plans.recovery import stop_and_resume
 from shelfline.plans.refresh import STAGES, Refresh
 from shelfline.plans.warehouse import LOAD_TOTALS
-from shelfline.quality.ledger import clean_ledger
 from shelfline.quality.reconciliation import unsettled_weeks
 from shelfline.risk.alerts import assess_risk
 from shelfline.session import run_together
@@ -35,9 +35,8 @@ def orders_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Stage 2: publish the delivered orders that keep the sales rules, and quarantine the rest."""
-    delivery = open_tables(spark, data_dir)
     with Job(Output(spark, output_dir, refresh.ORDERS_CLEAN.name), strict=strict) as job:
-        return cleaning.write_clean_orders(job, delivery, clean_ledger(delivery, job.scratch))
+        return cleaning.write_clean_orders(job, open_tables(spark, data_dir))
 
 
 def warehouse_load(
@@ -60,23 +59,33 @@ def kpi_publish(
 
 
 def forecast_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Stage 5: publish the naive, linear and forest predictions for the held-out weeks."""
     warehouse = open_tables(spark, data_dir)
     unsettled = unsettled_weeks(warehouse.sales_orders, warehouse.inventory)
     with Job(Output(spark, output_dir, refresh.FORECAST_HOLDOUT.name), strict=strict) as job:
-        return planning.write_holdout(job, warehouse.inventory, unsettled)
+        return planning.write_holdout(job, warehouse.inventory, unsettled, forest)
 
 
 def inventory_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Stage 6: publish each pair's risk status and its reason, by next week's forest forecast."""
     warehouse = open_tables(spark, data_dir)
     unsettled = unsettled_weeks(warehouse.sales_orders, warehouse.inventory)
     with Job(Output(spark, output_dir, refresh.INVENTORY_ALERTS.name), strict=strict) as job:
-        return planning.write_alerts(job, warehouse, unsettled)
+        return planning.write_alerts(job, warehouse, unsettled, forest)
 
 
 def bi_sales_export(
@@ -89,10 +98,15 @@ def bi_sales_export(
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Run the seven stages from delivery to dashboard export; return each one's rows and units."""
-    run = Refresh(spark, data_dir, output_dir, strict=strict)
+    run = Refresh(spark, data_dir, output_dir, strict=strict, forest=forest)
     run.run(*STAGES)
     return run.summary(STAGES)
 
@@ -161,10 +175,15 @@ def bi_forecast_vs_stock(
 
 
 def bi_model_reconciliation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Publish the dashboards' five facts from the stored warehouse, and check that they agree."""
-    run = Refresh(spark, data_dir, output_dir, stored_facts=True)
+    run = Refresh(spark, data_dir, output_dir, stored_facts=True, forest=forest)
     chains = [
         (refresh.KPI_PUBLISH, refresh.BI_SALES_EXPORT),
         (refresh.FORECAST_HOLDOUT,),

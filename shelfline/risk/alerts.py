@@ -9,10 +9,18 @@ from shelfline.functions.numbers import is_finite, percent, ratio
 from shelfline.functions.text import is_blank
 from shelfline.model import PAIR
 from shelfline.operators import checks
-from shelfline.operators.joins import join_lookups, look_up
+from shelfline.operators.joins import label_sums, look_up
 from shelfline.operators.rules import any_null, first_broken, unknown, unless
-from shelfline.operators.series import along_series, in_week_at, last_weeks, latest, mean_of_weeks
+from shelfline.operators.series import (
+    along_series,
+    in_week_at,
+    last_weeks,
+    latest,
+    latest_week,
+    mean_of_weeks,
+)
 from shelfline.risk.rules import OVERSTOCK_WEEKS, RISK_INPUTS, STATUSES, classify, projected_stock
+from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import Tables
 
 DOMINANT_SHARE_PCT = 90
@@ -72,30 +80,51 @@ def assess_risk(
     forecast: DataFrame | None = None,
     overstock_weeks: float = OVERSTOCK_WEEKS,
 ) -> DataFrame:
-    """Classify the current positions.
+    """Classify the current positions, one row each.
 
-    ``forecast`` has one ``forecast_demand`` per pair, and may name its ``forecast_date``. Pairs
-    that it lacks are not classified. Without it, next week is expected to repeat the last.
+    Without a ``forecast``, next week is expected to repeat the last. A given one is checked at once
+    and refused unless it has one finite ``forecast_demand``, not negative, per pair, and its
+    ``forecast_date``, if it names any, is the coming week. A position that it lacks gets no status
+    and says so; how many these are, and how many forecasts have no position, is logged.
     """
-    positions = current_positions(inventory)
+    next_week = add_weeks("inventory_week_start", 1)
+    positions = current_positions(inventory).withColumn("forecast_date", next_week)
     if forecast is None:
-        positions = positions.withColumn("forecast_demand", F.col("latest_demand").cast("double"))
-    else:
-        key = [name for name in ALERT_KEY if name in forecast.columns]
-        demand = forecast.select(*key, F.col("forecast_demand").cast("double"))
-        positions = positions.join(demand, list(PAIR))
-    if "forecast_date" not in positions.columns:
-        positions = positions.withColumn("forecast_date", add_weeks("inventory_week_start", 1))
-    return classify(positions, overstock_weeks)
+        repeated = F.col("latest_demand").cast("double")
+        return classify(positions.withColumn("forecast_demand", repeated), overstock_weeks)
+
+    demand = forecast.withColumn("forecast_demand", F.col("forecast_demand").try_cast("double"))
+    checks.enforce(_forecast_checks(demand, inventory), strict=True)
+    matched = positions.join(demand.select(*PAIR, "forecast_demand"), list(PAIR), "full")
+    matched = Scratch(inventory.sparkSession).keep(matched)
+    gaps = {"uncovered_pairs": F.isnull("forecast_demand"), "surplus_pairs": F.isnull("weeks")}
+    checks.enforce(checks.no_violations("forecast", matched, gaps), strict=False)
+    return classify(matched.where(F.isnotnull("weeks")), overstock_weeks)
+
+
+def _forecast_checks(forecast: DataFrame, inventory: DataFrame) -> DataFrame:
+    rules = {"bad_demand": _unusable("forecast_demand")}
+    if "forecast_date" in forecast.columns:
+        forecast = forecast.withColumn("coming_week", latest_week(inventory, 1))
+        rules["not_next_week"] = unless(F.col("forecast_date") == F.col("coming_week"))
+    values = checks.no_violations("forecast", forecast, rules)
+    return values.union(checks.unique_key("forecast", forecast, PAIR))
+
+
+def _unusable(number: str) -> Column:
+    return unless(is_finite(number) & (F.col(number) >= 0))
 
 
 def label_alerts(assessed: DataFrame, masters: Tables) -> DataFrame:
-    """The assessed pairs as alerts, if their store, product and its supplier are all listed."""
+    """Assessed pairs, or earlier alerts, as alerts, if store, product and supplier are listed."""
     suppliers = masters.suppliers.select(
         "supplier_id", "supplier_name", F.col("avg_lead_time_days").alias("supplier_lead_time_days")
     )
+    findings = assessed.select(
+        *ALERT_KEY, "inventory_week_start", *RISK_INPUTS, "risk_status", "risk_reason"
+    )
     return (
-        join_lookups(assessed, masters.stores, masters.products, suppliers)
+        label_sums(findings, masters.stores, masters.products, suppliers)
         .withColumn("projected_stock_after_forecast", projected_stock())
         .withColumn("weeks_of_supply", weeks_of_supply())
         .select(*ALERT_COLUMNS)
@@ -129,7 +158,7 @@ def form_checks(alerts: DataFrame) -> DataFrame:
 def input_checks(alerts: DataFrame) -> DataFrame:
     """Expect every number that an alert rests on to be finite and not negative."""
     names = (*RISK_INPUTS, "supplier_lead_time_days")
-    rules = {f"bad_{name}": unless(is_finite(name) & (F.col(name) >= 0)) for name in names}
+    rules = {f"bad_{name}": _unusable(name) for name in names}
     return checks.no_violations("alerts", alerts, rules)
 
 

@@ -10,14 +10,14 @@ from shelfline.forecasting.moving_average import AVERAGE_WEEKS
 from shelfline.functions.dates import WEEK_DAYS, add_weeks
 from shelfline.functions.numbers import ceiling_div, clamp, ratio
 from shelfline.model import PAIR
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.series import latest, latest_week
 from shelfline.risk.alerts import current_positions, weeks_of_supply
 
 
 def _with_supply_terms(pairs: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     terms = suppliers.drop("category").withColumnRenamed("avg_lead_time_days", "lead_time_days")
-    return join_lookups(pairs, products, terms)
+    return label_sums(pairs, products, terms)
 
 
 def project_runout(inventory: DataFrame, horizon_weeks: int = 8) -> DataFrame:

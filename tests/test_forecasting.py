@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 
 from shelfline.dashboards.queries import bi_forecast_vs_actual
 from shelfline.errors import CheckFailedError
-from shelfline.forecasting import holdout, queries
+from shelfline.forecasting import features, holdout, queries
 from shelfline.forecasting.features import FEATURES, split_summary
+from shelfline.forecasting.forest import ForestSettings, fit_forest
 from shelfline.forecasting.holdout import HOLDOUT_KEY, PREDICTIONS, run_holdout
 from shelfline.plans.queries import forecast_holdout
 from shelfline.session import literal_frame
+from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
-from tests.support import assert_same_rows, record, run_sql, tables_of, write_folder
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    order,
+    record,
+    run_sql,
+    tables_of,
+    week,
+    write_folder,
+)
 
 
 def split_examples(data_dir: str) -> pd.DataFrame:
@@ -131,8 +142,42 @@ def test_one_week_of_examples_cannot_be_split(spark, tmp_path):
 
 def test_pairs_without_a_forecast_are_reported(spark, tmp_path, caplog):
     inventory = [*(record(number) for number in range(30)), record(3, store_id="S2")]
-    assert queries.forecast_next_week(spark, write_folder(tmp_path, inventory=inventory)).isEmpty()
+    folder = write_folder(tmp_path, inventory=inventory)
+    assert queries.forecast_next_week(spark, folder, folder).isEmpty()
     assert "stale_stock is 1" in caplog.text and "short_history is 1" in caplog.text
+    left_out = Output(spark, folder, "forecast_next_week").current().read("pairs_left_out")
+    assert by_key(left_out, "store_id", "reason") == {"S1": "short_history", "S2": "stale_stock"}
+
+
+def test_orders_that_fit_no_week_are_published_beside_the_series(spark, tmp_path):
+    orders = [order("sound"), order("unrecorded", 1), order("late", 1) | {"week_start": week(0)}]
+    folder = write_folder(tmp_path, inventory=[record()], sales_orders=orders)
+    assert queries.demand_series(spark, folder, folder).first().ordered_units == 4
+    stray = Output(spark, folder, "demand_series").current().read("stray_orders")
+    reasons = by_key(stray, "order_id", "reason")
+    assert reasons == {"unrecorded": "no_record", "late": "outside_week"}
+
+
+def test_the_forest_tells_apart_large_demands_that_are_close(spark, tmp_path):
+    noise = np.random.default_rng(1).integers(-3, 4, (20, 52)).tolist()
+    inventory = [
+        record(number, store_id=f"S{pair}", units_sold=(972, 1024)[pair % 2] + noise[pair][number])
+        for pair in range(20)
+        for number in range(52)
+    ]
+    folder = write_folder(tmp_path, inventory=inventory)
+    scores = queries.forecast_model_selection(spark, folder).first()
+    assert scores.random_forest_mae < scores.naive_mae
+    found = queries.forecast_next_week(spark, folder).toPandas()
+    assert (found.forecast_demand - found.rolling_mean_7).abs().max() < 5
+
+
+def test_trees_differ_on_few_examples_and_have_the_wanted_depth(spark, tmp_path):
+    inventory = [record(number, units_sold=number * 7 % 10) for number in range(42)]
+    examples = features.examples(tables_of(spark, tmp_path, inventory=inventory).inventory)
+    trees = fit_forest(examples, ForestSettings(trees=10, max_depth=2)).model.trees
+    assert max(tree.depth for tree in trees) == 2
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) > 5
 
 
 def test_strict_mode_refuses_a_negative_forecast(spark, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.dashboards.consistency import reconcile
-from shelfline.dashboards.queries import bi_alert_measures
+from shelfline.dashboards.queries import bi_alert_measures, bi_stock_thresholds
 from shelfline.errors import CheckFailedError, MissingInputError, StageFailedError
 from shelfline.kpis.queries import kpi_store
+from shelfline.model import LEDGER_RAW, PRODUCTS, STORES, SUPPLIERS
 from shelfline.plans import queries, refresh
 from shelfline.plans.job import CHECKS, QUARANTINE, Job
 from shelfline.plans.refresh import STAGES, Refresh
@@ -27,9 +28,11 @@ from tests.support import (
     product,
     record,
     store,
+    supplier,
     tables_of,
     week,
     write_folder,
+    write_table,
 )
 
 WEEKS = 36
@@ -93,6 +96,7 @@ def test_the_alert_page_takes_the_published_alerts(spark, finished, tmp_path):
     alerts = finished.result(refresh.INVENTORY_ALERTS)
     demand = pytest.approx(sum(row.forecast_demand for row in alerts.collect()))
     assert bi_alert_measures(spark, loaded, alerts=alerts).first().forecast_demand == demand
+    assert_same_rows(bi_stock_thresholds(spark, loaded, alerts=alerts).collect(), alerts.collect())
     top = queries.bi_forecast_vs_stock(spark, loaded, str(tmp_path), alerts=alerts)
     assert top.collect() == [(1, "Product P1", demand, 500, 2, 1)]
     release = Output(spark, str(tmp_path), "bi_forecast_vs_stock").current()
@@ -174,6 +178,34 @@ def test_the_load_refuses_clean_tables_of_another_delivery(spark, tmp_path):
     assert later.warehouse().inventory.count() == 2
 
 
+def test_a_wholly_rejected_delivery_leaves_the_earlier_warehouse(spark, tmp_path):
+    delivery, out = sound_delivery(1), str(tmp_path / "out")
+    queries.warehouse_load(spark, write_folder(tmp_path / "sound", **delivery), out)
+    for table in ("ledger_raw", "orders_raw"):
+        delivery[table] = [row | {"week_start": "06/01/2025"} for row in delivery[table]]
+    with pytest.raises(StageFailedError, match="business_questions.no_longer_answered is 7"):
+        queries.warehouse_load(spark, write_folder(tmp_path / "misdated", **delivery), out)
+    current = Output(spark, out, "warehouse_load").current()
+    assert (current.number, current.read("inventory").count()) == (1, 2)
+
+
+def test_ragged_lines_of_a_delivery_are_quarantined_whole(spark, tmp_path):
+    def line(number: int) -> str:
+        return ",".join(as_text(record(number))[name] for name in LEDGER_RAW.columns)
+
+    ragged = ["S1,P1", f"{line(1)},surplus"]
+    lines = [",".join(LEDGER_RAW.columns), *ragged, line(0)]
+    (tmp_path / "ledger_raw.csv").write_text("\n".join(lines) + "\n")
+    for table, row in ((STORES, store()), (PRODUCTS, product()), (SUPPLIERS, supplier())):
+        write_table(tmp_path / f"{table.name}.parquet", table, [row])
+
+    (clean,) = queries.ledger_clean(spark, str(tmp_path), str(tmp_path)).collect()
+    assert clean.asDict() == record(0)
+    refused = Output(spark, str(tmp_path), "ledger_clean").current().read(QUARANTINE)
+    expected = {f"[ragged line] {text}": "ragged_line" for text in ragged}
+    assert by_key(refused, "store_id", "reason") == expected
+
+
 def test_a_csv_delivery_cleans_like_its_parquet_original(spark, awkward_dir, tmp_path):
     queries.raw_files_ingest(spark, awkward_dir, str(tmp_path))
     release = Output(spark, str(tmp_path), "raw_files_ingest").current()

@@ -6,13 +6,14 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from shelfline.errors import CheckFailedError
 from shelfline.forecasting.queries import forecast_next_week
 from shelfline.plans.queries import inventory_alerts
 from shelfline.risk import queries
 from shelfline.risk.replenishment import SafetyStockPolicy, optimize_safety_stock
 from shelfline.risk.rules import RISK_INPUTS, classify
 from shelfline.session import literal_frame
-from tests.support import by_key, product, record, supplier, tables_of, write_folder
+from tests.support import by_key, product, record, supplier, tables_of, week, write_folder
 
 
 def positions(spark, rows):
@@ -61,17 +62,42 @@ def test_the_overstock_threshold_must_be_positive(spark, weeks):
         classify(positions(spark, []), weeks)
 
 
-def test_another_forecast_and_threshold_can_be_used(spark, tmp_path):
+def test_another_forecast_and_threshold_can_be_used(spark, tmp_path, caplog):
     inventory = [record(n, store_id=store) for n in range(4) for store in ("S1", "S2", "S3")]
     schema = "store_id string, product_id string, forecast_demand int"
-    forecast = literal_frame(spark, [("S1", "P1", 27), ("S2", "P1", 1)], schema)
+    forecast = literal_frame(spark, [("S1", "P1", 27), ("S2", "P1", 1), ("S9", "P1", 1)], schema)
     status = queries.stock_risk_status(
         spark, write_folder(tmp_path, inventory=inventory), forecast=forecast, overstock_weeks=13.5
     )
     assert by_key(status, "store_id", "risk_reason") == {
         "S1": "Forecast demand meets or exceeds current stock",
         "S2": "Inventory covers at least 13.5 weeks of recent average demand",
+        "S3": "Not assessed for lack of forecast_demand",
     }
+    assert by_key(status, "store_id", "risk_status")["S3"] is None
+    assert "uncovered_pairs is 1" in caplog.text and "surplus_pairs is 1" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("rows", "finding"),
+    [
+        *(([(week(4), demand)], "bad_demand") for demand in (None, math.nan, math.inf, -5.0)),
+        ([(week(4), 1.0), (week(4), 99.0)], "duplicate_key"),
+        ([(week(5), 1.0)], "not_next_week"),
+    ],
+)
+def test_an_unusable_forecast_is_refused(spark, tmp_path, rows, finding):
+    schema = "store_id string, product_id string, forecast_date date, forecast_demand double"
+    forecast = literal_frame(spark, [("S1", "P1", *row) for row in rows], schema)
+    folder = write_folder(tmp_path, inventory=[record(number) for number in range(4)])
+    with pytest.raises(CheckFailedError, match=f"^forecast.{finding} is [12], expected 0$"):
+        queries.stock_risk_status(spark, folder, forecast=forecast)
+
+
+def test_no_status_rests_on_a_number_that_is_not_finite(spark):
+    sound = (10, 7, 3, 9, 7)
+    spoiled = [(*sound[:place], math.nan, *sound[place + 1 :]) for place in range(5)]
+    assert {row.risk_status for row in classify(positions(spark, spoiled)).collect()} == {None}
 
 
 @pytest.mark.parametrize(("pairs", "warned"), [(9, False), (10, True)])

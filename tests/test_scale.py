@@ -8,8 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.forecasting import features
-from shelfline.forecasting.forest import merge_into_cells
+from shelfline.kpis import queries as kpis
 from shelfline.legacy.flat import flatten_delivery
 from shelfline.model import INVENTORY, LEDGER_RAW, ORDERS_RAW, SALES_ORDERS
 from shelfline.operators import screening
@@ -156,15 +155,10 @@ def test_ranks_over_many_ranges_equal_a_count_of_the_better_rows(uncoalesced):
     assert_same_rows(ranked.collect(), expected)
 
 
-def test_more_stores_of_the_same_kind_give_the_forest_no_more_cells(spark, sample_dir):
-    examples = Scratch(spark).keep(features.examples(open_tables(spark, sample_dir).inventory))
-    cells = merge_into_cells(examples)
-    count, demand = cells.selectExpr("sum(examples)", "sum(examples * mean_demand)").first()
-    rows, units = examples.selectExpr("count(*)", "sum(units_sold)").first()
-    assert (count, round(demand)) == (rows, units)
-
-    doubled = merge_into_cells(examples.union(examples))
-    assert_same_rows(doubled.drop("examples").collect(), cells.drop("examples").collect())
+@pytest.mark.parametrize("query", [kpis.kpi_store, kpis.kpi_region, kpis.latest_inventory_snapshot])
+def test_sums_meet_a_large_master_without_copies_of_it(at_scale, sample_dir, query):
+    plan = plan_of(query(at_scale, sample_dir))
+    assert "Generate" not in plan and "_salt" not in plan
 
 
 def test_filters_and_column_lists_reach_the_scans(spark, sample_dir):
