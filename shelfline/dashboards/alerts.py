@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import money
 from shelfline.model import PAIR
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.ranking import top_list
 from shelfline.operators.rollup import every_selection
 from shelfline.risk.rules import HIGH_RISK, STATUSES
@@ -16,7 +16,7 @@ _FINDING = ("current_stock", "forecast_demand", "risk_status", "risk_reason")
 def listed_alerts(alerts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The alerts of listed stores and products, with the masters' present labels and costs."""
     findings = alerts.select("forecast_date", "inventory_week_start", *PAIR, *_FINDING)
-    return join_lookups(findings, stores, products)
+    return label_sums(findings, stores, products)
 
 
 def alert_measures(listed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfline.kpis.facts import ListedFacts
 from shelfline.model import PAIR
 from shelfline.operators.combine import stack
 from shelfline.operators.coverage import month_in_span, with_recorded_span
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.rollup import SALES_SUMS, as_sales, every_selection, roll_up
 from shelfline.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def sales_detail(warehouse: Tables) -> DataFrame:
     """
     pairs = roll_up(as_sales(warehouse.sales_orders), ["month_start", *PAIR], SALES_SUMS)
     products = warehouse.products.drop("unit_cost", "unit_price")
-    return join_lookups(pairs, warehouse.stores, products).select(
+    return label_sums(pairs, warehouse.stores, products).select(
         month_label("month_start").alias("month"),
         *warehouse.stores.columns,
         *products.columns,

@@ -7,7 +7,7 @@ from shelfline.functions.dates import month_label
 from shelfline.functions.numbers import ratio
 from shelfline.kpis.facts import ListedFacts
 from shelfline.kpis.measures import MEASURES, measures
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.rollup import every_selection, roll_up, stock_by, sums_of
 
 
@@ -35,7 +35,7 @@ def inventory_measures(facts: ListedFacts) -> DataFrame:
 def supplier_measures(suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Products and their stockouts by supplier and category, beside the supplier's own terms."""
     catalog = (
-        join_lookups(products, suppliers, how="semi")
+        label_sums(products, suppliers, how="semi")
         .join(stock_by(inventory, "product_id"), "product_id", "left")
         .withColumn("product_count", F.lit(1))
     )

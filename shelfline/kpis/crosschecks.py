@@ -13,10 +13,15 @@ from shelfline.model import INVENTORY, PAIR, SALES_ORDERS
 from shelfline.operators import checks
 from shelfline.operators.combine import side_by_side, stack
 from shelfline.operators.coverage import week_gaps
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
+from shelfline.operators.rollup import SALES_SUMS, as_sales, stock_by, sums_of
 from shelfline.operators.rules import unknown
 from shelfline.reports import sales
+from shelfline.sources.scratch import Scratch
+from shelfline.sources.tables import Tables
 
+# The business question gives growth in per cent, rounded to two decimals.
+_GROWTH_POINTS = 0.01
 _SHARE_TOLERANCE = 1e-9
 _SHARES = {
     "kpi_category": ("synthetic_revenue_share", "units_share"),
@@ -66,7 +71,7 @@ def internal_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[Data
         for name, columns in _SHARES.items()
     )
     masters = facts.warehouse.stores, facts.warehouse.products
-    pairs = join_lookups(facts.pair_stock, *masters, how="semi").select(*PAIR)
+    pairs = label_sums(facts.pair_stock, *masters, how="semi").select(*PAIR)
     return [
         checks.equal_totals(totals, overall_totals(kpis[OVERALL])),
         checks.all_zero("shares_not_one", side_by_side(*shares)),
@@ -79,51 +84,57 @@ def _off_one(share: str) -> Column:
     return F.zeroifnull(is_off.cast("int"))
 
 
-def source_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[DataFrame]:
-    """Where dirty facts make the KPIs depart from the ledger and from the business questions."""
-    stock, unlisted = facts.weekly_stock, unknown("store", "product")
+def source_checks(
+    kpis: Mapping[str, DataFrame], facts: FactSums, scratch: Scratch
+) -> list[DataFrame]:
+    """Where the KPIs depart from the ledger and from the business questions.
+
+    The other side of each comparison is summed afresh from the stored facts. So a fault in the
+    aggregates that the KPIs share shows here, just as dirty facts do.
+    """
+    warehouse, unlisted = facts.warehouse, unknown("store", "product")
+    orders, grains = as_sales(warehouse.sales_orders), ["month_start", *PAIR]
+    sold, stock = scratch.keep_all(
+        orders.groupingSets([[grain] for grain in grains], *grains).agg(
+            *sums_of(orders, SALES_SUMS)
+        ),
+        stock_by(warehouse.inventory, "week_start"),
+    )
     return [
         checks.no_violations(SALES_ORDERS.name, facts.sales, unlisted, weight="orders"),
-        checks.no_violations(INVENTORY.name, stock, unlisted, weight="records"),
+        checks.no_violations(INVENTORY.name, facts.weekly_stock, unlisted, weight="records"),
         checks.no_rows("inventory.week_gaps", week_gaps(stock)),
         checks.equal_totals({INVENTORY.name: ledger_totals(stock)}, overall_totals(kpis[OVERALL])),
-        *_question_checks(kpis, facts),
+        *_question_checks(kpis, sold, stock, warehouse),
     ]
 
 
-def _question_checks(kpis: Mapping[str, DataFrame], facts: FactSums) -> list[DataFrame]:
-    stores, products = facts.warehouse.stores, facts.warehouse.products
+def _question_checks(
+    kpis: Mapping[str, DataFrame], sold: DataFrame, stock: DataFrame, masters: Tables
+) -> list[DataFrame]:
+    """``sold`` has the sales per month, per store and per product, with the other two null."""
 
     def agree(question: str, kpi: DataFrame, answer: DataFrame, *labels: Column | str) -> DataFrame:
         columns = [*labels, "synthetic_revenue", "units_sold"]
         with_orders = kpi.where(F.col("synthetic_orders") > 0).select(*columns)
         return checks.same_rows(f"{question}.differing_rows", with_orders, answer.select(*columns))
 
-    months = agree(
-        "monthly_sales_growth",
-        kpis["kpi_monthly"].withColumnRenamed("mom_revenue_growth", "growth_pct"),
-        sales.monthly_growth(facts.sales, facts.weekly_stock),
-        "month",
-        F.col("is_complete_month").cast("boolean"),
-        F.isnull("growth_pct").alias("lacks_growth"),
-        "synthetic_orders",
+    monthly = kpis["kpi_monthly"]
+    months = sales.monthly_growth(sold.where(F.isnotnull("month_start")), stock)
+    complete = F.col("is_complete_month").cast("boolean")
+    stated, answered = 100 * F.col("mom_revenue_growth"), F.col("growth_pct")
+    differs = F.coalesce(F.abs(stated - answered) > _GROWTH_POINTS, ~stated.eqNullSafe(answered))
+    growth = monthly.join(months, "month").where(differs)
+
+    products = sales.rank_products(sold, masters.products)
+    segments = sales.rank_segments(sold, masters.products, masters.stores)
+    by_segment = stack(
+        kpis[f"kpi_{name}"].withColumns({"dimension": F.lit(name), "member": F.col(name)})
+        for name in ("category", "region")
     )
-    ranking = agree(
-        "product_sales_ranking",
-        kpis["kpi_product"],
-        sales.rank_products(facts.sales, products),
-        "product_id",
-    )
-    segments = agree(
-        "segment_sales_ranking",
-        stack(
-            kpis[f"kpi_{name}"].withColumns({"dimension": F.lit(name), "member": F.col(name)})
-            for name in ("category", "region")
-        ),
-        sales.rank_segment(facts.sales, products, "category").union(
-            sales.rank_segment(facts.store_sales, stores, "region")
-        ),
-        "dimension",
-        "member",
-    )
-    return [months, ranking, segments]
+    return [
+        agree("monthly_sales_growth", monthly, months, "month", complete, "synthetic_orders"),
+        checks.no_rows("monthly_sales_growth.differing_growth", growth),
+        agree("product_sales_ranking", kpis["kpi_product"], products, "product_id"),
+        agree("segment_sales_ranking", by_segment, segments, "dimension", "member"),
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import money
 from shelfline.model import PAIR
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import join_lookups, label_sums
 from shelfline.operators.rollup import SALES_SUMS, as_sales, stock_by, sums_of
 from shelfline.operators.series import latest
 from shelfline.operators.sizing import is_small
@@ -42,20 +42,20 @@ class FactSums:
     def sales(self) -> DataFrame:
         """Sales per ``month_start``, region and product."""
         summed = _add_up(self._orders_with(self._stores), "month_start", *_PRODUCT_IN_REGION)
-        return join_lookups(summed, self._products, how="left")
+        return label_sums(summed, self._products, how="left")
 
     @cached_property
     def store_sales(self) -> DataFrame:
         """Sales per store."""
         summed = _add_up(self._orders_with(self._products), "store_id", "product_listed")
-        return join_lookups(summed, self._stores, how="left")
+        return label_sums(summed, self._stores, how="left")
 
     @cached_property
     def weekly_stock(self) -> DataFrame:
         """Summed records per week, region and product, and what their units are worth."""
         in_region = join_lookups(self.warehouse.inventory, self._stores, how="left")
         summed = stock_by(in_region, "week_start", *_PRODUCT_IN_REGION)
-        return join_lookups(summed, self._products, how="left").withColumns(
+        return label_sums(summed, self._products, how="left").withColumns(
             {
                 "lost_sales_value": money("lost_sales_units * unit_price"),
                 "spoilage_cost": money("spoilage_units * unit_cost"),
@@ -74,7 +74,7 @@ class FactSums:
             F.max("week_start").alias("week_start"),
             *(latest(name).alias(name) for name in LATEST_FIELDS),
         )
-        return join_lookups(pairs, self._stores, self._products, how="left").withColumns(
+        return label_sums(pairs, self._stores, self._products, how="left").withColumns(
             {
                 "lost_sales_value": money("lost_sales_units * unit_price"),
                 "inventory_value": money("closing_stock * unit_cost"),
@@ -88,7 +88,7 @@ class FactSums:
         if not is_small(master):
             # This join shuffles, so a pair's many orders are added up first.
             orders = _add_up(orders, "month_start", *PAIR)
-        return join_lookups(orders, master, how="left")
+        return label_sums(orders, master, how="left")
 
 
 def _add_up(sales: DataFrame, *keys: str) -> DataFrame:

@@ -94,4 +94,4 @@ def kpi_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = dict(zip(built, scratch.keep_all(*built.values())))
     kpis[tables.SNAPSHOT] = tables.snapshot(facts)
     internal = crosschecks.internal_checks(kpis, facts.everything)
-    return stack(internal + crosschecks.source_checks(kpis, facts.everything))
+    return stack(internal + crosschecks.source_checks(kpis, facts.everything, scratch))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.forecasting.moving_average import best_seller, best_seller_forecast
 from shelfline.functions.numbers import percent, ratio
 from shelfline.operators.combine import side_by_side
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.rollup import by_segment, roll_up
 from shelfline.reports.suppliers import stockout_correlation
 from shelfline.sources.tables import Tables
@@ -39,7 +39,7 @@ def headline_figures(sums: DataFrame, masters: Tables) -> DataFrame:
     )
     known = masters.products.select(F.lower("category").alias("known")).distinct()
     categories = roll_up(sums, ["category"], _COUNTS).withColumn("known", F.lower("category"))
-    categories = join_lookups(categories, known, how="semi")
+    categories = label_sums(categories, known, how="semi")
     category = _worst(categories, "category").agg(
         F.first("category").alias("worst_stockout_category"),
         F.first(_rate("stockouts")).alias("worst_stockout_category_rate_pct"),

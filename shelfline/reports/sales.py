@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_label
 from shelfline.functions.numbers import percent
 from shelfline.operators.coverage import month_in_span, with_recorded_span
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.ranking import with_ranks
 from shelfline.operators.rollup import SALES_SUMS, roll_up
 
@@ -36,7 +36,7 @@ def monthly_growth(sales: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def rank_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The listed products that have orders, numbered by revenue."""
-    sold = join_lookups(roll_up(sales, ["product_id"], SALES_SUMS), products)
+    sold = label_sums(roll_up(sales, ["product_id"], SALES_SUMS), products)
     ranked = with_ranks(sold, products, sales_position=F.struct(-F.col("revenue"), "product_id"))
     return ranked.selectExpr(
         "product_id", "product_name", "units_sold", "revenue AS synthetic_revenue", "sales_position"
@@ -45,7 +45,7 @@ def rank_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def rank_segment(sales: DataFrame, master: DataFrame, label: str) -> DataFrame:
     """The values of one of a master's labels, such as the stores' regions, numbered by revenue."""
-    sold = join_lookups(roll_up(sales, master.columns[:1], SALES_SUMS), master)
+    sold = label_sums(roll_up(sales, master.columns[:1], SALES_SUMS), master)
     segments = roll_up(sold, [F.col(label).alias("member")], SALES_SUMS)
     ranking = Window.orderBy(F.desc("revenue"), "member")
     return segments.select(

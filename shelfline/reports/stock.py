@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_label, month_start
 from shelfline.functions.numbers import money, money_total, percent, ratio, rounded_ratio
 from shelfline.model import PAIR, RECORD_KEY
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.ranking import top_list
-from shelfline.operators.rollup import by_segment, roll_up, stock_by
+from shelfline.operators.rollup import by_segment, roll_up, stock_by, stock_by_store_labels
 from shelfline.operators.series import latest_records
 
 _YEAR_DAYS = 365
@@ -30,7 +30,7 @@ def latest_by_segment(inventory: DataFrame, stores: DataFrame, products: DataFra
     pairs = latest_records(inventory, "closing_stock").select(
         *PAIR, F.lit(1).alias("pair_count"), F.col("closing_stock").alias("latest_units")
     )
-    labelled = join_lookups(pairs, stores, products, how="left")
+    labelled = label_sums(pairs, stores, products, how="left")
     return by_segment(labelled, ["region", "category"], ["pair_count", "latest_units"])
 
 
@@ -47,7 +47,7 @@ def monthly_trend(inventory: DataFrame) -> DataFrame:
 def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """Stockout and fill rates overall and per category, region and store type."""
     labels = ["category", "region", "store_type"]
-    groups = stock_by(join_lookups(inventory, stores, how="left"), *labels)
+    groups = stock_by_store_labels(inventory, stores, *labels, how="left")
     groups = groups.withColumn("overall", F.lit("all"))
     return by_segment(groups, ["overall", *labels], ["records", "stockouts"]).select(
         "dimension",
@@ -61,7 +61,7 @@ def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _by_listed_product(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Sums per listed product and recorded category, with the product's name and prices."""
-    return join_lookups(stock_by(inventory, "product_id", "category"), products.drop("category"))
+    return label_sums(stock_by(inventory, "product_id", "category"), products.drop("category"))
 
 
 def top_lost_sales(inventory: DataFrame, products: DataFrame, size: int = 10) -> DataFrame:
@@ -109,8 +109,8 @@ def spoilage(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 def store_types(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Fill rate and the mean value of a record's closing stock, per store type."""
-    groups = stock_by(join_lookups(inventory, stores), "store_type", "product_id")
-    valued = join_lookups(groups, products).withColumn("value", F.expr("closing_stock * unit_cost"))
+    groups = stock_by_store_labels(inventory, stores, "store_type", "product_id")
+    valued = label_sums(groups, products).withColumn("value", F.expr("closing_stock * unit_cost"))
     return roll_up(valued, ["store_type"], ["records", "stockouts", "value"]).select(
         "store_type",
         F.col("records").alias("inventory_rows"),
@@ -125,7 +125,7 @@ def pair_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
     Every pair weighs the same here. The KPI tables pool cost and stock first, which lets the
     expensive products dominate.
     """
-    pairs = join_lookups(stock_by(inventory, "category", *PAIR), products.drop("category"))
+    pairs = label_sums(stock_by(inventory, "category", *PAIR), products.drop("category"))
     holds_value = F.col("closing_stock") * F.col("unit_cost") > 0
     # The unit cost is the same above and below the line, so it cancels.
     turnover = F.when(holds_value, F.col("units_sold") / ratio("closing_stock", "records"))

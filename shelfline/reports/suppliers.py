@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import correlation, percent, ratio
-from shelfline.operators.joins import join_lookups
+from shelfline.operators.joins import label_sums
 from shelfline.operators.ranking import share
-from shelfline.operators.rollup import stock_by
+from shelfline.operators.rollup import stock_by, stock_by_store_labels
 
 
 def with_product_count(suppliers: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def stockout_correlation(supplied: DataFrame, suppliers: DataFrame) -> DataFrame
 
 def regional_exposure(inventory: DataFrame, stores: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each supplier's share of a region's records and of its stockouts."""
-    by_region = stock_by(join_lookups(inventory, stores), "region", "supplier_id")
-    return join_lookups(by_region, suppliers).select(
+    by_region = stock_by_store_labels(inventory, stores, "region", "supplier_id")
+    return label_sums(by_region, suppliers).select(
         "region",
         "supplier_id",
         "reliability_score",

@@ -90,3 +90,27 @@ def test_the_cross_checks_find_tables_that_disagree(spark, tmp_path):
         "shares_not_one.kpi_category_units_share",
         "latest_inventory_snapshot.pairs_not_once",
     }
+
+
+def test_the_cross_checks_do_not_rest_on_the_aggregates_that_they_check(spark, tmp_path):
+    warehouse = tables_of(
+        spark,
+        tmp_path,
+        inventory=[record(number, units_sold=2 * (number in (5, 9))) for number in range(14)],
+        sales_orders=[order("february", 5), order("march", 9)],
+    )
+    scratch = Scratch(spark)
+    facts = ListedFacts(warehouse).keep(scratch)
+    shared = facts.everything
+    shared.sales = shared.sales.withColumn("revenue", 2 * F.col("revenue"))
+    shared.weekly_stock = shared.weekly_stock.withColumn("stockouts", F.col("records"))
+    kpis = {name: build(facts) for name, build in tables.ALL_TABLES.items()}
+    growth = F.col("mom_revenue_growth") + 0.0002
+    kpis["kpi_monthly"] = kpis["kpi_monthly"].withColumn("mom_revenue_growth", growth)
+    assert failing(stack(crosschecks.source_checks(kpis, shared, scratch))) == {
+        "inventory.stockout_rate_e8",
+        "monthly_sales_growth.differing_growth",
+        "monthly_sales_growth.differing_rows",
+        "product_sales_ranking.differing_rows",
+        "segment_sales_ranking.differing_rows",
+    }
