@@ -1,8 +1,10 @@
 """Small corpora for the tests. All texts here and in the tests are made up."""
 
+import os
 import random
 from collections.abc import Iterable, Sequence
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ SYLLABLES = {
     "cc": "eau oi ré que ç elle ment è aux on".split(),
 }
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name a folder of tokenizers"
+)
+
 
 def prose(seed: object, words: int, language: str = "aa") -> str:
     """Invented words in an invented language, the same for the same seed."""

@@ -13,9 +13,11 @@ from tokenizers import Tokenizer
 from shelfline.llm import bpe
 from shelfline.llm.prefix_bpe import PrefixEncoder
 from shelfline.session import literal_frame
-from tests.llm.support import assert_untouched, documents, prose, with_clashes
+from tests.llm.support import assert_untouched, documents, needs_tokenizers, prose, with_clashes
 from tests.support import assert_same_rows
 
+pytestmark = needs_tokenizers
+
 ODD_TEXTS = [
     "",
     " \n\t ",

@@ -5,9 +5,18 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfline.llm.queries import tokenizer_path
 from shelfline.session import literal_frame
-from tests.llm.support import assert_untouched, by_id, documents, prose, with_clashes
+from tests.llm.support import (
+    assert_untouched,
+    by_id,
+    documents,
+    needs_tokenizers,
+    prose,
+    with_clashes,
+)
 from tests.support import assert_same_rows
 
+pytestmark = needs_tokenizers
+
 ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
 CLASHING = "n_words n_removed matches lang_pred fingerprint _row _text emptied".split()
 STAGES = dict(corpus_pipeline.STAGES)

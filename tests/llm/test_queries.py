@@ -11,14 +11,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfline.llm import queries, statements
-from tests.llm.support import by_id
+from tests.llm.support import by_id, needs_tokenizers
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 QUERIES = (
     queries.toxicity_scores,
     queries.benchmark_contamination,
-    queries.token_digests,
+    pytest.param(queries.token_digests, marks=needs_tokenizers),
     queries.near_duplicate_groups,
     queries.url_verdicts,
     queries.language_predictions,
@@ -52,6 +52,7 @@ def test_a_query_equals_its_statement(spark, sample_dir, query, statement):
         assert_same_rows(found.collect(), expected.fetchall())
 
 
+@needs_tokenizers
 def test_token_digests_equal_those_of_the_library(spark, sample_dir):
     library, expected = Tokenizer.from_file(queries.tokenizer_path()), []
     for doc_id, text in values(sample_dir, "documents", "text").items():
