@@ -29,7 +29,7 @@ def join_lookups(rows: DataFrame, *lookups: DataFrame, how: str = "inner") -> Da
     joined = rows
     for lookup in lookups:
         key = lookup.columns[0]
-        busy = not is_small(lookup) and _busy_keys(rows if key in rows.columns else joined, key)
+        busy = not is_small(lookup) and busy_keys(rows if key in rows.columns else joined, key)
         if busy:
             joined = _salted_join(joined, lookup, busy, how)
         else:
@@ -45,7 +45,7 @@ def label_sums(sums: DataFrame, *lookups: DataFrame, how: str = "inner") -> Data
     return sums
 
 
-def _busy_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+def busy_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """The hash of each key that is too frequent for one task, and the pieces to cut it into."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key_hash([key])).rollup("key_hash").count()
