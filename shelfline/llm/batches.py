@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 import shelfline
 from shelfline.functions.names import column, unused_name
+from shelfline.operators.joins import busy_keys, join_lookups, label_sums
+from shelfline.operators.sizing import is_small
 from shelfline.sources.scratch import temporary_folder
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -38,6 +40,16 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
 
 
+def join_findings(keyed: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """``join_lookups`` by ``document_key``, without a pass over the texts just to count the keys.
+
+    Only a much-reused id can make such a key busy, and the ids can be read by themselves.
+    """
+    ids = keyed.select(F.col(findings.columns[0])["id"].alias("id"))
+    may_be_busy = not is_small(findings) and busy_keys(ids, "id")
+    return (join_lookups if may_be_busy else label_sums)(keyed, findings, how=how)
+
+
 def add_columns(
     frame: DataFrame, schema: str, compute: Callable[..., Columns], *inputs: Column
 ) -> DataFrame:

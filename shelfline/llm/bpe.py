@@ -39,7 +39,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text"
     """Add ``token_ids``: the whole text, with no tokens added, cut off or padded.
 
     A special token that a text spells out becomes its id. Null and empty texts give an empty list.
-    Each row is encoded by itself.
+    Each row is encoded by itself, however long or often repeated, and no rows give none. The new
+    column replaces one of the same name.
     """
     codec = _share(docs, tokenizer_file)
     schema = "token_ids array<int>"

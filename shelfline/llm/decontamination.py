@@ -216,7 +216,8 @@ def find_contamination(
 
     The range is that of the item's best window, or the first such, in words without punctuation and
     half-open. The list is sorted by item. Null texts, and texts or items shorter than a shingle,
-    match nothing. A repeated item counts once, and repeated documents each keep their row.
+    match nothing. A repeated item counts once. Each row is searched by itself, however long or
+    often repeated; no rows give none, and no items no match. The new column replaces its namesake.
     """
     spark, found = docs.sparkSession, unused_name("_found", docs)
     items = benchmark.select(column(item_col), text_of(item_text_col)).toDF("id", "text").distinct()

@@ -195,7 +195,8 @@ def identify_languages(
 
     The score is the language's posterior under equal priors; a tie goes to the first name. A text
     that is null or has no letter is ``und`` with score 0 and null bits, and so is every text if the
-    model knows no language. Each row is scored by itself, on its whole text.
+    model knows no language. Each row is scored by itself, however long or often repeated, and no
+    rows give none. The new columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, lang_score double, bits_per_byte double"

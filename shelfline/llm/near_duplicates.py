@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from shelfline.functions.names import unused_name
 from shelfline.llm.arrays import HASH_BITS, as_bytes, pack_bits, slices, unpack_bits
-from shelfline.llm.batches import Columns, document_key, flat_map, text_of
+from shelfline.llm.batches import Columns, document_key, flat_map, join_findings, text_of
 from shelfline.llm.bk_tree import BkTree
 from shelfline.llm.components import BLOCK_LINKS, connected_components, local_roots
 from shelfline.operators.joins import join_lookups, label_sums
@@ -65,7 +65,8 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that a chain of links reaches; it is null only if all ids
     in the component are. Null and wordless texts have fingerprint zero, so they form one group.
-    Repeated rows each get their row, and other input columns are ignored.
+    A text of any length is read whole, and a tied vote leaves its bit 0. Repeated rows each get
+    their row, no rows give none, and other input columns are ignored whatever their names.
     """
     kept = Scratch(docs.sparkSession)
     prints = kept.keep(_fingerprints(docs, settings, id_col, text_col))
@@ -88,7 +89,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, unchanged: that with the smallest id, null coming last.
 
-    A tie between texts goes by their hash. Of rows equal in id and text, any one stays.
+    A tie between texts goes by their hash. Of rows equal in id and text, any one stays. All
+    columns come through whatever their names, and no rows give none.
     """
     key, stays = (unused_name(name, docs) for name in ("_document", "_stays"))
     with Scratch(docs.sparkSession) as scratch:
@@ -100,10 +102,10 @@ def drop_near_duplicates(
         affected = Scratch(docs.sparkSession).keep(affected)
 
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    survivors = join_lookups(keyed, affected, how="anti")
+    survivors = join_findings(keyed, affected, how="anti")
     repeated = affected.where(stays)
     if not repeated.isEmpty():
-        once = join_lookups(keyed, repeated, how="semi").dropDuplicates([key])
+        once = join_findings(keyed, repeated, how="semi").dropDuplicates([key])
         survivors = survivors.unionByName(once)
     return survivors.drop(key)
 

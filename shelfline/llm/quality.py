@@ -172,7 +172,8 @@ def grade_quality(
     """Add the ``expected_grade``, and the ``tail_probability`` of ``min_grade`` or better.
 
     A text that is null or has no word gets the lowest grade for certain. Each row is graded by
-    itself, on its whole text.
+    itself, however long or often repeated, and no rows give none. The new columns replace any of
+    the same name.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"the wanted grade must lie between 1 and {len(model.thresholds)}")

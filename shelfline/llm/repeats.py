@@ -24,7 +24,14 @@ from xxhash import xxh3_128_digest
 
 from shelfline.functions.names import column, unused_name
 from shelfline.llm.arrays import as_bytes, expand_ranges, hash_all, running_total, slices
-from shelfline.llm.batches import Columns, add_columns, document_key, flat_map, text_of
+from shelfline.llm.batches import (
+    Columns,
+    add_columns,
+    document_key,
+    flat_map,
+    join_findings,
+    text_of,
+)
 from shelfline.llm.recompression import anchors
 from shelfline.operators.joins import join_lookups
 from shelfline.sources.scratch import Scratch
@@ -45,8 +52,10 @@ def remove_repeats(
     its layout outside the cuts. Adds ``n_words`` before the cuts, ``n_removed`` and the
     ``removed_spans``, as half-open ranges of word numbers.
 
-    Every row stays. Null texts stay null and have no words. Repeats within a document, or between
-    rows with the same id, are left alone; a row with a null id neither loses nor causes a cut.
+    Every row stays, so no rows give none. Null texts stay null and, like empty ones, have no words;
+    long ones are read whole. Repeats within a document, or between rows with the same id, are left
+    alone, and a row with a null id neither loses nor causes a cut. The three new columns replace
+    any of the same name.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -59,7 +68,7 @@ def remove_repeats(
         repeated = Scratch(docs.sparkSession).keep(repeated.toDF(key, windows))
 
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    marked = join_lookups(keyed, repeated, how="left")
+    marked = join_findings(keyed, repeated, how="left")
     trim = partial(_trim, window=window)
     schema = f"{kept} string, {_TRIMMED}"
     trimmed = add_columns(marked, schema, trim, text_of(text_col), F.col(windows))
@@ -79,7 +88,7 @@ def _repeated_windows(texts: DataFrame, window: int, scratch: Scratch) -> DataFr
     firsts = stretches.where("NOT repeated")
     disputed = scratch.keep(_shared(firsts, "anchor").select("anchor"))
     unsettled = scratch.keep(_by_document(join_lookups(firsts, disputed, how="semi")))
-    reread = join_lookups(texts, unsettled).select("document", "text", "windows")
+    reread = join_findings(texts, unsettled).select("document", "text", "windows")
     singles = scratch.keep(flat_map(reread, schema, partial(_single_windows, window=window)))
     marked = stretches.unionByName(_mark_repeated(singles, scratch), allowMissingColumns=True)
     return marked.where("repeated")

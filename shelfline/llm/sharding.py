@@ -84,7 +84,7 @@ def text_size(text_col: str = "text") -> Column:
 def shard_documents(
     docs: DataFrame, settings: ShardSettings, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``assign_shards`` by the size of the text, with equal texts as the groups."""
+    """``assign_shards`` by the size of the text. Equal texts are the groups, and null is empty."""
     return assign_shards(docs, settings, text_size(text_col), text_of(text_col), column(id_col))
 
 
@@ -99,7 +99,8 @@ def assign_shards(
     """Add each row's ``shard`` from 0, and its ``slot``, which counts from 0 without gaps in each.
 
     Nulls form a group, and an id, like any other value. A size that is null or below 1 counts as 1.
-    Repeated rows get different slots. With very few or very large rows a shard may stay empty.
+    Repeated rows get different slots. With very few or very large rows a shard may stay empty, and
+    no rows give none. The new columns replace any of the same name.
     """
     key, weight, piece = (unused_name(name, rows) for name in ("_key", "_bytes", "_piece"))
     sources = (group, identifier, F.monotonically_increasing_id())

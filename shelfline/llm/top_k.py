@@ -83,7 +83,8 @@ def exact_top_k(
     Both frames have integer ids and integer vectors; other columns are ignored. A query does not
     find its own id, ties go to the smaller id, and a repeated row counts once. A shorter vector is
     padded with zeros. A row takes no part if its id, its vector or a component is null, or if its
-    length is 2**31 or more, at which a score could overflow.
+    length is 2**31 or more, at which a score could overflow. With fewer than ``k`` candidates all
+    are returned, and without queries or candidates nothing is.
 
     The queries are broadcast in blocks of about ``block_bytes``, one after the other.
     """

@@ -177,7 +177,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
     A hit has the ``position`` and spelling of a ``word``, its ``term`` and ``edits``, the factor of
     its ``context`` and its final ``weight``. Null and empty texts have no hits, and score like any
-    other text without one. Each row is scored by itself.
+    other text without one. Of equally weighty terms the first in the alphabet is named. Each row is
+    scored by itself, however long or often repeated, and no rows give none. The new columns replace
+    any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -35,7 +35,8 @@ def judge_urls(
     then ``block``. ``prefix_digits`` hex digits of the digest are joined on; they change no result.
 
     The host follows the first ``://`` and has A to Z lower-cased. A URL that is null or has no
-    ``://`` has an empty host and path and gets the ``default``. Repeated rows each keep their row.
+    ``://`` has an empty host and path and gets the ``default``. Long and repeated URLs are judged
+    like any other, and no rows give none. The new columns replace any of the same name.
     """
     if not 1 <= prefix_digits <= 15:
         raise ValueError(f"a hash prefix has 1 to 15 hex digits, not {prefix_digits}")

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from shelfline.llm.arrays import hash_all, scramble
 from shelfline.llm.recompression import anchors
 from shelfline.llm.repeats import remove_repeats
+from shelfline.operators.sizing import SMALL_SETTING
 from tests.llm.support import assert_untouched, by_id, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -97,3 +99,15 @@ def test_the_layout_and_other_columns_survive_a_cut(spark):
     assert [trimmed[n].text for n in (1, 2, 3, 4)] == [rows[0][1], " A\té\n\nF ", None, rows[3][1]]
     assert (trimmed[2].n_words, trimmed[2].removed_spans) == (9, [(1, 4), (6, 9)])
     assert_untouched(trimmed.values(), *clashing)
+
+
+def test_a_row_that_is_a_large_part_of_the_table_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(min(number, 1), "a b c d", number) for number in range(3000)]
+    trimmed = remove_repeats(documents(session, rows, "fetch int"), 3)
+    found = trimmed.selectExpr("spark_partition_id() AS task", "n_removed").collect()
+    assert Counter(row.n_removed for row in found) == {0: 1, 4: 2999}
+    assert max(Counter(row.task for row in found).values()) < 1000
