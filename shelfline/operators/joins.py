@@ -4,11 +4,11 @@ A table is broadcast only after its size is checked, or if a setting bounds its
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from shelfline.functions.names import column, unused_name
 from shelfline.operators.sizing import is_small
@@ -17,7 +17,7 @@ from shelfline.session import literal_frame, shuffle_partitions
 # A busy key is cut into pieces well below a partition's fair share, as several may meet in one.
 _PIECES_PER_PARTITION = 16
 _MIN_PIECE_ROWS = 100
-_SALT_TYPES = (StringType, NumericType, DateType, TimestampType)
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 def join_lookups(rows: DataFrame, *lookups: DataFrame, how: str = "inner") -> DataFrame:
@@ -48,10 +48,10 @@ def label_sums(sums: DataFrame, *lookups: DataFrame, how: str = "inner") -> Data
 def busy_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """The hash of each key that is too frequent for one task, and the pieces to cut it into."""
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key_hash([key])).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(pieces + 1))
-    piece_rows = max(_MIN_PIECE_ROWS, largest.pop(None, 0) / pieces)
-    return [(hashed, math.ceil(n / piece_rows)) for hashed, n in largest.items() if n > piece_rows]
+    piece_rows = max(_MIN_PIECE_ROWS, rows.count() / pieces)
+    # Fewer than ``pieces`` keys can have so many rows.
+    busy = rows.groupBy(key_hash([key])).count().where(F.col("count") > piece_rows)
+    return [(hashed, math.ceil(count / piece_rows)) for hashed, count in busy.collect()]
 
 
 def _salted_join(
@@ -71,7 +71,7 @@ def _salted_join(
         salted = frame.join(listed, own_hash == F.col(hashed), "left").drop(hashed)
         return salted.withColumn(salt, F.coalesce(value, F.lit(0)))
 
-    content = (column(f.name) for f in rows.schema if isinstance(f.dataType, _SALT_TYPES))
+    content = (column(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col(salt))
     every_piece = [(busy_key, number) for busy_key, pieces in busy for number in range(pieces)]
     copies = with_salt(lookup, every_piece, F.col(salt))
