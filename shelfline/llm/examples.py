@@ -8,6 +8,8 @@ from shelfline.llm.batches import text_of
 from shelfline.operators.joins import join_lookups
 from shelfline.sources.scratch import Scratch
 
+_SPARE_TICKETS = 100
+
 
 def labelled_sample(
     docs: DataFrame,
@@ -25,14 +27,16 @@ def labelled_sample(
     their rounded mean; of several texts with one id, the greatest stands for it.
     """
     given = labels.select(column(id_col), column(label_col).try_cast("int")).toDF("id", "label")
-    chosen = (
+    usable = scratch.keep(
         given.where(F.col("label").between(0, classes - 1))
         .groupBy("id")
         .agg(F.round(F.avg("label")).cast("int").alias("label"))
         .join(docs.select(column(id_col).alias("id")).distinct(), "id", "semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
     )
+    # Only the lowest tickets, about twice as many as are needed, meet in one task to be ranked.
+    ticket = F.xxhash64("id") / 2.0**64 + 0.5
+    likely = usable.where(ticket * usable.count() <= 2 * max_examples + _SPARE_TICKETS)
+    chosen = likely.orderBy(ticket, "id").limit(max_examples)
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     labelled = join_lookups(texts, scratch.keep(chosen))
     return labelled.groupBy("id", "label").agg(F.max("text").alias("text")).select("text", "label")
