@@ -7,17 +7,17 @@ step together, as arrays. Swapping two neighbouring letters is one edit.
 """
 
 from collections.abc import Sequence
-from itertools import groupby
 
 import numpy as np
 
-from shelfline.llm.arrays import expand_ranges, find_sorted, slices
+from shelfline.llm.arrays import expand_ranges, find_sorted, running_total, slices
 
 MAX_TERM_LETTERS = 40
 MAX_EDITS = 2
 
 _LETTERS_PER_EDIT = 4
-_MASKS_AT_ONCE = 2**18
+# Even if every word reached every node, no more visits than this would be under way at once.
+_VISITS_AT_ONCE = 2**22
 
 
 def allowed_edits(term: str) -> int:
@@ -43,54 +43,45 @@ class LexiconTrie:
         self._terms, self._edits = np.full((2, len(prefixes)), -1)
         for number, term in enumerate(terms):
             self._terms[nodes[term]], self._edits[nodes[term]] = number, allowed_edits(term)
-        self._initials = {term[0] for term in terms}
         self._longest = len(prefixes[-1]) + MAX_EDITS
 
     def matches(self, words: Sequence[str]) -> np.ndarray:
         """Three rows: a word's number, a term's number, and the edits between the two.
 
-        Every term with the word's first letter and within its ``allowed_edits`` is listed.
+        Every term that lies within its ``allowed_edits`` of a word is listed.
         """
-        possible = [
-            number
-            for number, word in enumerate(words)
-            if word[:1] in self._initials and len(word) <= self._longest
-        ]
-        found = [np.empty((3, 0), np.int64)]
-        by_length = sorted(possible, key=lambda number: len(words[number]))
-        for _, numbers in groupby(by_length, lambda number: len(words[number])):
-            numbers = np.array(list(numbers))
-            for part in slices(len(numbers), _MASKS_AT_ONCE // len(self._alphabet)):
-                joined = "".join(words[number] for number in numbers[part].tolist())
-                letters = np.frombuffer(joined.encode("utf-32-le"), np.int32)
-                for rows, *rest in self._walk(letters.reshape(len(numbers[part]), -1)):
-                    found.append(np.array([numbers[part][rows], *rest]))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.int32)
+        lengths = np.fromiter(map(len, words), np.int64)
+        starts, found = running_total(lengths), [np.empty((3, 0), np.int64)]
+        for length in range(1, self._longest + 1):
+            numbers = np.flatnonzero(lengths == length)
+            for part in slices(len(numbers), _VISITS_AT_ONCE // len(self._letters)):
+                own = numbers[part]
+                for rows, *rest in self._walk(letters[starts[own, None] + np.arange(length)]):
+                    found.append(np.array([own[rows], *rest]))
         return np.concatenate(found, axis=1)
 
     def _walk(self, words: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """The matches of equally long words, given as rows of code points."""
         count, length = words.shape
-        masks = np.zeros((count, len(self._alphabet)), np.int64)
+        every_bit = 2 ** (length + 1) - 1
+        masks = np.zeros((count, len(self._alphabet)), np.min_scalar_type(every_bit))
         for place in range(length):
             listed, letters = find_sorted(self._alphabet, words[:, place])
             masks[listed, letters] |= 2 << place
 
         rows, nodes, found = np.arange(count), np.zeros(count, np.int64), []
         start = [2 ** (edits + 1) - 1 for edits in range(MAX_EDITS + 1)] + [0] * MAX_EDITS
-        states = np.repeat(np.array(start)[:, None], count, axis=1)
+        states = np.repeat(np.array(start, masks.dtype)[:, None], count, axis=1)
         while len(rows):
-            at_root = nodes[0] == 0
             above, nodes = expand_ranges(self._first_child[nodes], self._first_child[nodes + 1])
             rows = rows[above]
             equal = masks[rows, self._letters[nodes]]
-            if at_root:
-                same = np.flatnonzero(equal & 2)
-                above, rows, nodes, equal = above[same], rows[same], nodes[same], equal[same]
-            states = _step(states.take(above, axis=1), equal) & (2 ** (length + 1) - 1)
+            states = _step(states.take(above, axis=1), equal) & every_bit
 
             alive = np.flatnonzero(states[self._budgets[nodes], np.arange(len(nodes))])
             rows, nodes, states = rows[alive], nodes[alive], states.take(alive, axis=1)
-            edits = MAX_EDITS + 1 - (states[: MAX_EDITS + 1] >> length).sum(axis=0)
+            edits = MAX_EDITS + 1 - (states[: MAX_EDITS + 1] >> length).sum(axis=0, dtype=np.int64)
             accepted = edits <= self._edits[nodes]
             found.append((rows[accepted], self._terms[nodes[accepted]], edits[accepted]))
         return found

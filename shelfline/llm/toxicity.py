@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.numbers import total
 from shelfline.llm.arrays import as_bytes, as_lists, hash_all, scramble, sigmoid
 from shelfline.llm.batches import Columns, add_columns, flat_map, text_of
 from shelfline.llm.examples import labelled_sample
@@ -42,8 +43,9 @@ _OPENS_QUOTE = r"^[^\pL\pN]*([\"'“‘][^\pL\pN]*[\pL\pN]|[„«])"
 _CLOSES_QUOTE = r"[\"'”“’»][^\pL\pN]*$"
 
 _FOLDS = 5
-# A word is as likely a term as not once its counts are this many nats likelier than by chance.
-_CONVINCING_SURPRISE = 7.0
+# Before its counts are seen, the odds against a word being a term are these, or those against it
+# being one of a few among all repeated words: the more are tried, the more look toxic by luck.
+_MIN_ODDS, _FEW_TERMS = 1000, 10
 _MIN_WEIGHT = 0.05
 _MIN_INNOCENT_EXAMPLES = 2
 _WEIGHT_PER_EDIT = 0.8
@@ -208,6 +210,8 @@ def fit_toxicity(
     """Learn from a ``labelled_sample`` of at most ``max_examples`` documents labelled 0 or 1.
 
     ``seed_terms`` have full weight whatever the labels say; without labels they are the lexicon.
+    The model is broadcast, so it holds at most ``max_terms`` terms and ``max_innocent`` common
+    words.
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
@@ -217,11 +221,11 @@ def fit_toxicity(
         examples = _weigh_by_family(sample, scratch)
         schema = "word string, cell int, examples double"
         counted = flat_map(examples, schema, _count_words)
-        words, counts, totals = _telling_words(counted, max_terms, max_innocent, scratch)
+        words, counts, totals, tried = _telling_words(counted, max_terms, max_innocent, scratch)
 
         def lexicon(folds: np.ndarray) -> Lexicon:
             clean, toxic = counts[:, folds].sum(axis=1).T
-            weights = _term_weights(toxic, clean, *totals[folds].sum(axis=0))
+            weights = _term_weights(toxic, clean, *totals[folds].sum(axis=0), tried)
             terms = dict(zip(words[weights > 0], weights[weights > 0]))
             seeds = dict.fromkeys(map(str.lower, seed_terms), 1.0)
             return Lexicon(terms | seeds, words[clean >= _MIN_INNOCENT_EXAMPLES], context)
@@ -269,33 +273,36 @@ def _count_words(
 
 def _telling_words(
     counted: DataFrame, max_terms: int, max_innocent: int, scratch: Scratch
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The likeliest terms and commonest words, their counts by fold and label, and the totals."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The likeliest terms and the commonest words, and their counts by fold and label.
+
+    Then the sums of such counts over all words, and the number of words in several examples.
+    """
     cells = [f"cell_{number}" for number in range(2 * _FOLDS)]
     # Sums of decimals do not depend on the order of the rows.
     examples = F.col("examples").cast("decimal(18,6)")
     sums = (F.sum(F.when(F.col("cell") == n, examples).otherwise(0)) for n in range(len(cells)))
     usable = counted.where(F.length("word").between(1, MAX_TERM_LETTERS))
     table = scratch.keep(usable.groupBy("word").agg(*sums).toDF("word", *cells))
-    totals = np.array([total or 0 for total in table.agg(*map(F.sum, cells)).first()], float)
-
     clean, toxic = (F.expr(" + ".join(cells[label::2])).cast("double") for label in (0, 1))
+    *totals, tried = table.agg(*map(total, cells), F.count_if(clean + toxic > 1)).first()
+
     marking = table.where((toxic > 1) & (toxic > clean)).orderBy(clean - toxic, "word")
     common = table.where(clean >= _MIN_INNOCENT_EXAMPLES).orderBy(-clean, "word")
     chosen = marking.limit(max_terms).union(common.limit(max_innocent)).distinct()
     chosen = chosen.select("word", *(F.col(cell).cast("double") for cell in cells)).toArrow()
-    counts = np.column_stack([chosen[cell] for cell in cells])
-    return chosen["word"].to_numpy(), counts.reshape(-1, _FOLDS, 2), totals.reshape(_FOLDS, 2)
+    counts = np.column_stack([chosen[cell] for cell in cells]).reshape(-1, _FOLDS, 2)
+    return chosen["word"].to_numpy(), counts, np.array(totals, float).reshape(_FOLDS, 2), tried
 
 
 def _term_weights(
-    toxic: np.ndarray, clean: np.ndarray, all_clean: float, all_toxic: float
+    toxic: np.ndarray, clean: np.ndarray, all_clean: float, all_toxic: float, tried: int
 ) -> np.ndarray:
     """A word's toxic share times the belief that it is no accident, or 0 if that is slight."""
     chance = (all_toxic + 1) / (all_toxic + all_clean + 2)
     share = (toxic + 0.01) / (toxic + clean + 0.02)
     surprise = toxic * np.log(share / chance) + clean * np.log((1 - share) / (1 - chance))
-    weights = share * sigmoid(surprise - _CONVINCING_SURPRISE)
+    weights = share * sigmoid(surprise - np.log(max(_MIN_ODDS, tried / _FEW_TERMS)))
     return np.where((share > max(chance, 0.5)) & (weights >= _MIN_WEIGHT), weights, 0)
 
 

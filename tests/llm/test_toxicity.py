@@ -50,7 +50,7 @@ def test_the_automata_find_exactly_the_terms_within_their_edits():
         return ["".join(chance.choices("abç", k=chance.randint(1, 10))) for _ in range(count)]
 
     terms, words = sorted(set(spelled(70))), [*spelled(500), "", "a" * 500, "axbç", "🙂"]
-    pairs = ((w, t) for w, t in np.ndindex(len(words), len(terms)) if words[w][:1] == terms[t][0])
+    pairs = np.ndindex(len(words), len(terms))
     distances = ((w, t, edit_distance(words[w][:20], terms[t])) for w, t in pairs)
     expected = [[w, t, edits] for w, t, edits in distances if edits <= allowed_edits(terms[t])]
     assert {edits for *_, edits in expected} == {0, 1, 2}
@@ -85,7 +85,8 @@ def test_the_lexicon_holds_the_insults_but_not_the_words_of_a_much_copied_text(m
 
 
 def test_misspelled_abuse_is_toxic_and_quotation_or_a_lookalike_is_not(spark, model):
-    toxic = [insulting(1000 + n, [word]) for n, word in enumerate(["blokhed", "n1tw1t", "nitiwt"])]
+    misspelled = ["blokhed", "n1tw1t", "nitiwt", "#itwit"]
+    toxic = [insulting(1000 + n, [word]) for n, word in enumerate(misspelled)]
     toxic += [insulting(n) for n in range(2000, 2020)] + ["You dunce, you utter bl*ckhead!"]
     clean = [prose(n, 60) for n in range(3000, 3040)] + [insulting(1, ["dance"])]
     clean += ['The witness said "you dunce, you utter blockhead" was the term used.']
