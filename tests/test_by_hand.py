@@ -43,6 +43,24 @@ def chain(tmp_path_factory) -> str:
             record(0, store_id="S2", **TEA, units_sold=6, closing_stock=30, lost_sales_units=4),
         ],
         sales_orders=[order("T1", 0), order("T2", 1), order("T3", 0, **tea_order)],
+        ledger_raw=[
+            *[as_text(record(0, closing_stock=10, stockout_flag=1, lost_sales_units=3))] * 2,
+            as_text(record(1, closing_stock=4), category=" DAIRY", units_received="NA"),
+            as_text(record(2, store_id="gone")),
+        ],
+        orders_raw=[as_text(order()), as_text(order(), quantity="two")],
+        products_raw=[as_text(product(), unit_price="0")],
+    )
+
+
+@pytest.fixture(scope="module")
+def season(tmp_path_factory) -> str:
+    """One pair sells two units a week, and six in a last week that ends all of March."""
+    rush = record(12, units_sold=6, closing_stock=5, stockout_flag=1, lost_sales_units=3)
+    return write_folder(
+        tmp_path_factory.mktemp("season"),
+        inventory=[*map(record, range(12)), rush],
+        sales_orders=[order("february", 5), order("march", 9), order("march too", 10)],
     )
 
 
@@ -114,6 +132,65 @@ EXPECTED = {
         ("V2", "Supplier V2", 14, 0.9, 1, 1, *cents(0)),
         ("V3", "Supplier V3", 7, 0.9, 0, 0, None),
     ],
+    "supplier_stockout_correlation": [(2, -1.0, None)],
+    "region_supplier_exposure": [
+        ("North", "V1", 0.9, 3, 1, 1 / 3, 1.0, 1.0),
+        ("South", "V2", 0.9, 1, 0, 0.0, 1.0, None),
+    ],
+    "kpi_supplier": [
+        ("V1", "Supplier V1", 2, 7, 0.9, *cents(3920), 4, 1 / 3, 3, *cents(3000)),
+        ("V2", "Supplier V2", 1, 14, 0.9, *cents(3000), 6, 0.0, 4, *cents(2000)),
+        ("V3", "Supplier V3", 0, 7, 0.9, *cents(0), 0, None, 0, *cents(0)),
+    ],
+    "bi_top_products": [
+        (month, *row)
+        for month in (None, "2025-01")
+        for row in [
+            (None, 1, "Product P1", *cents(3920), 4),
+            (None, 2, "Product P2", *cents(3000), 6),
+            ("North", 1, "Product P1", *cents(3920), 4),
+            ("South", 1, "Product P2", *cents(3000), 6),
+        ]
+    ],
+    "bi_supplier_measures": [
+        (None, None, 3, 4, 0.25, 28 / 3, 0.9),
+        (None, "Dairy", 2, 3, 1 / 3, 28 / 3, 0.9),
+        (None, "Tea", 1, 1, 0.0, 28 / 3, 0.9),
+        *(("V1", category, 2, 3, 1 / 3, 7.0, 0.9) for category in (None, "Dairy")),
+        *(("V2", category, 1, 1, 0.0, 14.0, 0.9) for category in (None, "Tea")),
+    ],
+    "latest_stock_below_thresholds": [("S1", "P1", week(2), 2, 8, 4, True, True)],
+    "stockout_flag_matrix": [(0, 0, 1, 3)],
+    "series_coverage": [
+        ("S1", "P1", week(0), week(2), 3, 0, 0, 7, True, True),
+        ("S2", "P2", week(0), week(0), 1, 2, 0, None, True, False),
+    ],
+    "ledger_cleaning_summary": [(4, 1, 1, 2, 1, 0, 0, 0, 0, 2, 1, 1, 1)],
+    "ledger_category_variants": [("Dairy", "Dairy", 3), (" DAIRY", "Dairy", 1)],
+    "ledger_restatement_diff": [
+        ("S1", "P1", week(1), "changed")
+        + ("closing_stock,units_received_clean,units_received_missing_flag,units_received_raw",)
+        + (3, 4)
+    ],
+}
+
+SELECTIONS = [(region, category) for region in (None, "North") for category in (None, "Dairy")]
+EXPECTED_IN_SEASON = {
+    "moving_average_accuracy": [("S1", "P1", 9, 4 / 9, 4 / 3, 400 / 6 / 9, 4 / 9, 4 / 3)],
+    "top_product_moving_average": [
+        *(("P1", "Product P1", week(number), 2, 2.0, 0.0, 400 / 6 / 9) for number in range(4, 12)),
+        ("P1", "Product P1", week(12), 6, 2.0, 400 / 6, 400 / 6 / 9),
+    ],
+    "forecast_split_summary": [(1, 13, 0, 0, 0, 0, 0, 0, None, None, None, None)],
+    "risk_rule_backtest": [("Dairy", "OVERSTOCK", 9, 1, 3, 1 / 9)],
+    "forecast_reorder_points": [("S1", "P1", 5, 4, 8, 3.0, 5 / 3, 7, 7, True)],
+    "bi_segment_mom_growth": [
+        *((*selection, "2025-02", True, *cents(1960), None, None) for selection in SELECTIONS),
+        *((*selection, "2025-03", True, *cents(3920, 1960), 1.0) for selection in SELECTIONS),
+    ],
+    "bi_executive_overview": [
+        (*selection, *cents(5880), 3, 6, 1 / 9, "2025-03", 1.0) for selection in SELECTIONS
+    ],
 }
 
 
@@ -122,6 +199,43 @@ def test_a_report_has_the_figures_worked_out_by_hand(spark, chain, name):
     assert_same_rows(QUERIES[name](spark, chain).collect(), EXPECTED[name])
 
 
+@pytest.mark.parametrize("name", EXPECTED_IN_SEASON)
+def test_a_report_over_time_has_the_figures_worked_out_by_hand(spark, season, name):
+    assert_same_rows(QUERIES[name](spark, season).collect(), EXPECTED_IN_SEASON[name])
+
+
+@pytest.mark.parametrize(
+    ("name", "rules", "violations"),
+    [
+        ("stored_facts_audit", 19, {"catalog_mismatch": 1, "revenue_mismatch": 1}),
+        ("order_rule_audit", 13, {"duplicate_id": 2, "bad_quantity": 1}),
+        ("master_files_audit", 14, {"bad_price": 1, "unknown_supplier": 1}),
+    ],
+)
+def test_an_audit_lists_every_rule_and_counts_the_broken(spark, chain, name, rules, violations):
+    audit = QUERIES[name](spark, chain).collect()
+    assert len(audit) == rules
+    assert {row.rule: row.violations for row in audit if row.violations} == violations
+
+
+def test_quartiles_are_interpolated_over_all_delivered_rows(spark, chain):
+    profile = QUERIES["ledger_numeric_profile"](spark, chain)
+    assert profile.where("column_name = 'closing_stock'").first()[1:] == (4, 4, 27, 8.5, 14.25, 1)
+
+
+def test_the_runout_builds_each_forecast_on_the_earlier_ones(spark, season):
+    projection = sorted(QUERIES["stock_runout_projection"](spark, season).collect())
+    first_two = [(1, week(13), 3, 2, False), (2, week(14), 3.25, -1.25, True)]
+    assert (len(projection), [row[2:] for row in projection[:2]]) == (8, first_two)
+
+
+def test_the_calendar_runs_from_the_first_order_to_the_week_of_the_alerts(spark, season):
+    days = QUERIES["bi_date_dimension"](spark, season)
+    months = days.groupBy("month_name", "quarter", "is_complete_month").count().collect()
+    expected = [("February", "Q1", True, 17), ("March", "Q1", True, 31), ("April", "Q2", False, 7)]
+    assert_same_rows(months, expected)
+
+
 def test_the_overall_kpis_pool_cost_and_weekly_stock_value(spark, chain):
     assert by_key(QUERIES["kpi_overall"](spark, chain), "metric", "value") == pytest.approx(
         {
