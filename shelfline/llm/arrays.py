@@ -61,9 +61,12 @@ def hash_all(values: Iterable[bytes]) -> np.ndarray:
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """SplitMix64, with its published constants: a one-to-one hash of 64-bit numbers."""
     values = values + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**HASH_BITS)
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values ^= values >> 30
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def unpack_bits(hashes: np.ndarray) -> np.ndarray:

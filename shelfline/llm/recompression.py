@@ -1,23 +1,29 @@
 """Recompression: a parse under which equal passages have equal interiors, wherever they stand.
 
-Each level first replaces every run of one symbol by a new symbol. It then divides the symbols into
-left and right ones and replaces every left-right pair by a new symbol. A new symbol is named by a
-hash of its parts, and a symbol's side is a hash of its name and the level. All tasks therefore
-agree on the names without exchanging a dictionary, which would shuffle the corpus once per level.
+Each round first replaces every run of one symbol by a new symbol. It then divides the symbols into
+left and right ones and replaces every left-right pair by a new symbol, one *level* higher.
+
+The division is made for the whole corpus. Symbols hash into a few *classes*, Spark counts how often
+each class follows each other, and sides are chosen so that at least a quarter of the neighbours
+from different classes merge. A round is thus one bit per class. A new symbol is named by a hash of
+its parts, so all tasks agree on the names without a dictionary, which would shuffle every symbol.
 
 The *core* of a window is what remains when, at each step, the symbols at its ends that could merge
 with something outside are given up. The core depends on the window's own words alone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from shelfline.llm.arrays import running_total, scramble
 
-# A quarter of all neighbours are a left-right pair.
+CLASSES = 64
+
+# About a quarter of all neighbours are a left-right pair.
 _GROWTH_PER_LEVEL = 4 / 3
 # With fewer symbols than this, a window's core is so short that few windows share an anchor.
 _SYMBOLS_PER_WINDOW = 16
@@ -38,22 +44,68 @@ class Step(NamedTuple):
     closing: np.ndarray
 
 
-def recompress(symbols: np.ndarray, levels: int) -> Iterator[Step]:
-    """The steps of compressing a sequence of hashed words, two per level."""
+def levels(size: int) -> int:
+    """The number of rounds that suits windows of ``size`` words."""
+    return max(1, round(math.log(size / _SYMBOLS_PER_WINDOW, _GROWTH_PER_LEVEL)))
+
+
+def count_pairs(
+    symbols: np.ndarray, offsets: np.ndarray, rounds: Sequence[np.ndarray]
+) -> np.ndarray:
+    """How often each class (rows) precedes each (columns) in the round that follows ``rounds``.
+
+    The symbols are the hashed words of texts that begin at ``offsets``. Nothing merges or counts
+    across texts, so the sum over a corpus does not depend on how it is cut into batches.
+    """
+    borders = np.zeros(len(symbols) + 1, bool)
+    borders[offsets] = True
+    for level, sides in enumerate([*rounds, None], 1):
+        symbols, stays, *_ = _replace_runs(symbols, level, borders)
+        borders = borders[stays]
+        if sides is not None:
+            symbols, stays, *_ = _replace_pairs(symbols, level, borders, sides)
+            borders = borders[stays]
+    classes = _classes(scramble(symbols, level))
+    pairs = (classes[:-1] * CLASSES + classes[1:])[~borders[1:-1]]
+    return np.bincount(pairs, minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+
+
+def divide(pairs: np.ndarray) -> np.ndarray:
+    """A round, which says for each class whether it is a left one, from the sum of ``count_pairs``.
+
+    Random sides would merge a quarter of the pairs on average. Each class in turn, the busiest
+    first, takes the side that keeps that expectation highest, so the outcome cannot be worse.
+    """
+    pairs = pairs * ~np.eye(CLASSES, dtype=bool)
+    left = np.full(CLASSES, 0.5)
+    for own in np.argsort(-(pairs + pairs.T).sum(axis=0), kind="stable"):
+        left[own] = pairs[own] @ (1 - left) >= left @ pairs[:, own]
+    return left == 1
+
+
+def recompress(symbols: np.ndarray, rounds: Sequence[np.ndarray]) -> Iterator[Step]:
+    """The steps of compressing a sequence of hashed words, two per round."""
     bounds = np.arange(len(symbols) + 1, dtype=np.int32)
-    for level in range(1, levels + 1):
-        for replace in (_replace_runs, _replace_pairs):
-            symbols, stays, opens, closes = replace(symbols, level)
+    for level, sides in enumerate(rounds, 1):
+        for replace in (_replace_runs, partial(_replace_pairs, sides=sides)):
+            symbols, stays, opens, closes = replace(symbols, level, borders=False)
             places, bounds = np.cumsum(stays, dtype=np.int32) - 1, bounds[stays]
             is_new = np.diff(np.flatnonzero(stays)) > 1
             opening, closing = places + ~(stays & opens), places - (stays & ~closes)
             yield Step(level, symbols, bounds, is_new, opening, closing)
 
 
-def _replace_runs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+def _classes(hashed: np.ndarray) -> np.ndarray:
+    return hashed.view(np.int64) & (CLASSES - 1)
+
+
+def _replace_runs(
+    symbols: np.ndarray, level: int, borders: np.ndarray | bool
+) -> tuple[np.ndarray, ...]:
     """The new symbols, and for each old boundary whether it stays and may open or close a core."""
     stays = np.ones(len(symbols) + 1, bool)
     stays[1:-1] = symbols[1:] != symbols[:-1]
+    stays |= borders
     cuts = np.flatnonzero(stays)
     names, lengths = symbols[cuts[:-1]], np.diff(cuts).astype(np.uint64)
     runs = np.flatnonzero(lengths > 1)
@@ -63,19 +115,23 @@ def _replace_runs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
     return names, stays, never, never
 
 
-def _replace_pairs(symbols: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+def _replace_pairs(
+    symbols: np.ndarray, level: int, borders: np.ndarray | bool, sides: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Like ``_replace_runs``. Nothing merges into a left symbol's left or a right one's right."""
     hashed = scramble(symbols, level)
-    is_left = hashed.view(np.int64) < 0
+    is_left = sides[_classes(hashed)]
     opens, closes = np.append(is_left, True), np.append(True, ~is_left)
-    stays = opens | closes
+    stays = opens | closes | borders
     firsts = np.flatnonzero(~stays) - 1
     names = symbols.copy()
     names[firsts] = scramble(hashed[firsts] + symbols[firsts + 1])
     return names[np.flatnonzero(stays[:-1])], stays, opens, closes
 
 
-def anchors(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+def anchors(
+    words: np.ndarray, starts: np.ndarray, size: int, rounds: Sequence[np.ndarray]
+) -> np.ndarray:
     """For each window of ``size`` hashed words, a name that all equal windows have too.
 
     It is the lowest name among the highest symbols made inside the window's core, so neighbouring
@@ -84,12 +140,11 @@ def anchors(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     A core loses a word or more at each end per level, so that many words beside a symbol still lie
     in the window. They are added to its name, which keeps short common phrases from matching.
     """
-    levels = max(1, round(math.log(size / _SYMBOLS_PER_WINDOW, _GROWTH_PER_LEVEL)))
     sums = np.cumulative_sum(words, include_initial=True)
     # Each window's choice is a range of ``names``, to which every step appends those it made.
     names, choices = words, np.array([starts, starts + 1])
     begin, end, has_core = starts, starts + size, np.ones(len(starts), bool)
-    for step in recompress(words, levels):
+    for step in recompress(words, rounds):
         begin, end = step.opening.take(begin, mode="clip"), step.closing.take(end, mode="clip")
         has_core &= begin < end
         choice = len(names) + running_total(step.is_new).take([begin, end], mode="clip")

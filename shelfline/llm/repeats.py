@@ -1,8 +1,8 @@
 """Removing long passages that an earlier document already has, found by recompression.
 
-Equal windows of words have the same *anchor*, a high-level symbol of their ``recompression``. A
-*stretch* is a series of neighbouring windows with one anchor, so the corpus is shuffled as one
-short row per stretch rather than one per word.
+Each round of ``recompression`` is a Spark job over all texts. After the last, equal windows of
+words have the same *anchor*, a high-level symbol. A *stretch* is a series of neighbouring windows
+with one anchor, so the corpus is shuffled as one short row per stretch rather than one per word.
 
 1. Only anchors that several documents share can belong to a repeat.
 2. A stretch whose words an earlier document has under the same anchor is repeated as a whole. This
@@ -13,17 +13,18 @@ short row per stretch rather than one per word.
 Wordings are compared by a 128-bit digest of their words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfline.functions.names import column, unused_name
-from shelfline.llm.arrays import as_bytes, expand_ranges, hash_all, running_total, slices
+from shelfline.llm.arrays import as_bytes, byte_view, expand_ranges, slices
 from shelfline.llm.batches import (
     Columns,
     add_columns,
@@ -32,7 +33,8 @@ from shelfline.llm.batches import (
     join_findings,
     text_of,
 )
-from shelfline.llm.recompression import anchors
+from shelfline.llm.recompression import CLASSES, anchors, count_pairs, divide, levels
+from shelfline.llm.words import Words, split_words
 from shelfline.operators.joins import join_lookups
 from shelfline.sources.scratch import Scratch
 
@@ -75,12 +77,35 @@ def remove_repeats(
     return trimmed.withColumn(text_col, F.coalesce(kept, column(text_col))).drop(key, windows, kept)
 
 
+def recompression_rounds(texts: DataFrame, count: int) -> list[np.ndarray]:
+    """Run ``count`` rounds over every ``text``, and return each round's division of the symbols.
+
+    A task applies the earlier rounds to its texts anew, since stored symbols would take more room
+    than the texts do. Only the ``CLASSES`` squared counts leave it, whatever the corpus holds.
+    """
+    rounds: list[np.ndarray] = []
+    for _ in range(count):
+        neighbours = partial(_neighbours, rounds=tuple(rounds))
+        counted = flat_map(texts.select("text"), "before int, after int, n bigint", neighbours)
+        totals = counted.groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
+        pairs = np.zeros((CLASSES, CLASSES), np.int64)
+        pairs[totals["before"].to_numpy(), totals["after"].to_numpy()] = totals["n"].to_numpy()
+        rounds.append(divide(pairs))
+    return rounds
+
+
+def _neighbours(texts: pa.Array, rounds: Sequence[np.ndarray]) -> Iterator[Columns]:
+    words = split_words(texts)
+    pairs = count_pairs(words.hashes, words.offsets, rounds)
+    yield *map(np.ascontiguousarray, np.nonzero(pairs)), pairs[pairs > 0]
+
+
 def _repeated_windows(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The windows of each ``document``, from ``start`` up to ``end``, that an earlier one has."""
     schema = f"document {texts.dtypes[0][1]}, start int, end int, wording binary"
+    parse = partial(_stretches, window=window, rounds=recompression_rounds(texts, levels(window)))
     with Scratch(texts.sparkSession) as briefly:
-        parsed = flat_map(texts, f"{schema}, anchor bigint", partial(_stretches, window=window))
-        stretches = briefly.keep(parsed)
+        stretches = briefly.keep(flat_map(texts, f"{schema}, anchor bigint", parse))
         shared = briefly.keep(_shared(stretches, "anchor").select("anchor"))
         stretches = scratch.keep(join_lookups(stretches, shared, how="semi"))
     stretches = scratch.keep(_mark_repeated(stretches, scratch).drop("wording"))
@@ -117,18 +142,17 @@ def _by_document(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("document").agg(windows.alias("windows"))
 
 
-def _stretches(documents: pa.Array, texts: pa.Array, window: int) -> Iterator[Columns]:
-    words, lengths = [], []
-    for own in map(bytes.split, as_bytes(texts)):
-        lengths.append(len(own) if len(own) >= window else 0)
-        words += own[: lengths[-1]]
-    hashes, offsets = hash_all(words), running_total(lengths)
+def _stretches(
+    documents: pa.Array, texts: pa.Array, window: int, rounds: Sequence[np.ndarray]
+) -> Iterator[Columns]:
+    words = split_words(texts)
+    hashes, offsets = words.hashes, words.offsets
     rows, starts = expand_ranges(offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - window + 1))
 
     names = np.empty(len(starts), np.uint64)
     for part in slices(len(starts), _WINDOWS_AT_ONCE):
         first, last = starts[part][[0, -1]]
-        names[part] = anchors(hashes[first : last + window], starts[part] - first, window)
+        names[part] = anchors(hashes[first : last + window], starts[part] - first, window, rounds)
 
     opens = np.ones(len(starts), bool)
     opens[1:] = (names[1:] != names[:-1]) | (rows[1:] != rows[:-1])
@@ -143,19 +167,18 @@ def _stretches(documents: pa.Array, texts: pa.Array, window: int) -> Iterator[Co
 def _single_windows(
     documents: pa.Array, texts: pa.Array, windows: pa.StructArray, window: int
 ) -> Iterator[Columns]:
-    starts, wordings = [], []
-    for text, ranges in zip(as_bytes(texts), windows.to_pylist()):
-        _, own = expand_ranges(np.array(ranges["starts"]), np.array(ranges["ends"]))
-        starts.append(own)
-        wordings += _digests(text.split(), own, own + window)
-    rows = np.repeat(np.arange(len(starts)), list(map(len, starts)))
-    starts = np.concatenate(starts)
-    yield documents.take(rows), starts, starts + 1, wordings
-
-
-def _digests(words: list[bytes], starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    spans = zip(starts.tolist(), ends.tolist())
-    return [xxh3_128_digest(b" ".join(words[start:end])) for start, end in spans]
+    words, (starts, ends) = split_words(texts), windows.flatten()
+    ranges, own = expand_ranges(starts.flatten().to_numpy(), ends.flatten().to_numpy())
+    rows = pc.list_parent_indices(starts).to_numpy()[ranges]
+    places = words.offsets[rows] + own
+    yield documents.take(rows), own, own + 1, _digests(words, places, places + window)
+
+
+def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    spaced = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), "", " ")
+    data, offsets = byte_view(spaced.take(words.codes))
+    content, spans = memoryview(data), zip(offsets[starts].tolist(), offsets[ends].tolist())
+    return [xxh3_128_digest(content[start:end]) for start, end in spans]
 
 
 def _trim(texts: pa.Array, windows: pa.StructArray, window: int) -> Columns:

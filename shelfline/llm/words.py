@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfline.llm.arrays import running_total
+from shelfline.llm.arrays import as_bytes, hash_all, running_total
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_all(as_bytes(self.vocabulary))[self.codes]
+
     @property
     def owners(self) -> np.ndarray:
         """The number of each word's text."""

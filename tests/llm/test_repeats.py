@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfline.llm.arrays import hash_all, scramble
-from shelfline.llm.recompression import anchors
-from shelfline.llm.repeats import remove_repeats
+from shelfline.llm.recompression import CLASSES, anchors, count_pairs, divide, levels, recompress
+from shelfline.llm.repeats import recompression_rounds, remove_repeats
 from shelfline.operators.sizing import SMALL_SETTING
 from tests.llm.support import assert_untouched, by_id, documents, prose, with_clashes
 from tests.support import assert_same_rows
@@ -46,28 +46,56 @@ def assert_as_brute_force(spark, rows, size: int) -> None:
 
 few_words = st.lists(st.integers(0, 3), max_size=30)
 periodic = st.builds(list.__mul__, st.lists(st.integers(0, 3), max_size=5), st.integers(1, 20))
+divisions = st.integers(0, 999).map(lambda seed: np.random.default_rng(seed).random(CLASSES) < 0.5)
+
+
+def rounds_for(words: np.ndarray, count: int) -> list[np.ndarray]:
+    rounds = []
+    for _ in range(count):
+        rounds.append(divide(count_pairs(words, np.array([0]), rounds)))
+    return rounds
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(few_words | periodic, min_size=5, max_size=5))
-def test_equal_windows_have_one_anchor_whatever_surrounds_them(parts):
+@given(st.lists(few_words | periodic, min_size=5, max_size=5), st.lists(divisions, max_size=8))
+def test_equal_windows_have_one_anchor_whatever_surrounds_them(parts, arbitrary):
     before, between, after, head, tail = parts
     window = head + tail or [0]
     words = scramble(np.array(before + window + between + window + after, np.uint64))
     starts = np.array([len(before), len(before) + len(window) + len(between)])
-    alone = anchors(scramble(np.array(window, np.uint64)), np.array([0]), len(window))
-    assert anchors(words, starts, len(window)).tolist() == 2 * alone.tolist()
+    for rounds in (rounds_for(words, levels(len(window))), arbitrary):
+        alone = anchors(scramble(np.array(window, np.uint64)), np.array([0]), len(window), rounds)
+        assert anchors(words, starts, len(window), rounds).tolist() == 2 * alone.tolist()
 
 
 def test_anchors_are_sparse_and_unrelated_texts_share_none():
-    names = [
-        set(anchors(hash_all(prose(seed, 20_049).encode().split()), np.arange(20_000), 50).tolist())
-        for seed in "ab"
-    ]
+    texts = [hash_all(prose(seed, 20_049).encode().split()) for seed in "ab"]
+    rounds = rounds_for(np.concatenate(texts), levels(50))
+    names = [set(anchors(words, np.arange(20_000), 50, rounds).tolist()) for words in texts]
     assert len(names[0]) < 20_000 / 10
     assert not names[0] & names[1]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(0, 40), max_size=200) | periodic)
+def test_every_round_merges_a_quarter_of_the_neighbours_from_different_classes(text):
+    words = scramble(np.array(text, np.uint64))
+    rounds = rounds_for(words, 3)
+    for done, step in enumerate(list(recompress(words, rounds))[1::2]):
+        pairs = count_pairs(words, np.array([0]), rounds[:done])
+        assert 4 * step.is_new.sum() >= pairs.sum() - pairs.trace()
+
+
+def test_the_rounds_count_all_texts_however_they_are_partitioned(spark):
+    texts = ["", "alone", "la la la", "a b " * 40, *(prose(seed, seed) for seed in range(60))]
+    hashed, expected = [hash_all(text.encode().split()) for text in texts], []
+    for _ in range(3):
+        expected.append(divide(sum(count_pairs(own, np.array([0]), expected) for own in hashed)))
+    docs = documents(spark, enumerate(texts))
+    for layout in (docs, docs.coalesce(1)):
+        assert np.array_equal(recompression_rounds(layout, 3), expected)
+
+
 @pytest.mark.parametrize("size", [1, 7])
 def test_texts_of_very_few_different_words_are_cut_as_by_brute_force(spark, size):
     chance = random.Random(size)
