@@ -26,7 +26,7 @@ from shelfline.llm.prefix_bpe import PrefixEncoder
 
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 32 * 2**20
-_CHUNKS_AT_ONCE = 2**15
+_CHUNKS_AT_ONCE = 2**12
 
 # Byte-level files write these bytes as the character of the same number, and the rest from U+0100.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -74,7 +74,7 @@ class Codec:
     def __init__(self, definition: str):
         file = json.loads(definition)
         _require_supported(file)
-        model, library = file["model"], Tokenizer.from_str(definition)
+        model, library = file["model"], _without_vocabulary(file)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
@@ -99,6 +99,8 @@ class Codec:
         own = chunks.dictionary_encode()
         places = self._remember(own.dictionary)
         ids = self._known_ids.take(places[own.indices.to_numpy()])
+        # Arrow would hold on to its freed pages, and the worker outlives the task.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
     def _remember(self, chunks: pa.Array) -> np.ndarray:
@@ -157,6 +159,13 @@ class Codec:
         return pa.array([token and spell(token) for token in tokens], pa.binary())
 
 
+def _without_vocabulary(file: dict) -> Tokenizer:
+    """A tokenizer that normalises and splits as the file prescribes, and knows no token."""
+    steps = {name: file[name] for name in ("normalizer", "pre_tokenizer")}
+    empty = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps(steps | {"model": empty}))
+
+
 def _require_supported(file: dict) -> None:
     model, decoder, splitter = file["model"], file["decoder"], file["pre_tokenizer"] or {}
     *_, last_splitter = splitter.get("pretokenizers", [splitter])
