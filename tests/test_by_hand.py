@@ -172,6 +172,27 @@ EXPECTED = {
         + ("closing_stock,units_received_clean,units_received_missing_flag,units_received_raw",)
         + (3, 4)
     ],
+    "inventory_week_steps": [(week(0), None, None), (week(1), week(0), 7), (week(2), week(1), 7)],
+    "kpi_scope": [(date(2025, 1, 8), date(2025, 1, 15), week(0), week(2), 3, "", "2025-01")],
+    "bi_sales_detail": [
+        ("2025-01", "S1", "Store S1", "North", "Corner", "P1", "Product P1", "Dairy", "V1")
+        + (*cents(3920), 2, 4),
+        ("2025-01", "S2", "Store S2", "South", "Hall", "P2", "Product P2", "Tea", "V2")
+        + (*cents(3000), 1, 6),
+    ],
+    "kpi_chart_series": [
+        ("top_product_revenue", 1, "Product P1", 39.2),
+        ("top_product_revenue", 2, "Product P2", 30.0),
+        ("top_product_revenue", 3, "Product P3", 0.0),
+        ("category_revenue_share", 1, "Dairy", 39.2 / 69.2),
+        ("category_revenue_share", 2, "Tea", 30 / 69.2),
+        ("region_revenue", 1, "North", 39.2),
+        ("region_revenue", 2, "South", 30.0),
+        ("category_stockout_rate", 1, "Dairy", 1 / 3),
+        ("category_stockout_rate", 2, "Tea", 0.0),
+        ("category_turnover", 1, "Dairy", 24 / 30),
+        ("category_turnover", 2, "Tea", 6 / 30),
+    ],
 }
 
 SELECTIONS = [(region, category) for region in (None, "North") for category in (None, "Dairy")]
@@ -218,6 +239,23 @@ def test_an_audit_lists_every_rule_and_counts_the_broken(spark, chain, name, rul
     assert {row.rule: row.violations for row in audit if row.violations} == violations
 
 
+def test_the_stored_masters_are_audited_for_ranges_and_links(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        stores=[store(), store(" ")],
+        products=[product(unit_price=Decimal("0.00")), product("P2", supplier_id="gone")],
+        suppliers=[supplier(avg_lead_time_days=0), supplier("V2", reliability_score=1.5)],
+    )
+    audit = QUERIES["stored_masters_audit"](spark, folder).where("violations > 0")
+    broken = ["blank_key", "bad_price", "unknown_supplier", "bad_reliability"]
+    assert by_key(audit, "rule", "violations") == dict.fromkeys(broken, 1)
+
+
+def test_the_older_breakdowns_drop_repeats_but_keep_unlisted_stores(spark, chain):
+    categories = QUERIES["legacy_breakdowns"](spark, chain).where("dimension = 'category'")
+    assert_same_rows(categories.collect(), [("category", "Dairy", 3, 100 / 3, *cents(3000, 1800))])
+
+
 def test_quartiles_are_interpolated_over_all_delivered_rows(spark, chain):
     profile = QUERIES["ledger_numeric_profile"](spark, chain)
     assert profile.where("column_name = 'closing_stock'").first()[1:] == (4, 4, 27, 8.5, 14.25, 1)
