@@ -11,6 +11,9 @@ from shelfline.catalog import AREAS, named_queries
 from shelfline.errors import ShelflineError
 from shelfline.forecasting.forest import ForestSettings
 from shelfline.model import WAREHOUSE
+from shelfline.plans import saved_forest
+from shelfline.plans.planning import take_over_forecast
+from shelfline.plans.queries import business_questions_publish
 from shelfline.plans.refresh import STAGES, Refresh, reconcile_dashboards
 from shelfline.session import get_session
 from shelfline.sources.csv_files import write_csv
@@ -28,6 +31,13 @@ FEEDS = {
 }
 
 _SHOWN_ROWS = 40
+# The folders that some queries take besides their tables.
+_QUERY_FOLDERS = {
+    "output_dir": "where a job publishes its tables",
+    "delivery_dir": "the delivery, if it does not lie with the warehouse",
+    "model_dir": "where a forest was saved, to score with it and fit nothing",
+    "kpi_dir": "where KPIs were published, to check those",
+}
 
 log = logging.getLogger("shelfline")
 
@@ -60,6 +70,9 @@ def _parser() -> ArgumentParser:
     command("list", _list)
     refresh = command("refresh", _refresh, "data_dir", "output_dir")
     reconcile = command("reconcile", _reconcile, "data_dir", "output_dir")
+    command("questions", _questions, "data_dir", "output_dir")
+    train = command("train", _train, "data_dir", "output_dir")
+    handover = command("handover", _handover, "forecast_path", "data_dir", "output_dir")
     query = command("query", _query, "query", "data_dir")
     sql = command("sql", _sql, "data_dir", "statement")
     stream = command("stream", _stream, "feed", "landing_dir", "data_dir", "output_dir")
@@ -77,16 +90,17 @@ def _parser() -> ArgumentParser:
         subparser.add_argument(
             "--stored-facts", action="store_true", help="use the facts in data_dir, not loaded ones"
         )
-    for subparser in (refresh, reconcile, query):
+    for subparser in (refresh, reconcile, handover, query):
         subparser.add_argument("--strict", action="store_true", help="stop at any failed check")
-    for subparser in (refresh, query):
+    for subparser in (refresh, train, query):
         subparser.add_argument(
             "--forest-depth", dest="forest", type=_forest, metavar="LEVELS", help="of each tree"
         )
     for subparser in (query, sql, table):
         subparser.add_argument("--save", help="write all rows to this new .parquet or .csv folder")
         subparser.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
-    query.add_argument("--output-dir", help="where a job publishes its tables")
+    for name, meaning in _QUERY_FOLDERS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", help=meaning)
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes", say')
     published.add_argument("--unused", action="store_true", help="list what is no longer in use")
@@ -126,10 +140,35 @@ def _reconcile(arguments: Namespace) -> None:
     _show(reconcile_dashboards(_open_refresh(arguments), strict=arguments.strict))
 
 
+def _questions(arguments: Namespace) -> None:
+    """Publish the answers to the business questions, and fail if one goes unanswered."""
+    folders = arguments.data_dir, arguments.output_dir
+    _show(business_questions_publish(get_session(), *folders, strict=True).orderBy("question"))
+
+
+def _train(arguments: Namespace) -> None:
+    """Fit the forest on the stored inventory and save it, to score later deliveries with."""
+    spark = get_session()
+    inventory = open_tables(spark, arguments.data_dir).inventory
+    output = Output(spark, arguments.output_dir, saved_forest.TRAINING)
+    weeks = saved_forest.train_and_save(inventory, output, arguments.forest or ForestSettings())
+    _show(weeks.orderBy("date"))
+
+
+def _handover(arguments: Namespace) -> None:
+    """Screen a forecast in Parquet that was made elsewhere, and publish the risks under it."""
+    spark = get_session()
+    forecast = spark.read.parquet(arguments.forecast_path)
+    inventory = open_tables(spark, arguments.data_dir).inventory
+    output = Output(spark, arguments.output_dir, "forecast_handover")
+    outcomes = take_over_forecast(forecast, inventory, output, strict=arguments.strict)
+    _show(outcomes.groupBy("outcome", "risk_status").count().orderBy("outcome", "risk_status"))
+
+
 def _query(arguments: Namespace) -> None:
     """Run one named query."""
     query = named_queries()[arguments.query]
-    given = {name: getattr(arguments, name) for name in ("output_dir", "strict", "forest")}
+    given = {name: getattr(arguments, name) for name in (*_QUERY_FOLDERS, "strict", "forest")}
     options = {name: value for name, value in given.items() if value}
     unsupported = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if unsupported:

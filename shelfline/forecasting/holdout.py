@@ -65,7 +65,8 @@ def _predictions(test: DataFrame, linear: Column, forest: Column) -> DataFrame:
     return test.select(*HOLDOUT_KEY, "units_sold", "lag_1", linear, forest).toDF(*HOLDOUT_COLUMNS)
 
 
-def _errors(model: str, actual: str = "actual_demand") -> list[Column]:
+def model_errors(model: str, actual: str = "actual_demand") -> list[Column]:
+    """The aggregates ``MODEL_mae`` and ``MODEL_rmse`` of the column ``MODEL_prediction``."""
     return [
         mean_absolute_error(actual, f"{model}_prediction").alias(f"{model}_mae"),
         root_mean_squared_error(actual, f"{model}_prediction").alias(f"{model}_rmse"),
@@ -84,7 +85,7 @@ def select_model(predictions: DataFrame) -> DataFrame:
     """
     scores = predictions.agg(
         F.count("*").alias("test_rows"),
-        *(error for model in MODELS for error in _errors(model)),
+        *(error for model in MODELS for error in model_errors(model)),
         *map(_negatives, LEARNED_MODELS),
     ).where(F.col("test_rows") > 0)
 
@@ -137,7 +138,7 @@ def weekly_totals(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("date").agg(
         F.count("*").alias("pair_count"),
         *(F.sum(name).alias(name) for name in ("actual_demand", *PREDICTIONS)),
-        *_errors("random_forest"),
+        *model_errors("random_forest"),
     )
 
 
@@ -162,7 +163,7 @@ def refit_backtest(
         .groupBy("date", "train_rows")
         .agg(
             F.count("*").alias("test_rows"),
-            *_errors("linear", "units_sold"),
-            *_errors(NAIVE, "units_sold"),
+            *model_errors("linear", "units_sold"),
+            *model_errors(NAIVE, "units_sold"),
         )
     )

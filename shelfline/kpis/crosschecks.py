@@ -14,7 +14,7 @@ from shelfline.operators import checks
 from shelfline.operators.combine import side_by_side, stack
 from shelfline.operators.coverage import week_gaps
 from shelfline.operators.joins import label_sums
-from shelfline.operators.rollup import SALES_SUMS, as_sales, stock_by, sums_of
+from shelfline.operators.rollup import sales_per_grain, stock_by
 from shelfline.operators.rules import unknown
 from shelfline.reports import sales
 from shelfline.sources.scratch import Scratch
@@ -93,12 +93,8 @@ def source_checks(
     aggregates that the KPIs share shows here, just as dirty facts do.
     """
     warehouse, unlisted = facts.warehouse, unknown("store", "product")
-    orders, grains = as_sales(warehouse.sales_orders), ["month_start", *PAIR]
     sold, stock = scratch.keep_all(
-        orders.groupingSets([[grain] for grain in grains], *grains).agg(
-            *sums_of(orders, SALES_SUMS)
-        ),
-        stock_by(warehouse.inventory, "week_start"),
+        sales_per_grain(warehouse.sales_orders), stock_by(warehouse.inventory, "week_start")
     )
     return [
         checks.no_violations(SALES_ORDERS.name, facts.sales, unlisted, weight="orders"),

@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.kpis import crosschecks, insights, tables
+from shelfline.kpis import crosschecks, insights, reconciliation, tables
 from shelfline.kpis.facts import ListedFacts
+from shelfline.operators import checks
 from shelfline.operators.combine import stack
 from shelfline.operators.coverage import week_gaps
+from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.tables import open_tables
 
@@ -95,3 +97,26 @@ def kpi_cross_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis[tables.SNAPSHOT] = tables.snapshot(facts)
     internal = crosschecks.internal_checks(kpis, facts.everything)
     return stack(internal + crosschecks.source_checks(kpis, facts.everything, scratch))
+
+
+def kpi_question_reconciliation(
+    spark: SparkSession, data_dir: str, *, kpi_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Show each KPI figure beside the business questions' own answer, and whether they agree.
+
+    With ``kpi_dir``, the folder of ``kpi_publish``, the published KPIs are checked rather than
+    fresh ones. With ``strict``, any figure that does not agree is an error.
+    """
+    names, scratch = reconciliation.COMPARED_TABLES, Scratch(spark)
+    if kpi_dir:
+        release = Output.at(spark, kpi_dir).current()
+        kpis = {name: release.read(name) for name in names}
+    else:
+        facts = _reused_facts(spark, data_dir)
+        kpis = {name: tables.ALL_TABLES[name](facts) for name in names}
+    figures = reconciliation.reconcile_with_questions(kpis, open_tables(spark, data_dir), scratch)
+    if strict:
+        figures = scratch.keep(figures)
+        disputed = figures.where(figures.verdict != reconciliation.AGREES)
+        checks.enforce(checks.no_rows("kpis.figures_unlike_questions", disputed), strict=True)
+    return figures

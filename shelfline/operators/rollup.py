@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from shelfline.functions.dates import month_start
 from shelfline.functions.numbers import MONEY, total
-from shelfline.model import RECORD_KEY
+from shelfline.model import PAIR, RECORD_KEY
 from shelfline.operators.joins import label_sums
 from shelfline.operators.sizing import is_small
 
@@ -32,6 +32,13 @@ def as_sales(orders: DataFrame) -> DataFrame:
     )
 
 
+def sales_per_grain(orders: DataFrame) -> DataFrame:
+    """Sales per ``month_start``, per store and per product in one scan; the other two are null."""
+    sales, grains = as_sales(orders), ["month_start", *PAIR]
+    grouped = sales.groupingSets([[grain] for grain in grains], *grains)
+    return grouped.agg(*sums_of(sales, SALES_SUMS))
+
+
 def stock_by(inventory: DataFrame, *keys: Column | str) -> DataFrame:
     """``records``, ``stockouts`` and the summed unit columns per key. Spark drops unused sums."""
     return inventory.groupBy(*keys).agg(

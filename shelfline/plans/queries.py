@@ -11,7 +11,10 @@ from shelfline.dashboards import alerts as alert_page
 from shelfline.forecasting.forest import ForestSettings
 from shelfline.kpis.facts import ListedFacts
 from shelfline.kpis.tables import printed_overall
-from shelfline.plans import cleaning, ingest, merges, planning, refresh, reporting
+from shelfline.plans import cleaning, ingest, merges, planning, refresh, reporting, saved_forest
+from shelfline.plans.answers import publish_answers
+from shelfline.plans.dashboard_model import write_model
+from shelfline.plans.incremental import IncrementalRefresh
 from shelfline.plans.job import Job
 from shelfline.plans.recovery import stop_and_resume
 from shelfline.plans.refresh import STAGES, Refresh
@@ -123,6 +126,61 @@ def full_refresh_restart(
     )
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_dir: str | None = None,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Merge a delivery into the stored facts, renew KPIs, alerts and export; total them by month.
+
+    The warehouse is in ``data_dir``, and so is the delivery unless ``delivery_dir`` is given.
+    """
+    delivery_dir = delivery_dir or data_dir
+    run = IncrementalRefresh(
+        spark, data_dir, delivery_dir, output_dir, strict=strict, forest=forest
+    )
+    run.run_all()
+    return run.monthly_summary()
+
+
+def business_questions_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Publish the answers to all eighteen business questions, or to none if one goes unanswered.
+
+    The result tells which questions ``passed``. With ``strict``, a failure is raised instead.
+    """
+    output = Output(spark, output_dir, "business_questions_publish")
+    return publish_answers(open_tables(spark, data_dir), output, strict=strict)
+
+
+def forecast_saved_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Save a forest fitted on the stored weeks, and test it on the newly delivered ones.
+
+    With ``model_dir``, the folder to which an earlier training published, nothing is fitted.
+    """
+    tables = open_tables(spark, data_dir)
+    if model_dir:
+        trained = Output.at(spark, model_dir)
+    else:
+        trained = Output(spark, output_dir, saved_forest.TRAINING)
+        saved_forest.train_and_save(tables.inventory, trained, forest)
+    output = Output(spark, output_dir, saved_forest.SCORING)
+    return saved_forest.score_delivery(tables, trained.current(), output, strict=strict)
+
+
 def raw_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -174,6 +232,19 @@ def bi_forecast_vs_stock(
         return job.draft.write("top_products", alert_page.forecast_vs_stock(listed))
 
 
+def bi_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Publish the dashboards' four facts and four dimensions together, and measure their links."""
+    with Job(Output(spark, output_dir, "bi_model_publish"), strict=strict) as job:
+        return write_model(job, open_tables(spark, data_dir), forest)
+
+
 def bi_model_reconciliation(
     spark: SparkSession,
     data_dir: str,

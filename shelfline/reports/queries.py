@@ -94,6 +94,12 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.scorecard(tables.suppliers, tables.products, tables.inventory)
 
 
+def supplier_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each supplier's monthly receipts, those reported apart from those that stock implies."""
+    tables = open_tables(spark, data_dir)
+    return suppliers.delivery_volume(tables.inventory, tables.suppliers)
+
+
 def supplier_stockout_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether slow or unreliable suppliers go with more stockouts."""
     tables = open_tables(spark, data_dir)

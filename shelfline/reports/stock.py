@@ -14,12 +14,21 @@ from shelfline.operators.series import latest_records
 _YEAR_DAYS = 365
 
 
+def latest_levels(inventory: DataFrame) -> DataFrame:
+    """Each pair's latest stock and thresholds."""
+    return latest_records(inventory, "closing_stock", "reorder_point", "safety_stock")
+
+
 def below_thresholds(inventory: DataFrame) -> DataFrame:
     """The pairs whose latest stock is strictly below the reorder point or the safety stock."""
+    return shortfalls(latest_levels(inventory))
+
+
+def shortfalls(levels: DataFrame) -> DataFrame:
+    """``below_thresholds`` for a caller that already has the ``latest_levels``."""
     stock = F.col("closing_stock")
     return (
-        latest_records(inventory, "closing_stock", "reorder_point", "safety_stock")
-        .withColumn("below_reorder_point", stock < F.col("reorder_point"))
+        levels.withColumn("below_reorder_point", stock < F.col("reorder_point"))
         .withColumn("below_safety_stock", stock < F.col("safety_stock"))
         .where(F.col("below_reorder_point") | F.col("below_safety_stock"))
     )
@@ -27,7 +36,12 @@ def below_thresholds(inventory: DataFrame) -> DataFrame:
 
 def latest_by_segment(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs and their latest units on hand, per region and per master category."""
-    pairs = latest_records(inventory, "closing_stock").select(
+    return on_hand_by_segment(latest_levels(inventory), stores, products)
+
+
+def on_hand_by_segment(levels: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """``latest_by_segment`` for a caller that already has the ``latest_levels``."""
+    pairs = levels.select(
         *PAIR, F.lit(1).alias("pair_count"), F.col("closing_stock").alias("latest_units")
     )
     labelled = label_sums(pairs, stores, products, how="left")
@@ -44,6 +58,15 @@ def monthly_trend(inventory: DataFrame) -> DataFrame:
     )
 
 
+def overall_stockouts(inventory: DataFrame) -> DataFrame:
+    """One row with the stockout rate of all records, which is null if there are none."""
+    return stock_by(inventory).select(
+        F.col("records").alias("inventory_rows"),
+        F.col("stockouts").alias("stockout_rows"),
+        percent("stockouts", "records").alias("stockout_rate_pct"),
+    )
+
+
 def stockouts_by_segment(inventory: DataFrame, stores: DataFrame) -> DataFrame:
     """Stockout and fill rates overall and per category, region and store type."""
     labels = ["category", "region", "store_type"]

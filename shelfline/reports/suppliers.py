@@ -1,12 +1,14 @@
-"""Suppliers and the stockouts in the weeks they supplied. Association here is not cause."""
+"""Suppliers, their deliveries and the stockouts in their weeks. Association here is not cause."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import correlation, percent, ratio
+from shelfline.functions.dates import month_label, month_start
+from shelfline.functions.numbers import correlation, percent, ratio, total
 from shelfline.operators.joins import label_sums
 from shelfline.operators.ranking import share
 from shelfline.operators.rollup import stock_by, stock_by_store_labels
+from shelfline.operators.series import along_series, in_week_at
 
 
 def with_product_count(suppliers: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,3 +66,28 @@ def regional_exposure(inventory: DataFrame, stores: DataFrame, suppliers: DataFr
         share("records", "region").alias("record_share"),
         share("stockouts", "region").alias("stockout_share"),
     )
+
+
+def delivery_volume(inventory: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Receipts per recorded supplier and month, the reported ones apart from the implied.
+
+    An unknown receipt is implied by how much the pair's stock rose since the close of the week
+    before. It is unresolved if that week has no record or the stock fell. A reported receipt stands
+    even where the stock disagrees.
+    """
+    records = along_series(inventory, carried_over=in_week_at("closing_stock", -1))
+    reported, rise = F.col("units_received_clean"), F.col("opening_stock") - F.col("carried_over")
+    implied = F.when(reported.isNull() & (rise >= 0), rise)
+    keys = ["supplier_id", month_start("week_start").alias("month")]
+    months = records.groupBy(*keys).agg(
+        F.count("*").alias("records"),
+        total(reported).alias("reported_units"),
+        F.count_if(reported > 0).alias("reported_deliveries"),
+        F.count_if(reported.isNull()).alias("missing_receipts"),
+        total(implied).alias("implied_units"),
+        F.count_if(implied > 0).alias("implied_deliveries"),
+        F.count_if(reported.isNull() & implied.isNull()).alias("unresolved_receipts"),
+    )
+    month, figures = month_label("month").alias("month"), months.columns[len(keys) :]
+    named = label_sums(months, suppliers, how="left")
+    return named.select("supplier_id", month, "supplier_name", *figures)

@@ -103,7 +103,7 @@ def assess_risk(
 
 
 def _forecast_checks(forecast: DataFrame, inventory: DataFrame) -> DataFrame:
-    rules = {"bad_demand": _unusable("forecast_demand")}
+    rules = {"bad_demand": unusable("forecast_demand")}
     if "forecast_date" in forecast.columns:
         forecast = forecast.withColumn("coming_week", latest_week(inventory, 1))
         rules["not_next_week"] = unless(F.col("forecast_date") == F.col("coming_week"))
@@ -111,7 +111,8 @@ def _forecast_checks(forecast: DataFrame, inventory: DataFrame) -> DataFrame:
     return values.union(checks.unique_key("forecast", forecast, PAIR))
 
 
-def _unusable(number: str) -> Column:
+def unusable(number: str) -> Column:
+    """True if a quantity is null, not finite or negative."""
     return unless(is_finite(number) & (F.col(number) >= 0))
 
 
@@ -131,6 +132,13 @@ def label_alerts(assessed: DataFrame, masters: Tables) -> DataFrame:
     )
 
 
+def alerts_by_forecast(forecast: DataFrame, warehouse: Tables) -> DataFrame:
+    """The alerts of the listed pairs in a sound forecast, such as the forest's."""
+    demand = forecast.select(*ALERT_KEY, "forecast_demand")
+    positions = current_positions(warehouse.inventory).join(demand, list(PAIR))
+    return label_alerts(classify(positions), warehouse)
+
+
 def unlisted_pairs(pairs: DataFrame, masters: Tables) -> DataFrame:
     """The pairs that ``label_alerts`` drops, each with its ``reason``."""
     pairs = look_up(pairs.select(*PAIR), masters.stores, "store")
@@ -158,7 +166,7 @@ def form_checks(alerts: DataFrame) -> DataFrame:
 def input_checks(alerts: DataFrame) -> DataFrame:
     """Expect every number that an alert rests on to be finite and not negative."""
     names = (*RISK_INPUTS, "supplier_lead_time_days")
-    rules = {f"bad_{name}": _unusable(name) for name in names}
+    rules = {f"bad_{name}": unusable(name) for name in names}
     return checks.no_violations("alerts", alerts, rules)
 
 
