@@ -28,7 +28,7 @@ class Question:
         return reports[self.report].where(self.rows).select(*self.columns)
 
     def measure(self, answer: DataFrame) -> DataFrame:
-        """One row with an answer's size, the units that it counts if any, and whether it will do."""
+        """One row with an answer's size, its units if it counts any, and whether it will do."""
         units = next((total(name) for name in _UNITS if name in answer.columns), F.lit(None))
         return answer.agg(
             F.count("*").alias("answer_rows"),
