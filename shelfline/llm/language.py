@@ -25,6 +25,7 @@ from shelfline.functions.names import column, unused_name
 from shelfline.llm.arrays import as_bytes, find_sorted, running_total, slices
 from shelfline.llm.batches import Columns, add_columns, flat_map, text_of
 from shelfline.operators.joins import label_sums
+from shelfline.operators.ranking import with_ranks
 from shelfline.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -150,8 +151,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the contexts in every text that has a label. Null and empty texts add nothing.
 
-    The model holds at most ``max_grams`` grams whatever the corpus: each language and order gets an
-    equal allowance, and a gram rarer than one in that many bytes is left to the shorter contexts.
+    The model holds every counted gram unless there are more than ``max_grams``. Then just the
+    surplus is left to the shorter contexts: the grams of the highest order go first, and among them
+    those that are rarest for the size of their language. So a gram that stays keeps its suffixes.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}, not {order}")
@@ -167,10 +169,9 @@ def fit_languages(
         languages = sorted(row.lang for row in sizes.take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} different values")
-        allowance = max_grams // (max(len(languages), 1) * (order + 1))
         grams = longest.select("lang", F.posexplode(suffixes).alias("order", "gram"), "n")
-        grams = label_sums(grams.groupBy("lang", "order", "gram").agg(summed), sizes)
-        kept = grams.where(F.col("n") >= F.try_divide("bytes", F.lit(allowance))).toArrow()
+        grams = scratch.keep(grams.groupBy("lang", "order", "gram").agg(summed))
+        kept = (_prune(grams, sizes, max_grams) if grams.count() > max_grams else grams).toArrow()
 
     def tree(language: str) -> ContextTree:
         own = kept.filter(pc.field("lang") == language).select(["order", "gram", "n"])
@@ -180,6 +181,13 @@ def fit_languages(
     return LanguageModel(order, {language: tree(language) for language in languages})
 
 
+def _prune(grams: DataFrame, sizes: DataFrame, max_grams: int) -> DataFrame:
+    rarity = (F.col("bytes") / F.col("n")).alias("rarity")
+    precedence = F.struct("order", rarity, "gram", "lang")
+    ranked = with_ranks(label_sums(grams, sizes), grams, place=precedence)
+    return ranked.where(F.col("place") <= max_grams).select(grams.columns)
+
+
 def _count(labels: pa.Array, texts: pa.Array, order: int) -> Iterator[Columns]:
     for language in labels.unique():
         for _, _, grams in _grams(pc.utf8_lower(texts.filter(pc.equal(labels, language))), order):

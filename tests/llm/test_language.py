@@ -59,6 +59,57 @@ def test_the_next_byte_has_a_distribution_in_a_model_of_any_size(spark, max_gram
         assert np.exp2(-fitted.trees["bb"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def plain_counts(rows, order: int = 3) -> Counter:
+    counts = Counter()
+    for _, text, name in rows:
+        padded = b"\xff" * order + text.encode()
+        for end in range(order + 1, len(padded) + 1):
+            for size in range(order + 1):
+                counts[name, size, int.from_bytes(padded[end - size - 1 : end])] += 1
+    return counts
+
+
+def counts_in(fitted) -> dict:
+    return {
+        (name, order, gram): n
+        for name, tree in fitted.trees.items()
+        for order, level in enumerate(tree.levels)
+        for gram, n in zip(level.grams.tolist(), level.counts.tolist())
+    }
+
+
+def test_a_large_corpus_keeps_its_rare_grams_and_the_texts_made_of_them(spark):
+    # The reference numbers are made up for the test.
+    rows = [(1, prose(1, 200_000), "aa"), (2, "kaki 4711-0815 mimo 2093/66 #58 3790.12", "aa")]
+    docs = documents(spark, rows, "lang string")
+    fitted = fit_languages(docs)
+    assert counts_in(fitted) == plain_counts(rows)
+    assert by_id(keep_known_languages(docs, fitted)).keys() == {1, 2}
+
+
+def test_a_model_that_just_fits_loses_nothing(spark):
+    counted = plain_counts(TRAINING)
+    fitted = fit_languages(documents(spark, TRAINING, "lang string"), max_grams=len(counted))
+    assert counts_in(fitted) == counted
+
+
+@pytest.mark.parametrize(("session", "surplus"), [("spark", 1), ("spark", 1500), ("at_scale", 300)])
+def test_only_the_surplus_goes_the_longest_and_rarest_grams_first(request, session, surplus):
+    rows = [*TRAINING, (10, prose(10, 5000), "aa")]
+    counted, sizes = plain_counts(rows), Counter()
+    for _, text, name in rows:
+        sizes[name] += len(text.encode())
+
+    def precedence(key: tuple) -> tuple:
+        name, order, gram = key
+        return order, sizes[name] / counted[key], gram, name
+
+    docs = documents(request.getfixturevalue(session), rows, "lang string")
+    kept = counts_in(fit_languages(docs, max_grams=len(counted) - surplus))
+    assert kept == {key: counted[key] for key in sorted(counted, key=precedence)[:-surplus]}
+    assert all((name, order - 1, gram % 256**order) in kept for name, order, gram in kept if order)
+
+
 def test_unseen_texts_get_their_language_and_odd_ones_none(spark, model):
     names = list(SYLLABLES) * 10
     rows = [(n, prose(f"unseen {n}", 6, name).upper()) for n, name in enumerate(names)]
