@@ -2,7 +2,7 @@
 
 Texts are lower-cased and stripped of punctuation, and read as overlapping *shingles* of a few
 words. A shingle weighs as many bytes as its words have, so a string of function words counts for
-little.
+little. In a script that is written without spaces, each character counts as a word.
 
 1. For every size that an item has, each window of that size gets a weighted SimHash. A window is
    skipped if too little of its weight occurs anywhere in the benchmark for it to pass step 3, which
@@ -10,6 +10,8 @@ little.
 2. A multi-index table finds every item of that size within a Hamming radius of the window.
 3. The exact weighted Jaccard similarity of the two multisets of shingles decides.
 
+An item shorter than a shingle is found by a hash of all its words, so only word for word.
+
 The benchmark is broadcast in shards of bounded size; the documents are not shuffled.
 """
 
@@ -32,9 +34,10 @@ from shelfline.functions.names import column, unused_name
 from shelfline.llm import arrays
 from shelfline.llm.arrays import HASH_BITS, expand_ranges, running_total, slices
 from shelfline.llm.batches import Columns, add_columns, text_of
-from shelfline.llm.words import split_words
+from shelfline.llm.words import Words, split_words
 from shelfline.sources.scratch import Scratch
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _MAX_WORD_WEIGHT = 20
 _WINDOWS_AT_ONCE = 2**16
 _CANDIDATES_AT_ONCE = 2**21
@@ -93,9 +96,14 @@ class Shingles(NamedTuple):
         return common / int(self.weights.sum() + other.weights.sum() - common)
 
 
-def shingle(texts: pa.Array, size: int) -> tuple[Shingles, np.ndarray]:
+def plain_words(texts: pa.Array) -> Words:
+    """The words of the texts, lower-cased and without punctuation."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
+    return split_words(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "))
+
+
+def shingle(words: Words, size: int) -> tuple[Shingles, np.ndarray]:
     """The shingles of all texts end to end, and the offsets of the texts among them."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
     word_hashes = arrays.hash_all(arrays.as_bytes(words.vocabulary))[words.codes]
     lengths = np.minimum(pc.binary_length(words.vocabulary).to_numpy(), _MAX_WORD_WEIGHT)
     weights = running_total(lengths[words.codes])
@@ -139,12 +147,38 @@ class HammingIndex:
             yield from sorted(set(zip(probes[near].tolist(), entries[near].tolist())))
 
 
+class ShortItems:
+    """The items of exactly ``size`` words, which are too few for a shingle."""
+
+    def __init__(self, ids: pa.Array, words: Words, size: int):
+        shingles, offsets = shingle(words, size)
+        own = np.flatnonzero(words.counts == size)
+        own = own[np.argsort(shingles.hashes[offsets[own]])]
+        self._size, self._ids, self._hashes = size, ids.take(own), shingles.hashes[offsets[own]]
+
+    def matches(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """For each item in each text, the text's number and the item's first match in it."""
+        shingles, offsets = shingle(words, self._size)
+        is_item, entries = arrays.find_sorted(self._hashes, shingles.hashes)
+        places = np.flatnonzero(is_item)
+        rows = np.searchsorted(offsets, places, side="right") - 1
+        _, first = np.unique(rows * len(self._hashes) + entries, return_index=True)
+        rows, places, entries = rows[first], places[first], entries[first]
+        ends = np.searchsorted(self._hashes, self._hashes[entries], side="right")
+        for hit, item in zip(*expand_ranges(entries, ends)):
+            start = places[hit] - offsets[rows[hit]]
+            yield rows[hit], (self._ids[item].as_py(), start, start + self._size, 1.0)
+
+
 class BenchmarkShard:
     """Some items, indexed for a search through documents."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: OverlapSettings):
         self._settings = settings
-        self._shingles, offsets = shingle(texts, settings.shingle_words)
+        words = plain_words(texts)
+        short = (size for size in range(1, settings.shingle_words) if size in words.counts)
+        self._short = [ShortItems(ids, words, size) for size in short]
+        self._shingles, offsets = shingle(words, settings.shingle_words)
         usable = np.flatnonzero(np.diff(offsets))
         self._ids, self._starts, self._ends = ids.take(usable), offsets[usable], offsets[usable + 1]
         sizes = self._ends - self._starts
@@ -164,16 +198,20 @@ class BenchmarkShard:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, every matching item's id and best window: start, end and similarity."""
-        shingles, offsets = shingle(texts, self._settings.shingle_words)
+        words = plain_words(texts)
+        shingles, offsets = shingle(words, self._settings.shingle_words)
         is_known = self._maybe_known[self._slots(shingles.hashes)]
         is_known[is_known], _ = arrays.find_sorted(self._known, shingles.hashes[is_known])
         known = running_total(shingles.weights * is_known)
         enough = np.diff(known[offsets]) / self._lightest >= self._settings.min_similarity
 
-        found: list[list[tuple]] = [[]] * len(texts)
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(enough):
             start, end = offsets[row : row + 2]
             found[row] = self._verify(shingles.between(start, end), known[start : end + 1])
+        for items in self._short:
+            for row, match in items.matches(words):
+                found[row].append(match)
         return found
 
     def _verify(self, text: Shingles, known: np.ndarray) -> list[tuple]:
@@ -215,9 +253,10 @@ def find_contamination(
     """Add ``matches``: the ``item_id``, ``start``, ``end`` and ``similarity`` of each item found.
 
     The range is that of the item's best window, or the first such, in words without punctuation and
-    half-open. The list is sorted by item. Null texts, and texts or items shorter than a shingle,
-    match nothing. A repeated item counts once. Each row is searched by itself, however long or
-    often repeated; no rows give none, and no items no match. The new column replaces its namesake.
+    half-open. The list is sorted by item. An item shorter than a shingle matches, with similarity
+    1, wherever all its words stand in a row. Texts and items that are null or have no word match
+    nothing. A repeated item counts once. Each row is searched by itself, however long or often
+    repeated; no rows give none, and no items no match. The new column replaces its namesake.
     """
     spark, found = docs.sparkSession, unused_name("_found", docs)
     items = benchmark.select(column(item_col), text_of(item_text_col)).toDF("id", "text").distinct()

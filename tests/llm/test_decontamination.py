@@ -104,13 +104,40 @@ def test_case_punctuation_and_odd_rows(spark):
     assert found[1].matches == [(None, 1, 15, 1.0), (1, 1, 15, 1.0)]
     starts = [match[:2] for match in found[2].matches]
     assert starts == [(None, 120_000), (0, 120_028), (1, 120_000)]
-    assert [found[doc_id].matches for doc_id in (3, 4, 5, None)] == [[]] * 4
+    assert found[4].matches == [(21, 0, 2, 1.0)]
+    assert [found[doc_id].matches for doc_id in (3, 5, None)] == [[]] * 3
 
     kept = drop_contaminated(docs, benchmark(spark, odd_items))
-    assert_same_rows([row[:2] for row in kept.collect()], rows[2:])
+    assert_same_rows([row[:2] for row in kept.collect()], [rows[2], *rows[4:]])
     assert_untouched(kept.collect(), "matches", "_found", "_matches")
     assert plan_of(kept.select("*"), "simple").count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("long_items", [[], ITEMS], ids=["alone", "beside_long_items"])
+def test_short_items_equal_a_search_for_their_words_in_a_row(spark, long_items):
+    chance, vocabulary = random.Random(3), ["ka", "kaki", "ki", "mo", "nori"]
+    rows = [(n, " ".join(chance.choices(vocabulary, k=n % 12))) for n in range(60)]
+    items = [(100 + n, chance.choices(vocabulary, k=1 + n % 4)) for n in range(40)]
+    expected = []
+    for doc_id, text in rows:
+        words = text.split()
+        for item_id, item in items:
+            starts = [n for n in range(len(words)) if words[n : n + len(item)] == item]
+            expected += [(doc_id, item_id, n, n + len(item), 1.0) for n in starts[:1]]
+    assert {end - start for *_, start, end, _ in expected} == {1, 2, 3, 4}
+
+    questions = [(item_id, ", ".join(item).upper() + "?") for item_id, item in items]
+    asked = benchmark(spark, [*long_items, *questions, (200, "?!"), (201, ""), (202, None)])
+    assert_same_rows(flat(find_contamination(documents(spark, rows), asked)), expected)
+
+
+def test_items_in_a_script_without_spaces_are_found_inside_a_sentence(spark):
+    # The questions and sentences are made up for the test.
+    items = [(1, "蓝色的山在哪里？"), (2, "红河"), (3, "แมวอยู่ไหน")]
+    rows = [(1, "他问蓝色的山在哪里和红河"), (2, "ถามว่าแมวอยู่ไหนนะ"), (3, "蓝色的河在这里")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(flat(found), [(1, 1, 2, 9, 1.0), (1, 2, 10, 12, 1.0), (2, 3, 6, 16, 1.0)])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
