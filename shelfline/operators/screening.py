@@ -45,21 +45,20 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> Data
 def distinct_rows(raw: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
     """The distinct rows of a delivered table, with their ``copies`` and whether ``contested``.
 
-    Nearly every row is alone with its key. While the repeated keys are few enough to broadcast,
-    only their rows are shuffled. Beyond that, only the hot keys are set aside, and all other rows
-    take one shuffle by key.
+    Nearly every row is alone with its key, and only those that may share theirs are shuffled. If
+    the repeated keys are too many to broadcast, that is one shuffle by key for all but hot keys.
     """
     cells = blank_missing(raw)
     repeated = repeated_keys(cells, key, scratch)
-    if is_small(repeated):
-        aside, lone = set_aside(cells, key, repeated)
-        lone = spread(lone, *key, source=raw)
-        rest = lone.withColumns({"copies": F.lit(1), "contested": F.lit(False)})
-    else:
+    aside, lone = set_aside(cells, key, repeated)
+    lone = spread(lone, *key, source=raw)
+    rest = lone.withColumns({"copies": F.lit(1), "contested": F.lit(False)})
+    if not is_small(repeated):
         hot = scratch.keep(repeated.where(F.col("count") > _HOT_KEY_ROWS))
-        aside, others = set_aside(cells, key, hot)
+        aside, others = set_aside(aside, key, hot)
         versions = F.count("*").over(Window.partitionBy(*key))
-        rest = count_copies(others.repartition(*key)).withColumn("contested", versions > 1)
+        counted = count_copies(others.repartition(*key)).withColumn("contested", versions > 1)
+        rest = rest.union(counted)
     return _versions_of_any_size(aside, key, scratch).union(rest)
 
 

@@ -109,6 +109,14 @@ def test_cleaning_by_one_shuffle_gives_the_same_rows(
     assert_matches_sql(screening.rejected(screened, delivered), rejects, awkward_dir)
 
 
+def test_lone_rows_stay_in_their_task_when_repeated_keys_are_too_many_to_broadcast(uncoalesced):
+    uncoalesced.conf.set(SMALL_SETTING, "8000")
+    raw = uncoalesced.range(0, ROWS + 2000, 1, 1).selectExpr(f"string(id % {ROWS}) AS order_id")
+    rows = screening.distinct_rows(raw, ["order_id"], Scratch(uncoalesced))
+    assert_same_rows(rows.groupBy("copies").count().collect(), [(1, ROWS - 2000), (2, 2000)])
+    assert largest_share(rows.where("copies = 1"), F.spark_partition_id()) > 0.95
+
+
 def test_keys_with_the_same_hash_do_not_contest_each_other(spark):
     # The hash skips nulls, so these two keys collide.
     raw = literal_frame(spark, [("a", None), (None, "a")], "x string, y string")
