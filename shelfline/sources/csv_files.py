@@ -16,10 +16,12 @@ from shelfline.model import DELIVERY, Table
 
 LINE_BREAKS_SETTING = "spark.shelfline.csvLineBreaks"
 PLAIN_ROWS_SETTING = "spark.shelfline.plainExportRows"
+FILE_ROWS_SETTING = "spark.shelfline.csvFileRows"
 MONEY_PLACES = 2
 RATE_PLACES = 8
 
 _DEFAULT_PLAIN_ROWS = 2_000_000
+_DEFAULT_FILE_ROWS = 250_000
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -57,6 +59,9 @@ def write_csv(
     """Write a new folder of CSV files. Nulls are empty; ``places`` fixes columns' decimals."""
     printed = {name: fixed_point(F.col(name), count) for name, count in (places or {}).items()}
     writer = frame.withColumns(printed).write.options(**_WRITE_OPTIONS)
+    # One task has to read a file whole, so no file may grow with the table.
+    file_rows = frame.sparkSession.conf.get(FILE_ROWS_SETTING, str(_DEFAULT_FILE_ROWS))
+    writer = writer.option("maxRecordsPerFile", file_rows)
     writer.csv(path, compression=compression)
 
 
