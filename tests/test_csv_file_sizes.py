@@ -13,6 +13,7 @@ from tests.support import local_path, order, record, write_folder
     [
         (queries.bi_model_publish, "bi_model_publish", "FactSales"),
         (queries.bi_model_reconciliation, "bi_sales_export", "sales_csv"),
+        (queries.bi_sales_export, "bi_sales_export", "sales_csv"),
     ],
 )
 def test_sales_are_cut_into_sorted_files_with_a_header_each(spark, tmp_path, job, output, table):
