@@ -18,7 +18,12 @@ from shelfline.operators.sizing import is_small
 from shelfline.plans.job import QUARANTINE, Job
 from shelfline.plans.steps import check_masters
 from shelfline.quality import facts, ledger, orders, profiles
-from shelfline.quality.reconciliation import has_record, open_items, unsettled_weeks
+from shelfline.quality.reconciliation import (
+    has_record,
+    open_items,
+    unrecorded_weeks,
+    unsettled_weeks,
+)
 from shelfline.reports import sales, stock, suppliers
 from shelfline.session import ActionPool
 from shelfline.sources.scratch import Scratch
@@ -74,8 +79,7 @@ def _split_by_record(
     The few weeks without a record are found first, so the orders are joined only to those.
     """
     record, reason = F.struct(*RECORD_KEY).alias("record"), F.lit("no_record").alias("reason")
-    unrecorded = unsettled_weeks(sold, inventory).where(~has_record())
-    unrecorded = scratch.keep(unrecorded.select(record, reason))
+    unrecorded = scratch.keep(unrecorded_weeks(sold, inventory).select(record, reason))
     marked = join_lookups(sold.select("*", record), unrecorded, how="left").drop("record")
     if not is_small(unrecorded):
         # The join shuffles the orders, which should happen only once.

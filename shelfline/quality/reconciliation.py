@@ -65,6 +65,11 @@ def unsettled_weeks(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     return weekly_balances(orders, inventory).where(~one_record | (_surplus() != 0) | misdated)
 
 
+def unrecorded_weeks(orders: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The keys that have orders but no record. No quantity is read or shuffled for this."""
+    return weekly_balances(orders, inventory).where(~has_record()).select(*RECORD_KEY)
+
+
 def mismatches(balances: DataFrame) -> DataFrame:
     """The balances that do not tie out, each with its ``problem``."""
     problem = (
