@@ -129,16 +129,19 @@ class _Batch:
     def update(self, name: str, rows: DataFrame, week: Column) -> None:
         """Make ``rows`` all that a table holds for the batch's keys.
 
-        Only a month that loses a row is rewritten. The others get the rows that they lack.
+        Only a month that loses a row is rewritten. The others get the rows that they lack. A row
+        whose key is new cannot be in the table yet, so it is added without being compared.
         """
         losing: Collection[str] = []
         if self.earlier_months:
             stored = self._previous.read(name, self.earlier_months)
-            held = self._job.scratch.keep(self._by_seen_keys(stored, "semi"))
-            losing = months_of(held.subtract(rows), week)
+            held, revised = self._job.scratch.keep_all(
+                self._by_seen_keys(stored, "semi"), self._by_seen_keys(rows, "semi")
+            )
+            losing = months_of(held.subtract(revised), week)
             staying = held.where(~period_label(week).isin(losing))
-            unaffected = self._by_seen_keys(self._previous.read(name, losing), "anti")
-            rows = unaffected.union(rows.subtract(staying))
+            others = self._by_seen_keys(self._previous.read(name, losing).union(rows), "anti")
+            rows = others.union(revised.subtract(staying))
         self._job.attach_parts(name, rows, period_label(week), losing)
 
     def _by_seen_keys(self, rows: DataFrame, how: str) -> DataFrame:

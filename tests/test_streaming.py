@@ -71,6 +71,22 @@ def test_new_keys_are_appended_without_rewriting_their_month(site):
     assert second.read(CLEAN_LEDGER).count() == 2
 
 
+def test_only_rows_of_known_keys_are_compared_with_the_stored_ones(spark, site, monkeypatch):
+    feed = intake.ledger_feed(site.arriving, site.masters)
+    site.deliver(feed, LEDGER_RAW, as_text(record(0)))
+    frame_type, compared = type(spark.range(0)), []
+    subtract = frame_type.subtract
+
+    def counting(left, right):
+        compared.extend([left.count(), right.count()])
+        return subtract(left, right)
+
+    monkeypatch.setattr(frame_type, "subtract", counting)
+    final = site.deliver(feed, LEDGER_RAW, *(as_text(record(number)) for number in range(8)))
+    assert final.read(CLEAN_LEDGER).count() == 8
+    assert max(compared) == 1
+
+
 def test_an_exact_repeat_writes_nothing_to_the_clean_ledger(site):
     feed = intake.ledger_feed(site.arriving, site.masters)
     first, second = (site.deliver(feed, LEDGER_RAW, as_text(record())) for _ in range(2))
