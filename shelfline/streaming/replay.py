@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfline.errors import PublishConflictError
 from shelfline.model import Table
 from shelfline.session import run_together
+from shelfline.sources.parquet_files import write_parquet
 from shelfline.sources.publishing import Output, Release
 from shelfline.sources.scratch import temporary_folder
 from shelfline.sources.tables import Tables
@@ -35,7 +36,7 @@ def replay(
     def stage(table: Table) -> None:
         (work / "landing" / table.name).make_folder()
         rows = stored[table].withColumn("wave", F.floor(F.rand(seed=0) * waves))
-        rows.write.partitionBy("wave").parquet(f"{work}/staged/{table.name}")
+        write_parquet(rows, f"{work}/staged/{table.name}", by="wave")
 
     try:
         run_together(spark, stage, tables)

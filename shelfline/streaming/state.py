@@ -1,5 +1,6 @@
 """What a feed remembers in its own tables, laid out so that a batch writes only what it changes."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from shelfline.functions.dates import month_label
 from shelfline.operators.rollup import roll_up
 from shelfline.operators.rules import any_of
 from shelfline.plans.job import Job
+from shelfline.session import planned_size, shuffle_partitions
+from shelfline.sources.parquet_files import split_bytes
 from shelfline.sources.publishing import Release
 
 BUCKETS_SETTING = "spark.shelfline.streamBuckets"
@@ -50,8 +53,16 @@ class RunningTotals:
         job.attach_parts(self.name, self._summed(changes), month_label("week_start"), due)
 
     def read(self, release: Release, months: Collection[str] | None = None) -> DataFrame:
-        """The totals as they stand in a release, one row per key with anything in it."""
-        return self._summed(release.read(self.name, months))
+        """The totals as they stand in a release, one row per key with anything in it.
+
+        A key has one change per batch at most, so summing before the shuffle would save little.
+        Many changes are instead dealt out first, to as many tasks as their size calls for.
+        """
+        changes, spark = release.read(self.name, months), release.output.spark
+        tasks = math.ceil(planned_size(changes) / split_bytes(spark))
+        if tasks > 1:
+            changes = changes.repartition(max(tasks, shuffle_partitions(spark)), *self.key)
+        return self._summed(changes)
 
     def _summed(self, changes: DataFrame) -> DataFrame:
         totals = roll_up(changes, self.key, self.sums)
