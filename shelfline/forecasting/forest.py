@@ -1,17 +1,24 @@
-"""The random forest: one Spark ML model for all pairs, fitted on every example as it is."""
+"""The random forest: one model for all pairs, fitted on every example as it is."""
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.forecasting.bagged_trees import BaggedTrees, grow_trees
 from shelfline.forecasting.features import FEATURES
 from shelfline.functions.numbers import clamp
 from shelfline.model import PAIR
+from shelfline.sources.paths import StoragePath
 
+SMALL_FOREST_SETTING = "spark.shelfline.smallForestExamples"
+
+_DEFAULT_SMALL_EXAMPLES = 1_000_000
+_TREES_FILE = "trees.json"
 # Every task returns split statistics for all nodes of a tree level, whatever its number of rows.
 # So small inputs get a few tasks, and large ones as many as keep each task's rows in memory.
 _FEW_TASKS = 8
@@ -37,7 +44,7 @@ class ForestSettings:
 class Forest:
     """A ``model`` of how far demand lies from ``typical``, and the range that it was fitted on."""
 
-    model: RandomForestRegressionModel
+    model: RandomForestRegressionModel | BaggedTrees
     typical: int
     lowest: int
     highest: int
@@ -50,10 +57,13 @@ class Forest:
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings) -> Forest | None:
-    """Fit on all examples, which are read twice; without any there is no forest.
+    """Fit on all examples, which are read several times; without any there is no forest.
 
     Spark draws each tree's sample by partition and position. Both are therefore derived from the
     examples' keys, so file layout, row order and cluster size do not change the forest.
+
+    Spark ML also stores every tree's draw of every example. Beyond ``SMALL_FOREST_SETTING``
+    examples, ``grow_trees`` therefore fits the forest, by the same rules but with draws of its own.
     """
     figures = (measure("units_sold") for measure in (F.count, F.sum, F.min, F.max))
     size, units, lowest, highest = examples.agg(*figures).first()
@@ -63,8 +73,14 @@ def fit_forest(examples: DataFrame, settings: ForestSettings) -> Forest | None:
     # A tree whose sample happens to be empty predicts 0, which should stand for the mean. A whole
     # number keeps all sums exact, so the order in which tasks finish cannot decide a split.
     typical = units // size
+    label, key = F.col("units_sold") - typical, (*PAIR, "date")
+    small = examples.sparkSession.conf.get(SMALL_FOREST_SETTING, str(_DEFAULT_SMALL_EXAMPLES))
+    if size > int(small):
+        model = grow_trees(examples, FEATURES, label, key, **asdict(settings))
+        return Forest(model, typical, lowest, highest)
+
     few_tasks = min(_FEW_TASKS, math.ceil(size / _MIN_TASK_ROWS))
-    tasks, key = max(few_tasks, math.ceil(size / _MAX_TASK_ROWS)), (*PAIR, "date")
+    tasks = max(few_tasks, math.ceil(size / _MAX_TASK_ROWS))
     arranged = examples.repartition(tasks, *key).sortWithinPartitions(*key)
     learner = RandomForestRegressor(
         numTrees=settings.trees,
@@ -73,9 +89,25 @@ def fit_forest(examples: DataFrame, settings: ForestSettings) -> Forest | None:
         seed=settings.seed,
         featureSubsetStrategy="all",
     )
-    labelled = _assemble(arranged).withColumn("label", F.col("units_sold") - typical)
+    labelled = _assemble(arranged).withColumn("label", label)
     return Forest(learner.fit(labelled), typical, lowest, highest)
 
 
+def save_model(spark: SparkSession, forest: Forest, folder: str) -> None:
+    """Write a forest's ``model`` to a new folder."""
+    if isinstance(forest.model, BaggedTrees):
+        (StoragePath(spark, folder) / _TREES_FILE).create_text(json.dumps(asdict(forest.model)))
+    else:
+        forest.model.write().session(spark).save(folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> RandomForestRegressionModel | BaggedTrees:
+    """Read back what ``save_model`` wrote."""
+    trees = StoragePath(spark, folder) / _TREES_FILE
+    if trees.exists():
+        return BaggedTrees(**json.loads(trees.read_text()))
+    return RandomForestRegressionModel.read().session(spark).load(folder)
+
+
 def _assemble(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

@@ -2,13 +2,12 @@
 
 from dataclasses import asdict
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.errors import CheckFailedError
 from shelfline.forecasting import features, scoring
-from shelfline.forecasting.forest import Forest, ForestSettings, fit_forest
+from shelfline.forecasting.forest import Forest, ForestSettings, fit_forest, load_model, save_model
 from shelfline.forecasting.holdout import HOLDOUT_KEY
 from shelfline.model import INVENTORY, LEDGER_RAW, MASTERS
 from shelfline.operators import screening
@@ -39,7 +38,7 @@ def train_and_save(
         job.draft.notes.update(settings=asdict(settings), training_rows=examples.count())
         if forest:
             folder = f"{job.draft.path}/model"
-            forest.model.write().session(job.spark).save(folder)
+            save_model(job.spark, forest, folder)
             demand = {name: getattr(forest, name) for name in ("typical", "lowest", "highest")}
             job.draft.notes[_MODEL] = folder.removeprefix(f"{output.path}/")
             job.draft.notes[_DEMAND_RANGE] = demand
@@ -53,8 +52,7 @@ def load_forest(release: Release) -> Forest | None:
     """The forest that ``train_and_save`` published, if it had anything to learn from."""
     if _MODEL not in release.notes:
         return None
-    reader = RandomForestRegressionModel.read().session(release.output.spark)
-    model = reader.load(f"{release.output.path}/{release.notes[_MODEL]}")
+    model = load_model(release.output.spark, f"{release.output.path}/{release.notes[_MODEL]}")
     return Forest(model, **release.notes[_DEMAND_RANGE])
 
 
