@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.model import DELIVERY, Table
+from shelfline.sources.parquet_files import in_small_splits
 
 LINE_BREAKS_SETTING = "spark.shelfline.csvLineBreaks"
 PLAIN_ROWS_SETTING = "spark.shelfline.plainExportRows"
@@ -66,9 +67,17 @@ def write_csv(
 
 
 def read_written_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote, telling empty text from null."""
-    reader = spark.read.options(**_READ_OPTIONS, lineSep="\n", nullValue=_UNUSED_NULL_SPELLING)
-    return reader.schema(schema).csv(paths)
+    """Read back what ``write_csv`` wrote, telling empty text from null.
+
+    Left to itself, Spark gives a task the more files the larger the table is, however tightly they
+    are packed.
+    """
+
+    def scan(session: SparkSession) -> DataFrame:
+        options = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": _UNUSED_NULL_SPELLING}
+        return session.read.options(**options).schema(schema).csv(paths)
+
+    return in_small_splits(spark, scan)
 
 
 def delivery_options(spark: SparkSession) -> dict[str, str]:

@@ -4,6 +4,8 @@ An order takes about ten bytes on disk and over a hundred in a sort or a hash ta
 given Spark's usual 128 MB of such a table would spill nearly all of it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,6 +45,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> Data
     def scan(session: SparkSession) -> DataFrame:
         return session.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
+    return in_small_splits(spark, scan)
+
+
+def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``scan`` reads, with at most ``split_bytes`` or one unsplittable file for each task."""
     rows, limit = scan(spark), split_bytes(spark)
     if planned_size(rows) <= limit:
         return rows
@@ -51,7 +58,7 @@ def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> Data
         "spark.sql.files.openCostInBytes": str(limit // _MAX_FILES_PER_SPLIT),
     }
     # Files are split by the session that opened them. A union belongs to that of its first frame.
-    return empty_frame(spark, schema).union(scan(with_settings(spark, splits)))
+    return empty_frame(spark, rows.schema).union(scan(with_settings(spark, splits)))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

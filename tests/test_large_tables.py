@@ -10,7 +10,7 @@ from shelfline.operators import merge
 from shelfline.operators.joins import key_hash, set_aside
 from shelfline.operators.sizing import SMALL_SETTING, is_small
 from shelfline.plans.queries import bi_sales_export
-from shelfline.sources.csv_files import PLAIN_ROWS_SETTING
+from shelfline.sources.csv_files import FILE_ROWS_SETTING, PLAIN_ROWS_SETTING
 from shelfline.sources.parquet_files import SPLIT_SETTING
 from shelfline.sources.publishing import Output
 from shelfline.sources.scratch import Scratch
@@ -60,6 +60,19 @@ def test_a_large_table_is_read_in_small_splits_within_the_callers_session(sessio
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_a_task_reads_back_one_csv_file_however_many_there_are(session, tmp_path, compression):
+    session.conf.set(SPLIT_SETTING, 1000)
+    session.conf.set(FILE_ROWS_SETTING, 200)
+    session.conf.set("spark.sql.files.minPartitionNum", 2)
+    rows = session.range(0, 4000, 1, 1).select(F.xxhash64("id").alias("id"))
+    draft = Output(session, str(tmp_path), "job").draft()
+    written = draft.write_csv("facts", rows, compression=compression)
+    sizes = [size for _, size in written.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == [200] * 20
+    assert sorted(written.collect()) == sorted(rows.collect())
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "40"), ("0", "0")])
 def test_parts_are_written_side_by_side_unless_the_session_forbids(session, tmp_path, chosen, used):
     if chosen:
