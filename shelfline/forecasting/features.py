@@ -12,7 +12,7 @@ from shelfline.functions.dates import WEEK_DAYS
 from shelfline.functions.numbers import total
 from shelfline.model import PAIR
 from shelfline.operators.combine import side_by_side
-from shelfline.operators.series import along_series, latest_week, mean_of_weeks
+from shelfline.operators.series import along_series, latest_week, mean_of_whole_numbers
 from shelfline.quality.reconciliation import has_record
 
 TRAIN_FRACTION = 0.8
@@ -53,7 +53,9 @@ def _has_full_history() -> Column:
 
 def weekly_features(inventory: DataFrame) -> DataFrame:
     """Every record with its features; one that needs a skipped week is null."""
-    means = {name: mean_of_weeks("units_sold", *weeks) for name, weeks in DEMAND_FEATURES.items()}
+    means = {
+        name: mean_of_whole_numbers("units_sold", *weeks) for name, weeks in DEMAND_FEATURES.items()
+    }
     records = along_series(inventory, **means).withColumnRenamed("week_start", "date")
     return records.select("date", *PAIR, "units_sold", *means, *_calendar_features("date"))
 

@@ -17,10 +17,13 @@ def previous_record(value: Column | str) -> Column:
     return F.lag(value).over(Window.partitionBy(*PAIR).orderBy("week_start"))
 
 
-def _weeks(first: int, last: int) -> WindowSpec:
+def _series() -> WindowSpec:
     # Records on different weekdays are never a whole number of weeks apart.
-    series = Window.partitionBy(*PAIR, "_weekday").orderBy("_day")
-    return series.rangeBetween(first * WEEK_DAYS, last * WEEK_DAYS)
+    return Window.partitionBy(*PAIR, "_weekday").orderBy("_day")
+
+
+def _weeks(first: int, last: int) -> WindowSpec:
+    return _series().rangeBetween(first * WEEK_DAYS, last * WEEK_DAYS)
 
 
 def in_week_at(value: str, offset: int) -> Column:
@@ -34,8 +37,28 @@ def mean_of_weeks(value: str, first: int, last: int) -> Column:
     return F.when(F.count("*").over(window) == size, F.sum(value).over(window) / size)
 
 
+def mean_of_whole_numbers(value: str, first: int, last: int) -> Column:
+    """``mean_of_weeks`` at a cost that does not grow with the number of weeks.
+
+    Spark sums a sliding frame afresh for each row. For whole numbers, the difference of two running
+    totals is exactly the same.
+    """
+    if first == last:
+        return mean_of_weeks(value, first, last)
+
+    def in_run(aggregate: Column) -> Column:
+        ends = (last * WEEK_DAYS, (first - 1) * WEEK_DAYS)
+        frames = (_series().rangeBetween(Window.unboundedPreceding, end) for end in ends)
+        through, before = (F.coalesce(aggregate.over(frame), F.lit(0)) for frame in frames)
+        return through - before
+
+    size = last - first + 1
+    is_known = (in_run(F.count("*")) == size) & (in_run(F.count(value)) > 0)
+    return F.when(is_known, in_run(F.sum(value)) / size)
+
+
 def along_series(inventory: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns made with ``in_week_at`` and ``mean_of_weeks``, in one shuffle and one sort."""
+    """Add columns made with ``in_week_at`` and the means above, in one shuffle and one sort."""
     placed = inventory.withColumns(
         {"_weekday": F.weekday("week_start"), "_day": F.unix_date("week_start")}
     )
