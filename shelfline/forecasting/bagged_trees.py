@@ -29,6 +29,7 @@ _MAX_TASK_ROWS = 1_000_000
 _CHUNK_ROWS = 32_768
 _DRAW_BITS = 16
 _CELL, _SUMS = ("tree", "node", "feature", "bin"), ("weight", "total")
+_BLOCKS = "bins binary, labels binary, key_hashes binary"
 _HISTOGRAMS = "tree int, node int, feature int, bin int, weight double, total double"
 
 
@@ -77,11 +78,11 @@ def grow_trees(
 
     hashed = F.xxhash64(F.lit(seed), *key).alias("key_hash")
     rows = examples.select(*features, label.cast("double").alias("label"), hashed)
-    rows = rows.repartition(tasks).persist()
+    blocks = rows.repartition(tasks).mapInArrow(partial(_blocks, edges), _BLOCKS).persist()
     try:
         for level in range(max(1, max_depth)):
             growing = {tree: (_routes(grown[tree]), first) for tree, first in first_open.items()}
-            histograms = rows.mapInArrow(partial(_histograms, edges, growing), _HISTOGRAMS)
+            histograms = blocks.mapInArrow(partial(_histograms, edges, growing), _HISTOGRAMS)
             first_open = {}
             for split in sorted(_best_splits(histograms).collect()):
                 nodes = grown[split.tree]
@@ -95,7 +96,7 @@ def grow_trees(
             if not first_open:
                 break
     finally:
-        rows.unpersist()
+        blocks.unpersist()
     return BaggedTrees(list(features), edges, grown)
 
 
@@ -135,17 +136,31 @@ def bootstrap_draws(key_hashes: np.ndarray, tree: int) -> np.ndarray:
     return quantiles.astype(np.uint8).take(uniform.view(np.int64))
 
 
+def _blocks(
+    edges: list[list[float]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each batch of examples, binned, as one row that every level can use without converting it."""
+    for batch in batches:
+        if any(column.null_count for column in batch.columns):
+            raise ValueError("an example lacks a feature or its label")
+        arrays = {
+            "bins": _bins(edges, batch.columns),
+            "labels": batch["label"].to_numpy(),
+            "key_hashes": batch["key_hash"].to_numpy(),
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+
 def _histograms(
     edges: list[list[float]], growing: dict[int, tuple], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's drawn examples and their summed labels per open node, feature and bin."""
-    if not (batches := list(batches)):
-        return
-    table = pa.Table.from_batches(batches)
-    if any(column.null_count for column in table.columns):
-        raise ValueError("an example lacks a feature or its label")
-    bins, width = _bins(edges, table.columns), max(map(len, edges)) + 1
-    labels, key_hashes = table["label"].to_numpy(), table["key_hash"].to_numpy()
+    blocks = [block for batch in batches for block in batch.to_pylist()]
+    kinds = {"bins": _bin_type(edges), "labels": np.float64, "key_hashes": np.int64}
+    bins, labels, key_hashes = (
+        np.frombuffer(b"".join(block[name] for block in blocks), kinds[name]) for name in kinds
+    )
+    bins, width = bins.reshape(-1, len(edges)), max(map(len, edges)) + 1
 
     for tree, (route, first_open) in growing.items():
         size = len(route[0]) * width
@@ -185,8 +200,12 @@ def _best_splits(histograms: DataFrame) -> DataFrame:
     return best.select("tree", "node", "split.*")
 
 
+def _bin_type(edges: list[list[float]]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, edges)))
+
+
 def _bins(edges: list[list[float]], columns: Sequence[pa.Array]) -> np.ndarray:
-    kind = np.min_scalar_type(max(map(len, edges)))
+    kind = _bin_type(edges)
     numbers = [np.searchsorted(e, c.to_numpy()).astype(kind) for e, c in zip(edges, columns)]
     return np.column_stack(numbers)
 

@@ -62,6 +62,18 @@ def test_many_values_are_binned_as_spark_ml_bins_them(examples, monkeypatch):
     assert predictions(grown, examples) == pytest.approx(expected, abs=1e-9)
 
 
+def test_every_example_is_binned_once_however_deep_the_trees_are(spark, examples, monkeypatch):
+    binned, bins = spark.sparkContext.accumulator(0), bagged_trees._bins
+
+    def counting(edges, columns):
+        binned.add(len(columns[0]))
+        return bins(edges, columns)
+
+    monkeypatch.setattr(bagged_trees, "_bins", counting)
+    grow_trees(examples, COLUMNS, F.col("label"), ["id"], trees=2, max_depth=3, max_bins=8, seed=1)
+    assert binned.value == examples.count()
+
+
 def test_draws_are_poisson_and_unrelated_between_trees():
     key_hashes = np.random.default_rng(5).integers(-(2**63), 2**63, 100_000)
     draws = np.array([bootstrap_draws(key_hashes, tree) for tree in range(100)])
