@@ -1,9 +1,11 @@
 """A CSV file is read by one task, so a published table comes as files of bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.plans import queries
 from shelfline.sources.csv_files import FILE_ROWS_SETTING
+from shelfline.sources.parquet_files import SPLIT_SETTING
 from shelfline.sources.publishing import Output
 from tests.support import local_path, order, record, write_folder
 
@@ -30,3 +32,19 @@ def test_sales_are_cut_into_sorted_files_with_a_header_each(spark, tmp_path, job
         assert header == "order_id" and len(rows) <= 3 and rows == sorted(rows)
         found += rows
     assert sorted(found) == ids
+
+
+def test_the_reconciled_export_is_read_back_one_file_to_a_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(FILE_ROWS_SETTING, 200)
+    session.conf.set(SPLIT_SETTING, 10_000)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    orders = [order(f"T{number:03d}") for number in range(1000)]
+    folder = write_folder(tmp_path / "in", sales_orders=orders, inventory=[record()])
+    outcome = queries.bi_model_reconciliation(session, folder, str(tmp_path))
+    assert outcome.where("check_name = 'orders'").first()[1:] == (1000, 1000, True)
+
+    export = Output(session, str(tmp_path), "bi_sales_export").current().read("sales_csv")
+    tasks = export.select(F.spark_partition_id().alias("task"), "*").toPandas().task
+    assert (len(tasks), tasks.value_counts().max()) == (1000, 200)
+    assert tasks.nunique() == len(export.inputFiles())
